@@ -20,7 +20,7 @@ _ESTIMATE = f"(round_even(125 * exp(-{_MAGNITUDE}) * 10, 0) / 10)"
 _PHRASES = {
     "sensors": _SENSORS,
     "features": _FEATURES,
-    "features_nan_as_null": ", ".join(f"nullif({name}, 'nan'::DOUBLE) AS {name}" for name in _FEATURES.split(", ")),
+    "features_nan_as_null": ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _FEATURES.split(", ")),
     "complete": f"(len([x FOR x IN [{_FEATURES}] IF isfinite(x)]) = 16)",
     "magnitude": _MAGNITUDE,
     "estimate": _ESTIMATE,

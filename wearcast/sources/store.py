@@ -60,13 +60,14 @@ class Table:
     """A Parquet table that is replaced, appended to or, given a ``key``, upserted.
 
     An upsert writes only the changed rows, and the newest version of each key is the one that is read.
-    A write that names its ``batch`` happens once, however often it is tried.
+    The table remembers its key, so readers need only the path. A write that names its ``batch`` happens
+    once, however often it is tried.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = list(key)
+        self.key = list(key) or files.child_names(spark, f"{self.path}/_key")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -106,9 +107,12 @@ class Table:
         return self.add(winners, batch)
 
     def _write(self, rows: DataFrame, whole: bool, batch: str) -> Table:
-        if not self.has_batch(batch):
-            with new_commit(self.spark, self.path, whole, batch) as folder:
-                rows.write.parquet(folder)
+        if self.has_batch(batch):
+            return self
+        for name in set(self.key).difference(files.child_names(self.spark, f"{self.path}/_key")):
+            files.create_marker(self.spark, f"{self.path}/_key/{name}")
+        with new_commit(self.spark, self.path, whole, batch) as folder:
+            rows.write.parquet(folder)
         return self
 
     def _live(self) -> list[Commit]:
