@@ -108,9 +108,9 @@ def _other_dialect(row: dict, random: np.random.Generator) -> dict:
     renamed = {
         "unit_number" if name == "unit" else name.replace("op_", "operational_"): value for name, value in row.items()
     }
-    # One sensor is a multiple of another, so that no single least-squares fit is best.
-    renamed["sensor_10"] = None if row["sensor_4"] is None else 2 * row["sensor_4"]
-    return renamed | ({"rul": _pick(random, [None, -4])} if random.random() < 0.005 else {})
+    # Supplied labels are a few cycles off, so some are negative, and now and then they are missing.
+    unlabelled = row["rul"] is None or random.random() < 0.005
+    return renamed | {"rul": None if unlabelled else row["rul"] + int(random.integers(-20, 21))}
 
 
 def _physical(name: str, value: float | None) -> float | None:

@@ -23,7 +23,7 @@ FEATURE_SCHEMA = ", ".join(f"{name} double" for name in FEATURES)
 # Makes small tables take the paths that large ones take, in a time zone far from UTC.
 AS_IF_LARGE = {
     "spark.wearcast.broadcastValues": "0",
-    "spark.wearcast.rowsPerSalt": "100",
+    "spark.wearcast.rowsPerPart": "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -78,6 +78,14 @@ def test_linear_fit_is_the_shortest_least_squares_solution(spark, data_dir, prob
     assert set(terms["n_train"]) == {len(train)}
 
 
+@pytest.fixture
+def collinear_dir(odd_dir, tmp_path):
+    """One sensor is a multiple of another, so that no single least-squares fit is best."""
+    table = load(odd_dir, "labelled_telemetry").astype({"unit_number": "Int64", "rul": "Int64"})
+    table.assign(sensor_10=2 * table["sensor_4"]).to_parquet(tmp_path / "labelled_telemetry.parquet")
+    return str(tmp_path)
+
+
 def test_linear_fit_keeps_its_digits_at_a_high_level(spark):
     rows = spark.range(1000).selectExpr("1e9 + id / 1024 AS x", "1e-9 * (id % 7) AS z", "id + id % 7 AS y")
     assert fit_linear(rows, ["x", "z"], "y").coefficients == pytest.approx({"x": 1024, "z": 1e9})
@@ -213,6 +221,19 @@ def test_the_asymmetric_fit_settles_on_the_corner_of_the_penalty(spark):
     assert score == pytest.approx(10 * np.expm1(5 / 13), rel=1e-3)
 
 
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_linear_fit_is_the_shortest_least_squares_solution,
+        test_logistic_fit_reaches_the_minimum,
+        test_sensor_selection,
+        test_no_step_improves_the_asymmetric_fit,
+    ],
+)
+def test_fits_with_collinear_sensors(spark, collinear_dir, check):
+    check(spark, collinear_dir, problem_in(collinear_dir))
+
+
 def test_confidence_intervals(spark, data_dir, problem):
     test = problem.estimates()
     losses = pd.DataFrame({"rows": 1, "mae": test["error"].abs(), "rmse": test["error"] ** 2})

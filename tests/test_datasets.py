@@ -60,6 +60,7 @@ def test_ingestion_unites_the_dialects_and_a_rerun_adds_nothing(spark, tmp_path)
         stored = histories.run_ingestion(spark, sources, str(tmp_path / "table"))
     assert stored.columns == ["source", "row_no", "unit", "cycle", *schema.CHANNELS, "rul"]
     assert tuples(stored, "source", "unit", "op_setting_1", "rul") == [("a", 1, 0.25, None), ("b", 1, 0.75, 300)]
+    assert tuples(read_dataset(spark, str(tmp_path / "table"))) == tuples(stored)
 
 
 def test_csv_readings_give_the_same_reports_as_parquet(spark, odd_dir, tmp_path):

@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.support import level_readings, load, tuples
 from wearcast.models.forest import ForestSettings, fit_forest
 from wearcast.operators.scoring import model_features, predict_rul
-from wearcast.plans import fleet, forest, scoring, uploads
+from wearcast.plans import fleet, forest, histories, scoring, uploads
 from wearcast.schema import FEATURES
 from wearcast.sources.datasets import read_table
 from wearcast.sources.saved_models import DamagedModelError, load_model, save_model
@@ -26,6 +26,14 @@ def usable(odd_dir):
     return brute_force.finite_rows(brute_force.histories(odd_dir), ["rul", *FEATURES]).sort_values("row_no")
 
 
+@pytest.fixture(scope="module")
+def failed_in_service(odd_dir):
+    failures = load(odd_dir, "failure_reports").groupby("unit")["failure_cycle"].min()
+    readings = load(odd_dir, "service_readings").drop_duplicates("reading_id").sort_values("reading_id")
+    readings["rul"] = (readings["unit"].map(failures) - readings["cycle"]).clip(upper=125)
+    return brute_force.finite_rows(readings.query("rul >= 0"), FEATURES)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, odd_dir):
     return forest.train_forest(spark, odd_dir).toPandas().sort_values("row_no")
@@ -114,6 +122,20 @@ def test_fleet_report(spark, odd_dir, trees):
     assert report["complete"].equals(report["band"].notna())
 
 
+def test_browsing(spark, odd_dir, trees):
+    answers = histories.browse_engines_forest(spark, odd_dir)
+    assert tuples(answers, "request_id", "row_no") == tuples(histories.browse_engines(spark, odd_dir), "request_id", "row_no")
+    shown = answers.toPandas().drop_duplicates(["row_no", "predicted_rul"])
+    readings = load(odd_dir, "telemetry").set_index("row_no").loc[shown["row_no"]]
+    assert_shown(shown["predicted_rul"], estimates(trees, readings[COLUMNS]))
+
+
+def test_errors_on_engines_that_failed_in_service(spark, odd_dir, trees, failed_in_service):
+    errors = np.round(estimates(trees, failed_in_service[COLUMNS]), 1) - failed_in_service["rul"]
+    expected = errors.groupby(failed_in_service["unit"]).agg(["size", rms]).reset_index()
+    np.testing.assert_allclose(tuples(forest.forest_service_errors(spark, odd_dir), "unit", "n_rows", "rmse"), expected)
+
+
 def test_scenarios(spark, odd_dir, trees):
     scenarios = load(odd_dir, "scenarios").sort_values("scenario_id")
     scored = scoring.score_scenarios_forest(spark, odd_dir).orderBy("scenario_id").toPandas()
@@ -184,11 +206,8 @@ def test_on_unseen_engines_the_forest_beats_the_mean(spark, odd_dir, usable):
     assert set(board["n_test"]) == {len(test)}
 
 
-def test_retraining_adds_only_the_readings_before_a_reported_failure(spark, odd_dir, usable):
-    failures = load(odd_dir, "failure_reports").groupby("unit")["failure_cycle"].min()
-    readings = load(odd_dir, "service_readings").drop_duplicates("reading_id").sort_values("reading_id")
-    readings["rul"] = (readings["unit"].map(failures) - readings["cycle"]).clip(upper=125)
-    added = brute_force.finite_rows(readings.query("rul >= 0"), FEATURES).rename(columns={"reading_id": "row_no"})
+def test_retraining_adds_only_the_readings_before_a_reported_failure(spark, odd_dir, usable, failed_in_service):
+    added = failed_in_service.rename(columns={"reading_id": "row_no"})
     expected = pd.concat([added, usable])
     rows = forest.retrain_with_failures(spark, odd_dir).toPandas().sort_values(["source", "row_id"])
     assert rows["source"].tolist() == ["service"] * len(added) + ["telemetry"] * len(usable)

@@ -16,14 +16,13 @@ def risks(spark, positive, risk):
     return small_frame(spark, [(0 if fails else 99, value) for fails, value in zip(positive, risk)], "rul int, risk double")
 
 
-def measure(spark, positive, risk, few_risks=False):
-    curve = risk_curve(tally_risks(risks(spark, positive, risk)), few_risks=few_risks)
+def measure(spark, positive, risk):
+    curve = risk_curve(tally_risks(risks(spark, positive, risk)))
     return tuple(classifier_metrics(curve, F.col("risk") >= 0.5).select("f1", "roc_auc", "average_precision").first())
 
 
-@pytest.mark.parametrize("few_risks", [False, True])
-def test_equal_risks_form_one_step(spark, few_risks):
-    metrics = measure(spark, [1, 0, 1, 1, 0, 0, 0, 1], [0.9, 0.8, 0.8, 0.4, 0.4, 0.4, 0.1, None], few_risks)
+def test_equal_risks_form_one_step(spark):
+    metrics = measure(spark, [1, 0, 1, 1, 0, 0, 0, 1], [0.9, 0.8, 0.8, 0.4, 0.4, 0.4, 0.1, None])
     assert metrics == pytest.approx((2 / 3, 19 / 24, 13 / 18))
 
 

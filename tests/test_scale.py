@@ -40,11 +40,11 @@ def test_few_facts_are_broadcast_and_the_rows_stay_where_they_are(spark, skewed)
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_equal_one_window_without_gathering_a_key(spark, as_if_large, skewed, keys):
     rows = skewed.dropna()
-    summed = running_totals(rows, keys, [F.desc("id")], {"total": F.col("id")})
+    summed = running_totals(rows, keys, ["-id"], {"total": F.col("id")})
     expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy(*keys).orderBy(F.desc("id"))))
     assert tuples(summed, "id", "total") == tuples(expected, "id", "total")
-    hot = summed.withColumn("task", F.spark_partition_id()).where("key = 0 AND total >= 0")
-    assert hot.select("task").distinct().count() > 2
+    tasks = summed.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert tasks.value_counts(normalize=True).max() < 1 / 4
 
 
 def test_timelines_do_not_depend_on_the_length_of_a_stretch(spark, odd_dir):

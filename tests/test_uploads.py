@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.odd_fleet import HEADER, UPLOADS, record
-from tests.support import tuples
+from tests.support import load, tuples
 from wearcast.operators.uploads import parse_uploads, upload_records
 from wearcast.plans import uploads
 from wearcast.sources.store import Table
@@ -95,6 +95,11 @@ def test_ledger_of_streamed_uploads(spark, data_dir, files):
     assert tuples(stream_score_uploads(spark, data_dir)) == expected
 
 
+def test_if_every_file_is_rejected_nothing_is_exported(spark, odd_dir, tmp_path):
+    load(odd_dir, "uploads").tail(3).to_parquet(tmp_path / "uploads.parquet")
+    assert uploads.export_predictions(spark, str(tmp_path)).isEmpty()
+
+
 def test_uploading_an_export_gives_the_same_export(spark, odd_dir, tmp_path):
     uploads.run_upload_scoring(spark, f"{odd_dir}/uploads.parquet", None, f"{tmp_path}/first")
     exports = read_exports(spark, f"{tmp_path}/first/exports")

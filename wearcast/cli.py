@@ -15,6 +15,7 @@ from wearcast.models.forest import ForestSettings
 from wearcast.plans import baselines, channels, fleet, forest, histories, scoring, uploads
 from wearcast.reports import reports
 from wearcast.session import build_session
+from wearcast.sources.datasets import read_dataset
 from wearcast.sources.saved_models import DamagedModelError, load_model
 from wearcast.sources.store import Table
 from wearcast.streaming import monitoring
@@ -145,8 +146,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Show the first rows of a stored table."""
-    table = Table(spark, args.table)
-    (table.read() if table.exists() else spark.read.parquet(args.table)).show(args.rows)
+    read_dataset(spark, args.table).show(args.rows)
 
 
 def build_parser() -> ArgumentParser:

@@ -18,13 +18,13 @@ from wearcast.functions.errors import ERROR_METRICS, error_metrics
 from wearcast.functions.life import clamp, risk_of
 from wearcast.models.linear import least_squares
 from wearcast.models.logistic import fit_logistic, probability
-from wearcast.operators.labels import count_usable, is_usable, with_targets
+from wearcast.operators.labels import is_usable, report_unusable, with_targets
 from wearcast.operators.moments import Moments, moments_by_fold
 from wearcast.operators.partitions import concurrently
 from wearcast.operators.ranking import classifier_metrics, risk_curve, tally_risks
 from wearcast.operators.splits import sides, with_folds, with_holdout
 from wearcast.schema import features_by_prefix, require_columns
-from wearcast.sources.workspace import cached, materialise, small_frame
+from wearcast.sources.workspace import materialise, small_frame
 
 LOGISTIC = "LOGISTIC"
 LINEAR = "LINEAR->flag"
@@ -82,24 +82,23 @@ def _features(labelled: DataFrame, unit: str) -> list[str]:
 def _compare(folded: DataFrame, tested: Sequence[int], unit: str, horizon: int, cap: int) -> DataFrame:
     spark = folded.sparkSession
     features = _features(folded, unit)
-    usable = is_usable([unit, "rul"], features)
-    count_usable(folded, usable)
-    with cached(with_targets(folded.where(usable).select("fold", "rul", *features), horizon, cap)) as rows:
-        parts = moments_by_fold(rows, [*features, "capped_rul"])
-
-        def predict_fold(fold: int) -> DataFrame:
-            others = (part for number, part in parts.items() if number != fold)
-            linear = least_squares(sum(others, Moments.empty(len(features) + 1)), features)
-            logistic = fit_logistic(rows.where(F.col("fold") != fold), features)
-            return rows.where(F.col("fold") == fold).select(
-                "fold",
-                "rul",
-                "capped_rul",
-                probability(logistic).alias("probability"),
-                clamp(linear.prediction(), cap).alias("estimate"),
-            )
-
-        predictions = materialise(reduce(DataFrame.unionByName, concurrently(spark, predict_fold, tested or [0])))
+    rows = with_targets(folded.where(is_usable([unit, "rul"], features)), horizon, cap)
+    parts = moments_by_fold(rows, [*features, "capped_rul"])
+    report_unusable(folded, sum(part.count for part in parts.values()))
+
+    def predict_fold(fold: int) -> DataFrame:
+        others = (part for number, part in parts.items() if number != fold)
+        linear = least_squares(sum(others, Moments.empty(len(features) + 1)), features)
+        logistic = fit_logistic(rows.where(F.col("fold") != fold), features)
+        return rows.where(F.col("fold") == fold).select(
+            F.lit(fold).alias("fold"),
+            "rul",
+            "capped_rul",
+            probability(logistic).alias("probability"),
+            clamp(linear.prediction(), cap).alias("estimate"),
+        )
+
+    predictions = materialise(reduce(DataFrame.unionByName, concurrently(spark, predict_fold, tested or [0])))
     entries = [(fold, model) for fold in tested for model in (LOGISTIC, LINEAR)]
     return _scoreboard(small_frame(spark, entries, "fold int, model string"), predictions, horizon)
 

@@ -41,14 +41,15 @@ def fit_forest(
     features: Sequence[str] = FEATURES,
     settings: ForestSettings = ForestSettings(),
     row_key: Sequence[str] = ("row_no",),
+    n_rows: int | None = None,
 ) -> PipelineModel:
     """Fit a regression forest to ``rul``, with every feature a candidate at each split.
 
     The assembler is part of the model, so features bind by name wherever it is used. The bootstrap depends
     on where each row lies, so rows are placed by their unique ``row_key``: a rerun, or a task repeated after
-    an executor was lost, draws the same samples.
+    an executor was lost, draws the same samples. Pass ``n_rows`` if the rows have been counted already.
     """
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     if not n_rows:
         raise ValueError("there are no rows to train the forest on")
     cores = rows.sparkSession.sparkContext.defaultParallelism

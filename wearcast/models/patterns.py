@@ -75,7 +75,8 @@ def group_signatures(signatures: DataFrame, patterns: int = 2, starts: int = 4,
     points = signatures.withColumn("features", array_to_vector("signature"))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=patterns, seed=seed + start, maxIter=100, tol=1e-6).fit(points)
+        # The block solver fails if there are fewer different signatures than patterns.
+        return KMeans(k=patterns, seed=seed + start, maxIter=100, tol=1e-6, solver="row").fit(points)
 
     best = min(concurrently(spark, fit, range(starts)), key=lambda model: model.summary.trainingCost)
     grouped = best.transform(points)

@@ -5,21 +5,20 @@ Exact order statistics work on counts per distinct value, which map tasks aggreg
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from itertools import combinations, zip_longest
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.functions.values import is_finite_sql
+from wearcast.functions.values import finite, is_finite_sql
 from wearcast.operators.joins import lookup
 from wearcast.operators.moments import Moments, moments_of_parts
 from wearcast.operators.ordering import running_totals
 from wearcast.operators.scaling import fit_scale
 from wearcast.schema import CHANNELS, FEATURES, SENSORS
-from wearcast.sources.workspace import small_frame
+from wearcast.sources.workspace import materialise, small_frame
 
 
 def channel_values(rows: DataFrame, channels: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -51,8 +50,9 @@ def profile_channels(rows: DataFrame, channels: Sequence[str] = CHANNELS) -> Dat
             F.stddev_samp(value).alias("deviation"),
         )
     )
+    every_channel = small_frame(rows.sparkSession, [(place,) for place in range(len(channels))], "channel int")
     return (
-        _for_every_channel(profile, channels)
+        name_channels(every_channel.join(profile, "channel", "left"), channels)
         .fillna(0, ["n_values", "n_distinct"])
         .withColumn("n_missing", rows.count() - F.col("n_values"))
     )
@@ -63,17 +63,17 @@ def channel_percentiles(
 ) -> DataFrame:
     """Per channel and ``pct``: a value whose rank is within ``rank_error`` of that percentile.
 
-    The sketches are mergeable and their error bound is deterministic. They are sized for half the error.
+    The tasks' sketches are merged in a tree. Their error bound is deterministic, and set to half that allowed.
     """
-    sketch = F.percentile_approx("value", [percent / 100 for percent in percents], math.ceil(2 / rank_error))
-    sketched = channel_values(rows, channels).groupBy("channel").agg(
-        F.count("*").alias("n_values"), sketch.alias("values")
-    )
-    return (
-        _for_every_channel(sketched, channels)
-        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct"))
-        .selectExpr("channel", "pct", "coalesce(n_values, 0) AS n_values", "values[place] AS value")
-    )
+    values = rows.select(*map(finite, channels))
+    counts = values.agg(*map(F.count, channels)).first()
+    quantiles = values.approxQuantile(list(channels), [percent / 100 for percent in percents], rank_error / 2)
+    result = [
+        (channel, percent, count, value)
+        for channel, count, found in zip(channels, counts, quantiles)
+        for percent, value in zip_longest(percents, found)
+    ]
+    return small_frame(rows.sparkSession, result, "channel string, pct int, n_values bigint, value double")
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -109,9 +109,10 @@ def deciles_by_rul(labelled: DataFrame, sensors: Sequence[str] = SENSORS) -> Dat
     The cap puts about half of all rows into one group, so places come from distributed running totals.
     """
     group = ["channel", "rul"]
-    counts = channel_values(labelled.dropna(subset="rul"), sensors, ["rul"]).groupBy(*group, "value").count()
+    values = channel_values(labelled.dropna(subset="rul"), sensors, ["rul"])
+    counts = materialise(values.groupBy(*group, "value").count())
     ranked = running_totals(counts, group, ["value"], {"place": F.col("count")})
-    sizes = ranked.groupBy(group).agg(F.sum("count").alias("n_values"))
+    sizes = counts.groupBy(group).agg(F.sum("count").alias("n_values"))
     deciles = [
         F.min(F.when(10 * F.col("place") >= tenths * F.col("n_values"), F.col("value"))).alias(name)
         for name, tenths in (("p10", 1), ("median", 5), ("p90", 9))
@@ -133,9 +134,9 @@ def drift_by_site(readings: DataFrame, training: DataFrame, features: Sequence[s
         .groupBy(*group, "value")
         .count()
     )
-    compared = _with_training_ranks(site_counts, channel_values(training, features))
+    compared = materialise(_with_training_ranks(site_counts, channel_values(training, features)))
     ranked = running_totals(compared, group, ["value"], {"site_up_to": F.col("count")})
-    sizes = ranked.groupBy(group).agg(F.sum("count").alias("n_values"))
+    sizes = compared.groupBy(group).agg(F.sum("count").alias("n_values"))
     scale = fit_scale(training, features).select(
         (F.array_position(F.lit(list(features)), F.col("feature")) - 1).cast("int").alias("channel"),
         "feature",
@@ -165,11 +166,5 @@ def _with_training_ranks(site_counts: DataFrame, training_values: DataFrame) ->
     steps = training_values.groupBy("channel", "value").count().selectExpr("channel", "value", both_sides)
     merged = site_counts.withColumn("turn", F.lit(1)).unionByName(steps, allowMissingColumns=True)
     totals = {"training_up_to": F.expr("if(turn = 0, n, 0)"), "training_below": F.expr("if(turn = 2, n, 0)")}
-    ranked = running_totals(merged, ["channel"], ["value", "turn", "site"], totals)
+    ranked = running_totals(materialise(merged), ["channel"], ["value", "turn", "site"], totals)
     return ranked.where("turn = 1").drop("turn", "n")
-
-
-def _for_every_channel(per_channel: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Name the channels, and give a row of nulls to those that have no finite value."""
-    places = per_channel.sparkSession.range(len(channels), numPartitions=1).selectExpr("int(id) AS channel")
-    return name_channels(places.join(F.broadcast(per_channel), "channel", "left"), channels)

@@ -56,7 +56,7 @@ def of_engines(histories: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def in_cycle_order(histories: DataFrame) -> DataFrame:
     """Number each engine's rows in ``place``: by cycle, rows without one last, then by ``row_no``."""
-    return number_rows(histories, ["unit"], [F.asc_nulls_last("cycle"), "row_no"])
+    return number_rows(histories, ["unit"], ["cycle IS NULL", "cycle", "row_no"])
 
 
 def fleet_report(readings: DataFrame, model: Transformer | None = None) -> DataFrame:

@@ -82,4 +82,4 @@ def band_agreement(scored: DataFrame) -> DataFrame:
 
 def _curve(scored: DataFrame, horizon: int) -> DataFrame:
     risks = scored.where("rul IS NOT NULL").select("rul", risk_of(F.col("predicted_rul")).alias("risk"))
-    return risk_curve(tally_risks(risks, horizons=[horizon]), horizons=[horizon], few_risks=True)
+    return risk_curve(tally_risks(risks, horizons=[horizon]), horizons=[horizon])

@@ -11,13 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.session import broadcast_values, rows_per_part
 from wearcast.sources.workspace import materialise, materialise_counted
 
-# Session settings and their defaults: the most values (rows times columns) to broadcast, about 32 MB, and the
-# number of rows of one key that a task is given.
-BROADCAST_VALUES = ("spark.wearcast.broadcastValues", "4000000")
-ROWS_PER_SALT = ("spark.wearcast.rowsPerSalt", "1000000")
-
 # Only the heaviest keys are salted, which bounds their broadcast. Any other has under 1/100,000 of the rows.
 _MOST_HOT_KEYS = 100_000
 
@@ -32,18 +28,15 @@ def lookup(
     ``spread_by`` columns, which should differ between the rows of a key. Null keys match nothing.
     """
     facts, n_facts = materialise_counted(facts)
-    settings = rows.sparkSession.conf
-    if n_facts * len(facts.columns) <= int(settings.get(*BROADCAST_VALUES)):
+    if n_facts * len(facts.columns) <= broadcast_values(rows.sparkSession):
         return rows.join(F.broadcast(facts), list(keys), how)
-    return _salted_join(rows, facts, list(keys), spread_by, how, int(settings.get(*ROWS_PER_SALT)))
+    return _salted_join(rows, facts, list(keys), spread_by, how)
 
 
-def _salted_join(
-    rows: DataFrame, facts: DataFrame, keys: list[str], spread_by: Sequence[str], how: str, rows_per_salt: int
-) -> DataFrame:
+def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
     hot = materialise(
         rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .agg(F.ceil(F.count("*") / rows_per_part(rows.sparkSession)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +17,6 @@ from wearcast.schema import FEATURES, require_columns
 log = logging.getLogger(__name__)
 
 
-class RowCounts(NamedTuple):
-    """How many rows a fit can and cannot use."""
-
-    usable: int
-    unusable: int
-
-
 def engine_lifetimes(histories: DataFrame, unit: str = "unit", cycle: str = "cycle") -> DataFrame:
     """Each engine's largest cycle, as ``max_cycle``. Rows without a unit form no engine."""
     return histories.where(F.col(unit).isNotNull()).groupBy(unit).agg(F.max(cycle).alias("max_cycle"))
@@ -78,11 +70,11 @@ def is_usable(required: Sequence[str] = ("unit", "cycle"), features: Sequence[st
     return usable
 
 
-def count_usable(rows: DataFrame, usable: Column) -> RowCounts:
-    """Count the rows that a fit can use, and log how many it cannot."""
-    counts = RowCounts(*rows.select(usable.alias("ok")).selectExpr("count_if(ok)", "count_if(NOT ok)").first())
-    log.info("%d of %d rows are incomplete and cannot be used", counts.unusable, sum(counts))
-    return counts
+def report_unusable(table: DataFrame, n_usable: int) -> int:
+    """Log and return how many of the table's rows a fit had to leave out."""
+    n_rows = table.count()
+    log.info("%d of %d rows are incomplete and cannot be used", n_rows - n_usable, n_rows)
+    return n_rows - n_usable
 
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:

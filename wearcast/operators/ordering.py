@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.sources.workspace import materialise
+from wearcast.defaults import SEED
+from wearcast.session import rows_per_part
+
+# These bound the sample that slice borders are drawn from, the list of borders, and the carried sums.
+_MOST_SLICES = 32_768
+_SAMPLES_PER_SLICE = 16
 
 
 def top_per_key(
@@ -28,20 +34,31 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each entry of ``totals``, its sum over the key's rows up to and including this one.
 
+    ``order`` lists SQL expressions to sort by, ascending. Keys and summed values must not be null. The rows
+    are read several times, so materialise them first if they are costly to compute.
+
     An ordered window would put a whole key into one task. Instead the rows are cut into even slices of the
     sort order, each slice is summed on its own, and a key that spans slices has the sums of its earlier
-    slices carried in. Only a slice's first key can need that, so one row per slice is broadcast at most.
-    Keys and summed values must not be null.
+    slices carried in. Only a slice's first key can need that, so one row per slice is broadcast at most, and
+    the rows themselves are shuffled once.
     """
-    # Slice borders come from a sample; the checkpoint makes both readers below see the same ones.
-    sliced = materialise(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+
+    def summed_within(table: DataFrame, part: Sequence[str]) -> DataFrame:
+        so_far = Window.partitionBy(*part).orderBy(*map(F.expr, order)).rowsBetween(Window.unboundedPreceding, 0)
+        return table.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+
+    n_rows = rows.count()
+    n_slices = min(math.ceil(n_rows / rows_per_part(rows.sparkSession)), _MOST_SLICES)
+    if n_slices <= 1:
+        return summed_within(rows, keys)
+
+    sliced = rows.withColumn("_slice", _slice_number(rows, [*keys, *order], n_rows, n_slices))
     part = [*keys, "_slice"]
     carried = {name: f"_carried_{name}" for name in totals}
-
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         sliced.groupBy(part)
@@ -49,15 +66,36 @@ def running_totals(
         .withColumns({column: F.sum(column).over(earlier) for column in carried.values()})
         .dropna(subset=list(carried.values()))
     )
-    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+        summed_within(sliced, part)
         .join(F.broadcast(carries), part, "left")
         .withColumns({name: F.col(name) + F.coalesce(column, F.lit(0)) for name, column in carried.items()})
         .drop("_slice", *carried.values())
     )
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each key's rows from 1 in a bigint ``place``; without keys, the whole table's."""
     return running_totals(rows, keys, order, {"place": F.lit(1)})
+
+
+def _slice_number(rows: DataFrame, order: Sequence[str], n_rows: int, n_slices: int) -> Column:
+    """A number that rises along the sort order, in about ``n_slices`` even steps.
+
+    The borders are sampled once and become a constant of the plan, in which each row finds its place by
+    bisection. Unlike a range shuffle's partition number, it is therefore the same in every pass over the rows.
+    """
+    position = F.struct(*(F.expr(term).alias(f"term_{place}") for place, term in enumerate(order)))
+    sample = rows.select(position.alias("position")).sample(min(n_slices * _SAMPLES_PER_SLICE / n_rows, 1.0), SEED)
+    thinned = sample.selectExpr(
+        f"filter(sort_array(collect_list(position)), (border, n) -> (n + 1) % {_SAMPLES_PER_SLICE} = 0) AS borders"
+    )
+    text, n_borders = thinned.select(F.to_json("borders"), F.size("borders")).first()
+    borders = F.from_json(F.lit(text), thinned.schema["borders"].dataType)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(borders, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(max(n_borders.bit_length(), 1)))]
+    # Declaring the number never null keeps joins from computing it a second time in a null check.
+    return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))

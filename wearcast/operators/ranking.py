@@ -17,35 +17,28 @@ from wearcast.functions.errors import f1_score
 from wearcast.operators.ordering import running_totals
 from wearcast.sources.workspace import materialise
 
-# Bins per doubling of the risk in the one-pass estimate. Doubles span some 2,100 doublings, which bounds
-# the number of bins.
+# Bins per doubling of the risk in the one-pass estimate.
 _BINS_PER_OCTAVE = 1024
 
 
 def tally_risks(
     rows: DataFrame, by: Sequence[str] = (), horizons: Sequence[int] = (HORIZON,), also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Count the rows at each distinct ``risk`` of each group, and those whose ``rul`` is within each horizon."""
+    """Count the rows at each distinct ``risk`` of each group, and those whose ``rul`` is within each horizon.
+
+    Rows without a risk are left out.
+    """
     failing = [F.count_if(F.col("rul") <= horizon).alias(f"failing_{horizon}") for horizon in horizons]
-    tally = rows.groupBy(*by, "risk").agg(F.count("*").alias("n_rows"), *failing, *also)
-    return tally.where(F.col("risk").isNotNull())
+    return rows.groupBy(*by, "risk").agg(F.count("risk").alias("n_rows"), *failing, *also).where("n_rows > 0")
 
 
-def risk_curve(
-    tally: DataFrame, by: Sequence[str] = (), horizons: Sequence[int] = (HORIZON,), few_risks: bool = False
-) -> DataFrame:
+def risk_curve(tally: DataFrame, by: Sequence[str] = (), horizons: Sequence[int] = (HORIZON,)) -> DataFrame:
     """Turn a tally into one row per group, ``horizon`` and distinct risk.
 
-    ``positives`` and ``negatives`` count the rows at that risk, ``tp`` and ``fp`` those at or above it. Set
-    ``few_risks`` only if the number of distinct risks is bounded, as for a rounded estimate; a group's curve
-    is then summed in one task.
+    ``positives`` and ``negatives`` count the rows at that risk, ``tp`` and ``fp`` those at or above it.
     """
     counts = ["n_rows", *(f"failing_{horizon}" for horizon in horizons)]
-    if few_risks:
-        riskier = Window.partitionBy(*by).orderBy(F.desc("risk")).rowsBetween(Window.unboundedPreceding, 0)
-        summed = tally.withColumns({f"sum_{name}": F.sum(name).over(riskier) for name in counts})
-    else:
-        summed = running_totals(tally, by, [F.desc("risk")], {f"sum_{name}": F.col(name) for name in counts})
+    summed = running_totals(materialise(tally), by, ["-risk"], {f"sum_{name}": F.col(name) for name in counts})
     points = ", ".join(
         f"struct({h} AS horizon, failing_{h} AS positives, n_rows - failing_{h} AS negatives, "
         f"sum_failing_{h} AS tp, sum_n_rows - sum_failing_{h} AS fp)"
@@ -109,7 +102,7 @@ def estimate_areas(
         f"{unordered_pairs} / 2 > {auc_error}D * sum(positives) * sum(negatives) "
         f"OR {precision_slack} > {precision_error}D * sum(positives) AS too_coarse"
     )
-    curve = risk_curve(tally, horizons=horizons, few_risks=True)
+    curve = risk_curve(tally, horizons=horizons)
     estimate = materialise(curve.groupBy("horizon").agg(*curve_areas(), too_coarse))
     if estimate.where("too_coarse").isEmpty():
         return estimate.drop("too_coarse")

@@ -18,6 +18,7 @@ from wearcast.operators.engines import one_per_cycle, placed
 from wearcast.operators.joins import lookup
 from wearcast.operators.ordering import top_per_key
 from wearcast.schema import FEATURES
+from wearcast.sources.workspace import materialise
 
 STRETCH_CYCLES = 16_384
 
@@ -72,7 +73,7 @@ def band_spells(scored: DataFrame, row_id: str = "row_no", stretch_cycles: int =
     """
     stretch = ["unit", "stretch"]
     along = Window.partitionBy(stretch).orderBy("cycle")
-    pieces = (
+    pieces = materialise(
         one_per_cycle(scored.select("unit", "cycle", row_id, "predicted_rul"), row_id)
         .dropna(subset="predicted_rul")
         .withColumns({"band": health_band(F.col("predicted_rul")), "stretch": _stretch(stretch_cycles)})
@@ -90,7 +91,11 @@ def band_spells(scored: DataFrame, row_id: str = "row_no", stretch_cycles: int =
     across = Window.partitionBy("unit").orderBy("stretch")
     first_episodes = (
         pieces.groupBy(stretch)
-        .agg(F.expr("min_by(band, run) AS opening"), F.expr("max_by(band, run) AS closing"), F.max("run").alias("changes"))
+        .agg(
+            F.min_by("band", "run").alias("opening"),
+            F.max_by("band", "run").alias("closing"),
+            F.max("run").alias("changes"),
+        )
         .withColumn("opens", (~F.col("opening").eqNullSafe(F.lag("closing").over(across))).cast("int"))
         .select(*stretch, (F.sum(F.expr("opens + changes")).over(across) - F.col("changes")).alias("first_episode"))
     )

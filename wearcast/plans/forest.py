@@ -14,7 +14,8 @@ from wearcast.models.explanations import explain
 from wearcast.models.forest import ForestSettings, feature_importance, fit_forest, tune_forest
 from wearcast.models.linear import least_squares
 from wearcast.operators.engines import latest_readings
-from wearcast.operators.labels import count_usable, feature_array, is_usable, label_from_reports, label_rul
+from wearcast.operators.evaluation import errors_by_engine
+from wearcast.operators.labels import feature_array, is_usable, label_from_reports, label_rul, report_unusable
 from wearcast.operators.moments import moments
 from wearcast.operators.partitions import spread
 from wearcast.operators.scoring import predict_rul
@@ -48,9 +49,10 @@ def run_training(
     """Fit the forest to all usable rows of CSV or Parquet histories and save it, replacing an earlier one."""
     histories = spread(read_histories(spark, data_path), "row_no")
     rows, features = training_rows(histories), features_except(histories)
-    counts = count_usable(histories, is_usable(features=features))
-    save_model(spark, fit_forest(rows, features, settings), model_path)
-    return Training(rows, counts.unusable)
+    n_usable = rows.count()
+    n_unusable = report_unusable(histories, n_usable)
+    save_model(spark, fit_forest(rows, features, settings, n_rows=n_usable), model_path)
+    return Training(rows, n_unusable)
 
 
 def run_retraining(
@@ -160,6 +162,13 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def forest_service_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved forest's errors on each engine that has since failed in service, none of which it has seen."""
+    readings = read_table(spark, data_dir, "service_readings").select("reading_id", "unit", "cycle", *FEATURES)
+    failed = label_from_reports(readings, read_table(spark, data_dir, "failure_reports")).distinct()
+    return errors_by_engine(predict_rul(failed, saved_forest(spark, data_dir)))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by how much the saved forest relies on them."""
     return feature_importance(spark, saved_forest(spark, data_dir))

@@ -18,6 +18,7 @@ from wearcast.operators.incremental import LabelBook, even_borders
 from wearcast.operators.labels import label_rul
 from wearcast.operators.ordering import number_rows
 from wearcast.operators.timelines import audit_histories
+from wearcast.plans.forest import trained_forest_path
 from wearcast.schema import CHANNELS, FEATURES, require_columns, standard_name
 from wearcast.sources.datasets import read_dataset, read_histories, read_table, table_path
 from wearcast.sources.saved_models import load_model
@@ -100,7 +101,7 @@ def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All engines, numbered in ascending order, with their row count and their first and last cycle."""
-    extents = engines.engine_extents(read_table(spark, data_dir, "telemetry"))
+    extents = materialise(engines.engine_extents(read_table(spark, data_dir, "telemetry")))
     return number_rows(extents, [], ["unit"]).select("unit", "place", "n_rows", "first_cycle", "last_cycle")
 
 
@@ -119,10 +120,24 @@ def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def browse_engines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each browse request that has a reading: the engine's extent and the heuristic's estimate there."""
-    return run_browsing(spark, table_path(data_dir, "browse_requests"), table_path(data_dir, "telemetry")).answers
+    return _browse(spark, data_dir).answers
+
+
+def browse_engines_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each browse request that has a reading: the engine's extent and the saved forest's estimate there."""
+    return _browse(spark, data_dir, trained_forest_path(spark, data_dir)).answers
+
+
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The browse requests that found no reading, and whether the engine or only the cycle is unknown."""
+    return _browse(spark, data_dir).unanswered
 
 
 def sensor_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor values by cycle that browse requests ask to plot, in long form."""
     requests = read_table(spark, data_dir, "browse_requests")
     return engines.requested_series(read_table(spark, data_dir, "telemetry"), requests)
+
+
+def _browse(spark: SparkSession, data_dir: str, model_path: str | None = None) -> Browsing:
+    return run_browsing(spark, table_path(data_dir, "browse_requests"), table_path(data_dir, "telemetry"), model_path)

@@ -17,11 +17,15 @@ _MODULES = (histories, forest, baselines, scoring, uploads, fleet, backtests, ch
 
 def reports() -> dict[str, Report]:
     """Every public function that turns ``(spark, data_dir)`` into a DataFrame."""
-    return {name: member for module in _MODULES for name, member in vars(module).items() if _is_report(member)}
-
-
-def _is_report(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
-        return False
-    signature = inspect.signature(member)
-    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_report(function)
+    }
+
+
+def _is_report(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_folder and signature.return_annotation == "DataFrame" and not function.__name__.startswith("_")

@@ -1,7 +1,8 @@
-"""A Spark session set up for these jobs. Any other session works too."""
+"""A Spark session set up for these jobs, though any other works too, and the jobs' own session settings."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -20,4 +21,22 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("wearcast").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process, without executors of its own."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
+def broadcast_values(spark: SparkSession) -> int:
+    """The most values, rows times columns, that a join may broadcast. The default is about 32 MB."""
+    return int(spark.conf.get("spark.wearcast.broadcastValues", "4000000"))
+
+
+def rows_per_part(spark: SparkSession) -> int:
+    """The size of the parts into which a key with many rows is cut, for joining or for sorting."""
+    return int(spark.conf.get("spark.wearcast.rowsPerPart", "100000"))

@@ -17,6 +17,7 @@ from wearcast.functions.csv_text import MISSING_TOKENS
 from wearcast.functions.values import quoted
 from wearcast.schema import CHANNEL_PREFIXES
 from wearcast.sources import files
+from wearcast.sources.store import Table
 
 # Declared types of the known columns other than channels. Unknown columns pass through as text.
 _COLUMN_TYPES = {
@@ -68,7 +69,7 @@ def read_dataset(
         return rename("rul" if heading.lower() == "rul" else heading)
 
     if is_parquet(spark, path):
-        stored = spark.read.parquet(path)
+        stored = read_parquet(spark, path)
         parts = [stored.withColumnsRenamed({name: name_of(name) for name in stored.columns if name_of(name) != name})]
     else:
         layouts = _files_by_header(spark, data_files(spark, path))
@@ -86,6 +87,12 @@ def read_histories(spark: SparkSession, path: str, rename: Callable[[str], str]
     return read_dataset(spark, path, "row_no", rename)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Plain Parquet, or the current rows of a table that one of the jobs has stored."""
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the dataset, or the files in it, are named like Parquet."""
     if not files.exists(spark, path):

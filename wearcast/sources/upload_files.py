@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.csv_text import join_cells
 from wearcast.operators.ordering import first_per_key
-from wearcast.sources.datasets import is_parquet
+from wearcast.sources.datasets import is_parquet, read_parquet
 from wearcast.sources.store import commits, has_batch, new_commit
 
 
@@ -18,7 +18,7 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     Spark does not list files of zero bytes.
     """
     if is_parquet(spark, path):
-        return spark.read.parquet(path)
+        return read_parquet(spark, path)
     return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(
         F.shiftrightunsigned(F.xxhash64("path"), 1).alias("upload_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -50,10 +50,11 @@ def write_exports(lines: DataFrame, path: str, batch: str = "") -> None:
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The newest export of every upload, as ``(upload_id, csv_text)``."""
-    written = (
-        spark.read.schema("value string, commit string, upload_id bigint")
-        .option("basePath", path)
-        .text([commit.folder for commit in commits(spark, path)], wholetext=True)
+    folders = [commit.folder for commit in commits(spark, path)]
+    written = spark.read.text(folders, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "bigint(regexp_extract(_metadata.file_path, 'upload_id=([^/]+)/[^/]+$')) AS upload_id",
+        "value AS csv_text",
+        "_metadata.file_path AS file",
     )
-    newest = first_per_key(written, ["upload_id"], [F.desc("commit")])
-    return newest.select("upload_id", F.col("value").alias("csv_text"))
+    # Commit folders begin with their number, so the newest path sorts last.
+    return first_per_key(written, ["upload_id"], [F.desc("file")]).drop("file")
