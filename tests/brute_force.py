@@ -80,7 +80,8 @@ def f1(positive, flagged) -> float:
 
 def roc_auc(positive, risk) -> float:
     positive, risk = np.asarray(positive), np.asarray(risk)
-    return np.mean([np.mean(value > risk[~positive]) + np.mean(value == risk[~positive]) / 2 for value in risk[positive]])
+    others = risk[~positive]
+    return np.mean([np.mean(value > others) + np.mean(value == others) / 2 for value in risk[positive]])
 
 
 def average_precision(positive, risk) -> float:
@@ -145,7 +146,8 @@ class Upload:
 
 
 def uploads(data_dir: str) -> list[Upload]:
-    return [Upload(row.upload_id, row.csv_text) for row in load(data_dir, "uploads").sort_values("upload_id").itertuples()]
+    table = load(data_dir, "uploads").sort_values("upload_id")
+    return [Upload(row.upload_id, row.csv_text) for row in table.itertuples()]
 
 
 def _number(cell: str) -> float:

@@ -150,7 +150,9 @@ def _reports() -> list[dict]:
 
 
 def _scenarios(random: np.random.Generator) -> list[dict]:
-    typed = [{name: _pick(random, [None, np.nan, round(random.normal(0, 2), 4)]) for name in FEATURES} for _ in range(30)]
+    typed = [
+        {name: _pick(random, [None, np.nan, round(random.normal(0, 2), 4)]) for name in FEATURES} for _ in range(30)
+    ]
     return [*typed, typed[0], *(dict.fromkeys(FEATURES, level) for level in (None, 0.0, 640.0, np.inf))]
 
 

@@ -42,7 +42,8 @@ def trained(spark, odd_dir):
 @pytest.fixture(scope="module")
 def trees(spark, odd_dir, trained):
     """The saved trees, each a dictionary of its nodes, read without Spark."""
-    stored = pd.read_parquet(max(Path(forest.forest_path(spark, odd_dir).removeprefix("file:")).glob("*/stages/1_*/data")))
+    folder = Path(forest.forest_path(spark, odd_dir).removeprefix("file:"))
+    stored = pd.read_parquet(max(folder.glob("*/stages/1_*/data")))
     return [{node["id"]: node for node in nodes} for _, nodes in stored.groupby("treeID")["nodeData"]]
 
 
@@ -124,7 +125,8 @@ def test_fleet_report(spark, odd_dir, trees):
 
 def test_browsing(spark, odd_dir, trees):
     answers = histories.browse_engines_forest(spark, odd_dir)
-    assert tuples(answers, "request_id", "row_no") == tuples(histories.browse_engines(spark, odd_dir), "request_id", "row_no")
+    found = ["request_id", "row_no"]
+    assert tuples(answers, *found) == tuples(histories.browse_engines(spark, odd_dir), *found)
     shown = answers.toPandas().drop_duplicates(["row_no", "predicted_rul"])
     readings = load(odd_dir, "telemetry").set_index("row_no").loc[shown["row_no"]]
     assert_shown(shown["predicted_rul"], estimates(trees, readings[COLUMNS]))
@@ -190,10 +192,11 @@ def test_on_unseen_engines_the_forest_beats_the_mean(spark, odd_dir, usable):
     train, test = usable[usable["fold"] > 0], usable[usable["fold"] == 0]
     held_out = forest.forest_holdout(spark, odd_dir).orderBy("row_no").toPandas()
     np.testing.assert_array_equal(held_out[["row_no", "unit", "rul"]], test[["row_no", "unit", "rul"]])
+    terms = brute_force.least_squares(train[COLUMNS], train["rul"])
     predictions = {
         "constant": train["rul"].mean(),
         "heuristic": np.round(125 * np.exp(-brute_force.magnitudes(test)), 1),
-        "linear": brute_force.linear(test[COLUMNS], brute_force.least_squares(train[COLUMNS], train["rul"])).clip(0, 125),
+        "linear": brute_force.linear(test[COLUMNS], terms).clip(0, 125),
         "forest": held_out["predicted_rul"].to_numpy(),
     }
     board = forest.model_leaderboard(spark, odd_dir).toPandas().set_index("metric")

@@ -1,7 +1,7 @@
 """The column expressions, at their edges."""
 
 import math
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -98,5 +98,5 @@ def test_all_finite_is_never_null(spark):
 
 
 def test_days_are_utc_in_any_session_zone(spark, as_if_large):
-    instants = [datetime(2025, 3, 1, 23, 59, tzinfo=timezone.utc), datetime(1969, 12, 31, 12, tzinfo=timezone.utc), None]
+    instants = [*map(datetime.fromisoformat, ["2025-03-01 23:59+00:00", "1969-12-31 12:00+00:00"]), None]
     assert apply(spark, lambda _: utc_day("x"), instants, "timestamp") == [date(2025, 3, 1), date(1969, 12, 31), None]

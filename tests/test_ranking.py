@@ -13,7 +13,8 @@ from wearcast.sources.workspace import small_frame
 
 
 def risks(spark, positive, risk):
-    return small_frame(spark, [(0 if fails else 99, value) for fails, value in zip(positive, risk)], "rul int, risk double")
+    rows = [(0 if fails else 99, value) for fails, value in zip(positive, risk)]
+    return small_frame(spark, rows, "rul int, risk double")
 
 
 def measure(spark, positive, risk):

@@ -1,6 +1,7 @@
 """Uploaded files, against a character-by-character reader."""
 
 import csv
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.odd_fleet import HEADER, UPLOADS, record
 from tests.support import load, tuples
-from wearcast.operators.uploads import parse_uploads, upload_records
+from wearcast.operators.uploads import preview_uploads, upload_records
 from wearcast.plans import uploads
 from wearcast.sources.store import Table
 from wearcast.sources.upload_files import read_exports
@@ -37,8 +38,17 @@ def test_any_text_is_read_like_the_plain_reader_does(spark, texts):
         for file in (brute_force.Upload(*pair) for pair in numbered)
         for number, cells in enumerate(file.records, start=1)
     ]
-    parsed = parse_uploads(small_frame(spark, numbered, "upload_id bigint, csv_text string"))
-    assert tuples(upload_records(parsed)) == expected
+    with patch("wearcast.operators.uploads.CHUNK_RECORDS", 2):
+        records = preview_uploads(small_frame(spark, numbered, "upload_id bigint, csv_text string"), n_records=99)
+    assert tuples(records) == expected
+
+
+def test_one_large_file_is_parsed_by_many_tasks_and_keeps_its_order(spark):
+    text = "n,note\n" + "".join(f'{number},"two\nlines"\n\n' for number in range(1, 20_001))
+    records = upload_records(small_frame(spark, [(1, text)], "upload_id bigint, csv_text string"))
+    found = records.selectExpr("record_no", "bigint(cells[0]) AS n", "spark_partition_id() AS task").toPandas()
+    assert len(found) == 20_000 and found["record_no"].equals(found["n"])
+    assert found["task"].value_counts(normalize=True).max() < 1 / 3
 
 
 def test_validation(spark, data_dir, files):

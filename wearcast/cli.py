@@ -72,7 +72,8 @@ def browse(spark: SparkSession, args: Namespace) -> None:
 
 def score_uploads(spark: SparkSession, args: Namespace) -> None:
     """Score CSV files into OUTPUT/exports and OUTPUT/scores; list the faulty ones in OUTPUT/rejected."""
-    Table(spark, f"{args.output}/scores").replace(uploads.run_upload_scoring(spark, args.input, args.model, args.output))
+    records = uploads.run_upload_scoring(spark, args.input, args.model, args.output)
+    Table(spark, f"{args.output}/scores").replace(records)
 
 
 def score_scenarios(spark: SparkSession, args: Namespace) -> None:

@@ -20,20 +20,35 @@ _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_BARE}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
+_RECORD = rf"(?:{_LINE_WITHOUT_QUOTES}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+)"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """A file's text without the mark that some tools put first."""
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def first_record(text: Column) -> Column:
+    """The text of the first record."""
+    return F.regexp_extract(text, _RECORD, 0)
+
+
+def split_chunks(text: Column, records: int) -> Column:
+    """Pieces of the text that each hold exactly this many whole records, but for the last."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{records}}}+"), 0)
+
+
 def split_records(text: Column) -> Column:
-    """The records of a file as texts, without a leading byte order mark, line ends or empty lines."""
-    body = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    """The texts of all records, without line ends or empty lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def has_unclosed_quote(record: Column) -> Column:
     """Whether a quote is still open at the record's end. Only a file's last record can be like that."""
-    return record.rlike(_ENDS_INSIDE_QUOTES)
+    return record.contains('"') & record.rlike(_ENDS_INSIDE_QUOTES)
 
 
 def split_cells(record: Column) -> Column:

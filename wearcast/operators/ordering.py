@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wearcast.defaults import SEED
 from wearcast.session import rows_per_part
@@ -56,7 +57,7 @@ def running_totals(
     if n_slices <= 1:
         return summed_within(rows, keys)
 
-    sliced = rows.withColumn("_slice", _slice_number(rows, [*keys, *order], n_rows, n_slices))
+    sliced = _with_slices(rows, [*keys, *order], n_rows, n_slices)
     part = [*keys, "_slice"]
     carried = {name: f"_carried_{name}" for name in totals}
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -79,23 +80,20 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return running_totals(rows, keys, order, {"place": F.lit(1)})
 
 
-def _slice_number(rows: DataFrame, order: Sequence[str], n_rows: int, n_slices: int) -> Column:
-    """A number that rises along the sort order, in about ``n_slices`` even steps.
+def _with_slices(rows: DataFrame, order: Sequence[str], n_rows: int, n_slices: int) -> DataFrame:
+    """Add ``_slice``, a number that rises along the sort order in about ``n_slices`` even steps.
 
-    The borders are sampled once and become a constant of the plan, in which each row finds its place by
+    The borders are sampled once and become constants of the plan, among which each row finds its place by
     bisection. Unlike a range shuffle's partition number, it is therefore the same in every pass over the rows.
     """
-    position = F.struct(*(F.expr(term).alias(f"term_{place}") for place, term in enumerate(order)))
-    sample = rows.select(position.alias("position")).sample(min(n_slices * _SAMPLES_PER_SLICE / n_rows, 1.0), SEED)
-    thinned = sample.selectExpr(
-        f"filter(sort_array(collect_list(position)), (border, n) -> (n + 1) % {_SAMPLES_PER_SLICE} = 0) AS borders"
-    )
-    text, n_borders = thinned.select(F.to_json("borders"), F.size("borders")).first()
-    borders = F.from_json(F.lit(text), thinned.schema["borders"].dataType)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(borders, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(max(n_borders.bit_length(), 1)))]
-    # Declaring the number never null keeps joins from computing it a second time in a null check.
-    return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))
+    terms = (F.expr(term).alias(f"term_{place}") for place, term in enumerate(order))
+    rows = rows.withColumns({"_position": F.struct(*terms), "_slice": F.lit(0)})
+    sample = rows.select("_position").sample(min(n_slices * _SAMPLES_PER_SLICE / n_rows, 1.0), SEED)
+    ascending = sample.repartition(1).sortWithinPartitions("_position").select(F.to_json("_position")).collect()
+    borders = [position for (position,) in ascending[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+    positions = ArrayType(sample.schema["_position"].dataType)
+    for step in (2**power for power in reversed(range(len(borders).bit_length()))):
+        midpoints = F.from_json(F.lit(f"[{','.join(borders[step - 1 :: 2 * step])}]"), positions)
+        upper_half = F.when(F.get(midpoints, "_slice") <= F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn("_slice", 2 * F.col("_slice") + upper_half)
+    return rows.drop("_position")

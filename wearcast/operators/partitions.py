@@ -30,6 +30,14 @@ def spread(table: DataFrame, by: str) -> DataFrame:
     return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, by)
 
 
+def deal_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle into the session's full number of partitions, for work that costs far more than its bytes suggest.
+
+    Naming the number keeps adaptive execution from merging the partitions by size.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def summarise(
     rows: DataFrame,
     columns: Sequence[str],

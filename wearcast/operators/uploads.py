@@ -1,7 +1,8 @@
 """Judging, reading and scoring uploaded CSV files, each by its own header.
 
-An upload is one row whose ``csv_text`` holds the whole file. It is judged inside that row, so a verdict needs
-no shuffle and a faulty file cannot disturb another.
+An upload is one row whose ``csv_text`` holds the whole file. The task that reads it only cuts it into chunks of
+records. The chunks are dealt out over all tasks to be parsed, checked and scored, so one huge file neither
+holds up the job nor fills a task's memory, and a faulty file cannot disturb another.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from wearcast.defaults import MAINTENANCE_BELOW
 from wearcast.functions import csv_text
 from wearcast.functions.values import compute_once
+from wearcast.operators.joins import lookup
+from wearcast.operators.partitions import deal_out
 from wearcast.operators.scoring import model_features, predict_rul
 from wearcast.schema import FEATURES, PREDICTION_HEADING
 
@@ -23,96 +26,76 @@ EXTREME_Z_SCORE = 6
 VALUES_PER_EXTREME = 10
 
 PREVIEW_RECORDS = 5
+CHUNK_RECORDS = 500
 
+_PADDED_CELLS = "concat(cells, array_repeat('', width - size(cells))) AS cells"
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by ``header``, ``records`` (arrays of cells, not padded) and ``readable``.
-
-    A file is unreadable without a header, with an unclosed quote, or with a record longer than the header.
-    """
-    texts = compute_once(uploads, _texts=csv_text.split_records(F.col("csv_text"))).drop("csv_text")
-    lines = compute_once(
-        texts,
-        _closed=~csv_text.has_unclosed_quote(F.try_element_at("_texts", F.lit(-1))),
-        header=csv_text.split_cells(F.get("_texts", 0)),
-    )
-    body = F.slice("_texts", 2, F.size("_texts"))
-    cells = compute_once(lines, records=F.when(F.col("_closed"), F.transform(body, csv_text.split_cells)))
-    readable = F.expr("(_closed AND forall(records, record -> size(record) <= size(header))) <=> true")
-    return cells.withColumn("readable", readable).drop("_texts", "_closed")
+# Aggregate over a file's lines: it has a header, closes its quotes, and has no record longer than the header.
+_READABLE = "bool_and((closed AND size(cells) <= width) <=> true)"
 
 
 def judge_uploads(uploads: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Parse the files and add ``status``, the ``missing`` features, ``n_records`` and ``feature_places``.
+    """Per upload: its ``status`` and, if it is readable, the ``missing`` features and ``n_records``.
 
     The status is the first that applies of ``unreadable``, ``missing_columns``, ``bad_value`` (a feature cell
     that is neither a number nor a missing-value token) and ``ok``.
     """
-    names = F.lit(list(features))
-    parsed = compute_once(
-        parse_uploads(uploads),
-        feature_places=F.transform(names, _place_in_header),
-        missing=F.when(F.col("readable"), F.array_except(names, "header")),
+    return _judge(_feature_lines(uploads, features))
+
+
+def check_scaling(uploads: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per accepted upload: whether its feature values look like z-scores rather than physical units."""
+    numbers = "transform(feature_cells, cell -> abs(try_cast(cell AS double)))"
+    lines = compute_once(_feature_lines(uploads, features), sizes=F.expr(f"filter({numbers}, x -> x <= double('inf'))"))
+    verdicts = _judge(
+        lines,
+        F.expr("sum(size(sizes)) AS n_values"),
+        F.expr(f"sum(size(filter(sizes, x -> x > {EXTREME_Z_SCORE}))) AS n_extreme"),
+        F.expr("max(array_max(sizes)) AS max_abs"),
     )
+    looks_scaled = f"n_extreme * {VALUES_PER_EXTREME} <= nullif(n_values, 0) AS looks_scaled"
+    return verdicts.where("status = 'ok'").selectExpr("upload_id", "n_values", "n_extreme", "max_abs", looks_scaled)
 
-    def has_bad_value(record: Column) -> Column:
-        cells = F.transform("feature_places", lambda place: F.get(record, place))
-        return F.exists(cells, lambda cell: ~csv_text.is_number(cell) & ~csv_text.is_missing(cell))
 
-    status = (
-        F.when(~F.col("readable"), "unreadable")
-        .when(F.size("missing") > 0, "missing_columns")
-        .when(F.exists("records", has_bad_value), "bad_value")
-        .otherwise("ok")
+def preview_uploads(uploads: DataFrame, n_records: int = PREVIEW_RECORDS) -> DataFrame:
+    """The header and the first records of every readable file, whatever its columns and cells are."""
+    shown = f"if(record_no BETWEEN 1 AND {n_records}, struct(record_no, header, {_PADDED_CELLS}), null)"
+    return (
+        _lines(uploads)
+        .groupBy("upload_id")
+        .agg(F.expr(f"{_READABLE} AS readable"), F.expr(f"collect_list({shown}) AS first_records"))
+        .where("readable")
+        .select("upload_id", F.inline("first_records"))
     )
-    return compute_once(parsed, status=status, n_records=F.expr("if(readable, bigint(size(records)), null)"))
 
 
-def preview_uploads(uploads: DataFrame, n_records: int = PREVIEW_RECORDS) -> DataFrame:
-    """The first records of every readable file, whatever its columns and cells are."""
-    return upload_records(parse_uploads(uploads).withColumn("records", F.slice("records", 1, n_records)))
+def upload_records(uploads: DataFrame) -> DataFrame:
+    """``(upload_id, record_no, header, cells)`` for every record of files that are known to be readable."""
+    return _lines(uploads).where("record_no > 0").selectExpr("upload_id", "record_no", "header", _PADDED_CELLS)
 
 
-def upload_records(parsed: DataFrame) -> DataFrame:
-    """``(upload_id, record_no, header, cells)`` for each record of the readable files."""
-    return (
-        parsed.where("readable")
-        .select("upload_id", "header", F.posexplode("records").alias("place", "cells"))
-        .selectExpr("upload_id", "place + 1L AS record_no", "header", f"{_padded_sql('size(header)')} AS cells")
-    )
+def rejected_uploads(uploads: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The uploads that were not accepted, with their status and all the features they lack."""
+    return uploads.join(verdicts.where("status != 'ok'").select("upload_id", "status", "missing"), "upload_id")
 
 
-def score_lines(uploads: DataFrame, model: Transformer | None = None) -> DataFrame:
-    """Judge and score uploads in one pass, giving one row per line of each accepted file.
+def score_lines(uploads: DataFrame, verdicts: DataFrame, model: Transformer | None = None) -> DataFrame:
+    """One row for each line of the accepted files, the header being ``record_no`` 0, with its estimate.
 
-    Every upload, also a rejected one, has a row with ``record_no`` 0 that holds its header and its verdict.
-    ``scored_records``, ``export_lines``, ``rejections`` and ``upload_ledger`` are views of this table.
+    ``scored_records``, ``export_lines`` and ``upload_ledger`` are views of this table.
     """
     features = model_features(model)
-    unit_at, cycle_at = _place_in_header(F.lit("unit")), _place_in_header(F.lit("cycle"))
-    judged = compute_once(
-        judge_uploads(uploads, features),
-        width=F.size("header"),
-        unit_at=unit_at,
-        cycle_at=cycle_at,
+    accepted = lookup(uploads, verdicts.where("status = 'ok'").select("upload_id"), ["upload_id"], ["upload_id"])
+    lines = _feature_lines(
+        accepted,
+        features,
+        unit_at=_place_in_header(F.lit("unit")),
+        cycle_at=_place_in_header(F.lit("cycle")),
         prediction_at=F.coalesce(_place_in_header(F.lit(PREDICTION_HEADING)), F.size("header")),
     )
-    lines = judged.selectExpr(
-        "* EXCEPT (header, records)",
-        "posexplode(concat(array(header), if(status = 'ok', records, array()))) AS (place, cells)",
-    )
-    readings = lines.selectExpr(
-        "upload_id",
-        "bigint(place) AS record_no",
-        "if(place = 0, struct(file_name, status, missing), null) AS verdict",
-        "status = 'ok' AS accepted",
-        f"{_padded_sql('width')} AS cells",
-        "unit_at",
-        "cycle_at",
-        "prediction_at",
-        *(f"try_cast(get(cells, feature_places[{n}]) AS double) AS {name}" for n, name in enumerate(features)),
-    )
-    return predict_rul(readings, model).drop(*features)
+    values = (f"try_cast(get(feature_cells, {place}) AS double) AS {name}" for place, name in enumerate(features))
+    kept = ["upload_id", "record_no", _PADDED_CELLS, "unit_at", "cycle_at", "prediction_at"]
+    return predict_rul(lines.selectExpr(*kept, *values), model).drop(*features)
 
 
 def scored_records(lines: DataFrame) -> DataFrame:
@@ -140,52 +123,71 @@ def export_lines(lines: DataFrame) -> DataFrame:
     cell = F.when(F.col("record_no") == 0, PREDICTION_HEADING).otherwise(estimate)
     before = F.expr("slice(cells, 1, prediction_at)")
     after = F.expr("slice(cells, prediction_at + 2, size(cells))")
-    cells = F.concat(before, F.array(cell), after).alias("cells")
-    return lines.where("accepted").select("upload_id", "record_no", cells)
-
+    return lines.select("upload_id", "record_no", F.concat(before, F.array(cell), after).alias("cells"))
 
-def rejections(lines: DataFrame) -> DataFrame:
-    """The rejected uploads with their file name, status and all the features they lack."""
-    return lines.where("NOT accepted").select("upload_id", "verdict.*")
 
-
-def upload_ledger(lines: DataFrame) -> DataFrame:
+def upload_ledger(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload: its status, how many records got an estimate, and how alarming the estimates are."""
-    is_record = F.col("record_no") > 0
-    estimate = F.when(is_record, F.col("predicted_rul"))
-    return lines.groupBy("upload_id").agg(
-        F.max("verdict.file_name").alias("file_name"),
-        F.max("verdict.status").alias("status"),
+    estimate = F.col("predicted_rul")
+    counts = scored_records(lines).groupBy("upload_id").agg(
         F.count(estimate).alias("n_scored"),
-        F.count_if(is_record & estimate.isNull()).alias("n_unscored"),
+        F.count_if(estimate.isNull()).alias("n_unscored"),
         F.count_if(estimate < MAINTENANCE_BELOW).alias("n_maintenance"),
         F.min(estimate).alias("lowest_rul"),
     )
+    ledger = verdicts.select("upload_id", "status").join(counts, "upload_id", "left")
+    return ledger.fillna(0, ["n_scored", "n_unscored", "n_maintenance"])
 
 
-def check_scaling(uploads: DataFrame) -> DataFrame:
-    """Per accepted file: whether its feature values look like z-scores rather than physical units."""
-    size = F.col("size")
-    return (
-        judge_uploads(uploads)
-        .where("status = 'ok'")
-        .selectExpr("upload_id", "feature_places", "explode_outer(records) AS cells")
-        .selectExpr("upload_id", "cells", "explode(feature_places) AS place")
-        .selectExpr("upload_id", "abs(nanvl(try_cast(get(cells, place) AS double), null)) AS size")
-        .groupBy("upload_id")
-        .agg(
-            F.count(size).alias("n_values"),
-            F.count_if(size > EXTREME_Z_SCORE).alias("n_extreme"),
-            F.max(size).alias("max_abs"),
-        )
-        .withColumn("looks_scaled", F.expr(f"n_extreme * {VALUES_PER_EXTREME} <= nullif(n_values, 0)"))
+def _lines(uploads: DataFrame, **of_header: Column) -> DataFrame:
+    """One row per line with its ``record_no``, its unpadded ``cells``, and whether its quotes are ``closed``.
+
+    Each row also has the ``header``, its ``width`` and the ``of_header`` columns, which are computed once per
+    chunk. A file without any line gives one row of nulls.
+    """
+    text = csv_text.without_byte_order_mark(F.col("csv_text"))
+    chunks = uploads.withColumn("heading", csv_text.first_record(text)).select(
+        "upload_id", "heading", F.posexplode_outer(csv_text.split_chunks(text, CHUNK_RECORDS)).alias("chunk", "text")
+    )
+    headed = compute_once(deal_out(chunks, "upload_id", "chunk"), header=csv_text.split_cells(F.col("heading")))
+    records = compute_once(headed, width=F.size("header"), **of_header).select(
+        "*", F.posexplode_outer(csv_text.split_records(F.col("text"))).alias("place", "record")
+    )
+    return compute_once(records, cells=csv_text.split_cells(F.col("record"))).withColumns(
+        {
+            "record_no": F.expr(f"chunk * {CHUNK_RECORDS}L + place"),
+            "closed": ~csv_text.has_unclosed_quote(F.col("record")),
+        }
+    )
+
+
+def _feature_lines(uploads: DataFrame, features: Sequence[str], **of_header: Column) -> DataFrame:
+    """``_lines`` with each record's ``feature_cells`` in feature order, and the file's ``absent`` features."""
+    names = F.lit(list(features))
+    places = F.transform(names, _place_in_header)
+    lines = _lines(uploads, feature_places=places, absent=F.array_except(names, "header"), **of_header)
+    cells = "if(record_no > 0, transform(feature_places, at -> get(cells, at)), array())"
+    return lines.withColumn("feature_cells", F.expr(cells))
+
+
+def _judge(lines: DataFrame, *also: Column) -> DataFrame:
+    bad_value = F.exists("feature_cells", lambda cell: ~csv_text.is_number(cell) & ~csv_text.is_missing(cell))
+    readable = F.expr(_READABLE)
+    absent = F.flatten(F.collect_list(F.when(F.col("record_no") == 0, F.col("absent"))))
+    status = (
+        F.when(~readable, "unreadable")
+        .when(F.size(absent) > 0, "missing_columns")
+        .when(F.bool_or(bad_value), "bad_value")
+        .otherwise("ok")
+    )
+    return lines.groupBy("upload_id").agg(
+        status.alias("status"),
+        F.when(readable, absent).alias("missing"),
+        F.when(readable, F.max("record_no")).alias("n_records"),
+        *also,
     )
 
 
 def _place_in_header(name: Column) -> Column:
     """Where the name first stands in the header, from 0; null if it does not."""
     return (F.nullif(F.array_position("header", name), F.lit(0)) - 1).cast("int")
-
-
-def _padded_sql(width: str) -> str:
-    return f"concat(cells, array_repeat('', {width} - size(cells)))"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.operators import uploads
-from wearcast.operators.partitions import spread
+from wearcast.operators.scoring import model_features
 from wearcast.plans.forest import trained_forest_path
 from wearcast.sources.datasets import table_path
 from wearcast.sources.saved_models import load_model
@@ -21,15 +21,17 @@ def run_upload_scoring(spark: SparkSession, input_path: str, model_path: str | N
     with its reason and all the features it lacks, in the table ``output_path/rejected``.
     """
     model = load_model(spark, model_path)
-    lines = materialise(uploads.score_lines(spread(read_uploads(spark, input_path), "upload_id"), model))
+    files = read_uploads(spark, input_path)
+    verdicts = materialise(uploads.judge_uploads(files, model_features(model)))
+    Table(spark, f"{output_path}/rejected").replace(uploads.rejected_uploads(files.drop("csv_text"), verdicts))
+    lines = materialise(uploads.score_lines(files, verdicts, model))
     write_exports(uploads.export_lines(lines), f"{output_path}/exports")
-    Table(spark, f"{output_path}/rejected").replace(uploads.rejections(lines))
     return uploads.scored_records(lines)
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every upload: whether it can be scored, the features it lacks, and its number of records."""
-    return uploads.judge_uploads(_uploads(spark, data_dir)).select("upload_id", "status", "missing", "n_records")
+    return uploads.judge_uploads(_uploads(spark, data_dir))
 
 
 def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +61,8 @@ def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the exported files hold: each upload's own columns and its estimates, read back record by record."""
     folder = new_folder(spark, "uploads")
     run_upload_scoring(spark, table_path(data_dir, "uploads"), None, folder)
-    return uploads.upload_records(uploads.parse_uploads(read_exports(spark, f"{folder}/exports")))
+    return uploads.upload_records(read_exports(spark, f"{folder}/exports"))
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_uploads(spark, table_path(data_dir, "uploads")), "upload_id")
+    return read_uploads(spark, table_path(data_dir, "uploads"))

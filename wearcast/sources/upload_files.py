@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.csv_text import join_cells
 from wearcast.operators.ordering import first_per_key
+from wearcast.operators.partitions import deal_out
 from wearcast.sources.datasets import is_parquet, read_parquet
 from wearcast.sources.store import commits, has_batch, new_commit
 
@@ -36,14 +37,8 @@ def write_exports(lines: DataFrame, path: str, batch: str = "") -> None:
     spark = lines.sparkSession
     if has_batch(spark, path, batch):
         return
-    # The cost lies in opening files, not in bytes, so the writers must not be coalesced by size.
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    text = (
-        lines.select("upload_id", "record_no", join_cells(F.col("cells")).alias("line"))
-        .repartition(writers, "upload_id")
-        .sortWithinPartitions("upload_id", "record_no")
-        .drop("record_no")
-    )
+    joined = lines.select("upload_id", "record_no", join_cells(F.col("cells")).alias("line"))
+    text = deal_out(joined, "upload_id").sortWithinPartitions("upload_id", "record_no").drop("record_no")
     with new_commit(spark, path, whole=False, batch=batch) as folder:
         text.write.partitionBy("upload_id").text(folder)
 

@@ -28,7 +28,7 @@ def stream_score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of all uploads, after each was exported or quarantined."""
     files = _replay(spark, data_dir, "uploads", UPLOAD_SCHEMA)
-    return scoring.score_arriving_uploads(files, new_folder(spark, "uploads")).catch_up().drop("file_name")
+    return scoring.score_arriving_uploads(files, new_folder(spark, "uploads")).catch_up()
 
 
 def stream_failure_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,11 @@ from wearcast.operators import uploads
 from wearcast.operators.engines import placed
 from wearcast.operators.labels import is_usable, with_targets
 from wearcast.operators.moments import Moments, moments
-from wearcast.operators.partitions import spread
-from wearcast.operators.scoring import predict_rul, score
+from wearcast.operators.scoring import model_features, predict_rul, score
 from wearcast.schema import features_by_prefix
 from wearcast.sources.store import Table
 from wearcast.sources.upload_files import write_exports
-from wearcast.sources.workspace import cached, small_frame
+from wearcast.sources.workspace import cached, materialise, small_frame
 from wearcast.streaming.sinks import StreamJob, append_to, merge_into
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -37,11 +36,11 @@ def score_arriving_uploads(files: DataFrame, folder: str, model: Transformer | N
     """Export accepted files to ``folder/exports``, keep rejected ones in ``folder/quarantine``, and list all."""
 
     def merge(ledger: Table, arrived: DataFrame, batch: str) -> None:
-        with cached(uploads.score_lines(spread(arrived, "upload_id"), model)) as lines:
+        verdicts = materialise(uploads.judge_uploads(arrived, model_features(model)))
+        Table(ledger.spark, f"{folder}/quarantine").add(uploads.rejected_uploads(arrived, verdicts), batch)
+        with cached(uploads.score_lines(arrived, verdicts, model)) as lines:
             write_exports(uploads.export_lines(lines), f"{folder}/exports", batch)
-            rejected = arrived.join(uploads.rejections(lines).drop("file_name"), "upload_id")
-            Table(ledger.spark, f"{folder}/quarantine").add(rejected, batch)
-            ledger.add(uploads.upload_ledger(lines), batch)
+            ledger.add(uploads.upload_ledger(verdicts, lines), batch)
 
     return merge_into(files, folder, ["upload_id"], merge)
 

@@ -11,12 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wearcast.sources.store import Table
 
 # Without a watermark, state grows with the feed, so it is kept on disk and only its changes are checkpointed.
-# Each setting applies unless the session has its own.
+# Counting its rows would cost a read for every write. Each setting applies unless the session has its own.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
