@@ -4,6 +4,8 @@ import shutil
 
 import pytest
 
+from tests.odd_fleet import HEADER, record
+from tests.support import tuples
 from wearcast.cli import main
 from wearcast.sources.store import Table
 
@@ -56,6 +58,15 @@ def test_a_stream_catches_up_and_its_table_can_be_shown(run, odd_dir, tmp_path,
     assert "alert_cycle" in capsys.readouterr().out
 
 
+def test_csv_files_are_scored_as_they_land(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, text in (("good.csv", f"{HEADER}\n{record('2')}"), ("short.csv", "unit\n1")):
+        (tmp_path / "in" / name).write_text(text)
+        assert run("follow uploads OUT/in OUT/uploads") == 0
+    ledger = Table(spark, f"{tmp_path}/uploads/table").read()
+    assert tuples(ledger, "status", "lowest_rul") == [("missing_columns", None), ("ok", 16.9)]
+
+
 def test_a_report_runs_by_name(run, odd_dir, capsys):
     assert run(f"report regression_metrics {odd_dir}") == 0
     assert "asymmetric_score" in capsys.readouterr().out

@@ -29,9 +29,9 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
 
 
 def test_rows_without_numbers_get_them_in_file_order(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('unit,cycle,note\n1,9,"two\nlines"\n1,3,NA\n')
+    (tmp_path / "a.csv").write_text('unit,cycle,remark\n1,9,"two\nlines"\n1,3,NA\n')
     rows = read_histories(spark, str(tmp_path / "a.csv"))
-    assert tuples(rows, "row_no", "cycle", "note") == [(1, 9, "two\nlines"), (2, 3, "NA")]
+    assert tuples(rows, "row_no", "cycle", "remark") == [(1, 9, "two\nlines"), (2, 3, "NA")]
 
 
 def test_text_in_a_channel_stops_the_job(spark, tmp_path):

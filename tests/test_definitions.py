@@ -1,8 +1,10 @@
 """Every report that has a SQL definition returns what that definition does."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 from wearcast.definitions import definitions
 from wearcast.reports import reports
 
@@ -11,4 +13,6 @@ from wearcast.reports import reports
 def test_report_matches_its_definition(spark, data_dir, name):
     expected = run_sql(definitions()[name], data_dir)
     assert expected.num_rows
-    assert_same_rows(reports()[name](spark, data_dir).toArrow(), expected)
+    report = reports()[name](spark, data_dir)
+    assert_same_rows(report.toArrow(), expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(report))

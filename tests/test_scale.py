@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, tuples
+from tests.support import plan_of, session_settings, tuples
 from wearcast.operators.joins import lookup
-from wearcast.operators.ordering import running_totals
+from wearcast.operators.ordering import number_rows, running_totals
 from wearcast.operators.scoring import predict_rul
 from wearcast.operators.splits import split_engines
 from wearcast.operators.timelines import audit_histories, band_spells
@@ -47,6 +47,12 @@ def test_running_totals_equal_one_window_without_gathering_a_key(spark, as_if_la
     assert tasks.value_counts(normalize=True).max() < 1 / 4
 
 
+def test_rows_are_numbered_right_across_the_largest_number_of_slices(spark):
+    with session_settings(spark, {"spark.wearcast.rowsPerPart": "1"}):
+        numbered = number_rows(spark.range(300_000), [], ["id"])
+        assert numbered.where("place != id + 1").isEmpty()
+
+
 def test_timelines_do_not_depend_on_the_length_of_a_stretch(spark, odd_dir):
     histories = read_table(spark, odd_dir, "telemetry")
     assert tuples(audit_histories(histories, stretch_cycles=3)) == tuples(audit_histories(histories))

@@ -1,5 +1,7 @@
 """Stored tables, and the jobs that keep them current, through repeats and stops."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +112,10 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir", shared_folder(spark))
     assert new_folder(spark, "scores").startswith(shared_folder(spark))
     assert new_folder(spark, "scores") != new_folder(spark, "scores")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    # A stand-in for a session on a cluster.
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

@@ -18,13 +18,20 @@ from wearcast.session import build_session
 from wearcast.sources.datasets import read_dataset
 from wearcast.sources.saved_models import DamagedModelError, load_model
 from wearcast.sources.store import Table
+from wearcast.sources.upload_files import watch_uploads
 from wearcast.streaming import monitoring
 from wearcast.streaming import scoring as live
 from wearcast.streaming.feeds import read_feed
+from wearcast.streaming.sinks import StreamJob
 
 log = logging.getLogger("wearcast")
 
-STREAMS = ("scores", "health", "alerts", "bands", "sensors", "failures", "uploads", "linear")
+_SCORING_STREAMS = {
+    "scores": live.score_feed,
+    "health": monitoring.track_health,
+    "alerts": monitoring.raise_alerts,
+    "bands": monitoring.count_bands,
+}
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -107,33 +114,9 @@ def wear_index(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job on the Parquet files that land in INPUT; it resumes where it stopped."""
-    model = load_model(spark, args.model)
-    if args.job == "linear":
-        declared = spark.read.parquet(args.input).schema
-    else:
-        declared = schema.UPLOAD_SCHEMA if args.job == "uploads" else schema.READING_SCHEMA
-    feed = read_feed(spark, args.input, declared, args.files_per_batch)
-    match args.job:
-        case "scores":
-            job = live.score_feed(feed, args.output, model)
-        case "health":
-            job = monitoring.track_health(feed, args.output, model)
-        case "alerts":
-            job = monitoring.raise_alerts(feed, args.output, model)
-        case "bands":
-            job = monitoring.count_bands(feed, args.output, model)
-        case "sensors":
-            job = monitoring.watch_sensors(feed, args.output)
-        case "failures":
-            failures = read_feed(spark, args.reports, schema.FAILURE_REPORT_SCHEMA, args.files_per_batch)
-            job = live.match_failures(feed, failures, args.output, model)
-        case "uploads":
-            job = live.score_arriving_uploads(feed, args.output, model)
-        case _:
-            job = live.refit_linear(feed, args.output)
+    """Start or resume a streaming job on the files that land in INPUT: CSV for uploads, else Parquet."""
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(**trigger).awaitTermination()
+    _stream_job(spark, args).start(**trigger).awaitTermination()
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -194,7 +177,7 @@ def build_parser() -> ArgumentParser:
     command(wear_index, "data", "output")
 
     sub = command(follow, scorer=True)
-    sub.add_argument("job", choices=STREAMS)
+    sub.add_argument("job", choices=[*_SCORING_STREAMS, "sensors", "failures", "uploads", "linear"])
     sub.add_argument("input", metavar="INPUT")
     sub.add_argument("output", metavar="OUTPUT")
     sub.add_argument("--reports", help="landing folder of the failure reports; the failures job needs it")
@@ -217,7 +200,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.run is follow and args.job == "failures" and not args.reports:
         parser.error("the failures job needs --reports")
     logging.basicConfig(format="%(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
     try:
         args.run(build_session(args.master), args)
     except (FileNotFoundError, schema.MissingColumnsError, DamagedModelError) as fault:
@@ -228,3 +210,20 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _forest_settings(args: Namespace) -> ForestSettings:
     return ForestSettings(**{setting.name: getattr(args, setting.name) for setting in fields(ForestSettings)})
+
+
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    model = load_model(spark, args.model)
+    if args.job == "uploads":
+        return live.score_arriving_uploads(watch_uploads(spark, args.input, args.files_per_batch), args.output, model)
+    if args.job == "linear":
+        labelled = read_feed(spark, args.input, spark.read.parquet(args.input).schema, args.files_per_batch)
+        return live.refit_linear(labelled, args.output, schema.unit_column(labelled))
+
+    readings = read_feed(spark, args.input, schema.READING_SCHEMA, args.files_per_batch)
+    if args.job == "sensors":
+        return monitoring.watch_sensors(readings, args.output)
+    if args.job == "failures":
+        failures = read_feed(spark, args.reports, schema.FAILURE_REPORT_SCHEMA, args.files_per_batch)
+        return live.match_failures(readings, failures, args.output, model)
+    return _SCORING_STREAMS[args.job](readings, args.output, model)

@@ -17,7 +17,7 @@ from wearcast.functions.values import all_finite, double_sql
 from wearcast.operators.moments import moments
 from wearcast.operators.partitions import concurrently
 from wearcast.schema import SENSORS
-from wearcast.sources.workspace import materialise_counted, small_frame
+from wearcast.sources.workspace import materialise, small_frame
 
 
 @dataclass(frozen=True)
@@ -69,8 +69,8 @@ def group_signatures(signatures: DataFrame, patterns: int = 2, starts: int = 4,
     in the order of their smallest unit, so that the numbers do not depend on the start.
     """
     spark = signatures.sparkSession
-    signatures, n_engines = materialise_counted(signatures)
-    if not n_engines:
+    signatures = materialise(signatures)
+    if signatures.isEmpty():
         return signatures.selectExpr("unit", "signature", "1 AS pattern", "0D AS distance")
     points = signatures.withColumn("features", array_to_vector("signature"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wearcast.defaults import SEED
 from wearcast.functions.errors import penalty
-from wearcast.sources.workspace import materialise_counted
+from wearcast.sources.workspace import materialise
 
 _SUMS = ["n_rows", "squared", "absolute", "penalty"]
 _METRICS = {
@@ -38,7 +38,7 @@ def error_intervals(
     The rows are read once, into four sums per engine; resamples then add up those sums.
     """
     errors = rows.select(F.col(unit).alias("engine"), error.cast("double").alias("error"))
-    engines, n_engines = materialise_counted(
+    engines = materialise(
         errors.groupBy("engine").agg(
             F.expr("double(count(error)) AS n_rows"),
             F.expr("sum(error * error) AS squared"),
@@ -47,7 +47,8 @@ def error_intervals(
         )
     )
     metrics = [F.expr(formula).alias(name) for name, formula in _METRICS.items()]
-    observed = engines.agg(*metrics).first()
+    observed = engines.agg(F.count("*").alias("n_engines"), *metrics).first()
+    n_engines = observed.n_engines
     n_buckets = min(max(math.ceil(n_engines / engines_per_bucket), 1), _MOST_BUCKETS)
     resampled = _resampled_sums(engines, n_buckets, resamples, seed).groupBy("resample").agg(*metrics)
     tail = (1 - confidence) / 2

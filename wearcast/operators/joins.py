@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.session import broadcast_values, rows_per_part
-from wearcast.sources.workspace import materialise, materialise_counted
+from wearcast.sources.workspace import materialise
 
 # Only the heaviest keys are salted, which bounds their broadcast. Any other has under 1/100,000 of the rows.
 _MOST_HOT_KEYS = 100_000
@@ -27,8 +27,8 @@ def lookup(
     rows are not shuffled at all. Otherwise the rows of hot keys are dealt out over many tasks by the
     ``spread_by`` columns, which should differ between the rows of a key. Null keys match nothing.
     """
-    facts, n_facts = materialise_counted(facts)
-    if n_facts * len(facts.columns) <= broadcast_values(rows.sparkSession):
+    facts = materialise(facts)
+    if facts.count() * len(facts.columns) <= broadcast_values(rows.sparkSession):
         return rows.join(F.broadcast(facts), list(keys), how)
     return _salted_join(rows, facts, list(keys), spread_by, how)
 

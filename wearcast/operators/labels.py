@@ -73,7 +73,8 @@ def is_usable(required: Sequence[str] = ("unit", "cycle"), features: Sequence[st
 def report_unusable(table: DataFrame, n_usable: int) -> int:
     """Log and return how many of the table's rows a fit had to leave out."""
     n_rows = table.count()
-    log.info("%d of %d rows are incomplete and cannot be used", n_rows - n_usable, n_rows)
+    if n_usable < n_rows:
+        log.warning("%d of %d rows are incomplete and cannot be used", n_rows - n_usable, n_rows)
     return n_rows - n_usable
 
 

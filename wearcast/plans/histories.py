@@ -72,7 +72,8 @@ def run_browsing(spark: SparkSession, requests_path: str, data_path: str, model_
     unanswered = results.where("row_no IS NULL").selectExpr(
         "request_id", "unit", "cycle", "if(n_rows IS NULL, 'unknown_engine', 'cycle_not_recorded') AS reason"
     )
-    log.info("%d requests found no reading", unanswered.count())
+    if n_unanswered := unanswered.count():
+        log.warning("%d requests found no reading", n_unanswered)
     return Browsing(results.where("row_no IS NOT NULL"), unanswered)
 
 
@@ -95,7 +96,8 @@ def incremental_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per engine, how far its history is from one complete reading for every cycle."""
     histories = read_table(spark, data_dir, "telemetry")
-    log.info("%d rows have no unit", histories.where("unit IS NULL").count())
+    if n_without_unit := histories.where("unit IS NULL").count():
+        log.warning("%d rows have no unit and belong to no history", n_without_unit)
     return audit_histories(histories)
 
 

@@ -126,8 +126,8 @@ def _read_csv(spark: SparkSession, names: list[str], paths: Sequence[str]) -> Da
         schema=", ".join(f"cell_{place} string" for place in range(len(names))),
         header=True,
         escape='"',
-        # Only free text can hold a line break. Files without it stay splittable.
-        multiLine="string" in types.values(),
+        # Only a remark may hold a line break. Files without one stay splittable.
+        multiLine="remark" in names,
     )
     return cells.selectExpr(
         *(f"{_typed_sql(f'cell_{names.index(name)}', kind)} AS {quoted(name)}" for name, kind in types.items())

@@ -24,7 +24,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # A long-running stream leaves many thousands of names, so they cross from the JVM as one text:
+    # {parent/first,parent/second}
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:]) if listing else []
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

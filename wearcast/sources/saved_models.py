@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.sources import files
 from wearcast.sources.store import commits, new_commit
 
+log = logging.getLogger(__name__)
+
 
 class DamagedModelError(RuntimeError):
     """Something lies at the model's location, but it is not a model that can be loaded."""
@@ -29,7 +33,10 @@ def load_model(spark: SparkSession, path: str | None) -> PipelineModel | None:
 
     Anything else that cannot be loaded raises, so that damage never passes for "not trained yet".
     """
-    if path is None or not files.child_names(spark, path):
+    if path is None:
+        return None
+    if not files.child_names(spark, path):
+        log.warning("no model has been saved at %s; estimates come from the untrained heuristic", path)
         return None
     saved = commits(spark, path)
     if not saved:

@@ -11,6 +11,8 @@ from wearcast.operators.partitions import deal_out
 from wearcast.sources.datasets import is_parquet, read_parquet
 from wearcast.sources.store import commits, has_batch, new_commit
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Uploads, one row per file, from a Parquet table of them or from the CSV files themselves.
@@ -20,12 +22,14 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_parquet(spark, path):
         return read_parquet(spark, path)
-    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(
-        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("upload_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+    return _as_uploads(spark.read.format("binaryFile").load(path, recursiveFileLookup=True))
+
+
+def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The CSV files that land in a folder, as a stream of uploads."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return _as_uploads(reader.load(folder, **limit))
 
 
 def write_exports(lines: DataFrame, path: str, batch: str = "") -> None:
@@ -53,3 +57,12 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     )
     # Commit folders begin with their number, so the newest path sorts last.
     return first_per_key(written, ["upload_id"], [F.desc("file")]).drop("file")
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("upload_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
