@@ -30,10 +30,11 @@ def lookup(
     facts = materialise(facts)
     if facts.count() * len(facts.columns) <= broadcast_values(rows.sparkSession):
         return rows.join(F.broadcast(facts), list(keys), how)
-    return _salted_join(rows, facts, list(keys), spread_by, how)
+    return salted_join(rows, facts, list(keys), spread_by, how)
 
 
-def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
+    """The shuffle join behind ``lookup``: a hot key's facts are copied to each part that its rows are dealt to."""
     hot = materialise(
         rows.groupBy(F.xxhash64(*keys).alias("_key"))
         .agg(F.ceil(F.count("*") / rows_per_part(rows.sparkSession)).alias("_salts"))

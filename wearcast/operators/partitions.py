@@ -50,20 +50,27 @@ def summarise(
     matrix products, which would take hundreds of SQL aggregates. Summaries must be made of built-in
     containers, numbers and arrays.
     """
+    numbers = rows.selectExpr(*(f"double({quoted(name)}) AS c{place}" for place, name in enumerate(columns)))
+    return summarise_batches(numbers, lambda batch: of_batch(as_matrix(batch)), merge)
+
+
+def summarise_batches(
+    rows: DataFrame, of_batch: Callable[[pa.RecordBatch], Summary], merge: Callable[[Summary, Summary], Summary]
+) -> Summary | None:
+    """As ``summarise``, for columns of any type: ``of_batch`` gets each Arrow batch as it is."""
 
     def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
         for first in summaries:
             yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(of_batch(as_matrix(batch)) for batch in batches if batch.num_rows)
+        return merged(of_batch(batch) for batch in batches if batch.num_rows)
 
     def of_lane(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return merged(pickle.loads(blob) for batch in batches for blob in batch["summary"].to_pylist())
 
     lanes = (
-        rows.selectExpr(*(f"double({quoted(name)}) AS c{place}" for place, name in enumerate(columns)))
-        .mapInArrow(of_task, "summary binary")
+        rows.mapInArrow(of_task, "summary binary")
         .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
         .repartition("lane")
         .mapInArrow(of_lane, "summary binary")
