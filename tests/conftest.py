@@ -14,6 +14,7 @@ from wearcast.session import build_session
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.maxMetadataStringLength": "2000",
     "spark.driver.memory": "4g",
     # Generated code runs over few rows here, so the JVM's quick compiler is the faster one.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -29,6 +30,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

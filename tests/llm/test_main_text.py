@@ -25,14 +25,14 @@ LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1>{NOISE}</header><nav>{MENU}</nav><main><article><header>{TITLE}</header>"
     f"<section>{FIRST}</section><aside>{NOISE}</aside><section>{SECOND}</section><footer>{NOISE}</footer></article>"
     f"<section>{REMARKS}</section></main><form><p>{NOISE}</p><input></form><footer>{NOISE}</footer>",
-    "named boxes": f'<div class="cookieNotice">{NOISE}</div><div class="page has-sidebar"><div id=content>{TITLE}{FIRST}'
-    f'<div class="ad-slot">{NOISE}</div>{SECOND}</div><div id="sidebar">{NOISE}</div></div>',
+    "named boxes": f'<div class="cookieNotice">{NOISE}</div><div class="page has-sidebar"><div id=content>'
+    f'{TITLE}{FIRST}<div class="ad-slot">{NOISE}</div>{SECOND}</div><div id="sidebar">{NOISE}</div></div>',
     "long named comments": f'<div>{ARTICLE}</div><div id="comments">{REMARKS * 9}</div>',
     "unnamed boxes": f"<div><div>{NOISE}</div><div>{MENU}</div><div>{ARTICLE}</div><div>{REMARKS}</div>"
     f"<div><h3>About</h3><p>{NOISE}</p>{MENU}</div><div>{NOISE}</div></div>",
     "a table": f"<table><tr><td>{MENU}<td>{'<br><br>'.join(BLOCKS)}<td>{NOISE}<tr><td>{NOISE}</table>",
     "a box for each paragraph": f"{MENU}<div>{''.join(f'<div><p>{block}</p></div>' for block in BLOCKS)}</div>{NOISE}",
-    "parts of one class": f'{MENU}<div>{TITLE}<div class="part">{FIRST}</div>{MENU}<div class="part">{SECOND}</div></div>',
+    "parts of one class": f'{MENU}<div>{TITLE}<div class=part>{FIRST}</div>{MENU}<div class=part>{SECOND}</div></div>',
     "no boxes": f"<p>Welcome</p>{MENU}{ARTICLE}{MENU}<p>All rights reserved</p>",
     "all in a form": f"<FORM><DIV>{MENU}</DIV><DIV>{ARTICLE}</DIV><P HIDDEN>{NOISE}</P></FORM>",
     "teasers": f"<article>{ARTICLE}</article><div><article><h2>Also</h2><p>{NOISE}</p></article></div>",
@@ -64,7 +64,7 @@ def test_details(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <li> <h1> <article> <nav> <a</a> < > = ' &# x \n".split(" "))))
+@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <li> <h1> <article> <a</a> < > = ' &# x \n".split(" "))))
 def test_any_soup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

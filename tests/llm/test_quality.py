@@ -14,7 +14,7 @@ from wearcast.llm.quality import STATISTICS, FourierMap, fit_quality, isotonic_c
 from wearcast.sources.workspace import small_frame
 
 # Every fourth text is spam that is made up for the test.
-ROWS = [(n, prose(n, 20 + n % 90) if n % 4 else f"{prose(n, 2).upper()}!!! $$$ " * (n % 30 + 5)) for n in range(100, 300)]
+ROWS = [(n, prose(n, 20 + n % 90) if n % 4 else f"{prose(n, 2).upper()}!! $ " * (n % 30 + 5)) for n in range(100, 300)]
 
 
 def labels(spark, rows):

@@ -13,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from wearcast.schema import FEATURES
 from wearcast.sources import files
@@ -76,6 +77,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def materialised_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of everything that the block checkpoints."""
+    plans, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def record(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with patch.object(ClassicDataFrame, "checkpoint", record):
+        yield plans
+
+
 def load(data_dir: str, name: str) -> pd.DataFrame:
     """A table, read without Spark."""
     return pd.read_parquet(f"{data_dir}/{name}.parquet")

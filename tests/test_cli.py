@@ -27,7 +27,9 @@ def run(spark, odd_dir, tmp_path):
         ("label @telemetry OUT --cap 100", [""]),
         ("split @labelled_telemetry OUT --test-share 0.5", ["train", "test"]),
         ("browse @browse_requests @telemetry OUT", ["answers", "unanswered"]),
-        ("score-uploads @uploads OUT", ["scores", "rejected"]),
+        ("score-uploads @uploads OUT", ["scores", "rejected", "manifest"]),
+        ("fill-outages @service_readings OUT", [""]),
+        ("evaluate-engines @labelled_telemetry OUT", [""]),
         ("score-scenarios @scenarios OUT", [""]),
         ("score-raw @raw_readings OUT/scale OUT/scores", ["scale", "scores"]),
         ("rescore @service_readings OUT", [""]),
@@ -60,11 +62,13 @@ def test_a_stream_catches_up_and_its_table_can_be_shown(run, odd_dir, tmp_path,
 
 def test_csv_files_are_scored_as_they_land(spark, run, tmp_path):
     (tmp_path / "in").mkdir()
-    for name, text in (("good.csv", f"{HEADER}\n{record('2')}"), ("short.csv", "unit\n1")):
+    for name, text in (("good.csv", f"{HEADER}\n{record('2')}"), ("empty.csv", ""), ("short.csv", "unit\n1")):
         (tmp_path / "in" / name).write_text(text)
         assert run("follow uploads OUT/in OUT/uploads") == 0
     ledger = Table(spark, f"{tmp_path}/uploads/table").read()
-    assert tuples(ledger, "status", "lowest_rul") == [("missing_columns", None), ("ok", 16.9)]
+    assert tuples(ledger, "status", "lowest_rul") == [("missing_columns", None), ("ok", 16.9), ("unreadable", None)]
+    quarantine = Table(spark, f"{tmp_path}/uploads/quarantine").read()
+    assert tuples(quarantine, "file_name") == [("empty.csv",), ("short.csv",)]
 
 
 def test_a_report_runs_by_name(run, odd_dir, capsys):

@@ -34,6 +34,45 @@ def test_rows_without_numbers_get_them_in_file_order(spark, tmp_path):
     assert tuples(rows, "row_no", "cycle", "remark") == [(1, 9, "two\nlines"), (2, 3, "NA")]
 
 
+def test_supplied_row_numbers_are_kept_beside_a_file_without_any(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("unit,cycle\n1,1\n1,2\n")
+    (tmp_path / "b.csv").write_text("row_no,unit,cycle\n1,2,1\n200,2,2\n")
+    rows = read_histories(spark, str(tmp_path))
+    assert tuples(rows, "row_no", "unit", "cycle") == [(1, 2, 1), (200, 2, 2), (201, 1, 1), (202, 1, 2)]
+
+
+@pytest.mark.parametrize("text", ['note,unit,cycle\n"a\nb",1,1\nc,1,3\n', 'unit,cycle,note\n1,1,"a\nb"\n1,3,c\n'])
+def test_any_text_column_may_hold_a_line_break(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_text(text)
+    assert tuples(histories.run_labelling(spark, str(tmp_path)), "note", "rul") == [("a\nb", 2), ("c", 0)]
+
+
+@pytest.mark.parametrize(
+    ("last_name", "record"), [("sensor_2", "1,1,1,0,5"), ("sensor_2", "1,1,1,0,,5"), ("note", '1,1,1,"a,\nb",5')]
+)
+def test_surplus_cells_stop_the_job_whichever_columns_it_reads(spark, tmp_path, last_name, record):
+    (tmp_path / "a.csv").write_text(f"row_no,unit,cycle,{last_name}\n2,1,2,0\n{record}\n")
+    rows = read_dataset(spark, str(tmp_path), types={"unit": "bigint"})
+    for action in (rows.collect, rows.select("cycle").collect, rows.count):
+        with pytest.raises(Exception, match="more cells than its header"):
+            action()
+
+
+@pytest.mark.parametrize("last_name", ["sensor_2", "note"])
+def test_short_records_and_trailing_commas_lose_nothing(spark, tmp_path, last_name):
+    (tmp_path / "a.csv").write_text(f"unit,cycle,{last_name}\r\n1\r\n1,2,,,\r\n")
+    assert tuples(read_dataset(spark, str(tmp_path))) == [(1, None, None), (1, 2, None)]
+
+
+def test_text_engine_ids_and_fractional_labels_load_unchanged(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("unit,cycle,RUL\n007,1,3\nNA,2,\n")
+    (tmp_path / "b.csv").write_text("RUL,cycle,unit\n10.5,1,E-1\n")
+    expected = [(None, None), ("007", 3.0), ("E-1", 10.5)]
+    assert tuples(read_histories(spark, str(tmp_path)), "unit", "rul") == expected
+    stored = histories.run_ingestion(spark, {"both": str(tmp_path)}, f"{tmp_path}/_table")
+    assert tuples(stored, "unit", "rul") == expected
+
+
 def test_text_in_a_channel_stops_the_job(spark, tmp_path):
     (tmp_path / "a.csv").write_text("unit,sensor_2\n1,offline\n")
     with pytest.raises(Exception, match="not a valid double: offline"):

@@ -1,18 +1,20 @@
 """The forest: its accuracy on seen and unseen engines, and every job that scores with the saved one."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.feature import SQLTransformer
 
 from tests import brute_force
-from tests.support import level_readings, load, tuples
-from wearcast.models.forest import ForestSettings, fit_forest
-from wearcast.operators.scoring import model_features, predict_rul
+from tests.support import level_readings, load, session_settings, tuples
+from wearcast.models.forest import ForestSettings, fit_forest, nested_squared_errors
+from wearcast.operators.scoring import model_features, predict_rul, score_what_ifs
 from wearcast.plans import fleet, forest, histories, scoring, uploads
-from wearcast.schema import FEATURES
+from wearcast.schema import FEATURES, MissingColumnsError
 from wearcast.sources.datasets import read_table
 from wearcast.sources.saved_models import DamagedModelError, load_model, save_model
 from wearcast.streaming.backfills import stream_score_forest
@@ -47,6 +49,11 @@ def trees(spark, odd_dir, trained):
     return [{node["id"]: node for node in nodes} for _, nodes in stored.groupby("treeID")["nodeData"]]
 
 
+@pytest.fixture(scope="module")
+def held_out(spark, odd_dir):
+    return forest.forest_holdout(spark, odd_dir).orderBy("row_no").toPandas()
+
+
 def path_through(tree, values):
     path = [tree[0]]
     while (node := path[-1])["leftChild"] >= 0:
@@ -188,9 +195,8 @@ def test_explanations_follow_the_decision_paths(spark, odd_dir, trees):
         assert_shown(rows["predicted_rul"], rows["baseline"] + credit.sum())
 
 
-def test_on_unseen_engines_the_forest_beats_the_mean(spark, odd_dir, usable):
+def test_on_unseen_engines_the_forest_beats_the_mean(spark, odd_dir, usable, held_out):
     train, test = usable[usable["fold"] > 0], usable[usable["fold"] == 0]
-    held_out = forest.forest_holdout(spark, odd_dir).orderBy("row_no").toPandas()
     np.testing.assert_array_equal(held_out[["row_no", "unit", "rul"]], test[["row_no", "unit", "rul"]])
     terms = brute_force.least_squares(train[COLUMNS], train["rul"])
     predictions = {
@@ -218,10 +224,91 @@ def test_retraining_adds_only_the_readings_before_a_reported_failure(spark, odd_
     assert rms(rows["predicted_rul"] - rows["rul"]) < linear_rmse(expected)
 
 
-def test_tuning_saves_the_winner(spark, odd_dir, tmp_path):
+def test_retraining_replaces_the_model_at_its_path(spark, odd_dir, tmp_path):
+    inputs = [f"{odd_dir}/{name}.parquet" for name in ("telemetry", "service_readings", "failure_reports")]
+    forest.run_training(spark, inputs[0], str(tmp_path), SMALL)
+    forest.run_retraining(spark, *inputs, str(tmp_path), ForestSettings(trees=2, depth=2))
+    assert load_model(spark, str(tmp_path)).stages[-1].getNumTrees == 2
+
+
+def test_the_number_of_cores_and_partitions_does_not_change_the_forest(spark, sample_dir, tmp_path):
+    def predictions(cores):
+        with (
+            patch.object(SparkContext, "defaultParallelism", cores),
+            session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}),
+        ):
+            rows = forest.run_training(spark, f"{sample_dir}/telemetry.parquet", str(tmp_path), SMALL).rows
+            return tuples(predict_rul(rows, load_model(spark, str(tmp_path))), "row_no", "predicted_rul")
+
+    assert predictions(1) == predictions(6)
+
+
+def test_any_further_column_can_be_a_feature(spark, odd_dir, tmp_path):
+    table = load(odd_dir, "telemetry")
+    table.assign(**{"oil level": table["sensor_4"], "features": 1}).to_csv(tmp_path / "histories.csv", index=False)
+    forest.run_training(spark, f"{tmp_path}/histories.csv", f"{tmp_path}/model", SMALL, all_columns=True)
+    model = load_model(spark, f"{tmp_path}/model")
+    assert model_features(model) == [*COLUMNS, "features", "oil level"]
+    with pytest.raises(MissingColumnsError, match="features, oil level"):
+        predict_rul(read_table(spark, odd_dir, "telemetry"), model)
+
+
+def test_estimates_stay_near_a_clamped_linear_fit(spark, odd_dir, usable, trained):
+    terms = brute_force.least_squares(usable[COLUMNS], usable["rul"])
+    model = forest.saved_forest(spark, odd_dir)
+    for table, scorer in (("service_readings", predict_rul), ("scenarios", score_what_ifs)):
+        scored = scorer(read_table(spark, odd_dir, table), model).where("complete").toPandas()
+        z_scored = scored[(scored[COLUMNS].abs() < 6).all(axis=1)]
+        linear = brute_force.linear(z_scored[COLUMNS], terms).clip(0, 125)
+        assert (z_scored["predicted_rul"] - linear).abs().mean() < 20
+
+
+def test_recent_history_steadies_the_estimates(spark, odd_dir, usable, held_out):
+    def jitter(rows):
+        return rows.sort_values(["cycle", "row_no"]).groupby("unit")["predicted_rul"].diff().abs().mean()
+
+    found = forest.train_history_forest(spark, odd_dir).orderBy("row_no").toPandas()
+    np.testing.assert_array_equal(found[["row_no", "unit", "rul"]], held_out[["row_no", "unit", "rul"]])
+    assert set(found["n_features"]) == {44}
+    np.testing.assert_allclose(found["rmse"], rms(found["predicted_rul"] - found["rul"]))
+    assert found["rmse"][0] < 0.85 * rms(usable.query("fold > 0")["rul"].mean() - found["rul"])
+    assert jitter(found) < jitter(found.assign(predicted_rul=held_out["predicted_rul"]))
+
+
+def test_intervals_span_the_middle_errors_of_their_band(spark, odd_dir, held_out):
+    found = forest.rul_intervals(spark, odd_dir).orderBy("row_id").toPandas()
+    calibrating, service = found.query("source == 'held_out'"), found.query("source == 'service'")
+    np.testing.assert_array_equal(calibrating[["row_id", "predicted_rul"]], held_out[["row_no", "predicted_rul"]])
+    latest = brute_force.finite_rows(brute_force.latest_readings(odd_dir), FEATURES)
+    assert service["row_id"].tolist() == sorted(latest["reading_id"]) and service["rul"].isna().all()
+    for _, rows in found.groupby("band"):
+        errors = np.sort((rows["rul"] - rows["predicted_rul"]).dropna())
+        for end, twentieths in (("low", 1), ("high", 19)):
+            margin = errors[-(-twentieths * len(errors) // 20) - 1]
+            np.testing.assert_allclose(rows[end], (rows["predicted_rul"] + margin).clip(0, 125), atol=1e-9)
+        assert rows["rul"].between(rows["low"], rows["high"]).sum() >= 0.9 * len(errors)
+
+
+def test_a_forest_cut_off_at_a_depth_errs_like_one_grown_to_it(spark, odd_dir):
+    rows = forest.training_rows(read_table(spark, odd_dir, "telemetry"))
+    shallow, deep = (fit_forest(rows, settings=ForestSettings(trees=4, depth=depth)) for depth in (2, 7))
+    squared = "sum(pow(predicted_rul - rul, 2))"
+    direct = [predict_rul(rows, model).selectExpr(squared).first()[0] for model in (shallow, deep)]
+    np.testing.assert_allclose(nested_squared_errors(rows, deep, [4], [2, 7]), [direct], rtol=1e-5)
+
+
+def test_tuning_tries_the_whole_grid_and_saves_the_winner(spark, odd_dir, tmp_path):
     search = {"sizes": (2, 8), "depths": (1, 4), "leaf_sizes": (1, 600), "folds": 2}
     tried = forest.run_tuning(spark, f"{odd_dir}/telemetry.parquet", str(tmp_path), **search)
     assert tuples(tried.where("chosen"), "trees", "depth", "leaf_size") == [(8, 4, 1)]
-    assert tried.orderBy("cv_rmse").first().chosen and tried.count() == 5
+    assert tried.orderBy("cv_rmse").first().chosen and tried.count() == 8
     saved = load_model(spark, str(tmp_path)).stages[-1]
     assert (saved.getNumTrees, saved.getMaxDepth(), saved.getMinInstancesPerNode()) == (8, 4, 1)
+
+
+def test_the_standard_forest_is_a_candidate_and_never_clearly_beats_the_winner(spark, odd_dir):
+    tried = forest.forest_tuning(spark, odd_dir).toPandas().set_index(["trees", "depth", "leaf_size"])
+    standard = ForestSettings()
+    (chosen,) = tried.query("chosen")["cv_rmse"]
+    assert len(tried) == np.prod(tried.index.levshape)
+    assert chosen <= 1.001 * tried.loc[(standard.trees, standard.depth, standard.leaf_size), "cv_rmse"]

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, session_settings, tuples
+from tests.support import materialised_plans, plan_of, session_settings, tuples
+from wearcast.models.forest import ForestSettings, fit_forest
+from wearcast.operators.engines import fleet_report
 from wearcast.operators.joins import lookup
-from wearcast.operators.ordering import number_rows, running_totals
+from wearcast.operators.ordering import number_rows, running_totals, with_stretches
 from wearcast.operators.scoring import predict_rul
 from wearcast.operators.splits import split_engines
 from wearcast.operators.timelines import audit_histories, band_spells
+from wearcast.plans.forest import training_rows
 from wearcast.reports import reports
 from wearcast.sources.datasets import read_table
 
@@ -55,9 +58,9 @@ def test_rows_are_numbered_right_across_the_largest_number_of_slices(spark):
 
 def test_timelines_do_not_depend_on_the_length_of_a_stretch(spark, odd_dir):
     histories = read_table(spark, odd_dir, "telemetry")
-    assert tuples(audit_histories(histories, stretch_cycles=3)) == tuples(audit_histories(histories))
+    assert tuples(audit_histories(histories, stretch_rows=3)) == tuples(audit_histories(histories))
     scored = predict_rul(histories)
-    assert tuples(band_spells(scored, stretch_cycles=3)) == tuples(band_spells(scored))
+    assert tuples(band_spells(scored, stretch_rows=3)) == tuples(band_spells(scored))
 
 
 @pytest.mark.parametrize("name", ["latest_reading", "maintenance_queue", "degradation_rate"])
@@ -82,3 +85,26 @@ def test_columns_and_filters_reach_the_scan(spark, sample_dir):
     labelling = plan_of(reports()["label_histories"](spark, sample_dir))
     assert "ReadSchema: struct<row_no:bigint,unit:bigint,cycle:bigint>" in labelling
     assert "EqualTo(cycle,170)" in plan_of(reports()["fleet_health_at_cycle"](spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["regression_metrics", "error_by_engine", "classification_metrics", "threshold_curve", "band_confusion"]
+)
+def test_backtests_take_lifetimes_and_hot_engines_from_the_keys_alone(spark, as_if_large, odd_dir, name):
+    with materialised_plans() as plans:
+        reports()[name](spark, odd_dir)
+    assert "ReadSchema: struct<unit:bigint,cycle:bigint>" in plans[0]
+    assert "ReadSchema: struct<unit:bigint>" in plans[1]
+
+
+def test_columns_and_filters_reach_the_scan_through_a_model(spark, odd_dir):
+    model = fit_forest(training_rows(read_table(spark, odd_dir, "telemetry")), settings=ForestSettings(2, 2))
+    readings = read_table(spark, odd_dir, "service_readings")
+    assert "remark" not in plan_of(fleet_report(readings, model))
+    assert "EqualTo(unit,3)" in plan_of(predict_rul(readings, model).where("unit = 3"))
+
+
+def test_a_sparse_long_history_is_cut_into_even_stretches(spark):
+    sparse = spark.range(20_000).selectExpr("1L AS unit", "id * 1000000 AS cycle")
+    sizes = [size for _, size in with_stretches(sparse, 1000).groupBy("stretch").count().collect()]
+    assert 10 <= len(sizes) <= 40 and max(sizes) < 2500

@@ -1,11 +1,11 @@
 """Stored tables, and the jobs that keep them current, through repeats and stops."""
 
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql, stopping_before_commit, tuples
+from tests.support import assert_same_rows, level_readings, run_sql, stopping_before_commit, tuples
 from wearcast.definitions import definitions
 from wearcast.operators.incremental import LabelBook, ScoreBook
 from wearcast.plans.scoring import run_raw_scoring, run_score_merge
@@ -57,7 +57,41 @@ def test_only_rows_that_win_are_written(spark, pairs, tmp_path):
     table = Table(spark, str(tmp_path), ["key"]).keep_first(pairs((1, "b"), (2, "b"), (3, "b")), ["value"])
     table.keep_first(pairs((1, "a"), (2, "b"), (3, "c"), (4, "z"), (4, "y")), ["value"])
     assert tuples(table.read()) == [(1, "a"), (2, "b"), (3, "b"), (4, "y")]
-    assert tuples(spark.read.parquet(commits(spark, table.path)[-1].folder)) == [(1, "a"), (4, "y")]
+    assert tuples(spark.read.parquet(commits(spark, table.path)[-1].folder), "key", "value") == [(1, "a"), (4, "y")]
+
+
+def test_a_batch_of_one_engine_reads_and_rewrites_only_its_partition(spark, tmp_path, monkeypatch):
+    def readings(*units, reading_id):
+        columns = "reading_id bigint, unit bigint, cycle bigint, received_at timestamp, site string, remark string"
+        return level_readings(spark, columns, [(reading_id, unit, 1, None, None, None, 0.5) for unit in units])
+
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    book = ScoreBook(spark, str(tmp_path))
+    book.merge(readings(5, 1005, 2005, reading_id=1), "first")
+    (own,) = Table(spark, book.scores.path).find(readings(1005, reading_id=0).select("unit", "cycle")).inputFiles()
+    others = {file: file.read_bytes() for file in tmp_path.glob("scores/*/*/*.parquet") if file.parent.name not in own}
+    assert len(others) == 2
+
+    for file in others:
+        file.write_text("damaged on purpose for this test, so that reading it would fail")
+    for reading_id in (2, 3):
+        with patch.object(store, "commits", wraps=commits) as listing:
+            book.merge(readings(1005, reading_id=reading_id), str(reading_id))
+        assert [call.args[1] for call in listing.call_args_list] == [book.scores.path, book.quarantine.path]
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    written = sorted(tmp_path.glob("scores/commit=*"))
+    assert [len(list(folder.glob("key_range=*"))) for folder in written] == [3, 1, 1, 1]
+    assert len(book.scores.read().inputFiles()) == 3
+    assert tuples(book.scores.read(), "unit", "reading_id") == [(5, 1), (1005, 3), (2005, 1)]
+
+
+def test_text_keys_null_keys_and_empty_batches(spark, pairs, tmp_path):
+    table = Table(spark, str(tmp_path), ["value"]).add(pairs())
+    assert table.read().dtypes == pairs().dtypes and table.read().isEmpty()
+    table.keep_first(pairs((2, "E-1"), (2, "E-12345")), ["key"]).keep_first(pairs((1, "E-1"), (3, "E-12345")), ["key"])
+    assert tuples(table.add(pairs((7, None))).add(pairs((8, None))).read()) == [(1, "E-1"), (2, "E-12345"), (8, None)]
 
 
 def test_scores_do_not_depend_on_the_order_or_repetition_of_batches(spark, odd_dir, tmp_path):
@@ -99,6 +133,7 @@ def test_a_later_cycle_relabels_only_the_rows_below_the_cap(spark, tmp_path):
     assert labels == [(1, 125, 125), (2, 0, 10), (3, 0, 0), (4, None, None), (5, 0, 0), (6, 3, 3)]
     rewritten = spark.read.parquet(commits(spark, book.labels.path)[-1].folder)
     assert tuples(rewritten, "row_no") == [(2,), (5,), (6,)]
+    assert tuples(book.open_rows.read(), "row_no") == [(2,), (3,), (5,), (6,)]
 
 
 def test_later_raw_readings_use_the_saved_scale(spark, odd_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Uploaded files, against a character-by-character reader."""
 
 import csv
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -131,3 +132,37 @@ def test_a_folder_of_files_is_scored_and_a_new_version_replaces_the_export(spark
     assert (row["note"], row["Predicted RUL"]) == ('é, "x"', "46.0")
     rejected = Table(spark, f"{output}/rejected").read()
     assert tuples(rejected, "file_name", "missing") == [("short.csv", ["sensor_20", "sensor_21"])]
+
+
+def test_the_manifest_accounts_for_every_file_and_leads_to_its_export(spark, tmp_path):
+    inbox, output = tmp_path / "in box", tmp_path / "output"
+    (inbox / "late").mkdir(parents=True)
+    (inbox / "late" / "a+b 100%.csv").touch()
+    (inbox / "good (é).csv").write_text(f"{HEADER}\n{record('1')}\n")
+    uploads.run_upload_scoring(spark, str(inbox), None, str(output))
+    good, empty = tuples(Table(spark, f"{output}/manifest").read(), "file_name", "status", "export_path")
+    assert (good[:2], empty) == (("good (é).csv", "ok"), ("late/a+b 100%.csv", "unreadable", None))
+    (export,) = (output / good[2]).glob("part-*")
+    assert export.read_text().endswith(",46.0\n")
+
+
+def test_a_delivery_holds_exactly_the_exports_that_its_manifest_names(spark, tmp_path):
+    def deliver():
+        folder, manifest = uploads.run_folder_export(spark, str(inbox), None, f"{tmp_path}/output")
+        exports = sorted(str(path.relative_to(folder)) for path in Path(folder).rglob("*.csv") if path.is_file())
+        assert exports == [path for (path,) in tuples(manifest, "export_path") if path]
+        return tuples(manifest, "stored_name", "status", "export_path", "n_exported", "mean_rul")
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(f"{HEADER}\n{record('0')}\n{record('NA')}\n{record('1')}")
+    (inbox / "b.csv").write_text(HEADER)
+    (inbox / "c.csv").touch()
+    assert deliver() == [
+        ("a.csv", "ok", "a.csv/rul_predictions.csv", 3, (125 + 46) / 2),
+        ("b.csv", "ok", "b.csv/rul_predictions.csv", 0, None),
+        ("c.csv", "unreadable", None, None, None),
+    ]
+    for name in "ab":
+        (inbox / f"{name}.csv").write_text("unit\n1")
+    assert [status for _, status, *_ in deliver()] == ["missing_columns", "missing_columns", "unreadable"]

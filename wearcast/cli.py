@@ -36,7 +36,7 @@ _SCORING_STREAMS = {
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the forest on run-to-failure histories and save it."""
-    forest.run_training(spark, args.data, args.model, _forest_settings(args))
+    forest.run_training(spark, args.data, args.model, _forest_settings(args), args.all_columns)
 
 
 def retrain(spark: SparkSession, args: Namespace) -> None:
@@ -55,6 +55,11 @@ def compare(spark: SparkSession, args: Namespace) -> None:
     baselines.run_comparison(spark, args.data, args.horizon, args.cap).show()
 
 
+def evaluate_engines(spark: SparkSession, args: Namespace) -> None:
+    """Fit the linear baseline and store its error on every engine."""
+    Table(spark, args.output).replace(baselines.run_engine_evaluation(spark, args.data))
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load histories of either naming dialect into one typed table."""
     histories.run_ingestion(spark, dict(args.source), args.output)
@@ -78,11 +83,21 @@ def browse(spark: SparkSession, args: Namespace) -> None:
 
 
 def score_uploads(spark: SparkSession, args: Namespace) -> None:
-    """Score CSV files into OUTPUT/exports and OUTPUT/scores; list the faulty ones in OUTPUT/rejected."""
+    """Score CSV files into OUTPUT/exports and OUTPUT/scores; account for them in OUTPUT/manifest."""
     records = uploads.run_upload_scoring(spark, args.input, args.model, args.output)
     Table(spark, f"{args.output}/scores").replace(records)
 
 
+def export_folder(spark: SparkSession, args: Namespace) -> None:
+    """Score a folder of CSV files, export each under its own name, and print the folder that holds the exports."""
+    print(uploads.run_folder_export(spark, args.input, args.model, args.output).folder)
+
+
+def fill_outages(spark: SparkSession, args: Namespace) -> None:
+    """Store service readings with each missing feature bridged by the engine's last known value."""
+    scoring.run_outage_filling(spark, args.input, args.output)
+
+
 def score_scenarios(spark: SparkSession, args: Namespace) -> None:
     """Score what-if readings; features that are left out count as normal."""
     Table(spark, args.output).replace(scoring.run_scenario_scoring(spark, args.input, args.model))
@@ -148,7 +163,9 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--model", help="where the forest is saved; without one the heuristic scores")
         return sub
 
-    for sub in (command(train, "data", "model"), command(retrain, "data", "readings", "reports", "model")):
+    training = command(train, "data", "model")
+    training.add_argument("--all-columns", action="store_true", help="also learn from columns that are no channels")
+    for sub in (training, command(retrain, "data", "readings", "reports", "model")):
         for setting in fields(ForestSettings):
             sub.add_argument(f"--{setting.name.replace('_', '-')}", type=int, default=setting.default)
 
@@ -171,10 +188,12 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--seed", type=int, default=defaults.SEED)
 
     command(browse, "requests", "data", "output", scorer=True)
-    for job in (score_uploads, score_scenarios, rescore, merge_scores, fleet_health):
+    for job in (score_uploads, export_folder, score_scenarios, rescore, merge_scores, fleet_health):
         command(job, "input", "output", scorer=True)
     command(score_raw, "input", "scale", "output", scorer=True)
-    command(wear_index, "data", "output")
+    command(fill_outages, "input", "output")
+    for job in (wear_index, evaluate_engines):
+        command(job, "data", "output")
 
     sub = command(follow, scorer=True)
     sub.add_argument("job", choices=[*_SCORING_STREAMS, "sensors", "failures", "uploads", "linear"])
@@ -215,7 +234,8 @@ def _forest_settings(args: Namespace) -> ForestSettings:
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     model = load_model(spark, args.model)
     if args.job == "uploads":
-        return live.score_arriving_uploads(watch_uploads(spark, args.input, args.files_per_batch), args.output, model)
+        arriving = watch_uploads(spark, args.input, args.files_per_batch)
+        return live.score_arriving_uploads(arriving, args.output, model, inbox=args.input)
     if args.job == "linear":
         labelled = read_feed(spark, args.input, spark.read.parquet(args.input).schema, args.files_per_batch)
         return live.refit_linear(labelled, args.output, schema.unit_column(labelled))

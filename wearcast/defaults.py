@@ -25,3 +25,7 @@ SEED = 42
 # Trees in the forest, and the most iterations of a logistic fit.
 FOREST_TREES = 200
 LOGISTIC_ITERATIONS = 1000
+
+# The trees' depth and the fewest rows in a leaf. Two more levels cut the error on unseen engines by under 1%.
+FOREST_DEPTH = 12
+FOREST_LEAF_SIZE = 25

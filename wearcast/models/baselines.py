@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.defaults import HORIZON, PROBABILITY_THRESHOLD, RUL_CAP, SEED, TEST_SHARE
-from wearcast.functions.errors import ERROR_METRICS, error_metrics
+from wearcast.functions.errors import ERROR_METRICS, error_metrics, rmse
 from wearcast.functions.life import clamp, risk_of
-from wearcast.models.linear import least_squares
+from wearcast.models.linear import fit_linear, least_squares
 from wearcast.models.logistic import fit_logistic, probability
 from wearcast.operators.labels import is_usable, report_unusable, with_targets
 from wearcast.operators.moments import Moments, moments_by_fold
+from wearcast.operators.ordering import number_rows
 from wearcast.operators.partitions import concurrently
 from wearcast.operators.ranking import classifier_metrics, risk_curve, tally_risks
 from wearcast.operators.splits import sides, with_folds, with_holdout
 from wearcast.schema import features_by_prefix, require_columns
-from wearcast.sources.workspace import materialise, small_frame
+from wearcast.sources.workspace import cached, materialise, small_frame
 
 LOGISTIC = "LOGISTIC"
 LINEAR = "LINEAR->flag"
@@ -54,8 +55,9 @@ def compare_on_holdout(
     seed: int = SEED,
 ) -> DataFrame:
     """One row of metrics per model, from one split."""
-    folded = with_holdout(labelled, unit, test_share, seed).withColumn("fold", F.expr("int(NOT held_out)"))
-    return _compare(folded, [0], unit, horizon, cap).drop("fold")
+    with cached(_model_columns(labelled, unit)) as rows:
+        folded = with_holdout(rows, unit, test_share, seed).withColumn("fold", F.expr("int(NOT held_out)"))
+        return _compare(folded, [0], unit, horizon, cap).drop("fold")
 
 
 def compare_on_folds(
@@ -67,9 +69,39 @@ def compare_on_folds(
     seed: int = SEED,
 ) -> DataFrame:
     """One row of metrics per model and per fold that has engines, each fitted on the other folds."""
-    folded = with_folds(labelled, folds, unit, seed)
-    tested = sorted(row.fold for row in folded.select("fold").distinct().dropna().collect())
-    return _compare(folded, tested, unit, horizon, cap)
+    with cached(_model_columns(labelled, unit)) as rows:
+        return _compare(with_folds(rows, folds, unit, seed), None, unit, horizon, cap)
+
+
+def linear_by_engine(
+    labelled: DataFrame, unit: str = "unit_number", horizon: int = HORIZON, cap: int = RUL_CAP
+) -> DataFrame:
+    """Every engine, numbered in ascending order, with its side of the split and the linear model's error on it.
+
+    Engine ids may be of any orderable type and labels fractional. Only usable rows count, except for ``last_cycle``.
+    """
+    features = _features(labelled, unit)
+    with cached(_model_columns(require_columns(labelled, ["cycle"]), unit, "cycle")) as rows:
+        marked = with_targets(with_holdout(rows.dropna(subset=unit), unit), horizon, cap)
+        marked = marked.withColumn("usable", is_usable(["rul"], features))
+        model = fit_linear(marked.where("usable AND NOT held_out"), features, "capped_rul")
+        target = F.when(F.col("usable"), F.col("capped_rul"))
+        engines = materialise(
+            marked.groupBy(F.col(unit).alias("unit")).agg(
+                F.max("cycle").alias("last_cycle"),
+                F.max("held_out").alias("held_out"),
+                F.count_if("usable").alias("n_rows"),
+                F.expr("count_if(usable AND fails_soon = 1) AS n_failing"),
+                F.avg(target).alias("mean_target"),
+                rmse(clamp(model.prediction(), cap) - target).alias("rmse"),
+            )
+        )
+    return number_rows(engines, [], ["unit"]).select("unit", "place", *engines.columns[1:])
+
+
+def _model_columns(labelled: DataFrame, unit: str, *also: str) -> DataFrame:
+    """What the split, the fits and the test all read. Caching it makes theirs one pass over the input."""
+    return labelled.select(unit, "rul", *also, *_features(labelled, unit))
 
 
 def _features(labelled: DataFrame, unit: str) -> list[str]:
@@ -79,17 +111,23 @@ def _features(labelled: DataFrame, unit: str) -> list[str]:
     return features
 
 
-def _compare(folded: DataFrame, tested: Sequence[int], unit: str, horizon: int, cap: int) -> DataFrame:
+def _compare(folded: DataFrame, tested: Sequence[int] | None, unit: str, horizon: int, cap: int) -> DataFrame:
+    """The scoreboard of the ``tested`` folds, by default of all that have engines."""
     spark = folded.sparkSession
     features = _features(folded, unit)
-    rows = with_targets(folded.where(is_usable([unit, "rul"], features)), horizon, cap)
+    marked = with_targets(folded, horizon, cap).withColumn("usable", is_usable([unit, "rul"], features))
+    tally = marked.groupBy("fold", "usable", "fails_soon").agg(F.count("*").alias("n")).collect()
+    report_unusable(sum(cell.n for cell in tally), sum(cell.n for cell in tally if cell.usable))
+    tested = sorted({cell.fold for cell in tally} - {None}) if tested is None else tested
+    rows = marked.where("usable")
     parts = moments_by_fold(rows, [*features, "capped_rul"])
-    report_unusable(folded, sum(part.count for part in parts.values()))
 
     def predict_fold(fold: int) -> DataFrame:
         others = (part for number, part in parts.items() if number != fold)
         linear = least_squares(sum(others, Moments.empty(len(features) + 1)), features)
-        logistic = fit_logistic(rows.where(F.col("fold") != fold), features)
+        training = [cell for cell in tally if cell.usable and cell.fold != fold]
+        class_sizes = [sum(cell.n for cell in training if cell.fails_soon == label) for label in (0, 1)]
+        logistic = fit_logistic(rows.where(F.col("fold") != fold), features, class_sizes=class_sizes)
         return rows.where(F.col("fold") == fold).select(
             F.lit(fold).alias("fold"),
             "rul",

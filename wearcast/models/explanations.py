@@ -11,12 +11,12 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions.life import clamp, round_estimate
 from wearcast.functions.values import all_finite, finite_sql
+from wearcast.models.forest import leaves_reached
 from wearcast.operators.joins import lookup
 from wearcast.operators.scoring import model_features
 
@@ -29,9 +29,7 @@ def explain(readings: DataFrame, model: PipelineModel, nodes: DataFrame, key: Se
     """
     features = model_features(model)
     complete = readings.where(all_finite(features)).select(*key, *features)
-    reached = model.transform(complete, {model.stages[-1].leafCol: "leaves"}).select(
-        *key, "prediction", F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf")
-    )
+    reached = leaves_reached(complete, model, *key, "prediction")
     credits = _leaf_credits(nodes, len(features))
     averaged = (
         lookup(reached, credits, ["tree", "leaf"], spread_by=key)

@@ -4,25 +4,34 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import product
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wearcast.defaults import FOREST_TREES, SEED
+from wearcast.defaults import FOREST_DEPTH, FOREST_LEAF_SIZE, FOREST_TREES, SEED
+from wearcast.functions.life import clamp, round_estimate
+from wearcast.functions.values import quoted
+from wearcast.operators.joins import lookup
 from wearcast.operators.partitions import concurrently
-from wearcast.operators.scoring import model_features, predict_rul
+from wearcast.operators.scoring import model_features
 from wearcast.operators.splits import with_folds
 from wearcast.schema import FEATURES
-from wearcast.sources.workspace import cached, small_frame
+from wearcast.sources.saved_models import read_forest_nodes, save_model
+from wearcast.sources.workspace import new_folder, small_frame
 
-# Each task ships a histogram for every open node, so tiny tasks are wasteful; each row carries one bootstrap
-# count per tree, so huge ones do not fit in memory.
-_FEWEST_ROWS_PER_TASK = 2_500
+# Each task ships a histogram for every open node, so the best number of tasks grows as the square root of the
+# rows. Each row carries one bootstrap count per tree, so a task must not get too many.
+_ROWS_PER_SQUARED_TASK = 3_000
 _MOST_ROWS_PER_TASK = 500_000
+_HISTOGRAM_MEGABYTES = 128
 
 
 @dataclass(frozen=True)
@@ -30,8 +39,8 @@ class ForestSettings:
     """The size and shape of a forest. Each level of ``depth`` costs at least one more pass over the rows."""
 
     trees: int = FOREST_TREES
-    depth: int = 6
-    leaf_size: int = 1
+    depth: int = FOREST_DEPTH
+    leaf_size: int = FOREST_LEAF_SIZE
     bins: int = 32
     seed: int = SEED
 
@@ -46,26 +55,35 @@ def fit_forest(
     """Fit a regression forest to ``rul``, with every feature a candidate at each split.
 
     The assembler is part of the model, so features bind by name wherever it is used. The bootstrap depends
-    on where each row lies, so rows are placed by their unique ``row_key``: a rerun, or a task repeated after
-    an executor was lost, draws the same samples. Pass ``n_rows`` if the rows have been counted already.
+    on where each row lies, so rows are placed by their number and their unique ``row_key`` alone: a rerun on any
+    cluster, or a task repeated after an executor was lost, draws the same samples. Pass ``n_rows`` if the rows have
+    been counted already.
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if not n_rows:
         raise ValueError("there are no rows to train the forest on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_rows // _FEWEST_ROWS_PER_TASK), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    tasks = max(round(math.sqrt(n_rows / _ROWS_PER_SQUARED_TASK)), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
     # Rows of similar life take similar paths through the trees, so sorting by it spares cache misses.
-    placed = rows.repartition(tasks, *row_key).sortWithinPartitions("rul", *row_key).select("rul", *features)
+    placed = rows.repartition(tasks, *row_key).sortWithinPartitions("rul", *row_key)
     forest = RandomForestRegressor(
+        featuresCol="_features",
         labelCol="rul",
         numTrees=settings.trees,
         maxDepth=settings.depth,
         minInstancesPerNode=settings.leaf_size,
         maxBins=settings.bins,
+        maxMemoryInMB=_HISTOGRAM_MEGABYTES,
         featureSubsetStrategy="all",
         seed=settings.seed,
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), forest]).fit(placed)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    return Pipeline(stages=[assembler, forest]).fit(placed.select("rul", *map(quoted, features)))
+
+
+def leaves_reached(rows: DataFrame, model: PipelineModel, *kept: str) -> DataFrame:
+    """For each complete row and each ``tree``: the ``leaf`` that the row ends in, and the ``kept`` columns."""
+    leaves = F.posexplode(vector_to_array("_leaves").cast("array<int>")).alias("tree", "leaf")
+    return model.transform(rows, {model.stages[-1].leafCol: "_leaves"}).select(*kept, leaves)
 
 
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -79,43 +97,60 @@ def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
 def tune_forest(
     rows: DataFrame,
     features: Sequence[str] = FEATURES,
-    sizes: Sequence[int] = (10, 25, 50),
-    depths: Sequence[int] = (6, 9),
-    leaf_sizes: Sequence[int] = (1, 25),
+    sizes: Sequence[int] = (25, 50, 100, FOREST_TREES),
+    depths: Sequence[int] = (FOREST_DEPTH - 4, FOREST_DEPTH - 2, FOREST_DEPTH, FOREST_DEPTH + 2),
+    leaf_sizes: Sequence[int] = (FOREST_LEAF_SIZE, 4 * FOREST_LEAF_SIZE),
     folds: int = 3,
-    good_enough: float = 0.005,
+    good_enough: float = 0.001,
 ) -> tuple[ForestSettings, dict[ForestSettings, float]]:
-    """Choose settings by cross-validation over whole engines; also return the RMSE of all that were tried.
+    """Choose settings by cross-validation over whole engines; also return the RMSE of every combination.
 
-    More trees only average noise away, whatever their shape. So depth and leaf size are searched with the
-    smallest size, and the sizes with the best shape. The smallest forest whose RMSE is within the share
-    ``good_enough`` of the lowest wins, because every tree costs time at every scoring.
+    A smaller forest is the first trees of a larger one, and a shallower tree is the top of a deeper one. So one
+    fit per leaf size and fold measures all sizes and depths. The cheapest forest whose RMSE is within the share
+    ``good_enough`` of the lowest wins, because every tree and level costs time at every scoring.
     """
-    with cached(with_folds(rows, folds).select("fold", "row_no", "rul", *features)) as folded:
-        shapes = [ForestSettings(min(sizes), depth, leaf) for depth, leaf in product(depths, leaf_sizes)]
-        errors = _cross_validate(folded, folds, features, shapes)
-        by_size = [replace(min(errors, key=errors.get), trees=trees) for trees in sorted(sizes)]
-        errors |= _cross_validate(folded, folds, features, by_size[1:])
-    limit = min(errors.values()) * (1 + good_enough)
-    return next(settings for settings in by_size if errors[settings] <= limit), errors
-
-
-def _cross_validate(
-    folded: DataFrame, folds: int, features: Sequence[str], candidates: Sequence[ForestSettings]
-) -> dict[ForestSettings, float]:
-    """Each candidate's RMSE over all rows, each estimated by the forest that never saw its engine."""
-
-    def test_fold(trial: tuple[ForestSettings, int]) -> Row:
-        settings, fold = trial
-        model = fit_forest(folded.where(f"fold != {fold}"), features, settings)
-        scored = predict_rul(folded.where(f"fold = {fold}"), model)
-        return scored.selectExpr("count(*) AS n", "coalesce(sum(pow(predicted_rul - rul, 2)), 0) AS squared").first()
-
-    trials = list(product(candidates, range(folds)))
-    tested = dict(zip(trials, concurrently(folded.sparkSession, test_fold, trials)))
-
-    def pooled_rmse(settings: ForestSettings) -> float:
-        parts = [tested[settings, fold] for fold in range(folds)]
-        return math.sqrt(sum(part.squared for part in parts) / sum(part.n for part in parts))
-
-    return {settings: pooled_rmse(settings) for settings in candidates}
+    folded = with_folds(rows, folds)
+
+    def test_fold(trial: tuple[int, int]) -> np.ndarray:
+        leaf_size, fold = trial
+        largest = ForestSettings(max(sizes), max(depths), leaf_size)
+        model = fit_forest(folded.where(f"fold != {fold}"), features, largest)
+        return nested_squared_errors(folded.where(f"fold = {fold}"), model, sizes, depths)
+
+    squared = concurrently(rows.sparkSession, test_fold, product(leaf_sizes, range(folds)))
+    pooled = np.sqrt(np.reshape(squared, (len(leaf_sizes), folds, -1)).sum(axis=1) / rows.count())
+    tried = (ForestSettings(trees, depth, leaf) for leaf, trees, depth in product(leaf_sizes, sizes, depths))
+    errors = dict(zip(tried, pooled.ravel().tolist()))
+    good = [settings for settings, error in errors.items() if error <= pooled.min() * (1 + good_enough)]
+    return min(good, key=lambda settings: (settings.trees * settings.depth, errors[settings])), errors
+
+
+def nested_squared_errors(
+    rows: DataFrame, model: PipelineModel, sizes: Sequence[int], depths: Sequence[int]
+) -> np.ndarray:
+    """The rows' summed squared error, by size and depth, under the model's first trees cut off at that depth."""
+    spark, names = rows.sparkSession, [f"value_{place}" for place in range(len(depths))]
+    path = new_folder(spark, "trial-forest")
+    save_model(spark, model, path)
+
+    def values_on_the_way(tree: pd.DataFrame) -> pd.DataFrame:
+        # Nodes are numbered in preorder, so the leaves come in the order that MLlib counts them.
+        value, left, right = (tree.sort_values("node")[name].to_numpy() for name in ("value", "left", "right"))
+        leaves = np.flatnonzero(left < 0)
+        path = [np.zeros_like(leaves)]
+        for _ in range(max(depths)):
+            at = path[-1]
+            path.append(np.where(left[at] < 0, at, np.where(leaves < right[at], left[at], right[at])))
+        values = pd.DataFrame({name: value[path[depth]] for name, depth in zip(names, depths)})
+        return values.assign(tree=tree["tree"].iloc[0], leaf=values.index)
+
+    schema = ", ".join(["tree int, leaf int", *(f"{name} double" for name in names)])
+    values = read_forest_nodes(spark, path).groupBy("tree").applyInPandas(values_on_the_way, schema)
+    means = [F.avg(F.when(F.col("tree") < size, F.col(name))) for size, name in product(sizes, names)]
+    squared = (
+        lookup(leaves_reached(rows, model, "row_no", "rul"), values, ["tree", "leaf"], spread_by=["row_no"])
+        .groupBy("row_no", "rul")
+        .agg(F.array(*((round_estimate(clamp(mean)) - F.col("rul")) ** 2 for mean in means)).alias("squared"))
+        .agg(*(F.coalesce(F.sum(F.col("squared")[place]), F.lit(0.0)) for place in range(len(means))))
+    )
+    return np.reshape(squared.first(), (len(sizes), len(depths)))

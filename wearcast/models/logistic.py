@@ -14,8 +14,8 @@ from wearcast.defaults import LOGISTIC_ITERATIONS
 from wearcast.functions.values import all_finite
 from wearcast.models.linear import LinearModel
 
-# Tight enough for readings to rank as they do under the exact minimiser; it costs only a few iterations.
-_TOLERANCE = 1e-12
+# Tight enough for readings to rank as they do under the exact minimiser.
+_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -28,27 +28,31 @@ class LogisticModel:
 
 def class_weights(rows: DataFrame) -> DataFrame:
     """For each class that occurs: its ``n_rows``, and the ``weight`` that gives both classes the same say."""
-    counts = rows.selectExpr("count_if(fails_soon = 0) AS healthy", "count_if(fails_soon = 1) AS failing")
     return (
-        counts.selectExpr("stack(2, 0, healthy, 1, failing) AS (fails_soon, n_rows)", "healthy + failing AS total")
+        _class_sizes(rows)
+        .selectExpr("stack(2, 0, healthy, 1, failing) AS (fails_soon, n_rows)", "healthy + failing AS total")
         .where("n_rows > 0")
         .selectExpr("fails_soon", "n_rows", "total / (2 * n_rows) AS weight")
     )
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[str], max_iterations: int = LOGISTIC_ITERATIONS
+    rows: DataFrame,
+    features: Sequence[str],
+    max_iterations: int = LOGISTIC_ITERATIONS,
+    class_sizes: Sequence[int] | None = None,
 ) -> LogisticModel | None:
     """Minimise the class-weighted log loss plus half the squared coefficients; None if a class is absent.
 
     MLlib minimises the mean loss, so the penalty is divided by the total weight, which equals the number of
     rows. Its standardisation is off because the penalty applies to the coefficients as they are reported.
+    Pass ``class_sizes`` if the healthy and the failing rows have been counted already.
     """
-    classes = {row.fails_soon: row for row in class_weights(rows).collect()}
-    if len(classes) < 2:
+    n_healthy, n_failing = class_sizes or _class_sizes(rows).first()
+    if not n_healthy or not n_failing:
         return None
-    n_train = classes[0].n_rows + classes[1].n_rows
-    weight = F.when(F.col("fails_soon") == 1, classes[1].weight).otherwise(classes[0].weight)
+    n_train = n_healthy + n_failing
+    weight = F.when(F.col("fails_soon") == 1, n_train / (2 * n_failing)).otherwise(n_train / (2 * n_healthy))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     vectors = assembler.transform(rows.select("fails_soon", *features))
     fitted = LogisticRegression(
@@ -69,3 +73,7 @@ def probability(model: LogisticModel | None) -> Column:
     if model is None:
         return F.lit(None).cast("double")
     return F.when(all_finite(model.log_odds.coefficients), 1 / (1 + F.exp(-model.log_odds.prediction())))
+
+
+def _class_sizes(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("count_if(fails_soon = 0) AS healthy", "count_if(fails_soon = 1) AS failing")

@@ -1,17 +1,23 @@
 """The running fleet as a whole: who is next for maintenance, and how the health bands fill day by day.
 
-The inputs are scored service readings. Windows here run over days, which the calendar bounds, never over
-readings.
+The inputs are service readings. Running sums here go over days, which the calendar bounds, never over readings.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.defaults import BANDS
+from wearcast.defaults import BANDS, MAINTENANCE_BELOW
 from wearcast.functions.values import utc_day
+from wearcast.operators.engines import latest_readings, one_per_cycle
+from wearcast.operators.joins import lookup
 from wearcast.operators.ordering import first_per_key, top_per_key
+from wearcast.operators.scoring import predict_rul
+from wearcast.sources.workspace import materialise
+
+_MICROS_PER_HOUR = 3_600_000_000
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -23,6 +29,36 @@ def most_urgent(latest: DataFrame, reports: DataFrame, per_site: int = 10) -> Da
     return top_per_key(running, ["site"], ["predicted_rul", "unit"], per_site)
 
 
+def due_dates(
+    readings: DataFrame, reports: DataFrame, model: Transformer | None = None, due_below: float = MAINTENANCE_BELOW
+) -> DataFrame:
+    """Per running engine: when, at its past pace, its latest estimate will be down to ``due_below`` cycles.
+
+    The pace comes from its first and last timed cycle. ``n_due`` counts the engines that fall due at the same site
+    in the same UTC week, which begins on Monday. Without an estimate, a time or a positive pace there is no date.
+    """
+    timed = one_per_cycle(readings, "reading_id").where("measured_at IS NOT NULL")
+    micros = F.unix_micros("measured_at")
+    hours = (F.max_by(micros, "cycle") - F.min_by(micros, "cycle")) / _MICROS_PER_HOUR
+    pace = F.try_divide(hours, F.max("cycle") - F.min("cycle"))
+    paces = timed.groupBy("unit").agg(F.when(pace > 0, pace).alias("hours_per_cycle"))
+
+    running = latest_readings(readings, "reading_id").join(reports.select("unit").distinct(), "unit", "left_anti")
+    cycles_left = F.when(F.col("predicted_rul") < due_below, 0).otherwise(F.col("predicted_rul") - due_below)
+    wait = F.rint(cycles_left * F.col("hours_per_cycle") * _MICROS_PER_HOUR).try_cast("long")
+    engines = materialise(
+        predict_rul(running, model)
+        .join(paces, "unit", "left")
+        .selectExpr("unit", "site", "cycle AS last_cycle", "measured_at", "hours_per_cycle", "predicted_rul")
+        .withColumn("due_at", F.timestamp_micros(F.try_add(micros, wait)))
+        .withColumn("due_week", F.date_sub(utc_day("due_at"), F.weekday(utc_day("due_at"))))
+        .withColumn("site_key", F.xxhash64("site"))
+    )
+    visits = engines.groupBy("site_key", "due_week").agg(F.count("*").alias("n_due"))
+    counted = lookup(engines, visits, ["site_key", "due_week"], spread_by=["unit"], how="left")
+    return counted.select(*engines.drop("site_key").columns, "n_due")
+
+
 def daily_bands(scored: DataFrame, reports: DataFrame) -> DataFrame:
     """Per UTC day with readings: how many running engines stood in each band, by their last known reading.
 

@@ -24,7 +24,7 @@ class ScoreBook:
     """One stored score per engine and cycle, and a quarantine for readings that name no engine or cycle."""
 
     def __init__(self, spark: SparkSession, path: str, model: Transformer | None = None):
-        self.scores = Table(spark, f"{path}/scores", key=["unit", "cycle"])
+        self.scores = Table(spark, f"{path}/scores", key=["unit", "cycle"], ranged_by=["unit", "cycle"])
         self.quarantine = Table(spark, f"{path}/quarantine", key=["reading_id"])
         self.model = model
 
@@ -47,25 +47,28 @@ class LabelBook:
 
     def __init__(self, spark: SparkSession, path: str, cap: int = RUL_CAP):
         self.labels = Table(spark, path, key=["row_no"])
+        self.open_rows = Table(spark, f"{path}/open", key=["row_no"], ranged_by=["unit"], retain=f"rul < {cap}")
         self.cap = cap
 
     def merge(self, histories: DataFrame, batch: int) -> None:
         """Add a numbered batch of new rows, and relabel stored rows of engines whose last cycle rose.
 
         Labels only rise, so one at the cap is final. The others, an engine's last cycles, include its largest
-        so far. They are all that has to be labelled again, however long its history is.
+        so far. They are all that has to be labelled again, however long its history is, and a table of their own
+        holds them. It is written last: a batch that was stopped before that is done again.
         """
-        if self.labels.has_batch(str(batch)):
+        if self.open_rows.has_batch(str(batch)):
             return
         unlabelled = F.lit(None).cast("bigint")
         rows = histories.withColumns({"batch": F.lit(batch), "first_rul": unlabelled, "rul": unlabelled})
-        if self.labels.exists():
-            stored = self.labels.find(histories.select("unit").dropna().distinct())
+        if self.open_rows.exists():
+            stored = self.open_rows.find(histories.select("unit").dropna().distinct())
             rows = rows.unionByName(materialise(stored.where(F.col("rul") < self.cap)))
         is_new = F.col("batch") == batch
-        changed = (
+        changed = materialise(
             label_rul(rows.withColumnRenamed("rul", "old_rul"), self.cap)
             .where(is_new | (F.col("rul") != F.col("old_rul")))
             .withColumn("first_rul", F.when(is_new, F.col("rul")).otherwise(F.col("first_rul")))
         )
         self.labels.add(changed.select(rows.columns), str(batch))
+        self.open_rows.add(changed.where(F.least("old_rul", "rul") < self.cap).select(rows.columns), str(batch))

@@ -19,24 +19,38 @@ _MOST_HOT_KEYS = 100_000
 
 
 def lookup(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each row the fixed-width ``facts`` of its key, by an inner or left join.
 
     The facts, one row per key, are computed once and counted. If they are few they are broadcast and the
     rows are not shuffled at all. Otherwise the rows of hot keys are dealt out over many tasks by the
     ``spread_by`` columns, which should differ between the rows of a key. Null keys match nothing.
+    Hot keys are found in ``counted_on``, if a table with the same keys is cheaper to read than the rows.
     """
     facts = materialise(facts)
     if facts.count() * len(facts.columns) <= broadcast_values(rows.sparkSession):
         return rows.join(F.broadcast(facts), list(keys), how)
-    return salted_join(rows, facts, list(keys), spread_by, how)
+    return salted_join(rows, facts, list(keys), spread_by, how, counted_on)
 
 
-def salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: list[str],
+    spread_by: Sequence[str],
+    how: str,
+    counted_on: DataFrame | None = None,
+) -> DataFrame:
     """The shuffle join behind ``lookup``: a hot key's facts are copied to each part that its rows are dealt to."""
     hot = materialise(
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
+        (rows if counted_on is None else counted_on)
+        .groupBy(F.xxhash64(*keys).alias("_key"))
         .agg(F.ceil(F.count("*") / rows_per_part(rows.sparkSession)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))

@@ -28,15 +28,18 @@ def label_rul(
     unit: str = "unit",
     cycle: str = "cycle",
     row_id: str = "row_no",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``max_cycle`` and ``rul`` to every row, replacing a supplied label; a cap of None leaves it whole.
 
     An engine's largest cycle counts as its failure, so pass whole run-to-failure histories and filter
-    afterwards. The label is null where the unit or the cycle is.
+    afterwards. The label is null where the unit or the cycle is. If the rows were derived one for one from a
+    ``source`` that is cheaper to read, lifetimes and hot engines are taken from that.
     """
     rows = require_columns(histories, [unit, cycle, row_id]).drop("max_cycle", "rul")
     life_left = F.col("max_cycle") - F.col(cycle)
-    joined = lookup(rows, engine_lifetimes(rows, unit, cycle), [unit], spread_by=[row_id], how="left")
+    source = rows if source is None else source
+    joined = lookup(rows, engine_lifetimes(source, unit, cycle), [unit], [row_id], "left", counted_on=source)
     return joined.withColumn("rul", life_left if cap is None else cap_rul(life_left, cap))
 
 
@@ -70,9 +73,8 @@ def is_usable(required: Sequence[str] = ("unit", "cycle"), features: Sequence[st
     return usable
 
 
-def report_unusable(table: DataFrame, n_usable: int) -> int:
-    """Log and return how many of the table's rows a fit had to leave out."""
-    n_rows = table.count()
+def report_unusable(n_rows: int, n_usable: int) -> int:
+    """Log and return how many of a table's rows a fit had to leave out."""
     if n_usable < n_rows:
         log.warning("%d of %d rows are incomplete and cannot be used", n_rows - n_usable, n_rows)
     return n_rows - n_usable

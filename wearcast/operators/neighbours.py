@@ -2,7 +2,10 @@
 
 Space is cut into a grid along the candidates' principal axes. The grid is a few cut points per axis, however
 many cells it has, so cells keep their size as the data grows. A query first searches its own cell, which bounds
-the distance of its k-th neighbour, and then every cell that lies nearer than that bound divided by ``slack``.
+the distance of its k-th neighbour, and then the cells that lie nearer than that bound divided by ``slack``.
+
+A cell holds many times ``k`` rows at any size of the data, so a fixed number of the nearest cells always holds about
+the same share of a query's surroundings. An approximate search probes no more, which keeps its work linear.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ from wearcast.operators.ordering import top_per_key
 from wearcast.operators.partitions import as_matrix
 from wearcast.sources.workspace import materialise
 
+SLACK = 2.0
+CELL_ROWS = 512
+MOST_CELLS = 16
+
 # Expected size of the sample that the grid is laid out on. It shapes the search, not the result's guarantee.
 _SAMPLE_ROWS = 8192
 
@@ -36,20 +43,21 @@ def nearest_neighbours(
     query_id: str,
     candidate_id: str,
     k: int = 10,
-    slack: float = 2.0,
-    cell_rows: int = 2048,
+    slack: float = SLACK,
+    cell_rows: int = CELL_ROWS,
+    most_cells: int = MOST_CELLS,
 ) -> DataFrame:
     """For each query its ``k`` nearest candidates, or all if there are fewer, with ``place`` and ``distance``.
 
     Both tables need finite ``columns``; their other columns are passed on. Distances are exact Euclidean ones
-    and ties go to the lower ``candidate_id``. A ``slack`` of 1 finds the true neighbours. Above 1, the
-    neighbour at each place is at most ``slack`` times as far as the true one, and in practice hardly farther.
+    and ties go to the lower ``candidate_id``. A ``slack`` of 1 finds the true neighbours. Above 1, a query
+    probes only the ``most_cells`` nearest of the cells in reach, and finds neighbours that are hardly farther.
     """
     columns = list(columns)
     n_candidates = candidates.count()
     sampled = candidates.select(columns).sample(min(1.0, _SAMPLE_ROWS / max(n_candidates, 1)), SEED)
     sample = as_matrix(sampled.toArrow())
-    grid = _Grid.over(sample, math.ceil(n_candidates / cell_rows))
+    grid = Grid.over(sample, math.ceil(n_candidates / cell_rows))
 
     def own_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,10 +66,11 @@ def nearest_neighbours(
     def cells_in_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points, reach = as_matrix(batch.select(columns)), batch["bound"].to_numpy() / slack
+            limits = np.where(np.isfinite(reach) & (slack > 1), most_cells, np.inf)
             for row in np.flatnonzero(np.isinf(reach)) if len(sample) >= k else ():
                 # The own cell held too few candidates; the sample shows how far to go to be sure of enough.
                 reach[row] = np.partition(np.linalg.norm(sample - points[row], axis=1), k - 1)[k - 1]
-            for rows, cells in grid.cells_near(points, reach):
+            for rows, cells in grid.cells_near(points, reach, limits):
                 yield batch.take(rows).append_column("cell", pa.array(cells))
 
     def with_cells(rows: DataFrame, assign: Callable) -> DataFrame:
@@ -82,14 +91,14 @@ def nearest_neighbours(
 
 
 @dataclass(frozen=True)
-class _Grid:
+class Grid:
     """Orthonormal axes, as columns, and the points at which each is cut."""
 
     axes: np.ndarray
     cuts: list[np.ndarray]
 
     @classmethod
-    def over(cls, sample: np.ndarray, n_cells: int) -> _Grid:
+    def over(cls, sample: np.ndarray, n_cells: int) -> Grid:
         """About ``n_cells`` evenly filled cells, as near to cubes as can be."""
         sample = np.unique(sample, axis=0)
         if len(sample) < 2:
@@ -108,8 +117,13 @@ class _Grid:
             cells = cells * (len(cuts) + 1) + np.searchsorted(cuts, values)
         return cells
 
-    def cells_near(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows of ``points``, each paired with every cell that comes within its ``reach``, in portions."""
+    def cells_near(
+        self, points: np.ndarray, reach: np.ndarray, limits: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of ``points``, each paired with the cells within its ``reach``, nearest first and up to its limit.
+
+        Squared distances add up axis by axis, so only a point's best partial cells can lead to its best cells.
+        """
         along = points @ self.axes
         # The margin covers rounding in the rotation, for points that lie on a cut.
         budget = (reach + 1e-9 * (1 + np.linalg.norm(points, axis=1))) ** 2
@@ -123,9 +137,10 @@ class _Grid:
             value = along[rows, axis, None]
             left = budget[:, None] - np.maximum(np.maximum(edges[:-1] - value, value - edges[1:]), 0) ** 2
             source, slab = np.nonzero(left >= 0)
-            grown = rows[source], cells[source] * (len(edges) - 1) + slab, left[source, slab]
-            for start in range(0, len(source), _PROBES_AT_ONCE):
-                pending.append((axis + 1, *(part[start : start + _PROBES_AT_ONCE] for part in grown)))
+            rows, cells, budget = rows[source], cells[source] * (len(edges) - 1) + slab, left[source, slab]
+            best = np.lexsort((-budget, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < limits[rows]]
+            borders = np.searchsorted(rows[best], rows[best][_PROBES_AT_ONCE::_PROBES_AT_ONCE])
+            pending += [(axis + 1, rows[at], cells[at], budget[at]) for at in np.split(best, borders) if len(at)]
 
 
 def _search(

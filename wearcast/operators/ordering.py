@@ -80,6 +80,18 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return running_totals(rows, keys, order, {"place": F.lit(1)})
 
 
+def with_stretches(readings: DataFrame, stretch_rows: int | None = None) -> DataFrame:
+    """Add ``stretch``, a number that rises with (unit, cycle) about every ``stretch_rows`` rows.
+
+    A long history is thus cut by its rows, however dense or sparse its cycles are. A cycle is never split.
+    """
+    n_rows = readings.count()
+    n_slices = min(math.ceil(n_rows / (stretch_rows or rows_per_part(readings.sparkSession))), _MOST_SLICES)
+    if n_slices <= 1:
+        return readings.withColumn("stretch", F.lit(0))
+    return _with_slices(readings, ["unit", "cycle"], n_rows, n_slices).withColumnRenamed("_slice", "stretch")
+
+
 def _with_slices(rows: DataFrame, order: Sequence[str], n_rows: int, n_slices: int) -> DataFrame:
     """Add ``_slice``, a number that rises along the sort order in about ``n_slices`` even steps.
 

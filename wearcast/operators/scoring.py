@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,7 @@ from wearcast.schema import FEATURES, require_columns
 
 def model_features(model: Transformer | None) -> list[str]:
     """The columns that a scorer reads: those its pipeline was fitted on, or else the standard 16."""
-    if isinstance(model, PipelineModel) and isinstance(model.stages[0], VectorAssembler):
-        return model.stages[0].getInputCols()
-    return list(FEATURES)
+    return model.stages[0].getInputCols() if _assembles(model) else list(FEATURES)
 
 
 def predict_rul(readings: DataFrame, model: Transformer | None = None, cap: float = RUL_CAP) -> DataFrame:
@@ -37,13 +36,18 @@ def predict_rul(readings: DataFrame, model: Transformer | None = None, cap: floa
         scored = compute_once(rows, predicted_rul=heuristic_estimate(features, cap))
         return scored.withColumn("scorer", F.lit("heuristic"))
 
-    # The model sees zeros in place of gaps, and the reading rides along untouched in a struct.
+    # The model sees zeros in place of gaps. The reading's own columns ride along under names that it cannot touch,
+    # and stay ordinary columns, so that filters and pruning pass through to the scan.
+    carried = {f"_reading_{place}": name for place, name in enumerate(rows.columns)}
     inputs = rows.selectExpr(
-        "struct(*) AS _reading", *(f"coalesce({finite_sql(name)}, 0D) AS {quoted(name)}" for name in features)
+        *(f"{quoted(name)} AS {alias}" for alias, name in carried.items()),
+        *(f"coalesce({finite_sql(name)}, 0D) AS {quoted(name)}" for name in features),
+        "complete AS _complete",
     )
-    estimate = F.when(F.col("_reading.complete"), round_estimate(clamp(F.col("prediction"), cap)))
-    scored = compute_once(model.transform(inputs), predicted_rul=estimate)
-    return scored.select("_reading.*", "predicted_rul", F.lit("model").alias("scorer"))
+    estimate = F.when(F.col("_complete"), round_estimate(clamp(F.col("prediction"), cap)))
+    scored = compute_once(_transform(model, inputs), predicted_rul=estimate)
+    restored = (F.col(alias).alias(name) for alias, name in carried.items())
+    return scored.select(*restored, "predicted_rul", F.lit("model").alias("scorer"))
 
 
 def score(readings: DataFrame, model: Transformer | None = None) -> DataFrame:
@@ -59,3 +63,16 @@ def score_what_ifs(scenarios: DataFrame, model: Transformer | None = None) -> Da
         for name in model_features(model)
     }
     return score(scenarios.withColumns(filled), model)
+
+
+def _transform(model: Transformer, rows: DataFrame) -> DataFrame:
+    """Apply a model. MLlib's assembler declares itself nondeterministic, which would stop every filter above it."""
+    if not _assembles(model):
+        return model.transform(rows)
+    assembler, *others = model.stages
+    vector = array_to_vector(F.array(*map(quoted, assembler.getInputCols())))
+    return PipelineModel(others).transform(rows.withColumn(assembler.getOutputCol(), vector))
+
+
+def _assembles(model: Transformer | None) -> bool:
+    return isinstance(model, PipelineModel) and isinstance(model.stages[0], VectorAssembler)

@@ -1,14 +1,14 @@
 """What happens along an engine's cycles: gaps, spells in a band, warnings, removals and trends.
 
-One engine may hold a third of all rows. Work that needs cycle order is therefore done on stretches of cycles
-first, and only one summary per stretch meets the engine's others.
+One engine may hold a third of all rows. Work that needs cycle order is therefore done on stretches of about
+equally many rows first, and only one summary per stretch meets the engine's others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.defaults import MAINTENANCE_BELOW
@@ -16,15 +16,13 @@ from wearcast.functions.life import health_band, magnitude
 from wearcast.functions.values import all_finite, finite, quoted
 from wearcast.operators.engines import one_per_cycle, placed
 from wearcast.operators.joins import lookup
-from wearcast.operators.ordering import top_per_key
+from wearcast.operators.ordering import top_per_key, with_stretches
 from wearcast.schema import FEATURES
 from wearcast.sources.workspace import materialise
 
-STRETCH_CYCLES = 16_384
-
 
 def audit_histories(
-    histories: DataFrame, features: Sequence[str] = FEATURES, stretch_cycles: int = STRETCH_CYCLES
+    histories: DataFrame, features: Sequence[str] = FEATURES, stretch_rows: int | None = None
 ) -> DataFrame:
     """Per engine: rows without a cycle or with gaps, repeated and conflicting cycles, and lost cycles.
 
@@ -32,9 +30,9 @@ def audit_histories(
     """
     cells = ", ".join(f"coalesce({quoted(name)}, double('nan'))" for name in features)
     cycles = (
-        histories.dropna(subset="unit")
-        .select("unit", "cycle", all_finite(features).alias("complete"), F.expr(f"xxhash64({cells}) AS content"))
-        .groupBy("unit", "cycle")
+        with_stretches(histories.dropna(subset="unit"), stretch_rows)
+        .withColumns({"complete": all_finite(features), "content": F.expr(f"xxhash64({cells})")})
+        .groupBy("unit", "stretch", "cycle")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(*) - count(cycle) AS n_no_cycle"),
@@ -43,7 +41,7 @@ def audit_histories(
             F.expr("int(count(cycle) > 1 AND min(content) < max(content)) AS n_conflicting"),
         )
     )
-    counts = [F.sum(name).alias(name) for name in cycles.columns[2:]]
+    counts = [F.sum(name).alias(name) for name in cycles.columns[3:]]
 
     def join_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
         """Merge each key's spans of cycles into one, counting the cycles lost between them."""
@@ -60,23 +58,21 @@ def audit_histories(
             )
         )
 
-    spans = cycles.withColumn("stretch", _stretch(stretch_cycles)).selectExpr(
-        "*", "cycle AS first", "cycle AS last", "0L AS n_lost", "0L AS longest_gap"
-    )
+    spans = cycles.selectExpr("*", "cycle AS first", "cycle AS last", "0L AS n_lost", "0L AS longest_gap")
     return join_spans(join_spans(spans, ["unit", "stretch"]), ["unit"]).drop("first", "last")
 
 
-def band_spells(scored: DataFrame, row_id: str = "row_no", stretch_cycles: int = STRETCH_CYCLES) -> DataFrame:
+def band_spells(scored: DataFrame, row_id: str = "row_no", stretch_rows: int | None = None) -> DataFrame:
     """Each engine's longest runs of cycles in one health band, numbered from 1 in ``episode``.
 
     Cycles that are absent or have no estimate do not end a run.
     """
     stretch = ["unit", "stretch"]
     along = Window.partitionBy(stretch).orderBy("cycle")
+    counted = one_per_cycle(scored.select("unit", "cycle", row_id, "predicted_rul"), row_id).drop(row_id)
     pieces = materialise(
-        one_per_cycle(scored.select("unit", "cycle", row_id, "predicted_rul"), row_id)
-        .dropna(subset="predicted_rul")
-        .withColumns({"band": health_band(F.col("predicted_rul")), "stretch": _stretch(stretch_cycles)})
+        with_stretches(materialise(counted.dropna(subset="predicted_rul")), stretch_rows)
+        .withColumn("band", health_band(F.col("predicted_rul")))
         .withColumn("changed", F.col("band") != F.lag("band").over(along))
         .withColumn("run", F.count_if("changed").over(along.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*stretch, "run", "band")
@@ -176,7 +172,3 @@ def recent_trends(readings: DataFrame, row_id: str = "reading_id", span: int = 3
             F.regr_intercept("magnitude", "offset").alias("level"),
         )
     )
-
-
-def _stretch(cycles: int) -> Column:
-    return F.expr(f"cycle div {cycles}")

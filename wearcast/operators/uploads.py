@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wearcast.defaults import MAINTENANCE_BELOW
 from wearcast.functions import csv_text
-from wearcast.functions.values import compute_once
+from wearcast.functions.values import compute_once, quoted
 from wearcast.operators.joins import lookup
 from wearcast.operators.partitions import deal_out
 from wearcast.operators.scoring import model_features, predict_rul
@@ -30,8 +30,8 @@ CHUNK_RECORDS = 500
 
 _PADDED_CELLS = "concat(cells, array_repeat('', width - size(cells))) AS cells"
 
-# Aggregate over a file's lines: it has a header, closes its quotes, and has no record longer than the header.
-_READABLE = "bool_and((closed AND size(cells) <= width) <=> true)"
+# A readable file has a header, and each of its lines closes its quotes and is no longer than the header.
+_READABLE = "(closed AND size(cells) <= width) <=> true"
 
 
 def judge_uploads(uploads: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -40,14 +40,14 @@ def judge_uploads(uploads: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     The status is the first that applies of ``unreadable``, ``missing_columns``, ``bad_value`` (a feature cell
     that is neither a number nor a missing-value token) and ``ok``.
     """
-    return _judge(_feature_lines(uploads, features))
+    return judge_lines(_feature_lines(uploads, features))
 
 
 def check_scaling(uploads: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per accepted upload: whether its feature values look like z-scores rather than physical units."""
     numbers = "transform(feature_cells, cell -> abs(try_cast(cell AS double)))"
     lines = compute_once(_feature_lines(uploads, features), sizes=F.expr(f"filter({numbers}, x -> x <= double('inf'))"))
-    verdicts = _judge(
+    verdicts = judge_lines(
         lines,
         F.expr("sum(size(sizes)) AS n_values"),
         F.expr(f"sum(size(filter(sizes, x -> x > {EXTREME_Z_SCORE}))) AS n_extreme"),
@@ -63,7 +63,7 @@ def preview_uploads(uploads: DataFrame, n_records: int = PREVIEW_RECORDS) -> Dat
     return (
         _lines(uploads)
         .groupBy("upload_id")
-        .agg(F.expr(f"{_READABLE} AS readable"), F.expr(f"collect_list({shown}) AS first_records"))
+        .agg(F.expr(f"bool_and({_READABLE}) AS readable"), F.expr(f"collect_list({shown}) AS first_records"))
         .where("readable")
         .select("upload_id", F.inline("first_records"))
     )
@@ -79,23 +79,47 @@ def rejected_uploads(uploads: DataFrame, verdicts: DataFrame) -> DataFrame:
     return uploads.join(verdicts.where("status != 'ok'").select("upload_id", "status", "missing"), "upload_id")
 
 
-def score_lines(uploads: DataFrame, verdicts: DataFrame, model: Transformer | None = None) -> DataFrame:
-    """One row for each line of the accepted files, the header being ``record_no`` 0, with its estimate.
+def score_lines(uploads: DataFrame, model: Transformer | None = None) -> DataFrame:
+    """One row for each line, the header being ``record_no`` 0, with its faults and its estimate.
 
-    ``scored_records``, ``export_lines`` and ``upload_ledger`` are views of this table.
+    This is the only parse of the files. ``judge_lines`` tells from it which are accepted, and ``scored_records``,
+    ``export_lines`` and ``upload_ledger`` are views of the ``accepted_lines``.
     """
     features = model_features(model)
-    accepted = lookup(uploads, verdicts.where("status = 'ok'").select("upload_id"), ["upload_id"], ["upload_id"])
     lines = _feature_lines(
-        accepted,
+        uploads,
         features,
         unit_at=_place_in_header(F.lit("unit")),
         cycle_at=_place_in_header(F.lit("cycle")),
         prediction_at=F.coalesce(_place_in_header(F.lit(PREDICTION_HEADING)), F.size("header")),
     )
-    values = (f"try_cast(get(feature_cells, {place}) AS double) AS {name}" for place, name in enumerate(features))
+    values = (f"try_cast(get(feature_cells, {at}) AS double) AS {quoted(name)}" for at, name in enumerate(features))
     kept = ["upload_id", "record_no", _PADDED_CELLS, "unit_at", "cycle_at", "prediction_at"]
-    return predict_rul(lines.selectExpr(*kept, *values), model).drop(*features)
+    return predict_rul(lines.selectExpr(*kept, "readable", "absent", "bad_value", *values), model).drop(*features)
+
+
+def judge_lines(lines: DataFrame, *also: Column) -> DataFrame:
+    """The verdicts of ``judge_uploads``, from lines that are parsed already."""
+    readable = F.bool_and("readable")
+    absent = F.flatten(F.collect_list("absent"))
+    status = (
+        F.when(~readable, "unreadable")
+        .when(F.size(absent) > 0, "missing_columns")
+        .when(F.bool_or("bad_value"), "bad_value")
+        .otherwise("ok")
+    )
+    return lines.groupBy("upload_id").agg(
+        status.alias("status"),
+        F.when(readable, absent).alias("missing"),
+        F.when(readable, F.max("record_no")).alias("n_records"),
+        *also,
+    )
+
+
+def accepted_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The lines of the files that were accepted."""
+    accepted = verdicts.where("status = 'ok'").select("upload_id")
+    return lookup(lines, accepted, ["upload_id"], spread_by=["record_no"])
 
 
 def scored_records(lines: DataFrame) -> DataFrame:
@@ -126,6 +150,15 @@ def export_lines(lines: DataFrame) -> DataFrame:
     return lines.select("upload_id", "record_no", F.concat(before, F.array(cell), after).alias("cells"))
 
 
+def export_figures(exports: DataFrame) -> DataFrame:
+    """Per ``file_name`` of exports that were read back: its number of records, and the mean of its estimates."""
+    lines = _lines(exports, prediction_at=_place_in_header(F.lit(PREDICTION_HEADING)))
+    figures = lines.groupBy("upload_id").agg(
+        F.max("record_no").alias("n_exported"), F.expr("avg(try_cast(get(cells, prediction_at) AS double)) AS mean_rul")
+    )
+    return exports.select("upload_id", "file_name").join(figures, "upload_id").drop("upload_id")
+
+
 def upload_ledger(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload: its status, how many records got an estimate, and how alarming the estimates are."""
     estimate = F.col("predicted_rul")
@@ -162,29 +195,17 @@ def _lines(uploads: DataFrame, **of_header: Column) -> DataFrame:
 
 
 def _feature_lines(uploads: DataFrame, features: Sequence[str], **of_header: Column) -> DataFrame:
-    """``_lines`` with each record's ``feature_cells`` in feature order, and the file's ``absent`` features."""
+    """``_lines`` with each record's ``feature_cells`` in feature order and its faults.
+
+    The header's row has the file's ``absent`` features.
+    """
     names = F.lit(list(features))
     places = F.transform(names, _place_in_header)
     lines = _lines(uploads, feature_places=places, absent=F.array_except(names, "header"), **of_header)
     cells = "if(record_no > 0, transform(feature_places, at -> get(cells, at)), array())"
-    return lines.withColumn("feature_cells", F.expr(cells))
-
-
-def _judge(lines: DataFrame, *also: Column) -> DataFrame:
     bad_value = F.exists("feature_cells", lambda cell: ~csv_text.is_number(cell) & ~csv_text.is_missing(cell))
-    readable = F.expr(_READABLE)
-    absent = F.flatten(F.collect_list(F.when(F.col("record_no") == 0, F.col("absent"))))
-    status = (
-        F.when(~readable, "unreadable")
-        .when(F.size(absent) > 0, "missing_columns")
-        .when(F.bool_or(bad_value), "bad_value")
-        .otherwise("ok")
-    )
-    return lines.groupBy("upload_id").agg(
-        status.alias("status"),
-        F.when(readable, absent).alias("missing"),
-        F.when(readable, F.max("record_no")).alias("n_records"),
-        *also,
+    return lines.withColumn("feature_cells", F.expr(cells)).withColumns(
+        {"readable": F.expr(_READABLE), "absent": F.expr("if(record_no = 0, absent, null)"), "bad_value": bad_value}
     )
 
 

@@ -19,27 +19,27 @@ REMOVAL_THRESHOLDS = (20, 30, 40, 60)
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heuristic's RMSE, MAE and asymmetric score over all readings."""
-    return evaluation.overall_errors(label_rul(_scored(spark, data_dir)))
+    return evaluation.overall_errors(_labelled(spark, data_dir))
 
 
 def error_by_engine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engine's errors under the heuristic, and its share of the total penalty."""
-    return evaluation.errors_by_engine(label_rul(_scored(spark, data_dir)))
+    return evaluation.errors_by_engine(_labelled(spark, data_dir))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heuristic as an alarm for failure within 30 cycles: confusion counts, F1 and exact curve areas."""
-    return evaluation.alarm_metrics(label_rul(_scored(spark, data_dir)))
+    return evaluation.alarm_metrics(_labelled(spark, data_dir))
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 at every possible alarm threshold."""
-    return evaluation.alarm_thresholds(label_rul(_scored(spark, data_dir)))
+    return evaluation.alarm_thresholds(_labelled(spark, data_dir))
 
 
 def band_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the shown health band is the band of the true remaining life."""
-    return evaluation.band_agreement(label_rul(_scored(spark, data_dir)))
+    return evaluation.band_agreement(_labelled(spark, data_dir))
 
 
 def ranking_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,7 @@ def maintenance_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring comes first, so that one estimate instead of 16 features goes through any join or shuffle."""
     return predict_rul(read_table(spark, data_dir, "telemetry")).select("row_no", "unit", "cycle", "predicted_rul")
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return label_rul(_scored(spark, data_dir), source=read_table(spark, data_dir, "telemetry"))

@@ -12,7 +12,7 @@ from wearcast.defaults import HORIZON, RUL_CAP, SEED, TEST_SHARE
 from wearcast.functions.errors import error_metrics, rmse
 from wearcast.functions.life import cap_rul, clamp, probability_flag, risk_of, within_horizon
 from wearcast.models.asymmetric import fit_asymmetric
-from wearcast.models.baselines import BaselineData, compare_on_folds, compare_on_holdout, prepare
+from wearcast.models.baselines import BaselineData, compare_on_folds, compare_on_holdout, linear_by_engine, prepare
 from wearcast.models.linear import fit_linear, least_squares, select_forward
 from wearcast.models.logistic import class_weights, fit_logistic, probability
 from wearcast.operators.bootstrap import error_intervals
@@ -38,6 +38,12 @@ def run_comparison(spark: SparkSession, data_path: str, horizon: int = HORIZON,
     return compare_on_holdout(labelled, unit_column(labelled), horizon, cap)
 
 
+def run_engine_evaluation(spark: SparkSession, data_path: str) -> DataFrame:
+    """Fit the linear baseline to labelled CSV or Parquet histories, and report on every engine."""
+    labelled = read_dataset(spark, data_path)
+    return linear_by_engine(labelled, unit_column(labelled))
+
+
 def run_split(
     spark: SparkSession, data_path: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:

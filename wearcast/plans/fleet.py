@@ -59,6 +59,12 @@ def maintenance_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.select("unit", "site", "place", "cycle", "predicted_rul", "band")
 
 
+def maintenance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each running engine falls due by the saved forest's estimate, and how many do at its site that week."""
+    readings, reports = (read_table(spark, data_dir, name) for name in ("service_readings", "failure_reports"))
+    return fleet.due_dates(readings, reports, load_model(spark, trained_forest_path(spark, data_dir)))
+
+
 def daily_fleet_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, how many running engines stood in each health band."""
     scored = score(read_table(spark, data_dir, "service_readings"))

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.errors import ERROR_METRICS, mae, rmse
 from wearcast.functions.life import clamp, heuristic_estimate
+from wearcast.functions.values import quoted
 from wearcast.models.explanations import explain
 from wearcast.models.forest import ForestSettings, feature_importance, fit_forest, tune_forest
 from wearcast.models.linear import least_squares
 from wearcast.operators.engines import latest_readings
 from wearcast.operators.evaluation import errors_by_engine
+from wearcast.operators.intervals import with_intervals
 from wearcast.operators.labels import feature_array, is_usable, label_from_reports, label_rul, report_unusable
+from wearcast.operators.lookback import with_recent_history
 from wearcast.operators.moments import moments
 from wearcast.operators.partitions import spread
-from wearcast.operators.scoring import predict_rul
+from wearcast.operators.scoring import model_features, predict_rul
 from wearcast.operators.splits import sides, with_holdout
-from wearcast.schema import FEATURES, drop_flat_channels, features_except, require_columns
+from wearcast.schema import FEATURES, drop_flat_channels, features_except, remaining_columns, require_columns
 from wearcast.sources import files
-from wearcast.sources.datasets import read_dataset, read_histories, read_table, table_path
+from wearcast.sources.datasets import read_dataset, read_histories, read_table, table_path, typed_cell_sql
 from wearcast.sources.saved_models import has_model, load_model, read_forest_nodes, save_model
 from wearcast.sources.workspace import application_folder, materialise, new_folder, small_frame
 
@@ -34,23 +38,40 @@ class Training(NamedTuple):
     n_unusable: int
 
 
-def training_rows(histories: DataFrame) -> DataFrame:
-    """The labelled rows that the forest can learn from, without the flat channels.
+class _Trial(NamedTuple):
+    model: PipelineModel
+    train: DataFrame
+    tested: DataFrame
+
+
+def training_rows(histories: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
+    """The labelled rows that the forest can learn from. The features are by default all but the flat channels.
 
     Rows that are left out still count towards their engine's lifetime.
     """
-    pruned = drop_flat_channels(require_columns(histories, FEATURES))
-    return label_rul(pruned).where(is_usable(features=features_except(pruned)))
+    pruned = drop_flat_channels(require_columns(histories, features or FEATURES))
+    features = features or features_except(pruned)
+    texts = [name for name, kind in pruned.dtypes if name in features and kind == "string"]
+    numeric = pruned.withColumns({name: F.expr(typed_cell_sql(name, "double")) for name in texts})
+    return label_rul(numeric).where(is_usable(features=features))
 
 
 def run_training(
-    spark: SparkSession, data_path: str, model_path: str, settings: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data_path: str,
+    model_path: str,
+    settings: ForestSettings = ForestSettings(),
+    all_columns: bool = False,
 ) -> Training:
-    """Fit the forest to all usable rows of CSV or Parquet histories and save it, replacing an earlier one."""
+    """Fit the forest to all usable rows of CSV or Parquet histories and save it, replacing an earlier one.
+
+    With ``all_columns``, every column that is no identifier, label or flat channel is a feature, whatever its name.
+    """
     histories = spread(read_histories(spark, data_path), "row_no")
-    rows, features = training_rows(histories), features_except(histories)
+    features = remaining_columns(histories) if all_columns else features_except(require_columns(histories))
+    rows = _narrow(training_rows(histories, features), features)
     n_usable = rows.count()
-    n_unusable = report_unusable(histories, n_usable)
+    n_unusable = report_unusable(histories.count(), n_usable)
     save_model(spark, fit_forest(rows, features, settings, n_rows=n_usable), model_path)
     return Training(rows, n_unusable)
 
@@ -70,6 +91,7 @@ def run_retraining(
     rows = histories.selectExpr("'telemetry' AS source", "row_no AS row_id", "unit", "rul", *FEATURES).unionByName(
         failed.selectExpr("'service' AS source", "reading_id AS row_id", "unit", "rul", *FEATURES).distinct()
     )
+    rows = materialise(rows)
     save_model(spark, fit_forest(rows, FEATURES, settings, row_key=["source", "row_id"]), model_path)
     return rows
 
@@ -79,17 +101,18 @@ def run_tuning(spark: SparkSession, data_path: str, model_path: str, **search) -
 
     ``search`` overrides the ranges and the number of folds of ``tune_forest``.
     """
-    rows = training_rows(spread(read_histories(spark, data_path), "row_no"))
-    features = features_except(rows)
+    histories = spread(read_histories(spark, data_path), "row_no")
+    features = features_except(histories)
+    rows = _narrow(training_rows(histories), features)
     winner, errors = tune_forest(rows, features, **search)
     save_model(spark, fit_forest(rows, features, winner), model_path)
     tried = [(each.trees, each.depth, each.leaf_size, error, each == winner) for each, error in errors.items()]
     return small_frame(spark, tried, "trees int, depth int, leaf_size int, cv_rmse double, chosen boolean")
 
 
-def forest_path(spark: SparkSession, data_dir: str) -> str:
-    """Where this application keeps the forest for a data folder's histories, as they are now."""
-    return application_folder(spark, f"forest-{files.fingerprint(spark, table_path(data_dir, 'telemetry'))}")
+def forest_path(spark: SparkSession, data_dir: str, kind: str = "forest") -> str:
+    """Where this application keeps a kind of forest for a data folder's histories, as they are now."""
+    return application_folder(spark, f"{kind}-{files.fingerprint(spark, table_path(data_dir, 'telemetry'))}")
 
 
 def trained_forest_path(spark: SparkSession, data_dir: str) -> str:
@@ -121,7 +144,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_with_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain with the failures seen in service, and show what the new model makes of each training row."""
     inputs = (table_path(data_dir, name) for name in ("telemetry", "service_readings", "failure_reports"))
-    path = new_folder(spark, "retrained-forest")
+    path = forest_path(spark, data_dir, "retrained-forest")
     rows = run_retraining(spark, *inputs, path)
     return predict_rul(rows, load_model(spark, path)).select("source", "row_id", "unit", "rul", "predicted_rul")
 
@@ -133,16 +156,40 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest's estimates for engines that it has not seen, with their overall RMSE and MAE in every row."""
-    _, tested = _test_on_unseen_engines(spark, data_dir)
-    scored = materialise(tested.select("row_no", "unit", "rul", "predicted_rul"))
-    error = F.expr("predicted_rul - rul")
-    overall = scored.agg(rmse(error).alias("rmse"), mae(error).alias("mae")).first().asDict()
-    return scored.withColumns({name: F.lit(value).cast("double") for name, value in overall.items()})
+    tested = _test_on_unseen_engines(spark, data_dir, refit=True).tested
+    return _with_overall(tested.select("row_no", "unit", "rul", "predicted_rul"), rmse, mae)
+
+
+def train_history_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a forest that also sees each sensor's recent level and trend, and test it on unseen engines."""
+    enriched = with_recent_history(with_holdout(read_table(spark, data_dir, "telemetry")))
+    enriched = enriched.fillna(0.0, [name for name in enriched.columns if name.startswith("slope_")])
+    features = remaining_columns(enriched.drop("held_out"))
+    train, test = sides(_narrow(training_rows(enriched, features), features, "held_out"))
+    path = forest_path(spark, data_dir, "history-forest")
+    save_model(spark, fit_forest(train, features), path)
+    model = load_model(spark, path)
+    n_features = F.lit(len(model_features(model))).alias("n_features")
+    scored = predict_rul(test, model).select("row_no", "unit", "cycle", "rul", n_features, "predicted_rul")
+    return _with_overall(scored, rmse)
+
+
+def rul_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90% interval for each engine in service, and for the rows of unseen engines that it is calibrated on."""
+    trial = _test_on_unseen_engines(spark, data_dir)
+    held_out = materialise(trial.tested.selectExpr("row_no AS row_id", "unit", "rul", "predicted_rul"))
+    latest = latest_readings(read_table(spark, data_dir, "service_readings"), "reading_id")
+    service = predict_rul(latest, trial.model).where("complete")
+    estimates = held_out.selectExpr("'held_out' AS source", "*").unionByName(
+        service.selectExpr("'service' AS source", "reading_id AS row_id", "unit", "predicted_rul"),
+        allowMissingColumns=True,
+    )
+    return with_intervals(estimates, held_out)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of a constant, the heuristic, a linear fit and the forest on the same unseen engines."""
-    train, tested = _test_on_unseen_engines(spark, data_dir)
+    _, train, tested = _test_on_unseen_engines(spark, data_dir)
     summary = moments(train, [*FEATURES, "rul"])
     estimates = {
         "constant": F.lit(float(summary.mean[-1])),
@@ -182,8 +229,28 @@ def forest_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain(materialise(latest), load_model(spark, path), read_forest_nodes(spark, path), key)
 
 
-def _test_on_unseen_engines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The training engines' rows, and the other engines' rows scored by a forest fitted to the first."""
+def _test_on_unseen_engines(spark: SparkSession, data_dir: str, refit: bool = False) -> _Trial:
+    """A forest fitted to the training engines, their rows, and the other engines' rows scored by it.
+
+    The forest is saved, and fitted again within this application only if ``refit`` asks for it.
+    """
     histories = with_holdout(read_table(spark, data_dir, "telemetry"))
-    train, test = sides(training_rows(spread(histories, "row_no")))
-    return train, predict_rul(test, fit_forest(train))
+    train, test = sides(_narrow(training_rows(spread(histories, "row_no")), FEATURES, "held_out"))
+    path = forest_path(spark, data_dir, "held-out-forest")
+    if refit or not has_model(spark, path):
+        save_model(spark, model := fit_forest(train), path)
+    else:
+        model = load_model(spark, path)
+    return _Trial(model, train, predict_rul(test, model))
+
+
+def _narrow(rows: DataFrame, features: Sequence[str], *also: str) -> DataFrame:
+    """Labelled rows, computed once with only the columns that counting, fitting and scoring need."""
+    return materialise(rows.select("row_no", "unit", "cycle", "rul", *also, *map(quoted, features)))
+
+
+def _with_overall(scored: DataFrame, *metrics: Callable[[Column], Column]) -> DataFrame:
+    """Repeat in every row each metric of all rows' errors."""
+    scored = materialise(scored)
+    overall = scored.agg(*(metric(F.expr("predicted_rul - rul")).alias(metric.__name__) for metric in metrics)).first()
+    return scored.withColumns({name: F.lit(value).cast("double") for name, value in overall.asDict().items()})

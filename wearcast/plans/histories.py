@@ -16,10 +16,11 @@ from wearcast.functions.values import nan_as_null
 from wearcast.operators import engines
 from wearcast.operators.incremental import LabelBook, even_borders
 from wearcast.operators.labels import label_rul
+from wearcast.operators.lookback import with_recent_history
 from wearcast.operators.ordering import number_rows
 from wearcast.operators.timelines import audit_histories
 from wearcast.plans.forest import trained_forest_path
-from wearcast.schema import CHANNELS, FEATURES, require_columns, standard_name
+from wearcast.schema import CHANNELS, FEATURES, SENSORS, require_columns, standard_name
 from wearcast.sources.datasets import read_dataset, read_histories, read_table, table_path
 from wearcast.sources.saved_models import load_model
 from wearcast.sources.store import Table
@@ -40,20 +41,23 @@ class Browsing(NamedTuple):
 def run_ingestion(spark: SparkSession, sources: Mapping[str, str], output_path: str) -> DataFrame:
     """Load named sets of histories, in either dialect, into one typed table, and return its stored rows.
 
-    Each row says which ``source`` it came from. A rerun replaces the table, so it adds no rows.
+    Each row says which ``source`` it came from. Engine ids are text, and labels fractional, if any source's are.
+    A rerun replaces the table, so it adds no rows.
     """
+    loaded = {name: require_columns(read_histories(spark, sources[name], standard_name), ["unit"]) for name in sources}
+    found = {column for rows in loaded.values() for column in rows.dtypes}
+    kinds = {"row_no": "bigint", "unit": "string" if ("unit", "string") in found else "bigint", "cycle": "bigint"}
+    kinds |= dict.fromkeys(CHANNELS, "double")
+    kinds["rul"] = "double" if found & {("rul", "double"), ("rul", "float")} else "bigint"
 
-    def load(source: str) -> DataFrame:
-        rows = require_columns(read_histories(spark, sources[source], standard_name), ["unit"])
-
+    def standard(source: str) -> DataFrame:
         def typed(name: str) -> str:
-            value = name if name in rows.columns else "null"
-            return f"nanvl(double({value}), null) AS {name}" if name in CHANNELS else f"bigint({value}) AS {name}"
+            value = f"{kinds[name]}({name if name in loaded[source].columns else 'null'})"
+            return f"nanvl({value}, null) AS {name}" if kinds[name] == "double" else f"{value} AS {name}"
 
-        standard = rows.selectExpr(*map(typed, ["row_no", "unit", "cycle", *CHANNELS, "rul"]))
-        return standard.select(F.lit(source).alias("source"), "*")
+        return loaded[source].selectExpr(*map(typed, kinds)).select(F.lit(source).alias("source"), "*")
 
-    return Table(spark, output_path).replace(reduce(DataFrame.unionByName, map(load, sources))).read()
+    return Table(spark, output_path).replace(reduce(DataFrame.unionByName, map(standard, sources))).read()
 
 
 def run_labelling(spark: SparkSession, data_path: str, cap: int = RUL_CAP) -> DataFrame:
@@ -101,6 +105,12 @@ def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_histories(histories)
 
 
+def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every reading, the level and trend of each sensor over its engine's last 30 cycles."""
+    histories = read_table(spark, data_dir, "telemetry").select("row_no", "unit", "cycle", *SENSORS)
+    return with_recent_history(histories).drop(*SENSORS)
+
+
 def engine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All engines, numbered in ascending order, with their row count and their first and last cycle."""
     extents = materialise(engines.engine_extents(read_table(spark, data_dir, "telemetry")))
@@ -110,7 +120,7 @@ def engine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def engine_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole histories of the engines that browse requests name, numbered in cycle order."""
     histories = read_table(spark, data_dir, "telemetry").select("unit", "row_no", "cycle", *FEATURES)
-    requested = engines.of_engines(histories, read_table(spark, data_dir, "browse_requests"))
+    requested = materialise(engines.of_engines(histories, read_table(spark, data_dir, "browse_requests")))
     return engines.in_cycle_order(requested).select("unit", "place", "row_no", "cycle", *map(nan_as_null, FEATURES))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions import life
 from wearcast.operators.incremental import ScoreBook, even_borders
+from wearcast.operators.lookback import fill_outages
 from wearcast.operators.partitions import spread
 from wearcast.operators.scaling import apply_scale, fit_scale
 from wearcast.operators.scoring import model_features, score, score_what_ifs
@@ -64,6 +65,16 @@ def run_score_merge(
     return book
 
 
+def run_outage_filling(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Store service readings with their gaps filled, as a table that every scoring job reads, and return it."""
+    return Table(spark, output_path).replace(fill_outages(read_dataset(spark, input_path, "reading_id"))).read()
+
+
+def fill_sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reading per engine and cycle, each missing feature bridged with the engine's last known value."""
+    return run_outage_filling(spark, table_path(data_dir, "service_readings"), new_folder(spark, "filled"))
+
+
 def fallback_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heuristic on every reading. The flag and the risk use its unrounded estimate, the band the shown one."""
     estimate = F.col("estimate")

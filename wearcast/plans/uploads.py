@@ -2,33 +2,75 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearcast.operators import uploads
-from wearcast.operators.scoring import model_features
 from wearcast.plans.forest import trained_forest_path
 from wearcast.sources.datasets import table_path
 from wearcast.sources.saved_models import load_model
-from wearcast.sources.store import Table
-from wearcast.sources.upload_files import read_exports, read_uploads, write_exports
+from wearcast.sources.store import Table, commits, new_commit
+from wearcast.sources.upload_files import (
+    EXPORT_NAME,
+    read_exports,
+    read_upload_folder,
+    read_uploads,
+    write_exports,
+    write_named_exports,
+)
 from wearcast.sources.workspace import materialise, new_folder
 
 
+class Delivery(NamedTuple):
+    """The folder of one run's exports, and its manifest."""
+
+    folder: str
+    manifest: DataFrame
+
+
 def run_upload_scoring(spark: SparkSession, input_path: str, model_path: str | None, output_path: str) -> DataFrame:
     """Score uploaded files with the saved model, or the heuristic if there is none, and return the records.
 
     Each accepted file is exported below ``output_path/exports``. A faulty one is rejected whole and listed,
-    with its reason and all the features it lacks, in the table ``output_path/rejected``.
+    with its reason and all the features it lacks, in the table ``output_path/rejected``. The table
+    ``output_path/manifest`` gives every file's name its status and the folder of its export.
     """
-    model = load_model(spark, model_path)
     files = read_uploads(spark, input_path)
-    verdicts = materialise(uploads.judge_uploads(files, model_features(model)))
-    Table(spark, f"{output_path}/rejected").replace(uploads.rejected_uploads(files.drop("csv_text"), verdicts))
-    lines = materialise(uploads.score_lines(files, verdicts, model))
+    verdicts, lines = _parse(files, load_model(spark, model_path))
+    names = files.drop("csv_text")
+    Table(spark, f"{output_path}/rejected").replace(uploads.rejected_uploads(names, verdicts))
     write_exports(uploads.export_lines(lines), f"{output_path}/exports")
+    exports = commits(spark, f"{output_path}/exports")[-1].folder.removeprefix(f"{output_path}/")
+    export_path = F.when(F.col("status") == "ok", F.concat(F.lit(f"{exports}/upload_id="), "upload_id"))
+    manifest = names.join(verdicts, "upload_id").withColumn("export_path", export_path)
+    Table(spark, f"{output_path}/manifest").replace(manifest)
     return uploads.scored_records(lines)
 
 
+def run_folder_export(spark: SparkSession, input_path: str, model_path: str | None, output_path: str) -> Delivery:
+    """Score a folder of files, and export each accepted one as ``<its name>/rul_predictions.csv``.
+
+    Every run makes a new delivery folder below ``output_path`` that supersedes the one before, so the exports in it
+    are exactly those that its ``_manifest`` names. The manifest accounts for every file, and its figures come from
+    reading the exports back.
+    """
+    files = read_upload_folder(spark, input_path)
+    verdicts, lines = _parse(files, load_model(spark, model_path))
+    export_path = F.when(F.col("status") == "ok", F.concat("file_name", F.lit(f"/{EXPORT_NAME}")))
+    listed = files.select("upload_id", "file_name").join(verdicts, "upload_id")
+    listed = materialise(listed.withColumn("export_path", export_path))
+    with new_commit(spark, output_path, whole=True) as folder:
+        write_named_exports(uploads.export_lines(lines).join(listed, "upload_id"), folder)
+        figures = uploads.export_figures(read_upload_folder(spark, folder))
+        manifest = listed.join(figures.withColumnRenamed("file_name", "export_path"), "export_path", "left")
+        columns = ["file_name AS stored_name", "status", "missing", "export_path", "n_exported", "mean_rul"]
+        manifest.selectExpr(*columns).write.parquet(f"{folder}/_manifest/files")
+    return Delivery(folder, spark.read.parquet(f"{folder}/_manifest/files"))
+
+
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every upload: whether it can be scored, the features it lacks, and its number of records."""
     return uploads.judge_uploads(_uploads(spark, data_dir))
@@ -64,5 +106,12 @@ def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_records(read_exports(spark, f"{folder}/exports"))
 
 
+def _parse(files: DataFrame, model: Transformer | None) -> tuple[DataFrame, DataFrame]:
+    """Every file's verdict and the accepted files' scored lines, from one parse."""
+    lines = materialise(uploads.score_lines(files, model))
+    verdicts = materialise(uploads.judge_lines(lines))
+    return verdicts, uploads.accepted_lines(lines, verdicts)
+
+
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_uploads(spark, table_path(data_dir, "uploads"))

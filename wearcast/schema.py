@@ -78,6 +78,12 @@ def features_except(table: DataFrame, excluded: Iterable[str] = FLAT_CHANNELS) -
     return sorted(remaining, key=lambda name: (name.startswith("sensor_"), len(name), name))
 
 
+def remaining_columns(table: DataFrame) -> list[str]:
+    """Every column but identifiers, labels and flat channels: the channels in their order, then the others by name."""
+    others = set(table.columns) - {"row_no", "unit", "cycle", "max_cycle", "rul", *features_by_prefix(table)}
+    return [*features_except(table), *sorted(others)]
+
+
 def drop_flat_channels(table: DataFrame) -> DataFrame:
     """Drop the flat channels; those that are already absent are ignored."""
     return table.drop(*FLAT_CHANNELS)

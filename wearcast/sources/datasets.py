@@ -5,15 +5,16 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import islice
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.functions.csv_text import MISSING_TOKENS
+from wearcast.functions.csv_text import MISSING_TOKENS, split_cells, without_byte_order_mark
 from wearcast.functions.values import quoted
 from wearcast.schema import CHANNEL_PREFIXES
 from wearcast.sources import files
@@ -35,7 +36,8 @@ _COLUMN_TYPES = {
     "received_at": "timestamp",
     "reported_at": "timestamp",
 }
-_HEADER_READERS = 16
+# Whole numbers as a rule; these types apply if some cell of the dataset is not one.
+_WIDER_TYPES = {"unit": "string", "unit_number": "string", "rul": "double"}
 
 
 class NoDatasetError(FileNotFoundError):
@@ -56,13 +58,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_dataset(
-    spark: SparkSession, path: str, row_id: str | None = None, rename: Callable[[str], str] = str
+    spark: SparkSession,
+    path: str,
+    row_id: str | None = None,
+    rename: Callable[[str], str] = str,
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a file or folder of Parquet or headed CSV; raise ``NoDatasetError`` if there is none.
 
     A label is called ``rul`` however the file capitalises it, and ``rename`` is applied to every name.
-    Jobs break ties by a row identifier: if ``row_id`` is given and a file lacks that column, the rows are
-    numbered in stored order.
+    Jobs break ties by a row identifier: if ``row_id`` is given, the rows of files that lack that column are
+    numbered in stored order, above all the identifiers that other files supply.
+
+    CSV is never changed silently: a record with more cells than its header, or a cell that is not of its column's
+    type, stops the job. One pass finds out whether engine ids are text and whether labels are fractional, unless
+    ``types`` declares these columns.
     """
 
     def name_of(heading: str) -> str:
@@ -72,14 +82,19 @@ def read_dataset(
         stored = read_parquet(spark, path)
         parts = [stored.withColumnsRenamed({name: name_of(name) for name in stored.columns if name_of(name) != name})]
     else:
-        layouts = _files_by_header(spark, data_files(spark, path))
-        parts = [_read_csv(spark, [*map(name_of, header)], paths) for header, paths in layouts.items()]
-    if not parts:
-        raise NoDatasetError(path)
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    if row_id and not all(row_id in part.columns for part in parts):
-        rows = rows.withColumn(row_id, F.monotonically_increasing_id() + 1)
-    return rows
+        layouts = _files_by_header(spark, path)
+        cells = [_read_cells(spark, [*map(name_of, header)], paths) for header, paths in layouts.items()]
+        if not cells:
+            raise NoDatasetError(path)
+        kinds = _column_types(_united(cells), types or {})
+        parts = [part.selectExpr(*(typed_cell_sql(name, kinds[name]) for name in part.columns)) for part in cells]
+
+    numbered = [part for part in parts if row_id is None or row_id in part.columns]
+    if len(numbered) < len(parts):
+        largest = _united(numbered).agg(F.max(row_id)).first()[0] if numbered else None
+        others = _united([part for part in parts if row_id not in part.columns])
+        numbered.append(others.withColumn(row_id, F.monotonically_increasing_id() + (largest or 0) + 1))
+    return _united(numbered)
 
 
 def read_histories(spark: SparkSession, path: str, rename: Callable[[str], str] = str) -> DataFrame:
@@ -94,57 +109,90 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the dataset, or the files in it, are named like Parquet."""
+    """Whether the dataset is a stored table, or it or the first file in it is named like Parquet."""
     if not files.exists(spark, path):
         raise NoDatasetError(path)
-    return path.endswith(".parquet") or any(name.endswith(".parquet") for name in data_files(spark, path))
+    if path.endswith(".parquet") or Table(spark, path).exists():
+        return True
+    return next(files.data_names(spark, path), "").endswith(".parquet")
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The files at or below a path, without hidden ones, by Spark's parallel listing."""
-    return sorted(map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles()))
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The paths to scan for each header, because one CSV scan binds all its files by position.
 
+    One task per file fetches its first line and stops. If all agree, the files' names are never needed.
+    """
 
-def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """Group files by their header, because one CSV scan binds all its files by position.
+    def first_line(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return islice(batches, 1)
 
-    Only the first line of each file is fetched. A Spark job for this would read all of the data.
-    """
+    file_by_file = spark.newSession()
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        file_by_file.conf.set(setting, 1 << 40)
+    file_by_file.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    lines = file_by_file.read.text(_literally(path), recursiveFileLookup=True).select(
+        without_byte_order_mark(F.col("value")).alias("line"), F.col("_metadata.file_path").alias("file")
+    )
+    headers = lines.where(F.col("line").rlike(r"\S")).mapInArrow(first_line, "line string, file string")
+    found = [(row.line, path) for row in headers.select("line").distinct().collect()]
+    if len(found) > 1:
+        found = [(line, unquote(file)) for line, file in headers.collect()]
     layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for path, line in zip(paths, pool.map(partial(files.first_line, spark), paths)):
-            if line:
-                layouts[tuple(next(csv.reader([line])))].append(path)
+    for line, file in sorted(found, key=lambda pair: pair[1]):
+        layouts[tuple(next(csv.reader([line])))].append(file)
     return layouts
 
 
-def _read_csv(spark: SparkSession, names: list[str], paths: Sequence[str]) -> DataFrame:
-    """Read files that share a header. Of a repeated name the first column counts."""
-    types = {name: _column_type(name) for name in names if name}
-    cells = spark.read.csv(
-        [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths],
-        schema=", ".join(f"cell_{place} string" for place in range(len(names))),
+def _read_cells(spark: SparkSession, names: list[str], paths: Sequence[str]) -> DataFrame:
+    """Read files that share a header, as text. Of a repeated name the first column counts."""
+    records = spark.read.option("columnPruning", False).csv(
+        [_literally(path) for path in paths],
+        schema=", ".join(f"{name} string" for name in [*(f"cell_{place}" for place in range(len(names))), "uneven"]),
+        columnNameOfCorruptRecord="uneven",
         header=True,
         escape='"',
-        # Only a remark may hold a line break. Files without one stay splittable.
-        multiLine="remark" in names,
-    )
-    return cells.selectExpr(
-        *(f"{_typed_sql(f'cell_{names.index(name)}', kind)} AS {quoted(name)}" for name, kind in types.items())
+        recursiveFileLookup=True,
+        # Only text may hold a line break. Files without any stay splittable.
+        multiLine=any(_column_type(name) == "string" for name in names),
     )
+    # The parser reports every record of another length than the header. Short ones just lack values.
+    cells = split_cells(F.regexp_replace("uneven", r"\A[\r\n]+|[\r\n]+\z", ""))
+    surplus = F.array_join(F.slice(cells, len(names) + 1, F.size(cells)), "")
+    fault = F.concat_ws("", F.lit("a CSV record has more cells than its header: "), "cell_0", F.lit(",...,"), surplus)
+    checked = records.where(F.when(F.col("uneven").isNotNull() & (surplus != ""), F.raise_error(fault)).otherwise(True))
+    return checked.select(*(F.col(f"cell_{names.index(name)}").alias(name) for name in dict.fromkeys(names) if name))
+
+
+def _column_types(cells: DataFrame, declared: Mapping[str, str]) -> dict[str, str]:
+    kinds = {name: declared.get(name, _column_type(name)) for name in cells.columns}
+    if undecided := [name for name in _WIDER_TYPES if name in kinds and name not in declared]:
+        tests = (f"bool_or({name} NOT IN {MISSING_TOKENS!r} AND {_whole_sql(name)} IS NULL)" for name in undecided)
+        kinds |= {name: _WIDER_TYPES[name] for name, wider in zip(undecided, cells.selectExpr(*tests).first()) if wider}
+    return kinds
 
 
 def _column_type(name: str) -> str:
     return "double" if name.startswith(CHANNEL_PREFIXES) else _COLUMN_TYPES.get(name, "string")
 
 
-def _typed_sql(cell: str, kind: str) -> str:
-    """A cell in its declared type. Missing-value tokens give null; other text stops the job."""
-    if kind == "string":
+def typed_cell_sql(name: str, kind: str) -> str:
+    """A column of cells in its declared type. Missing-value tokens give null; other text stops the job."""
+    cell = quoted(name)
+    if kind == "string" and name not in _WIDER_TYPES:
         return cell
-    attempts = [f"try_cast({cell} AS {kind})"]
-    if kind == "bigint":
-        # Tools without nullable integers write 7 as 7.0 once a column has a gap.
-        attempts.append(f"try_cast(regexp_replace({cell}, '[.]0*$', '') AS bigint)")
+    value = _whole_sql(cell) if kind == "bigint" else f"try_cast({cell} AS {kind})"
     fault = f"raise_error(concat('a CSV cell is not a valid {kind}: ', {cell}))"
-    return f"if({cell} NOT IN {MISSING_TOKENS!r}, coalesce({', '.join(attempts)}, {fault}), null)"
+    return f"if({cell} NOT IN {MISSING_TOKENS!r}, coalesce({value}, {fault}), null) AS {cell}"
+
+
+def _whole_sql(cell: str) -> str:
+    # Tools without nullable integers write 7 as 7.0 once a column has a gap.
+    return f"coalesce(try_cast({cell} AS bigint), try_cast(regexp_replace({cell}, '[.]0*$', '') AS bigint))"
+
+
+def _united(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _literally(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,21 +38,51 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:]) if listing else []
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with its parents, unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is an error if there is one already."""
     system, location = _locate(spark, path)
     system.create(location, False).close()
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """A text file's first line that is not blank; empty if it has none. The file may be compressed."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file. It is an error if there is one already."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def data_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the files at or below a path, without hidden ones. They are listed only as they are asked for."""
     system, location = _locate(spark, path)
-    jvm = spark._jvm
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
-    stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
-    with closing(jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))) as reader:
-        lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-        return next((line for line in lines if line.strip()), "")
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if not (name := entry.getPath().getName()).startswith(("_", ".")):
+            yield from data_names(spark, entry.getPath().toString()) if entry.isDirectory() else [name]
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, also of the empty ones that give no row.
+
+    The listing goes from Spark's file index into a table without passing through Python.
+    """
+    spark = scan.sparkSession
+    names = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(uris, spark).selectExpr("url_decode(replace(replace(value, '+', '%2B'), ':///', ':/')) AS path")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

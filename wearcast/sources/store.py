@@ -7,22 +7,30 @@ ever deleted. Each location has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StructType
 
+from wearcast.functions.values import quoted
 from wearcast.operators.joins import lookup
 from wearcast.operators.ordering import first_per_key
 from wearcast.sources import files
 from wearcast.sources.workspace import materialise
 
-# Reading a table resolves at most this many commits; then they are rewritten as one.
+# Reading a partition resolves at most this many commits; then they are rewritten as one.
 COMPACT_AFTER = 32
 
+# A partition holds a range of this many ids. In very large tables the ranges wrap around the partitions.
+IDS_PER_RANGE = 1000
+_MOST_PARTITIONS = 4096
+
 
 class Commit(NamedTuple):
     """One finished write. A ``whole`` one supersedes all before it; ``batch`` names the input it came from."""
@@ -43,9 +51,15 @@ def commits(spark: SparkSession, path: str) -> list[Commit]:
 
 
 @contextmanager
-def new_commit(spark: SparkSession, path: str, whole: bool, batch: str = "") -> Iterator[str]:
-    """Yield a new folder to write to, and publish it if the block ends without an error."""
-    number = max((commit.number for commit in commits(spark, path)), default=0) + 1
+def new_commit(
+    spark: SparkSession, path: str, whole: bool, batch: str = "", history: Sequence[Commit] | None = None
+) -> Iterator[str]:
+    """Yield a new folder to write to, and publish it if the block ends without an error.
+
+    ``history`` spares listing the location's commits if the caller knows them.
+    """
+    earlier = commits(spark, path) if history is None else history
+    number = earlier[-1].number + 1 if earlier else 1
     name = f"{number:08d}-{'whole' if whole else 'part'}-{uuid.uuid4().hex[:8]}-{batch}"
     yield f"{path}/commit={name}"
     files.create_marker(spark, f"{path}/_committed/{name}")
@@ -59,74 +73,141 @@ def has_batch(spark: SparkSession, path: str, batch: str) -> bool:
 class Table:
     """A Parquet table that is replaced, appended to or, given a ``key``, upserted.
 
-    An upsert writes only the changed rows, and the newest version of each key is the one that is read.
-    The table remembers its key, so readers need only the path. A write that names its ``batch`` happens
-    once, however often it is tried.
+    An upsert writes only the changed rows, and the newest version of each key is the one that is read. A keyed
+    table is partitioned into ranges of the columns ``ranged_by``, by default the first of its key. A batch reads,
+    and in time compacts, only the partitions that it touches; compaction drops rows that fail the filter ``retain``.
+
+    Each commit notes the key and the live folders, so readers need only the path. A write that names its ``batch``
+    happens once, however often it is tried. The commits are listed once between one write and the next.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        ranged_by: Sequence[str] = (),
+        retain: str = "true",
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = list(key) or files.child_names(spark, f"{self.path}/_key")
+        self._key, self._ranged_by, self._retain = list(key), list(ranged_by or key[:1]), retain
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that tell the rows apart; none if the table is only appended to."""
+        return self._key or self._state["key"]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(commits(self.spark, self.path))
+        return bool(self._history)
 
     def has_batch(self, batch: str) -> bool:
         """Whether this batch has been applied."""
-        return has_batch(self.spark, self.path, batch)
+        applied = bool(batch) and any(commit.batch == batch for commit in self._history)
+        if applied:
+            self._forget()
+        return applied
 
     def read(self) -> DataFrame:
-        """The table as of its last finished write."""
-        return self._current(keys=None)
+        """The table as of its last finished write, whoever made it."""
+        self._forget()
+        try:
+            return self._current(list(self._state["live"]))
+        finally:
+            self._forget()
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """The rows that match one of ``keys``: distinct values of columns that no upsert changes."""
-        return self._current(keys)
+        """The rows that match one of ``keys``: distinct values of ``ranged_by`` and other unchanging columns."""
+        touched = keys.select(_partition_of(keys, self._state["ranged_by"])).distinct().collect()
+        return self._current([f"key_range={number}" for (number,) in touched], keys)
 
     def replace(self, rows: DataFrame, batch: str = "") -> Table:
         """Make these rows the whole table."""
-        return self._write(rows, True, batch)
+        try:
+            if not self.has_batch(batch):
+                self._write(rows, batch, superseded=list(self._state["live"]))
+        finally:
+            self._forget()
+        return self
 
     def add(self, rows: DataFrame, batch: str = "") -> Table:
         """Append the rows. In a keyed table they must be one per key, and replace the stored ones."""
-        self._write(rows, False, batch)
-        return self.replace(self.read()) if self.key and len(self._live()) > COMPACT_AFTER else self
+        try:
+            if not self.has_batch(batch):
+                self._write(rows, batch)
+            due = [name for name, folders in self._state["live"].items() if len(folders) > COMPACT_AFTER]
+            if self.key and due:
+                self._write(self._current(due).where(self._retain), superseded=due)
+        finally:
+            self._forget()
+        return self
 
     def keep_first(self, rows: DataFrame, order: Sequence[Column | str], batch: str = "") -> Table:
         """Upsert so that each key holds the row that comes first in ``order``, of all it was ever offered."""
-        if self.has_batch(batch):
-            return self
         winners = first_per_key(rows, self.key, order)
-        if self.exists():
+        if self.exists() and not self.has_batch(batch):
             offered = materialise(winners).withColumn("_offered", F.lit(True))
             stored = self.find(offered.select(self.key)).withColumn("_offered", F.lit(False))
             contest = first_per_key(offered.unionByName(stored), self.key, [*order, "_offered"])
             winners = contest.where("_offered").drop("_offered")
         return self.add(winners, batch)
 
-    def _write(self, rows: DataFrame, whole: bool, batch: str) -> Table:
-        if self.has_batch(batch):
-            return self
-        for name in set(self.key).difference(files.child_names(self.spark, f"{self.path}/_key")):
-            files.create_marker(self.spark, f"{self.path}/_key/{name}")
-        with new_commit(self.spark, self.path, whole, batch) as folder:
-            rows.write.parquet(folder)
-        return self
-
-    def _live(self) -> list[Commit]:
-        history = commits(self.spark, self.path)
-        return history[max((place for place, commit in enumerate(history) if commit.whole), default=0) :]
-
-    def _current(self, keys: DataFrame | None) -> DataFrame:
-        live = self._live()
-        if not live:
+    @cached_property
+    def _history(self) -> list[Commit]:
+        return commits(self.spark, self.path)
+
+    @cached_property
+    def _state(self) -> dict:
+        """The key, the schema, and for each partition the commit folders that are ``live`` for it."""
+        if not self._history:
+            return {"key": [], "ranged_by": [], "live": {}}
+        return json.loads(files.read_text(self.spark, f"{self._history[-1].folder}/_table.json"))
+
+    def _forget(self) -> None:
+        vars(self).pop("_history", None)
+        vars(self).pop("_state", None)
+
+    def _write(self, rows: DataFrame, batch: str = "", superseded: Sequence[str] | None = None) -> None:
+        gone = set(superseded or ())
+        live = {name: folders for name, folders in self._state["live"].items() if name not in gone}
+        ranged_by = self._state["ranged_by"] if live else self._ranged_by or self._state["ranged_by"]
+        state = {"key": self.key, "ranged_by": ranged_by, "schema": rows.schema.jsonValue(), "live": live}
+        whole = superseded is not None and not live
+        with new_commit(self.spark, self.path, whole, batch, self._history) as folder:
+            if ranged_by:
+                ranged = rows.withColumn("key_range", _partition_of(rows, ranged_by))
+                ranged.hint("rebalance", "key_range").write.partitionBy("key_range").parquet(folder)
+                written = [name for name in files.child_names(self.spark, folder) if name.startswith("key_range=")]
+            else:
+                rows.write.parquet(folder)
+                written = [""]
+            live.update({name: [*live.get(name, []), folder.rpartition("/")[2]] for name in written})
+            files.write_text(self.spark, f"{folder}/_table.json", json.dumps(state))
+        self._history.append(Commit(folder, self._history[-1].number + 1 if self._history else 1, whole, batch))
+        self._state = state
+
+    def _current(self, partitions: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        if not self._history:
             raise FileNotFoundError(f"no table at {self.path}")
-        versions = self.spark.read.option("basePath", self.path).parquet(*(commit.folder for commit in live))
-        columns = [name for name in versions.columns if name != "commit"]
-        if keys is not None:
-            versions = lookup(versions, keys, keys.columns, spread_by=self.key or columns)
-        if self.key and len(live) > 1:
+        schema = StructType.fromJson(self._state["schema"])
+        live = {name: self._state["live"][name] for name in partitions if name in self._state["live"]}
+        paths = [f"{self.path}/{folder}/{name}" for name, folders in live.items() for folder in folders]
+        versions = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        if keys is not None and paths:
+            versions = lookup(versions, keys, keys.columns, spread_by=self.key or schema.names)
+        if self.key and len(paths) > len(live):
             versions = first_per_key(versions, self.key, [F.desc("commit")])
-        return versions.select(columns)
+        return versions.select(*map(quoted, schema.names))
+
+
+def _partition_of(rows: DataFrame, ranged_by: Sequence[str]) -> Column:
+    """Neighbouring ids share a partition, as do the days of a month and texts that differ only at their end."""
+
+    def key_range(name: str) -> Column:
+        kind = rows.schema[name].dataType
+        if isinstance(kind, IntegralType):
+            return F.expr(f"{quoted(name)} div {IDS_PER_RANGE}")
+        return F.trunc(name, "month") if isinstance(kind, DateType) else F.left(name, F.length(name) - 3)
+
+    return F.pmod(F.xxhash64(*map(key_range, ranged_by)), F.lit(_MOST_PARTITIONS))

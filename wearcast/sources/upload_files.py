@@ -2,6 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,27 +17,42 @@ from wearcast.functions.csv_text import join_cells
 from wearcast.operators.ordering import first_per_key
 from wearcast.operators.partitions import deal_out
 from wearcast.sources.datasets import is_parquet, read_parquet
+from wearcast.sources.files import create_folder, full_uri, listed_paths
 from wearcast.sources.store import commits, has_batch, new_commit
 
+EXPORT_NAME = "rul_predictions.csv"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Uploads, one row per file, from a Parquet table of them or from the CSV files themselves.
+    """Uploads, one row per file, from a Parquet table of them or from the CSV files themselves, empty ones too.
 
-    A file's ``upload_id`` follows from its path, so a file handed in again replaces its earlier export.
-    Spark does not list files of zero bytes.
+    A file's ``file_name`` is its path within the folder. Its ``upload_id`` follows from its whole path, so a file
+    handed in again replaces its earlier export.
     """
     if is_parquet(spark, path):
         return read_parquet(spark, path)
-    return _as_uploads(spark.read.format("binaryFile").load(path, recursiveFileLookup=True))
+    return read_upload_folder(spark, path)
+
+
+def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file at or below a path as an upload, whatever it is named like."""
+    return _as_uploads(_scan(spark, folder), folder).unionByName(empty_uploads(spark, folder))
+
+
+def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's files of zero bytes, which Spark lists but gives no row for. No content is read."""
+    scan = _scan(spark, folder)
+    empty = listed_paths(scan).join(scan.select("path"), "path", "left_anti")
+    return _as_uploads(empty.selectExpr("path", "timestamp(null) AS modificationTime", "'' AS content"), folder)
 
 
 def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The CSV files that land in a folder, as a stream of uploads."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _as_uploads(reader.load(folder, **limit))
+    return _as_uploads(reader.load(folder, **limit), folder)
 
 
 def write_exports(lines: DataFrame, path: str, batch: str = "") -> None:
@@ -47,6 +70,32 @@ def write_exports(lines: DataFrame, path: str, batch: str = "") -> None:
         text.write.partitionBy("upload_id").text(folder)
 
 
+def write_named_exports(lines: DataFrame, folder: str) -> None:
+    """Write ``(export_path, record_no, cells)`` as one UTF-8 CSV file at each path, relative to a new folder.
+
+    Spark's writers choose their own file names, so the tasks write these. A file gets its name only once it is
+    complete, so a repeated task just puts the same file there again.
+    """
+    create_folder(lines.sparkSession, folder)
+    target = full_uri(lines.sparkSession, folder)
+
+    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(target)
+        rows = (row for batch in batches for row in zip(batch["export_path"].to_pylist(), batch["line"].to_pylist()))
+        for path, own in groupby(rows, itemgetter(0)):
+            parent = f"{base}/{path}".rpartition("/")[0]
+            unfinished = f"{parent}/.attempt-{TaskContext.get().taskAttemptId()}"
+            system.create_dir(parent)
+            with system.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
+                stream.writelines(f"{line}\n".encode() for _, line in own)
+            system.move(unfinished, f"{base}/{path}")
+            yield pa.record_batch({"export_path": [path]})
+
+    joined = lines.select("export_path", "record_no", join_cells(F.col("cells")).alias("line"))
+    in_order = deal_out(joined, "export_path").sortWithinPartitions("export_path", "record_no")
+    in_order.mapInArrow(write_files, "export_path string").write.format("noop").mode("append").save()
+
+
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The newest export of every upload, as ``(upload_id, csv_text)``."""
     folders = [commit.folder for commit in commits(spark, path)]
@@ -59,10 +108,16 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return first_per_key(written, ["upload_id"], [F.desc("file")]).drop("file")
 
 
-def _as_uploads(files: DataFrame) -> DataFrame:
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+
+
+def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
+    prefix = unquote(full_uri(files.sparkSession, folder)).replace(":///", ":/") + "/"
+    within = F.when(F.col("path").startswith(prefix), F.substr("path", F.lit(len(prefix) + 1)))
     return files.select(
         F.shiftrightunsigned(F.xxhash64("path"), 1).alias("upload_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.coalesce(within, F.substring_index("path", "/", -1)).alias("file_name"),
         F.col("modificationTime").alias("received_at"),
         F.col("content").cast("string").alias("csv_text"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.plans.forest import saved_forest
 from wearcast.schema import FAILURE_REPORT_SCHEMA, READING_SCHEMA, UPLOAD_SCHEMA
-from wearcast.sources.datasets import read_table
+from wearcast.sources.datasets import table_path
 from wearcast.sources.workspace import new_folder
 from wearcast.streaming import monitoring, scoring
 from wearcast.streaming.feeds import replay
@@ -28,7 +28,7 @@ def stream_score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of all uploads, after each was exported or quarantined."""
     files = _replay(spark, data_dir, "uploads", UPLOAD_SCHEMA)
-    return scoring.score_arriving_uploads(files, new_folder(spark, "uploads")).catch_up()
+    return scoring.score_arriving_uploads(files, new_folder(spark, "uploads")).catch_up().drop("file_name")
 
 
 def stream_failure_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +69,4 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    table = read_table(spark, data_dir, name)
-    return replay(table, new_folder(spark, f"landed-{name}"), schema or table.schema)
+    return replay(spark, table_path(data_dir, name), schema)

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wearcast.sources.datasets import data_files
+from wearcast.sources.datasets import read_dataset
+from wearcast.sources.files import data_names
+from wearcast.sources.store import Table
+from wearcast.sources.workspace import new_folder
 
-REPLAY_BATCHES = 3
+FEWEST_BATCHES = 3
+MOST_FILES_PER_BATCH = 1000
 
 
 def read_feed(
@@ -20,8 +25,18 @@ def read_feed(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(table: DataFrame, folder: str, schema: StructType | str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Land a stored table in a new folder, unchanged, and stream it in several batches, to backfill a job."""
-    spark = table.sparkSession
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-    return read_feed(spark, folder, schema, max(len(data_files(spark, folder)) // batches, 1))
+def replay(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Stream a stored table in several batches, to backfill a job.
+
+    A folder of Parquet files is streamed where it lies, a bounded number of files at a time. Only a table with too
+    few files for that, or with versions to resolve, is first landed in a new folder.
+    """
+
+    def n_files(folder: str) -> int:
+        return len(list(islice(data_names(spark, folder), FEWEST_BATCHES * MOST_FILES_PER_BATCH)))
+
+    table = read_dataset(spark, path)
+    if n_files(path) < FEWEST_BATCHES or Table(spark, path).exists():
+        path = new_folder(spark, "landed")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / FEWEST_BATCHES)).parquet(path)
+    return read_feed(spark, path, schema or table.schema, max(n_files(path) // FEWEST_BATCHES, 1))

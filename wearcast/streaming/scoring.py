@@ -15,10 +15,10 @@ from wearcast.operators import uploads
 from wearcast.operators.engines import placed
 from wearcast.operators.labels import is_usable, with_targets
 from wearcast.operators.moments import Moments, moments
-from wearcast.operators.scoring import model_features, predict_rul, score
+from wearcast.operators.scoring import predict_rul, score
 from wearcast.schema import features_by_prefix
 from wearcast.sources.store import Table
-from wearcast.sources.upload_files import write_exports
+from wearcast.sources.upload_files import empty_uploads, write_exports
 from wearcast.sources.workspace import cached, materialise, small_frame
 from wearcast.streaming.sinks import StreamJob, append_to, merge_into
 
@@ -32,15 +32,28 @@ def score_feed(readings: DataFrame, folder: str, model: Transformer | None = Non
     return append_to(scored.select(columns), folder)
 
 
-def score_arriving_uploads(files: DataFrame, folder: str, model: Transformer | None = None) -> StreamJob:
-    """Export accepted files to ``folder/exports``, keep rejected ones in ``folder/quarantine``, and list all."""
+def score_arriving_uploads(
+    files: DataFrame, folder: str, model: Transformer | None = None, inbox: str | None = None
+) -> StreamJob:
+    """Export accepted files to ``folder/exports``, keep rejected ones in ``folder/quarantine``, and list all.
+
+    A stream gives no row for a file of zero bytes. If the files land in an ``inbox``, name it, and each batch adds
+    those of its empty files that the ledger does not have yet.
+    """
 
     def merge(ledger: Table, arrived: DataFrame, batch: str) -> None:
-        verdicts = materialise(uploads.judge_uploads(arrived, model_features(model)))
-        Table(ledger.spark, f"{folder}/quarantine").add(uploads.rejected_uploads(arrived, verdicts), batch)
-        with cached(uploads.score_lines(arrived, verdicts, model)) as lines:
+        if inbox:
+            empty = materialise(empty_uploads(arrived.sparkSession, inbox))
+            if ledger.exists():
+                empty = empty.join(ledger.find(empty.select("upload_id")), "upload_id", "left_anti")
+            arrived = arrived.unionByName(empty)
+        with cached(uploads.score_lines(arrived, model)) as parsed:
+            verdicts = materialise(uploads.judge_lines(parsed))
+            Table(ledger.spark, f"{folder}/quarantine").add(uploads.rejected_uploads(arrived, verdicts), batch)
+            lines = uploads.accepted_lines(parsed, verdicts)
             write_exports(uploads.export_lines(lines), f"{folder}/exports", batch)
-            ledger.add(uploads.upload_ledger(verdicts, lines), batch)
+            names = arrived.select("upload_id", "file_name")
+            ledger.add(uploads.upload_ledger(verdicts, lines).join(names, "upload_id"), batch)
 
     return merge_into(files, folder, ["upload_id"], merge)
 
