@@ -27,8 +27,8 @@ def test_codes_are_close_to_the_entropy_of_the_gaps():
 
 
 @pytest.mark.parametrize("false_suspect_rate", [0.001, 50])
-def test_odd_rows_and_a_hot_group(spark, false_suspect_rate):
-    rows = [*ODD_ROWS, (20, "É"), (21, "é"), *((n, prose(n, 5) if n % 3 else "Hot text") for n in range(100, 400))]
+def test_odd_rows_and_a_hot_group(spark, any_size, false_suspect_rate):
+    rows = [*ODD_ROWS, (20, "É"), (21, "é"), *((n, prose(n, 5) if n % 3 else "Hot text") for n in range(100, 900))]
     table = with_clashes(documents(spark, rows), "keep_id", "digest")
     found = tuples(find_exact_copies(table, false_suspect_rate=false_suspect_rate))
     expected = []

@@ -5,6 +5,8 @@
 2. Each owner answers with a bitmap of the fingerprints that it received more than once.
 3. Each partition picks its bitmaps up from the shared folder. Texts that they clear never leave their task. Only
    the suspects are shuffled and compared byte by byte, so a collision costs traffic but never a wrong answer.
+   A task sends each of its texts once, however many copies it has.
+4. The groups of copies find their rows again by SHA-256, without the texts, in a join that salts large groups.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from wearcast.llm import golomb
 from wearcast.llm.batches import rows_and_texts, run_starts
 from wearcast.llm.frames import stored
+from wearcast.operators.joins import lookup
 from wearcast.sources.files import full_uri
 from wearcast.sources.workspace import new_folder
 
@@ -62,15 +65,19 @@ def find_exact_copies(
     schema = "doc_id long, digest binary, suspect binary"
     screened = stored(texts.mapInArrow(lambda batches: exchange.screen(batches, folder), schema), "screened")
 
-    suspects = screened.where(F.col("suspect").isNotNull())
-    groups = suspects.groupBy("digest", "suspect").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("size"))
-    verified = suspects.join(stored(groups, "copies").hint("merge"), ["digest", "suspect"])
-    cleared = screened.where(F.col("suspect").isNull()).withColumns({"keep_id": F.col("doc_id"), "size": F.lit(1)})
-    return verified.unionByName(cleared).select(
+    groups = (
+        screened.where(F.col("suspect").isNotNull())
+        .groupBy("digest", "suspect")
+        .agg(F.max("doc_id").alias("last"), F.count("*").alias("size"))
+        .where("size > 1")
+        .drop("suspect")
+    )
+    keep_id = F.coalesce("last", "doc_id")
+    return lookup(screened.drop("suspect"), groups, ["digest"], ["doc_id"], "left").select(
         "doc_id",
-        "keep_id",
-        F.col("size").alias("group_size"),
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
