@@ -69,6 +69,12 @@ def test_files_of_failed_attempts_are_ignored_and_a_dataset_is_not_overwritten(s
         write_token_files(documents(spark, [(2, "other")]), str(tmp_path))
 
 
+def test_a_larger_corpus_gets_more_shards_not_larger_ones(spark, tmp_path):
+    write_token_files(documents(spark, [(n, "a b") for n in range(600)]), str(tmp_path), documents_per_shard=50)
+    sizes = [len(Shard(pa.BufferReader(file.read_bytes())).doc_ids) for file in tmp_path.glob("*.planes")]
+    assert len(sizes) == 12 and sum(sizes) == 600 and max(sizes) <= 60
+
+
 def test_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).count() == 0

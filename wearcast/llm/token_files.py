@@ -13,6 +13,7 @@ far more regular than the low ones, so each gets a code that suits it. All numbe
 
 from __future__ import annotations
 
+import math
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -34,6 +35,7 @@ from wearcast.operators.partitions import deal_out
 from wearcast.sources.files import exists, full_uri
 
 CHUNK_IDS = 1 << 17
+DOCUMENTS_PER_SHARD = 100_000
 
 _MAGIC = b"IDPLANE1"
 _TRAILER = "<8sBBIQQQ"
@@ -48,18 +50,20 @@ def write_token_files(
     end_id: int = END_ID,
     chunk_ids: int = CHUNK_IDS,
     plane_bits: int = 8,
+    documents_per_shard: int = DOCUMENTS_PER_SHARD,
 ) -> None:
     """Encode the documents and write their ids, in ascending doc_id order, as a new dataset at ``path``.
 
     ``plane_bits`` is 8 for byte planes or 1 for bit planes. The texts are shuffled once, into ranges of doc_id, and
-    each task streams its range into one shard. Every attempt writes a file of its own and the manifest is written
+    each task streams its range into one shard. There is a range for every shuffle partition, or more if one would
+    otherwise hold over ``documents_per_shard``. Every attempt writes a file of its own and the manifest is written
     last, so what a lost executor left behind is never read.
 
     A null or empty text is just the end id. Null doc_ids come first, equal ones are ordered by text, and a repeated
     row is written as often as it occurs. No documents give an empty dataset. Other columns are ignored.
     """
-    if plane_bits not in (1, 8) or chunk_ids < 1:
-        raise ValueError("plane_bits must be 1 or 8, and chunk_ids positive")
+    if plane_bits not in (1, 8) or min(chunk_ids, documents_per_shard) < 1:
+        raise ValueError("plane_bits must be 1 or 8, and chunk_ids and documents_per_shard positive")
     spark = documents.sparkSession
     if exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds token files")
@@ -81,9 +85,10 @@ def write_token_files(
             n_ids = writer.finish()
         yield pa.record_batch({"shard": [shard], "file": [name], "n_ids": [n_ids]})
 
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = (
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange(max(math.ceil(documents.count() / documents_per_shard), n_partitions), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write_shard, "shard long, file string, n_ids long")
     )
