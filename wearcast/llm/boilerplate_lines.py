@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.functions.values import compute_once
 from wearcast.llm.frames import restore, set_aside, stored
 from wearcast.operators.joins import lookup, salted_join
 from wearcast.session import broadcast_values
@@ -43,13 +44,13 @@ def remove_boilerplate_lines(
         pages = salted_join(pages, lists, ["site"], ["page"], "left")
 
     kept = F.filter("lines", lambda line: ~_is_among(_line_hash(line), F.col("boilerplate")))
-    cleaned = (
-        pages.withColumn("lines", _lines())
-        .withColumn("kept", F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(kept))
-        .withColumn("n_lines", F.when(F.col("text") != "", F.size("lines")).otherwise(0).cast("long"))
-        .withColumn("n_lines_removed", F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).cast("long"))
-        .withColumn("text", F.array_join("kept", "\n"))
+    judged = compute_once(
+        pages.withColumn("lines", _lines()),
+        kept=F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(kept),
+        n_lines=F.when(F.col("text") != "", F.size("lines")).otherwise(0).cast("long"),
     )
+    n_removed = F.greatest(F.col("n_lines") - F.array_size("kept"), F.lit(0))
+    cleaned = judged.withColumns({"text": F.array_join("kept", "\n"), "n_lines_removed": n_removed})
     return restore(cleaned, documents, "text", "n_lines", "n_lines_removed")
 
 
