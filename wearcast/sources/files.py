@@ -80,7 +80,7 @@ def listed_paths(scan: DataFrame) -> DataFrame:
     The listing goes from Spark's file index into a table without passing through Python.
     """
     spark = scan.sparkSession
-    names = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     uris = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
     return DataFrame(uris, spark).selectExpr("url_decode(replace(replace(value, '+', '%2B'), ':///', ':/')) AS path")
 
