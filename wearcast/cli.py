@@ -245,5 +245,6 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         return monitoring.watch_sensors(readings, args.output)
     if args.job == "failures":
         failures = read_feed(spark, args.reports, schema.FAILURE_REPORT_SCHEMA, args.files_per_batch)
-        return live.match_failures(readings, failures, args.output, model)
+        backlog = spark.read.schema(schema.READING_SCHEMA).parquet(args.input)
+        return live.match_failures(readings, failures, args.output, model, backlog=backlog)
     return _SCORING_STREAMS[args.job](readings, args.output, model)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.plans.forest import saved_forest
 from wearcast.schema import FAILURE_REPORT_SCHEMA, READING_SCHEMA, UPLOAD_SCHEMA
-from wearcast.sources.datasets import table_path
+from wearcast.sources.datasets import read_table, table_path
 from wearcast.sources.workspace import new_folder
 from wearcast.streaming import monitoring, scoring
 from wearcast.streaming.feeds import replay
@@ -34,7 +34,8 @@ def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failure_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong each estimate was in the 30 days before a reported failure."""
     reports = _replay(spark, data_dir, "failure_reports", FAILURE_REPORT_SCHEMA)
-    return scoring.match_failures(_readings(spark, data_dir), reports, new_folder(spark, "errors")).catch_up()
+    readings, backlog = _readings(spark, data_dir), read_table(spark, data_dir, "service_readings")
+    return scoring.match_failures(readings, reports, new_folder(spark, "errors"), backlog=backlog).catch_up()
 
 
 def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ from wearcast.sources.workspace import cached, materialise, small_frame
 from wearcast.streaming.sinks import StreamJob, append_to, merge_into
 
 _MICROS_PER_HOUR = 3_600_000_000
+_PARTS_PER_PARTITION = 4
+_PARTS_WITHOUT_BACKLOG = 32
 
 
 def score_feed(readings: DataFrame, folder: str, model: Transformer | None = None) -> StreamJob:
@@ -64,26 +68,27 @@ def match_failures(
     folder: str,
     model: Transformer | None = None,
     lookback_hours: int = 720,
-    salts: int = 32,
+    backlog: DataFrame | None = None,
 ) -> StreamJob:
     """Append the true life and the penalty of each estimate made in the hours before a failure report.
 
-    Either side may come first. An engine's readings are dealt over ``salts`` parts of the join's state, and
-    the far rarer reports are copied to each; the number must stay the same for the life of a checkpoint.
+    Either side may come first. An engine's readings are dealt over parts of the join's state, and the far rarer
+    reports are copied to each. Given the ``backlog`` of readings that have landed, an engine gets parts in proportion
+    to its share of them, so most get one. Without it, every engine gets a fixed number.
     """
-    estimates = (
+    with_parts = _parts_per_engine(Table(readings.sparkSession, f"{folder}/parts"), backlog)
+    estimates = with_parts(
         predict_rul(placed(readings), model)
         .select("reading_id", "unit", "cycle", "measured_at", "predicted_rul")
         .dropna()
         .dropDuplicates(["reading_id"])
-        .withColumn("salt", F.pmod(F.hash("reading_id"), F.lit(salts)))
-    )
-    failures = reports.dropna(subset=["unit", "failure_cycle"]).selectExpr(
+    ).withColumn("salt", F.pmod(F.hash("reading_id"), "n_parts"))
+    failures = with_parts(reports.dropna(subset=["unit", "failure_cycle"])).selectExpr(
         "report_id",
         "unit AS failed_unit",
         "failure_cycle",
         "reported_at",
-        f"explode(sequence(0, {salts - 1})) AS failed_salt",
+        "explode(sequence(0, n_parts - 1)) AS failed_salt",
     )
     precedes = F.expr(
         "unit = failed_unit AND salt = failed_salt AND cycle <= failure_cycle AND measured_at <= reported_at "
@@ -118,3 +123,22 @@ def refit_linear(labelled: DataFrame, folder: str, unit: str = "unit_number", ca
         published.replace(small_frame(published.spark, records, schema).coalesce(1), batch)
 
     return merge_into(rows, folder, ["term"], merge)
+
+
+def _parts_per_engine(layout: Table, backlog: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``n_parts`` by ``unit``. The numbers are stored, as they must outlast every restart.
+
+    The row with a null unit holds the number for all engines that are not listed.
+    """
+    if not layout.exists():
+        n_rows = 0 if backlog is None else backlog.count()
+        parts = small_frame(layout.spark, [(None, 1 if n_rows else _PARTS_WITHOUT_BACKLOG)], "unit long, n_parts long")
+        if n_rows:
+            in_all = _PARTS_PER_PARTITION * int(layout.spark.conf.get("spark.sql.shuffle.partitions"))
+            shares = backlog.groupBy("unit").agg(F.ceil(F.count("unit") * in_all / n_rows).alias("n_parts"))
+            parts = parts.unionByName(shares.where("n_parts > 1"))
+        layout.replace(parts)
+    parts = layout.read()
+    others = parts.where("unit IS NULL").first().n_parts
+    # Fewer engines are listed than there are parts in all, which bounds the broadcast.
+    return lambda rows: rows.join(F.broadcast(parts), "unit", "left").fillna(others, "n_parts")
