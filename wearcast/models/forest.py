@@ -31,7 +31,8 @@ from wearcast.sources.workspace import new_folder, small_frame
 # rows. Each row carries one bootstrap count per tree, so a task must not get too many.
 _ROWS_PER_SQUARED_TASK = 3_000
 _MOST_ROWS_PER_TASK = 500_000
-_HISTOGRAM_MEGABYTES = 128
+# What one task's histograms may take. All cores of an executor hold that much at once.
+_HISTOGRAM_MEGABYTES = 32
 
 
 @dataclass(frozen=True)

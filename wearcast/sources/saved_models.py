@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import lru_cache
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,8 @@ def load_model(spark: SparkSession, path: str | None) -> PipelineModel | None:
     if not saved:
         raise DamagedModelError(f"{path} holds no completely saved model")
     try:
-        return PipelineModel.load(saved[-1].folder)
+        folder = saved[-1].folder
+        return _load_once(folder, (spark.sparkContext.applicationId, files.fingerprint(spark, folder)))
     except Exception as error:
         raise DamagedModelError(f"the model at {path} cannot be loaded") from error
 
@@ -58,3 +60,9 @@ def read_forest_nodes(spark: SparkSession, path: str) -> DataFrame:
         "nodeData.leftChild AS left",
         "nodeData.rightChild AS right",
     )
+
+
+@lru_cache(maxsize=1)
+def _load_once(folder: str, version: tuple[str, str]) -> PipelineModel:
+    """A deep forest is slow to load, so the last one is kept until the application or its files change."""
+    return PipelineModel.load(folder)
