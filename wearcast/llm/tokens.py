@@ -19,11 +19,13 @@ END_ID = 1
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 _SLICE_BYTES = 1 << 22
-_MOST_REMEMBERED_WORDS = 600_000
+_MOST_REMEMBERED_WORDS = 800_000
 _LONGEST_REMEMBERED_WORD = 40
-_WORDS_PER_CALL = 256
-_SEPARATOR = "~"
-_PROBE = "  The quick,\tbrown fox's  12 naïve\r\n\njumps.\v(Twice!)\f~ "
+# The Latin, Greek and Cyrillic letters. Normalising one of them does not depend on the letters next to it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+# In UTF-8, no combining mark begins with a lower byte.
+_FIRST_MARK_BYTE = 0xCC
+_PROBE = "  The quick,\tBrown fox's.  12 naïve\r\n\njumps...\v(Twice!)\fÜber McCoy e.g., ΟΔΟΣ Жук unabridgedly "
 
 
 def default_tokenizer_file() -> str:
@@ -40,9 +42,10 @@ def id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 class Encoder:
     """Encodes documents inside tasks, without special tokens, and appends ``end_id`` to each.
 
-    The file is read where the job is submitted and then broadcast. If the tokenizer drops white space and never
-    merges across it, a text's ids are those of its words in turn. The library then sees only the words that a
-    worker has not met before, which is several times less work. Other tokenizers get the texts as they are.
+    The file is read where the job is submitted and then broadcast. If the tokenizer ignores case, drops white space
+    and keeps punctuation apart from letters, a text's ids are those of its words in turn. The library then sees only
+    the words that a worker has not met before, which is several times less work. A probe that holds all its special
+    tokens tells whether a tokenizer is of that kind. Others get the texts as they are.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str | None = None, end_id: int = END_ID):
@@ -51,8 +54,11 @@ class Encoder:
         tokenizer.no_padding()
         self.end_id = end_id
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
-        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_PROBE.split()])
-        self._by_word = whole == list(chain.from_iterable(words))
+        self._spellings = _spellings(tokenizer)
+        special = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = [f"{_PROBE} {special} {special.title()}"]
+        by_word, _ = _encode_by_word(tokenizer, self._spellings, {}, pa.array(probe))
+        self.is_by_word = np.array_equal(by_word, _encode(tokenizer, probe)[0])
         # A worker keeps its copy of a broadcast from task to task, and with it the words that it has remembered.
         self._worker_state = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -61,42 +67,71 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for rows, texts in rows_and_texts(batches, _SLICE_BYTES):
             tokenizer, remembered = self._worker_state.value
-            if self._by_word:
-                ids, counts = _encode_by_word(tokenizer, remembered, Words(texts))
+            if self.is_by_word:
+                ids, counts = _encode_by_word(tokenizer, self._spellings, remembered, texts)
             else:
                 ids, counts = _encode(tokenizer, texts.to_pylist())
             yield rows, np.insert(ids, np.cumsum(counts), self.end_id), counts + 1
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    encoded = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _end_to_end(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
 
 
-def _encode_by_word(tokenizer: Tokenizer, remembered: dict[str, bytes], words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    return _end_to_end([_ids(tokenizer, text) for text in texts])
+
+
+def _encode_by_word(
+    tokenizer: Tokenizer, spellings: dict[str, str], remembered: dict[str, bytes], texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    words = Words(_in_plain_forms(texts))
     vocabulary, codes = words.vocabulary()
-    distinct = vocabulary.to_numpy(zero_copy_only=False).tolist()
-    spelled = list(map(remembered.get, distinct))
-    unknown = [place for place, ids in enumerate(spelled) if ids is None]
-    for first in range(0, len(unknown), _WORDS_PER_CALL):
-        places = unknown[first : first + _WORDS_PER_CALL]
-        for place, ids in zip(places, _encode_words(tokenizer, [distinct[place] for place in places])):
-            spelled[place] = ids
-    short = ((distinct[at], spelled[at]) for at in unknown if len(distinct[at]) <= _LONGEST_REMEMBERED_WORD)
+    distinct = vocabulary.to_numpy(zero_copy_only=False)
+    known = pa.array(list(map(remembered.get, distinct)), pa.large_binary())
+    is_new = known.is_null()
+    new_words = distinct[is_new.to_numpy(zero_copy_only=False)]
+    new_ids = _encode_words(tokenizer, spellings, new_words).cast(pa.large_binary())
+    learned = zip(new_words, new_ids.to_numpy(zero_copy_only=False))
+    short = (pair for pair in learned if len(pair[0]) <= _LONGEST_REMEMBERED_WORD)
     remembered.update(islice(short, _MOST_REMEMBERED_WORDS - len(remembered)))
 
-    in_order = pa.array(spelled, pa.large_binary()).take(codes)
+    in_order = pc.replace_with_mask(known, is_new, new_ids).take(codes)
     offsets = offsets_of(pc.binary_length(in_order).to_numpy())[words.offsets] // ID_TYPE.itemsize
     return np.frombuffer(in_order.buffers()[2] or b"", ID_TYPE, offsets[-1]), np.diff(offsets)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """Each word's ids. One text with a separator after every word costs half as much as a text per word."""
-    ids, counts = _encode(tokenizer, [_SEPARATOR, f" {_SEPARATOR} ".join([*words, ""])])
-    if counts[0] == 1 and len(marks := np.flatnonzero(ids == ids[0])) == len(words) + 1:
-        starts, stops = marks[:-1] + 1, marks[1:]
-    else:
-        ids, counts = _encode(tokenizer, words)
-        starts, stops = np.cumsum(counts) - counts, np.cumsum(counts)
-    raw = ids.tobytes()
-    return [raw[a:b] for a, b in zip((starts * ID_TYPE.itemsize).tolist(), (stops * ID_TYPE.itemsize).tolist())]
+def _in_plain_forms(texts: pa.Array) -> pa.Array:
+    """The texts with fewer distinct words: capitals that begin one are lowered, and stops and commas set apart."""
+    padded = np.frombuffer(b" %b " % b"".join(texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)), np.uint8)
+    before, octets, after = padded[:-2], padded[1:-1], padded[2:]
+    # A mark may compose with a small letter but not with its capital, so a capital before one is left alone.
+    is_initial = (before <= ord(" ")) & (octets - ord("A") < 26) & (after < _FIRST_MARK_BYTE)
+    stops = np.flatnonzero((before - ord("a") < 26) & ((octets == ord(".")) | (octets == ord(","))))
+    plain = np.insert(octets + is_initial * np.uint8(ord("a") - ord("A")), stops, ord(" "))
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    offsets += np.searchsorted(stops, offsets)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(plain))
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the tokenizer's model gets to see of each letter that does not split a word."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    seen = (tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{c}a")) for c in _LETTERS)
+    return {letter: pieces[0][0][1:-1] for letter, pieces in zip(_LETTERS, seen) if len(pieces) == 1}
+
+
+def _encode_words(tokenizer: Tokenizer, spellings: dict[str, str], words: Iterable[str]) -> pa.Array:
+    """Each word's ids. A word of plain letters needs no splitting, and goes straight to the tokenizer's model."""
+    is_plain, spelling, tokenize = frozenset(spellings).issuperset, str.maketrans(spellings), tokenizer.model.tokenize
+    encoded = [
+        [token.id for token in tokenize(word.translate(spelling))] if is_plain(word) else _ids(tokenizer, word)
+        for word in words
+    ]
+    ids, counts = _end_to_end(encoded)
+    return id_strings(ids, offsets_of(counts))
