@@ -27,7 +27,7 @@ SYLLABLES = {
 # Names that the operators use for themselves, and some that are awkward in SQL.
 CLASHING_NAMES = (
     "aside_0 aside_6 site page lines kept boilerplate _key _salt document doc copy runs cut best first lane turn tie "
-    "fingerprint hash words count place draw item_id quality Rank a.b a`b"
+    "piece fingerprint hash words count place draw item_id quality Rank a.b a`b"
 ).split()
 
 

@@ -39,7 +39,7 @@ def test_a_piece_must_fit():
         sum_of_squares(np.array([9]), 8)
 
 
-def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark):
+def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark, as_if_large):
     pieces = with_clashes(cut_documents(with_clashes(documents(spark, ODD_ROWS), "length"), 100), "offset")
     packed = pack_pieces(pieces, 100, pieces_per_lane=300)
     found = packed.toPandas()

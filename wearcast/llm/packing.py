@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wearcast.llm.batches import offsets_of, ranges
-from wearcast.llm.frames import restore, set_aside, stored
+from wearcast.llm.frames import broadcast_if_few, restore, set_aside, stored
 from wearcast.llm.tokens import END_ID, ID_TYPE, Encoder, id_strings
 
 SEQUENCE_LENGTH = 2048
@@ -58,24 +57,30 @@ def pack_pieces(
 
     A hash deals the pieces into lanes of about ``pieces_per_lane``, which are packed independently in hash order.
     No source or long document can crowd a lane, and the result does not depend on how the input is partitioned.
+    A lane holds only lengths; the places are joined back to the stored pieces afterwards.
+
     Sequence ids are unique but not consecutive. Repeated rows are each placed, ties between levels go to the
     fullest window, and no pieces give no rows. Other columns pass through unless a result has their name.
     """
-    rows = stored(set_aside(pieces, "doc_id", "start", "length"), "pieces")
+    rows = set_aside(pieces, "doc_id", "start", "length")
+    marks = {
+        "piece": F.monotonically_increasing_id(),
+        "turn": F.xxhash64("doc_id", "start", "length"),
+        "tie": F.xxhash64(*(F.col(name).cast("string") for name in rows.columns)),
+    }
+    rows = stored(rows.withColumns(marks), "pieces")
     n_lanes = max(math.ceil(rows.count() / pieces_per_lane), 1)
-    dealt = rows.withColumn("turn", F.xxhash64("doc_id", "start", "length")).withColumns(
-        {"lane": F.pmod("turn", F.lit(n_lanes)), "tie": F.xxhash64(*(F.col(c).cast("string") for c in rows.columns))}
-    )
+    dealt = rows.select(*marks, "length", F.pmod("turn", F.lit(n_lanes)).alias("lane"))
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         order = np.lexsort((lane["tie"].to_numpy(), lane["turn"].to_numpy()))
         windows, offsets = np.empty((2, len(order)), np.int64)
         windows[order], offsets[order] = _pack_and_close(lane["length"].to_numpy()[order], capacity)
         sequence_ids = (lane["lane"][0].as_py() << 32) + windows
-        return lane.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
+        return pa.table({"piece": lane["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = StructType([*dealt.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    return restore(dealt.groupBy("lane").applyInArrow(pack_lane, schema), pieces, "sequence_id", "offset")
+    places = dealt.groupBy("lane").applyInArrow(pack_lane, "piece long, sequence_id long, offset long")
+    return restore(rows.join(broadcast_if_few(stored(places, "places")), "piece"), pieces, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
