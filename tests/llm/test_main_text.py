@@ -83,11 +83,18 @@ def test_odd_rows(spark):
     assert_clashes_kept(extracted)
 
 
-def test_the_sample_gives_what_its_article_tags_hold(spark, sample_dir):
-    def article(page):
-        inside = re.search("<article>(.*?)(?:</article>|$)", page, re.S)[1]
-        blocks = (html.unescape(re.sub("</?b>", "", block)) for block in re.split("</?(?:p|h1|br)>", inside))
-        return "\n".join(" ".join(block.split()) for block in blocks if block.strip())
+def article(page):
+    inside = re.search("<article>(.*?)(?:</article>|$)", page, re.S)[1]
+    blocks = (html.unescape(re.sub("</?b>", "", block)) for block in re.split("</?(?:p|h1|br)>", inside))
+    return "\n".join(" ".join(block.split()) for block in blocks if block.strip())
+
+
+def test_the_distribution_finds_the_article_when_no_tag_or_class_names_it(sample_dir):
+    for page in load(sample_dir, "pages").html:
+        unnamed = re.sub(' class="[^"]*"', "", re.sub("<(/?)(?:article|nav|footer)>", r"<\1div>", page))
+        assert main_text(unnamed.replace("h1>", "p>")) == article(page)
 
+
+def test_the_sample_gives_what_its_article_tags_hold(spark, sample_dir):
     expected = sorted((page.page_id, article(page.html)) for page in load(sample_dir, "pages").itertuples())
     assert tuples(reports.page_texts(spark, sample_dir), "page_id", "text") == expected
