@@ -24,6 +24,8 @@ from wearcast.session import build_session
 
 LEAST_LANGUAGE_SCORE = 0.3
 
+_BATCH_SIZE_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is null, has no letter, or is unlike every language that ``lang`` teaches.
@@ -33,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs.where(~is_held_out()))
     if model is None:
         return docs.where(has_letter())
-    identified = identify_languages(set_aside(spread(docs, "doc_id"), "text"), model)
+    identified = identify_languages(set_aside(_in_small_batches(docs), "text"), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return restore(identified.where(accepted), docs)
 
@@ -55,7 +57,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Null and empty texts form one group. A null doc_id stays only if its group has no other.
     """
-    return drop_near_duplicates(docs, near_duplicate_groups(spread(docs, "doc_id")))
+    return drop_near_duplicates(docs, near_duplicate_groups(_in_small_batches(docs)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, repeated ones too. A null or empty text is just the end id.
     """
-    return pack_pieces(cut_documents(spread(docs, "doc_id"))).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(cut_documents(_in_small_batches(docs))).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -88,6 +90,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """Prepare documents for Python tasks: on all cores, and in small batches unless the session sets their size.
+
+    The stages share their executors. By the last one the heap is fully grown, and Spark's usual batches of texts,
+    of which each task holds several copies outside it, would leave too little room for the Python workers.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)
+    return spread(docs, "doc_id")
+
+
 if __name__ == "__main__":
     data_dir, output = sys.argv[1:]
     run(build_session(), data_dir).write.parquet(output)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import STAGES, keep_known_languages, run
@@ -57,6 +58,15 @@ def test_packing_takes_odd_rows(spark, folder):
     assert sum(length for (length,) in tuples(pieces, "length")) == sum(len(ids_of(text)) for _, text in ODD_ROWS)
 
 
+def test_texts_reach_python_in_small_batches(spark, folder):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    dict(STAGES)["packing"](spark, documents(spark, []), folder)
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('word ', 20000) AS text")
+    assert max(tuples(texts.mapInArrow(sizes, "size long"))) < (3_000_000,)
+
+
 def test_without_language_labels_only_letterless_texts_go(spark, folder):
     docs = documents(spark, [(1, "text", None), (2, "123", None), (3, None, None)])
     assert tuples(keep_known_languages(spark, docs, folder), "doc_id") == [(1,)]

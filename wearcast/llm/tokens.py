@@ -19,7 +19,7 @@ END_ID = 1
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 _SLICE_BYTES = 1 << 22
-_MOST_REMEMBERED_WORDS = 800_000
+_MOST_REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 40
 # The Latin, Greek and Cyrillic letters. Normalising one of them does not depend on the letters next to it.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
