@@ -14,8 +14,8 @@ from wearcast.defaults import LOGISTIC_ITERATIONS
 from wearcast.functions.values import all_finite
 from wearcast.models.linear import LinearModel
 
-# Tight enough for readings to rank as they do under the exact minimiser.
-_TOLERANCE = 1e-10
+# Tight enough for the coefficients of collinear sensors to come within 1e-4 of the exact minimiser's.
+_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
