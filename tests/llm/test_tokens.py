@@ -12,7 +12,8 @@ from tests.llm.corpus import ids_of
 from wearcast.llm.tokens import Encoder, default_tokenizer_file
 
 PARTS = [
-    *"a s t A J H I S É ß İ Σ ς ǅ ж Ж 漢 \u1100 \u1161 🙂 1 . , ' 's ) » word Word <|endoftext|> <|Endoftext|> <|".split(),
+    *"a s t A J H I S É ß İ Σ ς ǅ ж Ж 漢 \u1100 \u1161 🙂 1 . , ' 's ) »".split(),
+    *"word Word <|endoftext|> <|Endoftext|> <|".split(),
     *" \t\n\r\v\f\x00\x1c\x85\xa0\u2028\u0301\u030c\u0331\u1dca",
 ]
 
