@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 
 from wearcast.llm import golomb
 from wearcast.llm.batches import rows_and_texts, run_starts
-from wearcast.llm.frames import stored
+from wearcast.llm.frames import stored, task_uri
 from wearcast.operators.joins import lookup
-from wearcast.sources.files import full_uri
 from wearcast.sources.workspace import new_folder
 
 FALSE_SUSPECT_RATE = 0.001
@@ -61,7 +60,7 @@ def find_exact_copies(
     replies = messages.groupBy("owner").applyInArrow(_reply, "sender long, owner long, code binary, repeated binary")
     replies.repartition("sender").write.partitionBy("sender").parquet(mailboxes)
 
-    folder = full_uri(texts.sparkSession, mailboxes)
+    folder = task_uri(texts.sparkSession, mailboxes)
     schema = "doc_id long, digest binary, suspect binary"
     screened = stored(texts.mapInArrow(lambda batches: exchange.screen(batches, folder), schema), "screened")
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.session import broadcast_values
+from wearcast.sources.files import full_uri
 from wearcast.sources.workspace import new_folder
 
+# Hadoop's URI schemes that PyArrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a table in the shared folder, and continue from it.
@@ -20,6 +24,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which a task opens with PyArrow what Spark reaches by this path."""
+    scheme, rest = full_uri(spark, path).split(":", 1)
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def broadcast_if_few(facts: DataFrame) -> DataFrame:
     """Count a stored table of numbers and row keys. It joins by broadcast if they are few, else by shuffle."""
     few = 2 * facts.count() * len(facts.columns) <= broadcast_values(facts.sparkSession)

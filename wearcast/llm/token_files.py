@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.llm.batches import offsets_of, slice_bounds
-from wearcast.llm.frames import stored
+from wearcast.llm.frames import stored, task_uri
 from wearcast.llm.tokens import END_ID, ID_TYPE, Encoder, id_strings
 from wearcast.operators.ordering import running_totals
 from wearcast.operators.partitions import deal_out
-from wearcast.sources.files import exists, full_uri
+from wearcast.sources.files import exists
 
 CHUNK_IDS = 1 << 17
 DOCUMENTS_PER_SHARD = 100_000
@@ -67,7 +67,7 @@ def write_token_files(
     spark = documents.sparkSession
     if exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds token files")
-    encoder, folder = Encoder(spark, tokenizer_file, end_id), full_uri(spark, path)
+    encoder, folder = Encoder(spark, tokenizer_file, end_id), task_uri(spark, path)
     id_bytes = max((encoder.largest_id.bit_length() + 7) // 8, 1)
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +101,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     The ids are one binary value of little-endian unsigned 32-bit integers.
     """
-    folder = full_uri(spark, path)
+    folder = task_uri(spark, path)
 
     def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(folder)
