@@ -23,7 +23,8 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", SETTINGS)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
