@@ -8,11 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, documents, fold, prose, with_clashes
+from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, fold, prose, with_clashes
 from tests.support import assert_same_rows, run_sql, tuples
 from wearcast.llm import exact_copies, golomb, reports
 from wearcast.llm.definitions import EXACT_DEDUP_SQL
-from wearcast.llm.exact_copies import find_exact_copies
+from wearcast.llm.exact_copies import drop_exact_copies, find_exact_copies
 from wearcast.llm.frames import stored
 
 
@@ -30,7 +30,7 @@ def test_codes_are_close_to_the_entropy_of_the_gaps():
 def test_odd_rows_and_a_hot_group(spark, any_size, false_suspect_rate):
     rows = [*ODD_ROWS, (20, "É"), (21, "é"), *((n, prose(n, 5) if n % 3 else "Hot text") for n in range(100, 900))]
     table = with_clashes(documents(spark, rows), "keep_id", "digest")
-    found = tuples(find_exact_copies(table, false_suspect_rate=false_suspect_rate))
+    found = tuples(find_exact_copies(table, false_suspect_rate=false_suspect_rate).drop("document"))
     expected = []
     for doc_id, text in rows:
         group = [other for other, other_text in rows if fold(other_text) == fold(text)]
@@ -40,6 +40,15 @@ def test_odd_rows_and_a_hot_group(spark, any_size, false_suspect_rate):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_dropping_leaves_each_text_once_and_unchanged(spark, any_size):
+    table = with_clashes(documents(spark, [*ODD_ROWS, *((n, "Hot text") for n in range(100, 400))]), "stays")
+    kept = drop_exact_copies(table, find_exact_copies(table))
+    expected = {row for row in ODD_ROWS if row[0] not in (1, 4)} - {(None, prose(10, 80))} | {(399, "Hot text")}
+    assert kept.dtypes == table.dtypes
+    assert sorted(tuples(kept, "doc_id", "text"), key=repr) == sorted(expected, key=repr)
+    assert_clashes_kept(kept)
+
+
 def test_only_suspects_keep_their_text(spark):
     tables = {}
     rows = [(n, f"text {min(n, 1990)}") for n in range(2000)]
@@ -54,7 +63,8 @@ def test_case_can_count(spark):
 
 
 def test_no_documents(spark):
-    assert find_exact_copies(documents(spark, [])).count() == 0
+    copies = find_exact_copies(documents(spark, []))
+    assert copies.count() == drop_exact_copies(documents(spark, []), copies).count() == 0
 
 
 def test_the_sample(spark, sample_dir):

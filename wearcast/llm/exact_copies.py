@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wearcast.llm import golomb
 from wearcast.llm.batches import rows_and_texts, run_starts
-from wearcast.llm.frames import stored, task_uri
+from wearcast.llm.frames import keep_once, row_key, stored, task_uri
 from wearcast.operators.joins import lookup
 from wearcast.sources.workspace import new_folder
 
@@ -41,7 +41,7 @@ _FINGERPRINTS_PER_SEND = 4_000_000
 def find_exact_copies(
     documents: DataFrame, fold_case: bool = True, false_suspect_rate: float = FALSE_SUSPECT_RATE
 ) -> DataFrame:
-    """One row per document: doc_id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+    """For every row: ``document`` (its row key), doc_id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if their bytes are, after lower-casing A-Z if ``fold_case`` is set; the digest is of that form.
     Of equal texts the largest doc_id stays. ``false_suspect_rate`` is the share of unique texts that is shuffled
@@ -61,8 +61,10 @@ def find_exact_copies(
     replies.repartition("sender").write.partitionBy("sender").parquet(mailboxes)
 
     folder = task_uri(texts.sparkSession, mailboxes)
-    schema = "doc_id long, digest binary, suspect binary"
-    screened = stored(texts.mapInArrow(lambda batches: exchange.screen(batches, folder), schema), "screened")
+    keyed = texts.select(row_key().alias("document"), "text")
+    schema = "document struct<id long, content long>, digest binary, suspect binary"
+    screened = stored(keyed.mapInArrow(lambda batches: exchange.screen(batches, folder), schema), "screened")
+    screened = screened.withColumn("doc_id", F.col("document.id"))
 
     groups = (
         screened.where(F.col("suspect").isNotNull())
@@ -73,6 +75,7 @@ def find_exact_copies(
     )
     keep_id = F.coalesce("last", "doc_id")
     return lookup(screened.drop("suspect"), groups, ["digest"], ["doc_id"], "left").select(
+        "document",
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
@@ -81,6 +84,14 @@ def find_exact_copies(
     )
 
 
+def drop_exact_copies(documents: DataFrame, copies: DataFrame) -> DataFrame:
+    """The documents that ``find_exact_copies`` marks as kept, unchanged and with all their columns.
+
+    A repeated row stays once. If the staying doc_id occurs with texts that differ in case, each of them stays.
+    """
+    return keep_once(documents, copies.withColumnRenamed("kept", "stays"))
+
+
 class _Exchange:
     """A partition's side of the exchange. Owner ``n`` has the fingerprints from ``n * owner_range`` on."""
 
@@ -112,7 +123,7 @@ class _Exchange:
             is_cleared = cleared[np.searchsorted(cleared, fingerprints)] == fingerprints
             digests = [hashlib.sha256(text).digest() for text in normalised]
             suspects = pa.array(normalised, pa.binary(), mask=is_cleared)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "digest": digests, "suspect": suspects})
+            yield pa.record_batch({"document": rows["document"], "digest": digests, "suspect": suspects})
 
     def _cleared(self, mailbox: str) -> np.ndarray:
         """The fingerprints that were sent only once, ascending, and then a number above all fingerprints."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearcast.operators.ordering import first_per_key
 from wearcast.session import broadcast_values
 from wearcast.sources.files import full_uri
 from wearcast.sources.workspace import new_folder
@@ -55,3 +56,18 @@ def restore(rows: DataFrame, original: DataFrame, *results: str) -> DataFrame:
         for place, (name, spelled) in enumerate(zip(names, original.columns))
     ]
     return rows.select(*columns, *(name for name in results if name not in names))
+
+
+def keep_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents whose row key, ``document`` in the verdicts, ``stays``. Of repeated rows only one is left.
+
+    There must be one verdict per row. Only those that drop or repeat a row are joined to the documents.
+    """
+    counted = verdicts.groupBy("document", "stays").count()
+    exceptions = stored(counted.where("NOT stays OR count > 1").drop("count"), "duplicates")
+    keyed = set_aside(documents, "doc_id", "text").withColumn("document", row_key())
+    kept = keyed.join(broadcast_if_few(exceptions), "document", "left_anti")
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        copies = keyed.join(broadcast_if_few(repeated), "document", "left_semi")
+        kept = kept.unionByName(first_per_key(copies, ["document"], [F.to_json(F.struct(*copies.columns))]))
+    return restore(kept, documents)

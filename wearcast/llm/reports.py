@@ -81,7 +81,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text."""
-    return find_exact_copies(read_table(spark, data_dir, "documents"))
+    return find_exact_copies(read_table(spark, data_dir, "documents")).drop("document")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 
 from wearcast.llm.batches import Words, ranges, run_starts, slice_bounds, text_slices, whole_groups
 from wearcast.llm.components import LINK_SCHEMA, component_roots, contracted
-from wearcast.llm.frames import broadcast_if_few, restore, row_key, set_aside, stored
+from wearcast.llm.frames import broadcast_if_few, keep_once, row_key, stored
 from wearcast.operators.joins import lookup
-from wearcast.operators.ordering import first_per_key
 from wearcast.operators.partitions import deal_out
 
 SHINGLE_WORDS = 4
@@ -88,14 +87,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The first document of each of the ``near_duplicate_groups``, once, unchanged and with all its columns."""
-    verdicts = groups.groupBy("document", (F.col("document") == F.col("first")).alias("stays")).count()
-    exceptions = stored(verdicts.where("NOT stays OR count > 1").drop("count"), "near-duplicates")
-    keyed = set_aside(documents, "doc_id", "text").withColumn("document", row_key())
-    kept = keyed.join(broadcast_if_few(exceptions), "document", "left_anti")
-    if not (repeated := exceptions.where("stays")).isEmpty():
-        copies = keyed.join(broadcast_if_few(repeated), "document", "left_semi")
-        kept = kept.unionByName(first_per_key(copies, ["document"], [F.to_json(F.struct(*copies.columns))]))
-    return restore(kept, documents)
+    return keep_once(documents, groups.withColumn("stays", F.col("document") == F.col("first")))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
