@@ -1,5 +1,6 @@
 """Packing follows the sum-of-squares rule, and every id lands in exactly one place."""
 
+import math
 import zlib
 from collections import Counter
 
@@ -9,10 +10,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, ids_of, with_clashes
+from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, ids_of, prose, with_clashes
 from tests.support import load, tuples
 from wearcast.llm import reports
-from wearcast.llm.packing import assemble_sequences, cut_documents, pack_pieces, sum_of_squares
+from wearcast.llm.packing import assemble_sequences, cut_documents, cut_to_fit, pack_pieces, sum_of_squares
 
 
 def assert_gapless(pieces: pd.DataFrame, group: str, position: str) -> None:
@@ -34,6 +35,33 @@ def test_every_step_minimises_the_sum_of_squares_and_ties_go_to_the_fullest(leng
         fill[window] = offset + length
 
 
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=80), st.sampled_from([0, 0.1, math.inf]))
+def test_cutting_bounds_the_padding_and_places_every_id_once(lengths, most_padding):
+    windows, offsets = sum_of_squares(np.array(lengths), 12)
+    parts = cut_to_fit(np.array(lengths), windows, offsets, 12, most_padding).T.tolist()
+    ids = sorted((piece, skipped + n) for piece, skipped, length, _, _ in parts for n in range(length))
+    assert ids == [(piece, n) for piece, length in enumerate(lengths) for n in range(length)]
+    places = sorted((window, offset + n) for _, _, length, window, offset in parts for n in range(length))
+    fill = Counter(window for window, _ in places)
+    assert places == [(window, n) for window in fill for n in range(fill[window])] and max(fill.values()) <= 12
+    allowed = max(math.ceil(sum(lengths) / 12), sum(lengths) / 12 * (1 + most_padding))
+    assert len(fill) <= allowed
+    assert len(parts) == len(lengths) or len(set(windows)) > allowed
+
+
+def test_a_large_group_of_copies_leaves_little_padding(spark, any_size):
+    ids = ids_of(prose(1, 30))
+    capacity = 2 * len(ids) - 9
+    pieces = cut_documents(documents(spark, [(n, prose(1, 30)) for n in range(600)]), capacity)
+    found = pack_pieces(with_clashes(pieces, "skipped", "taken"), capacity).toPandas().sort_values(["doc_id", "start"])
+    assert np.frombuffer(b"".join(found.ids), "<u4").tolist() == ids * 600
+    assert_gapless(found, "sequence_id", "offset")
+    assert_gapless(found, "doc_id", "start")
+    fill = found.groupby("sequence_id").length.sum()
+    assert fill.max() == capacity and len(fill) * capacity <= 1.01 * fill.sum()
+    assert set(found.skipped) == {"skipped"} and set(found.taken) == {"taken"}
+
+
 def test_a_piece_must_fit():
     with pytest.raises(ValueError, match="1 to 8"):
         sum_of_squares(np.array([9]), 8)

@@ -3,6 +3,9 @@
 The rule (Csirik, Johnson, Kenyon, Orlin, Shor and Weber, 2006) keeps a level array: how many open windows are
 filled to each level. Every piece goes to the level that leaves the sum of the squared counts smallest. That keeps
 a few windows of every level in stock, so that most later pieces find one that they fill exactly.
+
+No rule packs every mix of lengths well: pieces of 1,100 ids leave nearly half of 2,048 empty. Where a large group
+of copies makes one such length common, just enough pieces are cut afterwards to fill the gaps.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from wearcast.llm.tokens import END_ID, ID_TYPE, Encoder, id_strings
 
 SEQUENCE_LENGTH = 2048
 PIECES_PER_LANE = 8192
+MOST_PADDING = 0.01
 
 _NO_WINDOW = 1 << 30
 
@@ -51,7 +55,10 @@ def cut_documents(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_lane: int = PIECES_PER_LANE
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_LENGTH,
+    pieces_per_lane: int = PIECES_PER_LANE,
+    most_padding: float = MOST_PADDING,
 ) -> DataFrame:
     """Add to each piece the ``sequence_id`` that it goes to and its ``offset`` there, gapless from 0.
 
@@ -59,10 +66,14 @@ def pack_pieces(
     No source or long document can crowd a lane, and the result does not depend on how the input is partitioned.
     A lane holds only lengths; the places are joined back to the stored pieces afterwards.
 
+    A lane ends with at most ``most_padding`` empty places per id, or with the fewest sequences that hold its ids.
+    A piece that is cut for this gives a row for each part, with its own ``start``, ``length`` and ``ids``. With
+    ``math.inf`` none is cut.
+
     Sequence ids are unique but not consecutive. Repeated rows are each placed, ties between levels go to the
     fullest window, and no pieces give no rows. Other columns pass through unless a result has their name.
     """
-    rows = set_aside(pieces, "doc_id", "start", "length")
+    rows = set_aside(pieces, "doc_id", "start", "length", "ids")
     marks = {
         "piece": F.monotonically_increasing_id(),
         "turn": F.xxhash64("doc_id", "start", "length"),
@@ -74,13 +85,19 @@ def pack_pieces(
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         order = np.lexsort((lane["tie"].to_numpy(), lane["turn"].to_numpy()))
-        windows, offsets = np.empty((2, len(order)), np.int64)
-        windows[order], offsets[order] = _pack_and_close(lane["length"].to_numpy()[order], capacity)
-        sequence_ids = (lane["lane"][0].as_py() << 32) + windows
-        return pa.table({"piece": lane["piece"], "sequence_id": sequence_ids, "offset": offsets})
+        lengths = lane["length"].to_numpy()[order]
+        placed = _pack_and_close(lengths, capacity)
+        owners, skipped, taken, windows, offsets = cut_to_fit(lengths, *placed, capacity, most_padding)
+        parts = {"piece": lane["piece"].take(order[owners]), "skipped": skipped, "taken": taken}
+        return pa.table(parts | {"sequence_id": (lane["lane"][0].as_py() << 32) + windows, "offset": offsets})
 
-    places = dealt.groupBy("lane").applyInArrow(pack_lane, "piece long, sequence_id long, offset long")
-    return restore(rows.join(broadcast_if_few(stored(places, "places")), "piece"), pieces, "sequence_id", "offset")
+    schema = "piece long, skipped long, taken long, sequence_id long, offset long"
+    places = stored(dealt.groupBy("lane").applyInArrow(pack_lane, schema), "places")
+    skipped, taken = F.col("skipped"), F.col("taken")
+    ids = F.substring("ids", skipped * ID_TYPE.itemsize + 1, taken * ID_TYPE.itemsize)
+    packed = rows.join(broadcast_if_few(places), "piece")
+    packed = packed.withColumns({"start": F.col("start") + skipped, "length": taken, "ids": ids})
+    return restore(packed, pieces, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
@@ -124,6 +141,29 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return np.array(windows, np.int64), np.array(offsets, np.int64)
 
 
+def cut_to_fit(
+    lengths: np.ndarray, windows: np.ndarray, offsets: np.ndarray, capacity: int, most_padding: float
+) -> np.ndarray:
+    """Pour the emptiest windows into the widest gaps of the others, until the padding is small enough.
+
+    Returns a column for each part: its piece, that piece's ids before it, its length, its window and its offset.
+    """
+    fill = np.bincount(windows, lengths).astype(np.int64)
+    fewest = fill.sum() / capacity
+    n_kept = max(math.ceil(fewest), math.floor(min(fewest * (1 + most_padding), len(fill))))
+    emptied, kept = np.split(np.argsort(fill, kind="stable"), [len(fill) - n_kept])
+    is_moved = np.isin(windows, emptied)
+    unmoved = np.stack([np.arange(len(lengths)), np.zeros_like(lengths), lengths, windows, offsets])[:, ~is_moved]
+
+    # The moved pieces are laid end to end, and so are the gaps. A part begins wherever a piece or a gap does.
+    piece_starts, gap_starts = offsets_of(lengths[is_moved]), offsets_of(capacity - fill[kept])
+    cuts = np.union1d(piece_starts, gap_starts[gap_starts < piece_starts[-1]])
+    piece, gap = (np.searchsorted(starts, cuts[:-1], "right") - 1 for starts in (piece_starts, gap_starts))
+    skipped, into_gap = cuts[:-1] - piece_starts[piece], cuts[:-1] - gap_starts[gap]
+    moved = np.stack([np.flatnonzero(is_moved)[piece], skipped, np.diff(cuts), kept[gap], fill[kept[gap]] + into_gap])
+    return np.hstack([unmoved, moved])
+
+
 def _pack_and_close(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Pack a lane as its pieces arrive, and then clear the stock of open windows that nothing more will fill.
 

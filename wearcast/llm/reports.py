@@ -86,8 +86,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = cut_documents(_documents(spark, data_dir))
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    packed = pack_pieces(cut_documents(_documents(spark, data_dir))).withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
