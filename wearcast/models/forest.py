@@ -2,37 +2,25 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import asdict, dataclass
+from itertools import islice, product
 
 import numpy as np
-import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.defaults import FOREST_DEPTH, FOREST_LEAF_SIZE, FOREST_TREES, SEED
-from wearcast.functions.life import clamp, round_estimate
-from wearcast.functions.values import quoted
-from wearcast.operators.joins import lookup
-from wearcast.operators.partitions import concurrently
+from wearcast.defaults import FOREST_DEPTH, FOREST_LEAF_SIZE, FOREST_TREES, RUL_CAP, SEED
+from wearcast.models.growing import grow_trees
+from wearcast.models.trees import ForestModel, descend
+from wearcast.operators.partitions import concurrently, summarise
 from wearcast.operators.scoring import model_features
 from wearcast.operators.splits import with_folds
 from wearcast.schema import FEATURES
-from wearcast.sources.saved_models import read_forest_nodes, save_model
-from wearcast.sources.workspace import new_folder, small_frame
-
-# Each task ships a histogram for every open node, so the best number of tasks grows as the square root of the
-# rows. Each row carries one bootstrap count per tree, so a task must not get too many.
-_ROWS_PER_SQUARED_TASK = 3_000
-_MOST_ROWS_PER_TASK = 500_000
-# What one task's histograms may take. All cores of an executor hold that much at once.
-_HISTOGRAM_MEGABYTES = 32
+from wearcast.sources.workspace import small_frame
 
 
 @dataclass(frozen=True)
@@ -55,30 +43,21 @@ def fit_forest(
 ) -> PipelineModel:
     """Fit a regression forest to ``rul``, with every feature a candidate at each split.
 
-    The assembler is part of the model, so features bind by name wherever it is used. The bootstrap depends
-    on where each row lies, so rows are placed by their number and their unique ``row_key`` alone: a rerun on any
-    cluster, or a task repeated after an executor was lost, draws the same samples. Pass ``n_rows`` if the rows have
-    been counted already.
+    The assembler is part of the model, so features bind by name wherever it is used. How often a tree draws a row
+    follows from the seed, the ``row_key`` and the row's values alone: a rerun on any cluster, or a task repeated after
+    an executor was lost, draws the same samples. Pass ``n_rows`` if the rows have been counted already.
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if not n_rows:
         raise ValueError("there are no rows to train the forest on")
-    tasks = max(round(math.sqrt(n_rows / _ROWS_PER_SQUARED_TASK)), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    # Rows of similar life take similar paths through the trees, so sorting by it spares cache misses.
-    placed = rows.repartition(tasks, *row_key).sortWithinPartitions("rul", *row_key)
-    forest = RandomForestRegressor(
+    forest = ForestModel(
+        grow_trees(rows, features, row_key, n_rows, **asdict(settings)),
         featuresCol="_features",
-        labelCol="rul",
-        numTrees=settings.trees,
+        numFeatures=len(features),
         maxDepth=settings.depth,
         minInstancesPerNode=settings.leaf_size,
-        maxBins=settings.bins,
-        maxMemoryInMB=_HISTOGRAM_MEGABYTES,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    return Pipeline(stages=[assembler, forest]).fit(placed.select("rul", *map(quoted, features)))
+    return PipelineModel([VectorAssembler(inputCols=list(features), outputCol="_features"), forest])
 
 
 def leaves_reached(rows: DataFrame, model: PipelineModel, *kept: str) -> DataFrame:
@@ -130,28 +109,18 @@ def nested_squared_errors(
     rows: DataFrame, model: PipelineModel, sizes: Sequence[int], depths: Sequence[int]
 ) -> np.ndarray:
     """The rows' summed squared error, by size and depth, under the model's first trees cut off at that depth."""
-    spark, names = rows.sparkSession, [f"value_{place}" for place in range(len(depths))]
-    path = new_folder(spark, "trial-forest")
-    save_model(spark, model, path)
-
-    def values_on_the_way(tree: pd.DataFrame) -> pd.DataFrame:
-        # Nodes are numbered in preorder, so the leaves come in the order that MLlib counts them.
-        value, left, right = (tree.sort_values("node")[name].to_numpy() for name in ("value", "left", "right"))
-        leaves = np.flatnonzero(left < 0)
-        path = [np.zeros_like(leaves)]
-        for _ in range(max(depths)):
-            at = path[-1]
-            path.append(np.where(left[at] < 0, at, np.where(leaves < right[at], left[at], right[at])))
-        values = pd.DataFrame({name: value[path[depth]] for name, depth in zip(names, depths)})
-        return values.assign(tree=tree["tree"].iloc[0], leaf=values.index)
-
-    schema = ", ".join(["tree int, leaf int", *(f"{name} double" for name in names)])
-    values = read_forest_nodes(spark, path).groupBy("tree").applyInPandas(values_on_the_way, schema)
-    means = [F.avg(F.when(F.col("tree") < size, F.col(name))) for size, name in product(sizes, names)]
-    squared = (
-        lookup(leaves_reached(rows, model, "row_no", "rul"), values, ["tree", "leaf"], spread_by=["row_no"])
-        .groupBy("row_no", "rul")
-        .agg(F.array(*((round_estimate(clamp(mean)) - F.col("rul")) ** 2 for mean in means)).alias("squared"))
-        .agg(*(F.coalesce(F.sum(F.col("squared")[place]), F.lit(0.0)) for place in range(len(means))))
-    )
-    return np.reshape(squared.first(), (len(sizes), len(depths)))
+    trees = model.stages[-1].shared_trees(rows.sparkSession)
+
+    def of_batch(matrix: np.ndarray) -> np.ndarray:
+        rul, columns, places = matrix[:, 0], np.ascontiguousarray(matrix[:, 1:].T), np.arange(len(matrix))
+        totals, squared = np.zeros((len(depths), len(rul))), np.zeros((len(sizes), len(depths)))
+        for size, tree in enumerate(trees.value[: max(sizes)], start=1):
+            path, value = list(islice(descend(tree, columns, places), max(depths) + 1)), tree["value"].copy()
+            totals += [value.take(path[depth]) for depth in depths]
+            if (reached := np.minimum(sizes, len(trees.value)) == size).any():
+                shown = np.rint(np.clip(totals / size, 0, RUL_CAP) * 10) / 10
+                squared[reached] = np.square(shown - rul).sum(axis=1)
+        return squared
+
+    squared = summarise(rows, ["rul", *model_features(model)], of_batch, np.add)
+    return np.zeros((len(sizes), len(depths))) if squared is None else squared
