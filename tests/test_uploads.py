@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.odd_fleet import HEADER, UPLOADS, record
-from tests.support import load, tuples
+from tests.support import load, plan_of, tuples
 from wearcast.operators.uploads import preview_uploads, upload_records
 from wearcast.plans import uploads
 from wearcast.sources.store import Table
@@ -166,3 +166,23 @@ def test_a_delivery_holds_exactly_the_exports_that_its_manifest_names(spark, tmp
     for name in "ab":
         (inbox / f"{name}.csv").write_text("unit\n1")
     assert [status for _, status, *_ in deliver()] == ["missing_columns", "missing_columns", "unreadable"]
+
+
+def test_an_export_costs_one_file_and_is_indexed(spark, odd_dir, tmp_path):
+    uploads.run_upload_scoring(spark, f"{odd_dir}/uploads.parquet", None, str(tmp_path))
+    (folder,) = tmp_path.glob("exports/commit=*")
+    written = sorted((str(path.relative_to(folder)),) for path in folder.glob("upload_id=*/*"))
+    assert len(written) == [status for status, _ in UPLOADS].count("ok")
+    assert tuples(spark.read.parquet(f"{folder}/_index")) == written
+
+
+def test_exports_are_read_without_listing_them_and_equal_those_of_sparks_writer(spark, odd_dir, tmp_path):
+    def exported():
+        uploads.run_upload_scoring(spark, f"{odd_dir}/uploads.parquet", None, f"{tmp_path}/out put")
+        return read_exports(spark, f"{tmp_path}/out put/exports")
+
+    indexed = exported()
+    assert "FileScan text" not in plan_of(indexed) and len(indexed.inputFiles()) == 1
+    with patch("wearcast.sources.upload_files._is_mounted", return_value=False):
+        assert tuples(exported()) == tuples(indexed)
+    assert tuples(read_exports(spark, f"{tmp_path}/out put/exports")) == tuples(indexed)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import unquote
 
@@ -17,12 +17,15 @@ from wearcast.functions.csv_text import join_cells
 from wearcast.operators.ordering import first_per_key
 from wearcast.operators.partitions import deal_out
 from wearcast.sources.datasets import is_parquet, read_parquet
-from wearcast.sources.files import create_folder, full_uri, listed_paths
+from wearcast.sources.files import create_folder, exists, full_uri, listed_paths
 from wearcast.sources.store import commits, has_batch, new_commit
 
 EXPORT_NAME = "rul_predictions.csv"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_EXPORT_INDEX = "_index"
+_PATHS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 1 << 22
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
@@ -60,26 +63,70 @@ def write_exports(lines: DataFrame, path: str, batch: str = "") -> None:
 
     The file lies in a folder ``upload_id=N`` and supersedes earlier exports of that upload. An upload is no
     larger than the one cell it arrived in, so one task can write it.
+
+    On a mounted file system, Spark's writer may start a process to set the permissions of every file and folder, and
+    its driver then moves them one by one. There the tasks write the files in place, with an index of them.
     """
     spark = lines.sparkSession
     if has_batch(spark, path, batch):
         return
-    joined = lines.select("upload_id", "record_no", join_cells(F.col("cells")).alias("line"))
-    text = deal_out(joined, "upload_id").sortWithinPartitions("upload_id", "record_no").drop("record_no")
     with new_commit(spark, path, whole=False, batch=batch) as folder:
-        text.write.partitionBy("upload_id").text(folder)
+        if _is_mounted(spark, folder):
+            export_path = F.expr("concat('upload_id=', url_encode(string(upload_id)), '/part-00000.txt')")
+            written = _written_files(lines.withColumn("export_path", export_path), folder)
+            written.hint("rebalance").write.parquet(f"{folder}/{_EXPORT_INDEX}")
+        else:
+            _in_file_order(lines, "upload_id").write.partitionBy("upload_id").text(folder)
 
 
 def write_named_exports(lines: DataFrame, folder: str) -> None:
     """Write ``(export_path, record_no, cells)`` as one UTF-8 CSV file at each path, relative to a new folder.
 
-    Spark's writers choose their own file names, so the tasks write these. A file gets its name only once it is
-    complete, so a repeated task just puts the same file there again.
+    Spark's writers choose their own file names, so the tasks write these.
+    """
+    _written_files(lines, folder).write.format("noop").mode("append").save()
+
+
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The newest export of every upload, as ``(upload_id, csv_text)``.
+
+    If all exports are indexed, the driver lists none of them and the tasks open only the newest.
+    """
+
+    def newest(files: DataFrame) -> DataFrame:
+        numbered = files.selectExpr("bigint(regexp_extract(file, 'upload_id=([^/]+)/[^/]+$')) AS upload_id", "*")
+        # Commit folders begin with their number, so the newest path sorts last.
+        return first_per_key(numbered, ["upload_id"], [F.desc("file")])
+
+    folders = [commit.folder for commit in commits(spark, path)]
+    indexes = [f"{folder}/{_EXPORT_INDEX}" for folder in folders]
+    if indexes and _is_mounted(spark, path) and all(exists(spark, index) for index in indexes):
+        listed = spark.read.schema("export_path string").parquet(*indexes, recursiveFileLookup=True)
+        files = listed.selectExpr("concat(split_part(_metadata.file_path, '/', -3), '/', export_path) AS file")
+        return _texts_of(deal_out(newest(files), "file"), path)
+    written = spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
+    return newest(written.selectExpr("value AS csv_text", "_metadata.file_path AS file")).drop("file")
+
+
+def _is_mounted(spark: SparkSession, path: str) -> bool:
+    return full_uri(spark, path).startswith("file:")
+
+
+def _in_file_order(lines: DataFrame, file_key: str) -> DataFrame:
+    """Each record as a ``line``, those of one file together and in order."""
+    joined = lines.select(file_key, "record_no", join_cells(F.col("cells")).alias("line"))
+    return deal_out(joined, file_key).sortWithinPartitions(file_key, "record_no").drop("record_no")
+
+
+def _written_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Every ``export_path`` of the lines. Computing it writes the files.
+
+    A file gets its name only once it is complete, so a repeated task just puts the same file there again.
     """
     create_folder(lines.sparkSession, folder)
     target = full_uri(lines.sparkSession, folder)
 
-    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_each(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
         system, base = FileSystem.from_uri(target)
         rows = (row for batch in batches for row in zip(batch["export_path"].to_pylist(), batch["line"].to_pylist()))
         for path, own in groupby(rows, itemgetter(0)):
@@ -89,23 +136,35 @@ def write_named_exports(lines: DataFrame, folder: str) -> None:
             with system.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
                 stream.writelines(f"{line}\n".encode() for _, line in own)
             system.move(unfinished, f"{base}/{path}")
-            yield pa.record_batch({"export_path": [path]})
+            yield path
 
-    joined = lines.select("export_path", "record_no", join_cells(F.col("cells")).alias("line"))
-    in_order = deal_out(joined, "export_path").sortWithinPartitions("export_path", "record_no")
-    in_order.mapInArrow(write_files, "export_path string").write.format("noop").mode("append").save()
-
-
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The newest export of every upload, as ``(upload_id, csv_text)``."""
-    folders = [commit.folder for commit in commits(spark, path)]
-    written = spark.read.text(folders, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "bigint(regexp_extract(_metadata.file_path, 'upload_id=([^/]+)/[^/]+$')) AS upload_id",
-        "value AS csv_text",
-        "_metadata.file_path AS file",
-    )
-    # Commit folders begin with their number, so the newest path sorts last.
-    return first_per_key(written, ["upload_id"], [F.desc("file")]).drop("file")
+    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = write_each(batches)
+        while paths := list(islice(written, _PATHS_PER_BATCH)):
+            yield pa.record_batch({"export_path": paths})
+
+    return _in_file_order(lines, "export_path").mapInArrow(write_files, "export_path string")
+
+
+def _texts_of(files: DataFrame, folder: str) -> DataFrame:
+    """``(upload_id, csv_text)`` for each ``file``, a path within the folder."""
+    source = full_uri(files.sparkSession, folder)
+
+    def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(source)
+        held, size = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with system.open_input_file(f"{base}/{row['file']}") as stream:
+                held.append({"upload_id": row["upload_id"], "content": stream.read()})
+            size += len(held[-1]["content"])
+            if size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(held)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
+
+    contents = files.mapInArrow(read_files, "upload_id bigint, content binary")
+    return contents.selectExpr("upload_id", "string(content) AS csv_text")
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
