@@ -10,6 +10,7 @@ from tests.support import materialised_plans, plan_of, session_settings, tuples
 from wearcast.models.forest import ForestSettings, fit_forest
 from wearcast.operators.engines import fleet_report
 from wearcast.operators.joins import lookup
+from wearcast.operators.lookback import with_recent_history
 from wearcast.operators.ordering import number_rows, running_totals, with_stretches
 from wearcast.operators.scoring import predict_rul
 from wearcast.operators.splits import split_engines
@@ -108,3 +109,21 @@ def test_a_sparse_long_history_is_cut_into_even_stretches(spark):
     sparse = spark.range(20_000).selectExpr("1L AS unit", "id * 1000000 AS cycle")
     sizes = [size for _, size in with_stretches(sparse, 1000).groupBy("stretch").count().collect()]
     assert 10 <= len(sizes) <= 40 and max(sizes) < 2500
+
+
+def test_history_features_are_neither_shuffled_nor_stored_on_the_way(spark, as_if_large, odd_dir):
+    with materialised_plans() as stored:
+        plan = plan_of(reports()["history_features"](spark, odd_dir))
+    assert not any("sensor" in each for each in stored)
+    assert not re.search("Exchange|Join", plan[: plan.index("Window")])
+
+
+def test_a_heavily_repeated_cycle_is_spread_and_keeps_its_recent_history(spark):
+    cycle = "if(id < 1000, id, 470) AS cycle"
+    rows = spark.range(9000).selectExpr("id AS row_no", "1L AS unit", cycle, "double(id % 17) AS sensor_2")
+    whole = tuples(with_recent_history(rows, ["sensor_2"]))
+    with session_settings(spark, {"spark.wearcast.rowsPerPart": "100"}):
+        in_parts = with_recent_history(rows, ["sensor_2"])
+    assert len(whole) == 9000 and tuples(in_parts) == whole
+    tasks = in_parts.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert tasks.value_counts(normalize=True).max() < 1 / 4
