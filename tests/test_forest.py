@@ -10,7 +10,7 @@ from pyspark import SparkContext
 from pyspark.ml.feature import SQLTransformer
 
 from tests import brute_force
-from tests.support import level_readings, load, session_settings, tuples
+from tests.support import level_readings, load, materialised_plans, session_settings, tuples
 from wearcast.models.forest import ForestSettings, fit_forest, nested_squared_errors
 from wearcast.operators.scoring import model_features, predict_rul, score_what_ifs
 from wearcast.plans import fleet, forest, histories, scoring, uploads
@@ -297,6 +297,15 @@ def test_a_forest_cut_off_at_a_depth_errs_like_one_grown_to_it(spark, odd_dir):
     np.testing.assert_allclose(nested_squared_errors(rows, deep, [4], [2, 7]), [direct], rtol=1e-5)
 
 
+def test_the_first_trees_err_like_a_smaller_forest_without_a_table_of_leaves(spark, odd_dir):
+    rows = forest.training_rows(read_table(spark, odd_dir, "telemetry"))
+    few, many = (fit_forest(rows, settings=ForestSettings(trees=trees, depth=3)) for trees in (2, 5))
+    direct = [predict_rul(rows, model).selectExpr("sum(pow(predicted_rul - rul, 2))").first() for model in (few, many)]
+    with materialised_plans() as plans:
+        np.testing.assert_allclose(nested_squared_errors(rows, many, [2, 5], [3]), direct)
+    assert not plans
+
+
 def test_tuning_tries_the_whole_grid_and_saves_the_winner(spark, odd_dir, tmp_path):
     search = {"sizes": (2, 8), "depths": (1, 4), "leaf_sizes": (1, 600), "folds": 2}
     tried = forest.run_tuning(spark, f"{odd_dir}/telemetry.parquet", str(tmp_path), **search)
