@@ -102,7 +102,8 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     indexes = [f"{folder}/{_EXPORT_INDEX}" for folder in folders]
     if indexes and _is_mounted(spark, path) and all(exists(spark, index) for index in indexes):
         listed = spark.read.schema("export_path string").parquet(*indexes, recursiveFileLookup=True)
-        files = listed.selectExpr("concat(split_part(_metadata.file_path, '/', -3), '/', export_path) AS file")
+        commit_name = "url_decode(replace(split_part(_metadata.file_path, '/', -3), '+', '%2B'))"
+        files = listed.selectExpr(f"concat({commit_name}, '/', export_path) AS file")
         return _texts_of(deal_out(newest(files), "file"), path)
     written = spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
     return newest(written.selectExpr("value AS csv_text", "_metadata.file_path AS file")).drop("file")
