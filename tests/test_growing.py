@@ -1,13 +1,16 @@
 """Growing trees: the splits that they choose, and the work that it takes."""
 
 from dataclasses import replace
+from itertools import islice
 from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.support import tuples
+from wearcast.models import growing
 from wearcast.models.forest import ForestSettings, fit_forest
+from wearcast.models.trees import descend
 from wearcast.plans.forest import training_rows
 from wearcast.sources.datasets import read_table
 
@@ -52,3 +55,26 @@ def test_no_split_leaves_too_few_rows_in_a_leaf(spark):
     for leaf_size, n_nodes in ((10, 3), (100, 1)):
         trees = fit_forest(rare, ["a"], replace(DEEP, leaf_size=leaf_size)).stages[-1].trees
         assert {len(tree) for tree in trees} == {n_nodes}
+
+
+def test_bitmaps_lead_rows_to_the_nodes_that_walking_does(rows):
+    trees = fit_forest(rows, settings=replace(DEEP, depth=9, leaf_size=10)).stages[-1].trees
+    columns = np.random.default_rng(1).normal(size=(16, 70_001))
+    for steps in (0, 1, 5, 8):
+        for tree, (paths, ends) in zip(trees, growing._top_paths(trees, columns, steps), strict=True):
+            walked = next(islice(descend(tree, columns, np.arange(70_001)), steps, None))
+            np.testing.assert_array_equal(ends[paths], walked)
+
+
+@pytest.mark.parametrize("scale", [0, 1, -1, 300, 0.25, 10**9])
+def test_counts_and_label_sums_survive_tallying_and_packing(scale):
+    labels = np.random.default_rng(2).integers(-20, 126, size=(400, 4, 3)) * float(scale)
+    summed = growing._tallies(labels.ravel()).reshape(labels.shape).sum(axis=0)
+    counts, totals = growing._unpacked(growing._packed(growing._apart(summed))).swapaxes(0, 1)
+    np.testing.assert_array_equal(counts, np.full((4, 3), 400))
+    np.testing.assert_array_equal(totals, labels.sum(axis=0))
+
+
+def test_a_block_is_loaded_by_few_tasks_that_still_fill_all_cores():
+    layouts = [(1, 8), (2, 8), (2, 6), (2, 12), (120, 12), (1, 1000)]
+    assert [growing._lanes(200, n_blocks, cores) for n_blocks, cores in layouts] == [8, 4, 6, 6, 4, 200]

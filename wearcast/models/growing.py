@@ -11,8 +11,8 @@ import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
-from functools import partial
-from itertools import islice
+from functools import partial, reduce
+from itertools import islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -27,9 +27,12 @@ from wearcast.operators.partitions import as_matrix
 
 # Every block ships sums for every node, so blocks are as large as a task's memory comfortably allows.
 ROWS_PER_BLOCK = 1_000_000
-_ROWS_IN_CACHE = 40_000
-_CELLS_IN_CACHE = 1 << 16
-_TREES_PER_TASK = 25
+_ROWS_IN_CACHE = 1 << 16
+_CELLS_IN_CACHE = 1 << 15
+_BITS_IN_CACHE = 1 << 23
+# So many turns of a row's path fit one byte. Further down, nodes are too many to test all rows against each.
+_TOP_LEVELS = 8
+_TREES_PER_TASK = 50
 _SUMS_PER_REDUCER = 50
 # Only the borders of the bins come from this many rows, as in MLlib. The trees learn from all rows.
 _ROWS_FOR_BORDERS = 10_000
@@ -59,8 +62,7 @@ def grow_trees(
     numbers = rows.select(F.xxhash64(F.lit(seed), *row_key, *values).alias("lot"), *values)
     some = numbers.orderBy("lot").limit(max(_ROWS_FOR_BORDERS, bins * bins)).toArrow().drop_columns(["lot", "c0"])
     borders = np.array([_borders(column, bins) for column in as_matrix(some).T])
-    # A task sums one block for one lane of trees. Few blocks get more lanes, to keep all cores busy.
-    lanes = min(trees, max(math.ceil(trees / _TREES_PER_TASK), 2 * context.defaultParallelism // max(n_blocks, 2)))
+    lanes = _lanes(trees, n_blocks, context.defaultParallelism)
     reducers = min(trees, max(context.defaultParallelism, math.ceil(trees * n_blocks / _SUMS_PER_REDUCER)))
     multipliers = np.random.default_rng(seed % 2**64).integers(2**64, size=trees, dtype=np.uint64) | np.uint64(1)
 
@@ -68,7 +70,7 @@ def grow_trees(
         blocks = _blocks(numbers, borders, n_blocks).persist(StorageLevel.MEMORY_AND_DISK)
         cleanup.callback(blocks.unpersist)
         blocks.count()
-        work = context.parallelize(range(lanes), lanes).cartesian(blocks)
+        work = context.parallelize(list(range(lanes)), lanes).cartesian(blocks)
         routes, level = dict.fromkeys(range(trees), _route(_seedling(), bins)), None
         for steps in range(max(depth, 1)):
             shared = context.broadcast(routes)
@@ -87,6 +89,12 @@ def grow_trees(
     return [grown[tree] for tree in range(trees)]
 
 
+def _lanes(trees: int, n_blocks: int, cores: int) -> int:
+    """A task loads one block and sums it for one lane of trees. Lanes are few, but fill the last wave of tasks."""
+    waves = math.ceil(math.ceil(trees / _TREES_PER_TASK) * n_blocks / cores)
+    return min(trees, waves * cores // n_blocks)
+
+
 def _borders(values: np.ndarray, bins: int) -> np.ndarray:
     """The upper ends of bins that hold about equally many values. Bins that are not needed end at infinity."""
     distinct, counts = np.unique(values, return_counts=True)
@@ -123,33 +131,98 @@ def _sum_block(
 ) -> Iterator[tuple[int, dict]]:
     """For each tree of a lane: the block's drawn rows and their labels, summed by feature, node and bin."""
     lane, (block, lots, labels, codes) = work
-    half = math.ceil(len(codes) / 2)
-    pairs = codes[:half].astype(np.min_scalar_type(bins * bins)) * bins + codes[-half:]
-    for tree in range(lane, len(multipliers), lanes):
-        route = routes.value[tree]
-        if not (n_nodes := len(route["summed"])):
-            continue
-        # While nodes are few, rows are summed by the bins of two features at once, which halves the work.
-        paired = n_nodes * bins * bins <= min(_CELLS_IN_CACHE, len(lots) // 2)
-        columns, width = (pairs, bins * bins) if paired else (codes, bins)
-        first_cell = np.full(len(route["left"]), -1)
-        first_cell[route["summed"]] = np.arange(n_nodes) * width
-        # The real part counts rows and the imaginary part adds labels, so that one scatter does both.
-        sums = np.zeros((len(columns), n_nodes * width), complex)
-        for start in range(0, len(lots), _ROWS_IN_CACHE):
-            rows = np.flatnonzero(lots[start : start + _ROWS_IN_CACHE] * multipliers[tree] >= _DRAWN_FROM) + start
-            cells = first_cell.take(next(islice(descend(route, codes, rows), steps, None)))
-            wanted = np.flatnonzero(cells >= 0)
-            rows, cells = rows.take(wanted), cells.take(wanted)
-            draws = (lots.take(rows) * multipliers[tree] >> np.uint64(48)).view(np.int64)
-            terms = _TIMES_DRAWN.take(draws) * (1 + 1j * labels.take(rows))
-            for total, column in zip(sums, columns):
-                np.add.at(total, cells + column.take(rows, mode="wrap"), terms)
+    trees = [tree for tree in range(lane, len(multipliers), lanes) if len(routes.value[tree]["summed"])]
+    if not trees:
+        return
+    growing, half = [routes.value[tree] for tree in trees], math.ceil(len(codes) / 2)
+    # While nodes are few, rows are summed by the bins of two features at once, which halves the work.
+    paired = max(len(route["summed"]) for route in growing) * bins * bins <= min(_CELLS_IN_CACHE, len(lots) // 8)
+    columns = codes[:half].astype(np.min_scalar_type(bins * bins)) * bins + codes[-half:] if paired else codes
+    by_row, width, tallies = np.ascontiguousarray(columns.T), bins * bins if paired else bins, _tallies(labels)
+    for tree, route, top in zip(trees, growing, _top_paths(growing, codes, min(steps, _TOP_LEVELS))):
+        n_nodes = len(route["summed"])
+        sums = np.zeros((len(columns), n_nodes * width), tallies.dtype)
+        for rows, nodes, times in _drawn_rows(route, top, steps, codes, lots, multipliers[tree]):
+            cells, terms = nodes * width, tallies.take(rows, mode="wrap") * times
+            for total, column in zip(sums, by_row.take(rows, axis=0, mode="wrap").T):
+                places = column.astype(np.intp)
+                places += cells
+                np.add.at(total, places, terms)
         if paired:
             sums = sums.reshape(half, n_nodes, bins, bins)
             sums = np.concatenate([sums.sum(axis=3)[: len(codes) - half], sums.sum(axis=2)])
-        sums = sums.reshape(len(codes), n_nodes, bins)
-        yield tree, {"block": block, "counts": _packed(sums.real), "labels": _packed(sums.imag)}
+        yield tree, {"block": block, "sums": [_packed(_apart(each.reshape(n_nodes, bins).T)) for each in sums]}
+
+
+def _drawn_rows(
+    route: dict, top: tuple, steps: int, codes: np.ndarray, lots: np.ndarray, multiplier: np.uint64
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some at a time: the rows that a tree draws into its summed nodes, which of these each is in, and how often."""
+    (paths, ends), place = top, np.full(len(route["left"]), -1)
+    place[route["summed"]] = np.arange(len(route["summed"]))
+    # A row matters if its path ends in a summed node, or in one that is split further.
+    matters = ((place[ends] >= 0) | (route["left"][ends] != ends)).tobytes().ljust(256, b"\0")
+    for start in range(0, len(lots), _ROWS_IN_CACHE):
+        draws, path = lots[start : start + _ROWS_IN_CACHE] * multiplier, paths[start : start + _ROWS_IN_CACHE]
+        rows = np.flatnonzero((draws >= _DRAWN_FROM) & np.frombuffer(path.tobytes().translate(matters), bool))
+        at = ends.take(path.take(rows, mode="wrap"), mode="wrap")
+        if steps > _TOP_LEVELS:
+            at = next(islice(descend(route, codes, rows + start, at), steps - _TOP_LEVELS, None))
+            wanted = np.flatnonzero((place >= 0).take(at, mode="wrap"))
+            rows, at = rows.take(wanted, mode="wrap"), at.take(wanted, mode="wrap")
+        bits = (draws.take(rows, mode="wrap") >> np.uint64(48)).view(np.int64)
+        yield rows + start, place.take(at, mode="wrap"), _TIMES_DRAWN.take(bits, mode="wrap")
+
+
+def _top_paths(routes: Sequence[dict], codes: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each tree: every row's path of so many steps, with a bit for each right turn, and where each path ends.
+
+    A node's rows are a bitmap, so one operation splits many of them, and trees share the tests they have in common.
+    """
+    known, tests, ends = {}, [], []
+    for route in routes:
+        at, by_step = np.zeros(1, np.intp), []
+        for _ in range(steps):
+            left, asked = route["left"][at], zip(route["feature"][at].tolist(), route["threshold"][at].tolist())
+            by_step.append(np.array([known.setdefault(test, len(known)) for test in asked]))
+            at = np.concatenate([left, left + (left != at)], dtype=np.intp)
+        tests.append(by_step)
+        ends.append(at)
+
+    paths = np.zeros((len(routes), codes.shape[1]), np.uint8)
+    n_rows = _BITS_IN_CACHE >> steps
+    for start in range(0, codes.shape[1] if steps else 0, n_rows):
+        part = slice(start, start + n_rows)
+        goes_right = np.array([np.packbits(codes[feature, part] > last_bin) for feature, last_bin in known])
+        members = np.empty((1 << steps, goes_right.shape[1]), np.uint8)
+        for path, by_step in zip(paths[:, part], tests):
+            members[0] = 255
+            for asked in by_step:
+                left, right = members[: len(asked)], members[len(asked) : 2 * len(asked)]
+                goes_right.take(asked, axis=0, out=right, mode="wrap")
+                right &= left
+                if asked is not by_step[-1]:
+                    left ^= right
+                path += np.unpackbits(np.bitwise_or.reduce(right), count=len(path)) * np.uint8(len(asked))
+    return zip(paths, ends)
+
+
+def _tallies(labels: np.ndarray) -> np.ndarray:
+    """Each row's count of one and its label in a single number, so that one scatter adds up both.
+
+    Small whole labels lie in the upper half of an integer. Any others are the imaginary part of a complex number.
+    """
+    most = int(_TIMES_DRAWN[-1]) * max(np.abs(labels).sum(), len(labels))
+    if most < 2**31 and np.array_equal(whole := labels.astype(np.int64), labels):
+        return 1 + (whole << 32)
+    return 1 + 1j * labels
+
+
+def _apart(tallies: np.ndarray) -> np.ndarray:
+    """From summed tallies by bin and node: for each bin, the nodes' counts and their labels' sums."""
+    tallies = np.ascontiguousarray(tallies)
+    halves = (tallies.real, tallies.imag) if np.iscomplexobj(tallies) else (tallies, tallies >> 32)
+    return np.stack(halves, axis=1, dtype=float if np.iscomplexobj(tallies) else np.int32)
 
 
 def _split_level(leaf_size: int, levels_left: int, parts: Iterable[dict]) -> dict:
@@ -158,42 +231,49 @@ def _split_level(leaf_size: int, levels_left: int, parts: Iterable[dict]) -> dic
     blocks = sorted((part for part in parts if "block" in part), key=itemgetter("block"))
     if not blocks:
         return tree
-    nodes, at = tree["nodes"].copy(), tree["summed"]
-    counts, labels = (sum(_unpacked(part[name]) for part in blocks) for name in ("counts", "labels"))
+    nodes, at, sums, best = tree["nodes"].copy(), tree["summed"], [], []
+    for place, of_blocks in enumerate(zip(*(part["sums"] for part in blocks))):
+        own = reduce(np.add, map(_unpacked, of_blocks))
+        if len(nodes) > 1:
+            own = np.concatenate([own, _unpacked(tree["sums"][place]) - own], axis=2)
+        sums.append(own)
+        best.append(_best_bins(own, leaf_size))
     if len(nodes) == 1:
-        nodes["value"] = labels[0].sum() / max(counts[0].sum(), 1)
+        nodes["value"] = sums[0][:, 1].sum() / max(sums[0][:, 0].sum(), 1)
     else:
         at = np.concatenate([at, np.where(at % 2, at + 1, at - 1)])
-        counts = np.concatenate([counts, _unpacked(tree["counts"]) - counts], axis=1)
-        labels = np.concatenate([labels, _unpacked(tree["labels"]) - labels], axis=1)
 
-    gains, last_bins = np.stack([_best_bins(*sums, leaf_size) for sums in zip(counts, labels)], axis=1)
+    gains, last_bins = np.stack(best, axis=1)
     split = np.flatnonzero((gains.max(axis=0) > 0) & (levels_left > 0))
     feature = gains.argmax(axis=0)[split]
     last_bin, left = last_bins[feature, split], len(nodes) + 2 * np.arange(len(split))
     for name, value in (("feature", feature), ("threshold", last_bin), ("left", left), ("gain", gains[feature, split])):
         nodes[name][at[split]] = value
 
-    goes_left = np.arange(counts.shape[2]) <= last_bin[:, None]
-    sides = np.stack([goes_left, ~goes_left], axis=1)
-    sizes, totals = ((each[feature, split, None] * sides).sum(axis=2) for each in (counts, labels))
+    chosen = np.empty((2, len(split), len(sums[0])))
+    for place, own in enumerate(sums):
+        chosen[:, feature == place] = own.take(split[feature == place], axis=2).transpose(1, 2, 0)
+    goes_left = np.arange(chosen.shape[2]) <= last_bin[:, None]
+    sizes, totals = (chosen[:, :, None] * np.stack([goes_left, ~goes_left], axis=1)).sum(axis=3)
     goes_on = (sizes.max(axis=1) >= 2 * leaf_size) & (levels_left > 1)
     return {
         "nodes": np.concatenate([nodes, _leaves(len(nodes), (totals / sizes).ravel())]),
         "summed": (left + sizes.argmin(axis=1))[goes_on],
-        "counts": _packed(counts[:, split[goes_on]]),
-        "labels": _packed(labels[:, split[goes_on]]),
+        "sums": [_packed(own.take(split[goes_on], axis=2)) for own in sums],
     }
 
 
-def _best_bins(counts: np.ndarray, labels: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]:
+def _best_bins(sums: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]:
     """Per node, on one feature: the most squared error that a split removes, and the last bin of its left side."""
-    n_left, y_left = counts.cumsum(axis=1), labels.cumsum(axis=1)
-    n, y = n_left[:, -1:], y_left[:, -1:]
+    running = sums.copy()
+    # Adding whole rows of nodes is several times faster than ``cumsum``, which takes one node at a time.
+    for before, own in pairwise(running):
+        own += before
+    (n_left, y_left), (n, y) = running.swapaxes(0, 1), running[-1]
     n_right = n - n_left
     gain = (y_left * n - y * n_left) ** 2 / np.maximum(n_left * n_right * n, 1)
     gain *= np.minimum(n_left, n_right) >= leaf_size
-    return gain.max(axis=1), gain.argmax(axis=1)
+    return gain.max(axis=0), gain.argmax(axis=0)
 
 
 def _seedling() -> dict:
@@ -222,12 +302,17 @@ def _with_borders(nodes: np.ndarray, borders: np.ndarray) -> np.ndarray:
 
 
 def _packed(sums: np.ndarray) -> tuple:
-    """Sums in few bytes, without loss: most are small whole numbers."""
-    narrow = np.abs(sums).astype(np.min_scalar_type(int(min(np.abs(sums).max(initial=0), 2**63))), order="C")
-    values = narrow if np.array_equal(narrow, sums) else sums
-    return pa.compress(values.tobytes(), "zstd", asbytes=True), values.nbytes, values.dtype.str, values.shape
+    """Sums in few bytes, without loss: most are small whole numbers, whose upper bytes compress well side by side."""
+    largest = np.abs(sums).max(initial=0)
+    if largest < 2**31 and np.array_equal(whole := sums.astype(np.int32, copy=False), sums):
+        bits = 32 if whole.min(initial=0) < 0 else max(int(largest).bit_length(), 1)
+        sums = np.array([(whole >> shift).astype(np.uint8) for shift in range(0, bits, 8)])
+    return pa.compress(sums.tobytes(), "zstd", asbytes=True), sums.nbytes, sums.dtype.str, sums.shape
 
 
 def _unpacked(packed: tuple) -> np.ndarray:
     data, size, kind, shape = packed
-    return np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), kind).reshape(shape).astype(float)
+    values = np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), kind).reshape(shape)
+    if values.dtype == np.uint8:
+        values = reduce(lambda upper, byte: upper << 8 | byte, values[-2::-1], values[-1].astype(np.int32))
+    return values.astype(float)

@@ -38,10 +38,15 @@ _LOADED_NODE = (
 )
 
 
-def descend(tree: np.ndarray | Mapping, columns: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """The nodes that these ``rows`` of a contiguous features-by-rows matrix are in after 0, 1, 2, ... steps."""
+def descend(
+    tree: np.ndarray | Mapping, columns: np.ndarray, rows: np.ndarray, start: np.ndarray | None = None
+) -> Iterator[np.ndarray]:
+    """The nodes that these ``rows`` of a contiguous features-by-rows matrix are in after 0, 1, 2, ... steps.
+
+    They set out from the root, or each from its node in ``start``.
+    """
     offset, left = tree["feature"].astype(np.intp) * columns.shape[1], tree["left"].astype(np.intp)
-    threshold, at = np.ascontiguousarray(tree["threshold"]), np.zeros(len(rows), np.intp)
+    threshold, at = np.ascontiguousarray(tree["threshold"]), np.zeros(len(rows), np.intp) if start is None else start
     while True:
         yield at
         places = offset.take(at, mode="wrap")
