@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from tests.support import tuples
 from wearcast.models import growing
@@ -13,6 +14,7 @@ from wearcast.models.forest import ForestSettings, fit_forest
 from wearcast.models.trees import descend
 from wearcast.plans.forest import training_rows
 from wearcast.sources.datasets import read_table
+from wearcast.sources.saved_models import DamagedModelError, load_model, save_model
 
 DEEP = ForestSettings(trees=3, depth=7, leaf_size=1)
 
@@ -78,3 +80,14 @@ def test_counts_and_label_sums_survive_tallying_and_packing(scale):
 def test_a_block_is_loaded_by_few_tasks_that_still_fill_all_cores():
     layouts = [(1, 8), (2, 8), (2, 6), (2, 12), (120, 12), (1, 1000)]
     assert [growing._lanes(200, n_blocks, cores) for n_blocks, cores in layouts] == [8, 4, 6, 6, 4, 200]
+
+
+def test_a_forest_loads_whole_without_regrouping_its_nodes(spark, rows, tmp_path):
+    save_model(spark, model := fit_forest(rows, settings=DEEP), str(tmp_path))
+    with patch.object(GroupedData, "applyInArrow", side_effect=AssertionError):
+        loaded = load_model(spark, str(tmp_path))
+    assert [tree.tolist() for tree in loaded.stages[-1].trees] == [tree.tolist() for tree in model.stages[-1].trees]
+
+    max(tmp_path.glob("*/stages/1_*/data/*.parquet"), key=lambda part: part.stat().st_size).unlink()
+    with pytest.raises(DamagedModelError):
+        load_model(spark, str(tmp_path))

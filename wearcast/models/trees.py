@@ -145,13 +145,15 @@ class _ForestWriter(DefaultParamsWriter):
 
 class _ForestReader(DefaultParamsReader):
     def load(self, path: str) -> ForestModel:
-        def flat(tree: pa.Table) -> pa.Table:
-            tree = tree.sort_by("node")
-            nodes = np.rec.fromarrays([tree[name].to_numpy() for name in NODE.names], dtype=NODE)
-            return pa.table({"tree": tree["tree"][:1], "nodes": [nodes.tobytes()]})
-
         model = super().load(path)
-        saved = self.sparkSession.read.parquet(f"{path}/data").selectExpr(*_LOADED_NODE)
-        trees = dict(saved.groupBy("tree").applyInArrow(flat, "tree int, nodes binary").collect())
-        model.trees = [np.frombuffer(trees[number], NODE) for number in range(model.getNumTrees)]
+        saved = self.sparkSession.read.parquet(f"{path}/data").selectExpr(*_LOADED_NODE).toArrow()
+        sizes = np.bincount(saved["tree"].to_numpy())
+        if len(sizes) != model.getNumTrees or not sizes.all():
+            raise ValueError(f"{np.count_nonzero(sizes)} of the forest's {model.getNumTrees} trees are stored")
+        firsts, nodes = np.cumsum(sizes) - sizes, np.zeros(len(saved), NODE)
+        for batch in saved.to_batches():
+            places = firsts[batch["tree"].to_numpy()] + batch["node"].to_numpy()
+            for name in NODE.names:
+                nodes[name][places] = batch[name].to_numpy()
+        model.trees = np.split(nodes, firsts[1:])
         return model
