@@ -11,6 +11,7 @@ from pyspark.ml.feature import SQLTransformer
 
 from tests import brute_force
 from tests.support import level_readings, load, materialised_plans, session_settings, tuples
+from wearcast.models.explanations import _node_credits
 from wearcast.models.forest import ForestSettings, fit_forest, nested_squared_errors
 from wearcast.operators.scoring import model_features, predict_rul, score_what_ifs
 from wearcast.plans import fleet, forest, histories, scoring, uploads
@@ -195,6 +196,13 @@ def test_explanations_follow_the_decision_paths(spark, odd_dir, trees):
         assert_shown(rows["predicted_rul"], rows["baseline"] + credit.sum())
 
 
+def test_credits_add_up_level_by_level_in_a_lopsided_tree():
+    nodes = [(50.0, 1, 1, 2), (20.0, 0, -1, -1), (70.0, 0, 3, 4), (60.0, 1, 5, 6), (90.0, 0, -1, -1)]
+    tree = pd.DataFrame([*nodes, (55.0, 0, -1, -1), (64.0, 0, -1, -1)], columns=["value", "feature", "left", "right"])
+    assert _node_credits(tree, 2).tolist() == [[0, 0], [0, -30], [0, 20], [-10, 20], [20, 20], [-10, 15], [-10, 24]]
+    assert _node_credits(tree[1:2], 2).tolist() == [[0, 0]]
+
+
 def test_on_unseen_engines_the_forest_beats_the_mean(spark, odd_dir, usable, held_out):
     train, test = usable[usable["fold"] > 0], usable[usable["fold"] == 0]
     np.testing.assert_array_equal(held_out[["row_no", "unit", "rul"]], test[["row_no", "unit", "rul"]])

@@ -18,6 +18,7 @@ from wearcast.functions.life import clamp, round_estimate
 from wearcast.functions.values import all_finite, finite_sql
 from wearcast.models.forest import leaves_reached
 from wearcast.operators.joins import lookup
+from wearcast.operators.partitions import deal_out
 from wearcast.operators.scoring import model_features
 
 
@@ -55,16 +56,21 @@ def _leaf_credits(nodes: DataFrame, n_features: int) -> DataFrame:
     names = [f"credit_{place}" for place in range(n_features)]
 
     def walk(tree: pd.DataFrame) -> pd.DataFrame:
-        # Nodes are numbered in preorder: parents come first, and leaves in the order that MLlib counts them.
+        # Leaves are counted in the order of their node numbers.
         tree = tree.sort_values("node", ignore_index=True)
-        value = tree["value"].to_numpy()
-        credit = np.zeros((len(tree), n_features))
-        for split in tree[tree["left"] >= 0].itertuples():
-            for child in (split.left, split.right):
-                credit[child] = credit[split.node]
-                credit[child, split.feature] += value[child] - value[split.node]
-        leaves = pd.DataFrame(credit[tree["left"] < 0], columns=names)
-        return leaves.assign(tree=tree["tree"][0], leaf=leaves.index, baseline=value[0])
+        leaves = pd.DataFrame(_node_credits(tree, n_features)[tree["left"] < 0], columns=names)
+        return leaves.assign(tree=tree["tree"][0], leaf=leaves.index, baseline=tree["value"][0])
 
     schema = f"tree int, leaf int, baseline double, {', '.join(f'{name} double' for name in names)}"
-    return nodes.groupBy("tree").applyInPandas(walk, schema)
+    return deal_out(nodes, "tree").groupBy("tree").applyInPandas(walk, schema)
+
+
+def _node_credits(tree: pd.DataFrame, n_features: int) -> np.ndarray:
+    """Each feature's credit on the way to each of a tree's ordered nodes, found for a whole level at once."""
+    value, feature, left, right = (tree[name].to_numpy() for name in ("value", "feature", "left", "right"))
+    credit, level = np.zeros((len(tree), n_features)), np.zeros(1, int)
+    while len(splits := level[left[level] >= 0]):
+        parents, level = np.tile(splits, 2), np.concatenate([left[splits], right[splits]])
+        credit[level] = credit[parents]
+        credit[level, feature[parents]] += value[level] - value[parents]
+    return credit
