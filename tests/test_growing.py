@@ -10,7 +10,7 @@ from pyspark.sql import GroupedData
 
 from tests.support import tuples
 from wearcast.models import growing
-from wearcast.models.forest import ForestSettings, fit_forest
+from wearcast.models.forest import ForestSettings, fit_forest, fit_forests
 from wearcast.models.trees import descend
 from wearcast.plans.forest import training_rows
 from wearcast.sources.datasets import read_table
@@ -91,3 +91,17 @@ def test_a_forest_loads_whole_without_regrouping_its_nodes(spark, rows, tmp_path
     max(tmp_path.glob("*/stages/1_*/data/*.parquet"), key=lambda part: part.stat().st_size).unlink()
     with pytest.raises(DamagedModelError):
         load_model(spark, str(tmp_path))
+
+
+def test_forests_of_several_leaf_sizes_grow_in_the_passes_of_one(spark, rows):
+    def grown(*leaf_sizes):
+        context, group = spark.sparkContext, f"leaves of {leaf_sizes}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        models = fit_forests(rows, leaf_sizes, settings=DEEP)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        forests = [[tree.tolist() for tree in model.stages[-1].trees] for model in models]
+        return forests, len(context.statusTracker().getJobIdsForGroup(group))
+
+    (fine, n_jobs), (coarse, _) = grown(1), grown(30)
+    assert fine != coarse
+    assert grown(1, 30) == (fine + coarse, n_jobs)
