@@ -67,9 +67,9 @@ def run_training(
 
     With ``all_columns``, every column that is no identifier, label or flat channel is a feature, whatever its name.
     """
-    histories = spread(read_histories(spark, data_path), "row_no")
+    histories = read_histories(spark, data_path)
     features = remaining_columns(histories) if all_columns else features_except(require_columns(histories))
-    rows = _narrow(training_rows(histories, features), features)
+    rows = _for_one_fit(histories, features)
     n_usable = rows.count()
     n_unusable = report_unusable(histories.count(), n_usable)
     save_model(spark, fit_forest(rows, features, settings, n_rows=n_usable), model_path)
@@ -245,9 +245,26 @@ def _test_on_unseen_engines(spark: SparkSession, data_dir: str, refit: bool = Fa
     return _Trial(model, train, predict_rul(test, model))
 
 
+def _for_one_fit(histories: DataFrame, features: Sequence[str], *also: str) -> DataFrame:
+    """The training rows, ready for the few scans that one fit takes before its rows are binned.
+
+    A Parquet table that already fills all cores is read again for each, which costs less than a copy many times its
+    size. Rows that must first be parsed or dealt out are computed once.
+    """
+    dealt = spread(histories, "row_no")
+    rows, sources = training_rows(dealt, features), histories.inputFiles()
+    if dealt is histories and sources and all(name.endswith(".parquet") for name in sources):
+        return _needed(rows, features, *also)
+    return _narrow(rows, features, *also)
+
+
 def _narrow(rows: DataFrame, features: Sequence[str], *also: str) -> DataFrame:
     """Labelled rows, computed once with only the columns that counting, fitting and scoring need."""
-    return materialise(rows.select("row_no", "unit", "cycle", "rul", *also, *map(quoted, features)))
+    return materialise(_needed(rows, features, *also))
+
+
+def _needed(rows: DataFrame, features: Sequence[str], *also: str) -> DataFrame:
+    return rows.select("row_no", "unit", "cycle", "rul", *also, *map(quoted, features))
 
 
 def _with_overall(scored: DataFrame, *metrics: Callable[[Column], Column]) -> DataFrame:
