@@ -1,9 +1,14 @@
 """What training, saving and scoring a forest store, send and compute, and that sparing it changes no result."""
 
+from itertools import islice
+
+import numpy as np
 import pytest
 
 from tests.support import materialised_plans, session_settings, tuples
+from wearcast.models import trees
 from wearcast.models.forest import ForestSettings
+from wearcast.models.trees import NODE, descend
 from wearcast.plans import forest
 from wearcast.sources.datasets import read_table, table_path
 from wearcast.sources.saved_models import load_model
@@ -31,3 +36,29 @@ def test_training_makes_no_copy_of_a_large_parquet_table(spark, odd_dir, many_fi
         in_place = trained(many_files_dir, str(tmp_path / "in-place"))
     assert not any("sensor" in plan for plan in stored)
     assert in_place == trained(odd_dir, str(tmp_path / "copied"))
+
+
+def random_tree(depth, seed=0):
+    """A full tree on 16 features, with 31 different thresholds."""
+    random, n_splits = np.random.default_rng(seed), 2**depth - 1
+    nodes = np.zeros(2 * n_splits + 1, NODE)
+    nodes["left"], nodes["threshold"], nodes["value"] = range(len(nodes)), np.inf, random.uniform(0, 125, len(nodes))
+    splits = nodes[:n_splits]
+    splits["left"], splits["feature"] = 2 * np.arange(n_splits) + 1, random.integers(16, size=n_splits)
+    splits["threshold"], splits["gain"] = random.integers(-15, 16, n_splits) / 10, random.random(n_splits)
+    return nodes
+
+
+def walked(tree, columns, steps):
+    return next(islice(descend(tree, columns, np.arange(columns.shape[1])), steps, None))
+
+
+@pytest.mark.parametrize(("depth", "steps_walked"), [(0, 0), (3, 0), (8, 0), (12, 4)])
+def test_scoring_walks_only_the_lower_levels_and_ends_in_the_same_nodes(depth, steps_walked):
+    grown = [random_tree(levels, seed=levels) for levels in (0, 2, 9, 12)]
+    matrix = np.random.default_rng(2).normal(size=(1003, 16)).round(1)
+    matrix[:3] = [[np.nan], [np.inf], [-np.inf]]
+    prepared = trees._prepared(grown, depth)
+    assert prepared["steps_left"] == steps_walked
+    for tree, (_, reached) in zip(grown, trees._ends(prepared, matrix), strict=True):
+        np.testing.assert_array_equal(reached, walked(tree, matrix.T, depth))

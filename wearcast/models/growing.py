@@ -22,16 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.values import quoted
-from wearcast.models.trees import NODE, descend
+from wearcast.models.trees import NODE, TOP_LEVELS, descend, top_paths, top_tests
 from wearcast.operators.partitions import as_matrix
 
 # Every block ships sums for every node, so blocks are as large as a task's memory comfortably allows.
 ROWS_PER_BLOCK = 1_000_000
 _ROWS_IN_CACHE = 1 << 16
 _CELLS_IN_CACHE = 1 << 15
-_BITS_IN_CACHE = 1 << 23
-# So many turns of a row's path fit one byte. Further down, nodes are too many to test all rows against each.
-_TOP_LEVELS = 8
 _TREES_PER_TASK = 50
 _SUMS_PER_REDUCER = 50
 # Only the borders of the bins come from this many rows, as in MLlib. The trees learn from all rows.
@@ -147,7 +144,7 @@ def _sum_block(
     paired = max(len(route["summed"]) for route in growing) * bins * bins <= min(_CELLS_IN_CACHE, len(lots) // 8)
     columns = codes[:half].astype(np.min_scalar_type(bins * bins)) * bins + codes[-half:] if paired else codes
     by_row, width, tallies = np.ascontiguousarray(columns.T), bins * bins if paired else bins, _tallies(labels)
-    for trees, route, top in zip(groups, growing, _top_paths(growing, codes, min(steps, _TOP_LEVELS))):
+    for trees, route, top in zip(groups, growing, _top_paths(growing, codes, min(steps, TOP_LEVELS))):
         n_nodes, multiplier = len(route["summed"]), multipliers[trees[0] % len(multipliers)]
         sums = np.zeros((len(columns), n_nodes * width), tallies.dtype)
         for rows, nodes, times in _drawn_rows(route, top, steps, codes, lots, multiplier):
@@ -184,8 +181,8 @@ def _drawn_rows(
         draws, path = lots[start : start + _ROWS_IN_CACHE] * multiplier, paths[start : start + _ROWS_IN_CACHE]
         rows = np.flatnonzero((draws >= _DRAWN_FROM) & np.frombuffer(path.tobytes().translate(matters), bool))
         at = ends.take(path.take(rows, mode="wrap"), mode="wrap")
-        if steps > _TOP_LEVELS:
-            at = next(islice(descend(route, codes, rows + start, at), steps - _TOP_LEVELS, None))
+        if steps > TOP_LEVELS:
+            at = next(islice(descend(route, codes, rows + start, at), steps - TOP_LEVELS, None))
             wanted = np.flatnonzero((place >= 0).take(at, mode="wrap"))
             rows, at = rows.take(wanted, mode="wrap"), at.take(wanted, mode="wrap")
         bits = (draws.take(rows, mode="wrap") >> np.uint64(48)).view(np.int64)
@@ -193,36 +190,8 @@ def _drawn_rows(
 
 
 def _top_paths(routes: Sequence[dict], codes: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each tree: every row's path of so many steps, with a bit for each right turn, and where each path ends.
-
-    A node's rows are a bitmap, so one operation splits many of them, and trees share the tests they have in common.
-    """
-    known, tests, ends = {}, [], []
-    for route in routes:
-        at, by_step = np.zeros(1, np.intp), []
-        for _ in range(steps):
-            left, asked = route["left"][at], zip(route["feature"][at].tolist(), route["threshold"][at].tolist())
-            by_step.append(np.array([known.setdefault(test, len(known)) for test in asked]))
-            at = np.concatenate([left, left + (left != at)], dtype=np.intp)
-        tests.append(by_step)
-        ends.append(at)
-
-    paths = np.zeros((len(routes), codes.shape[1]), np.uint8)
-    n_rows = _BITS_IN_CACHE >> steps
-    for start in range(0, codes.shape[1] if steps else 0, n_rows):
-        part = slice(start, start + n_rows)
-        goes_right = np.array([np.packbits(codes[feature, part] > last_bin) for feature, last_bin in known])
-        members = np.empty((1 << steps, goes_right.shape[1]), np.uint8)
-        for path, by_step in zip(paths[:, part], tests):
-            members[0] = 255
-            for asked in by_step:
-                left, right = members[: len(asked)], members[len(asked) : 2 * len(asked)]
-                goes_right.take(asked, axis=0, out=right, mode="wrap")
-                right &= left
-                if asked is not by_step[-1]:
-                    left ^= right
-                path += np.unpackbits(np.bitwise_or.reduce(right), count=len(path)) * np.uint8(len(asked))
-    return zip(paths, ends)
+    """For each tree: every row's path of so many steps, and where each path ends."""
+    return top_paths(top_tests(routes, steps), codes)
 
 
 def _tallies(labels: np.ndarray) -> np.ndarray:

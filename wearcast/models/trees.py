@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 
 import numpy as np
@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 # infinite threshold, so rows stay in it. The gain is the squared error that a split removes.
 NODE = np.dtype([("threshold", "f8"), ("value", "f8"), ("gain", "f4"), ("left", "i4"), ("feature", "i4")])
 
+# So many turns of a row's path fit one byte. Further down, nodes are too many to test all rows against each.
+TOP_LEVELS = 8
+_BITS_IN_CACHE = 1 << 23
+
 _SAVED_COLUMNS = "tree int, node int, threshold double, value double, gain float, left int, feature int"
 _SAVED_NODE = """struct(
     node AS id, value AS prediction, gain, if(left = node, -1, left) AS leftChild,
@@ -43,19 +47,63 @@ def descend(
 ) -> Iterator[np.ndarray]:
     """The nodes that these ``rows`` of a contiguous features-by-rows matrix are in after 0, 1, 2, ... steps.
 
-    They set out from the root, or each from its node in ``start``.
+    They set out from the root, or each from its node in ``start``. The matrix may lie in memory feature by feature or
+    row by row. The latter is faster, as each step then reads it in order.
     """
-    offset, left = tree["feature"].astype(np.intp) * columns.shape[1], tree["left"].astype(np.intp)
+    offset, left = tree["feature"].astype(np.intp), tree["left"].astype(np.intp)
+    if columns.flags.f_contiguous:
+        values, rows = columns.T.ravel(), rows * len(columns)
+    else:
+        values, offset = columns.ravel(), offset * columns.shape[1]
     threshold, at = np.ascontiguousarray(tree["threshold"]), np.zeros(len(rows), np.intp) if start is None else start
     while True:
         yield at
         places = offset.take(at, mode="wrap")
         places += rows
-        goes_right = columns.take(places, mode="wrap") > threshold.take(at, mode="wrap")
+        goes_right = values.take(places, mode="wrap") > threshold.take(at, mode="wrap")
         at = left.take(at, mode="wrap")
         at += goes_right
 
 
+def top_tests(trees: Sequence[np.ndarray | Mapping], steps: int) -> tuple[list, list, list]:
+    """The different tests in the trees' first steps; and per tree, those asked at each step and where paths end."""
+    known, tests, ends = {}, [], []
+    for tree in trees:
+        at, by_step = np.zeros(1, np.intp), []
+        for _ in range(steps):
+            left, asked = tree["left"][at], zip(tree["feature"][at].tolist(), tree["threshold"][at].tolist())
+            by_step.append(np.array([known.setdefault(test, len(known)) for test in asked]))
+            at = np.concatenate([left, left + (left != at)], dtype=np.intp)
+        tests.append(by_step)
+        ends.append(at)
+    return list(known), tests, ends
+
+
+def top_paths(top: tuple[list, list, list], columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each tree of ``top_tests``: every row's path, with a bit for each right turn, and where each path ends.
+
+    A node's rows are a bitmap, so one operation splits many of them, and trees share the tests they have in common.
+    """
+    known, tests, ends = top
+    steps = len(tests[0])
+    paths = np.zeros((len(tests), columns.shape[1]), np.uint8)
+    n_rows = _BITS_IN_CACHE >> steps
+    for start in range(0, columns.shape[1] if steps else 0, n_rows):
+        part = slice(start, start + n_rows)
+        goes_right = np.array([np.packbits(columns[feature, part] > threshold) for feature, threshold in known])
+        members = np.empty((1 << steps, goes_right.shape[1]), np.uint8)
+        for path, by_step in zip(paths[:, part], tests):
+            members[0] = 255
+            for asked in by_step:
+                left, right = members[: len(asked)], members[len(asked) : 2 * len(asked)]
+                goes_right.take(asked, axis=0, out=right, mode="wrap")
+                right &= left
+                if asked is not by_step[-1]:
+                    left ^= right
+                path += np.unpackbits(np.bitwise_or.reduce(right), count=len(path)) * np.uint8(len(asked))
+    return zip(paths, ends)
+
+
 class ForestModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritable):
     """Predicts the mean of its trees. Its parameters and saved columns are named as in MLlib's forest."""
 
@@ -68,7 +116,7 @@ class ForestModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritabl
     def __init__(self, trees: Sequence[np.ndarray] = (), **params) -> None:
         super().__init__()
         self.trees = trees
-        self._broadcasts: dict[str, Broadcast] = {}
+        self._broadcasts: dict[tuple[str, str], Broadcast] = {}
         self._setDefault(leafCol="")._set(numTrees=len(trees), **params)
 
     @property
@@ -91,10 +139,7 @@ class ForestModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritabl
 
     def shared_trees(self, spark: SparkSession) -> Broadcast:
         """The trees, sent to the executors once in each application."""
-        context = spark.sparkContext
-        if context.applicationId not in self._broadcasts:
-            self._broadcasts[context.applicationId] = context.broadcast(self.trees)
-        return self._broadcasts[context.applicationId]
+        return self._shared(spark, "trees", lambda: self.trees)
 
     def write(self) -> DefaultParamsWriter:
         return _ForestWriter(self)
@@ -103,18 +148,22 @@ class ForestModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritabl
     def read(cls) -> DefaultParamsReader:
         return _ForestReader(cls)
 
+    def _shared(self, spark: SparkSession, name: str, build: Callable[[], object]) -> Broadcast:
+        context = spark.sparkContext
+        if (key := (context.applicationId, name)) not in self._broadcasts:
+            self._broadcasts[key] = context.broadcast(build())
+        return self._broadcasts[key]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        trees, depth = self.shared_trees(dataset.sparkSession), self.getMaxDepth()
-        n_features = self.getOrDefault(self.numFeatures)
+        depth, n_trees, n_features = self.getMaxDepth(), len(self.trees), self.getOrDefault(self.numFeatures)
+        forest = self._shared(dataset.sparkSession, f"scoring to depth {depth}", lambda: _prepared(self.trees, depth))
 
-        def ends(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            columns = np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), n_features).T)
-            rows = np.arange(len(vectors))
-            return ((tree, next(islice(descend(tree, columns, rows), depth, None))) for tree in trees.value)
+        def ends(vectors: pa.Array) -> Iterator[tuple[Mapping, np.ndarray]]:
+            return _ends(forest.value, vectors.flatten().to_numpy().reshape(len(vectors), n_features))
 
         @F.arrow_udf("double")
         def mean_of_trees(vectors: pa.Array) -> pa.Array:
-            return pa.array(sum(tree["value"].take(at) for tree, at in ends(vectors)) / len(trees.value))
+            return pa.array(sum(tree["value"].take(at, mode="wrap") for tree, at in ends(vectors)) / n_trees)
 
         @F.arrow_udf("array<double>")
         def leaves(vectors: pa.Array) -> pa.Array:
@@ -128,6 +177,20 @@ class ForestModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritabl
         return dataset.withColumns(added)
 
 
+def _prepared(trees: Sequence[np.ndarray], depth: int) -> dict:
+    """What tasks need to score with a forest, worked out once instead of for every batch."""
+    steps = min(depth, TOP_LEVELS)
+    return {"trees": trees, "top": top_tests(trees, steps), "steps_left": depth - steps}
+
+
+def _ends(forest: dict, matrix: np.ndarray) -> Iterator[tuple[Mapping, np.ndarray]]:
+    """Each tree of a prepared forest, and the nodes in which the rows of a rows-by-features matrix end."""
+    rows, tops = np.arange(len(matrix)), top_paths(forest["top"], np.ascontiguousarray(matrix.T))
+    for tree, (paths, ends) in zip(forest["trees"], tops):
+        at = ends.take(paths, mode="wrap")
+        yield tree, next(islice(descend(tree, matrix.T, rows, at), forest["steps_left"], None))
+
+
 class _ForestWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
