@@ -1,13 +1,15 @@
 """What training, saving and scoring a forest store, send and compute, and that sparing it changes no result."""
 
+import tracemalloc
 from itertools import islice
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.support import materialised_plans, session_settings, tuples
-from wearcast.models import trees
-from wearcast.models.forest import ForestSettings
+from wearcast.models import growing, trees
+from wearcast.models.forest import ForestSettings, fit_forest
 from wearcast.models.trees import NODE, descend
 from wearcast.plans import forest
 from wearcast.sources.datasets import read_table, table_path
@@ -62,3 +64,27 @@ def test_scoring_walks_only_the_lower_levels_and_ends_in_the_same_nodes(depth, s
     assert prepared["steps_left"] == steps_walked
     for tree, (_, reached) in zip(grown, trees._ends(prepared, matrix), strict=True):
         np.testing.assert_array_equal(reached, walked(tree, matrix.T, depth))
+
+
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_block_reaches_its_tasks_in_small_slices(spark):
+    numbers = spark.range(150_000).selectExpr("xxhash64(id) AS lot", "double(id % 126) AS c0", "double(id % 2) AS c1")
+    slices = growing._blocks(numbers, np.array([[0.5, np.inf]]), 1).collect()
+    assert [labels.nbytes for _, _, labels, _ in slices] == [65_536, 65_536, 18_928]
+    assert all((codes[0] == labels % 2).all() for _, _, labels, codes in slices)
+
+
+def test_many_slices_grow_the_same_trees_as_one(spark):
+    label = "if(id < 2500, id % 126, id / 4) AS rul"
+    rows = spark.range(3000).selectExpr("id AS row_no", "id % 31 AS a", "id % 17 AS b", "id % 5 AS c", label)
+    settings = ForestSettings(trees=2, depth=10, leaf_size=1, bins=8)
+    with patch.object(growing, "_ROWS_IN_CACHE", 701):
+        sliced = fit_forest(rows, ["a", "b", "c"], settings)
+    assert nodes_of(sliced) == nodes_of(fit_forest(rows, ["a", "b", "c"], settings))

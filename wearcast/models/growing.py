@@ -12,7 +12,7 @@ import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial, reduce
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -81,7 +81,8 @@ def grow_forests(
         for steps in range(max(depth, 1)):
             shared = context.broadcast(routes)
             cleanup.callback(shared.destroy)
-            sums = work.flatMap(partial(_sum_block, shared, multipliers, lanes, steps, bins)).partitionBy(reducers, int)
+            sums = work.mapPartitions(partial(_sum_block, shared, multipliers, lanes, steps, bins, n_rows // n_blocks))
+            sums = sums.partitionBy(reducers, int)
             above, parts = level, sums if level is None else sums.union(level)
             level = parts.groupByKey(reducers, int).map(partial(deeper, depth - steps), preservesPartitioning=True)
             cleanup.callback(level.persist(StorageLevel.DISK_ONLY).unpersist)
@@ -112,7 +113,10 @@ def _borders(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _blocks(numbers: DataFrame, borders: np.ndarray, n_blocks: int) -> RDD:
-    """Per block: its number, its rows' random lots and labels, and their bins as a features-by-rows matrix."""
+    """A partition per block, in slices: its number, and the rows' random lots, labels and features-by-rows bins.
+
+    Slices are small, so that no pass needs fresh buffers of a block's size on either side of the way to Python.
+    """
 
     def binned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,6 +124,8 @@ def _blocks(numbers: DataFrame, borders: np.ndarray, n_blocks: int) -> RDD:
             if not np.isfinite(labels).all() or np.isnan(matrix).any():
                 raise ValueError("the forest cannot be trained on rows with a missing label or feature")
             codes = np.array([*map(np.searchsorted, borders, columns)], np.min_scalar_type(borders.shape[1]))
+            if np.array_equal(small := labels.clip(0, 255).astype(np.uint8), labels):
+                labels = small
             yield pa.record_batch({"piece": [pickle.dumps((batch["lot"].to_numpy(), labels, codes))]})
 
     def joined(block: int, pieces: Iterable) -> Iterator[tuple]:
@@ -127,35 +133,47 @@ def _blocks(numbers: DataFrame, borders: np.ndarray, n_blocks: int) -> RDD:
             lots, labels, codes = (np.concatenate(each, axis=-1) for each in zip(*arrays))
             # Rows of similar life take similar paths through the trees, so sorting by it spares cache misses.
             order = np.lexsort((lots, labels))
-            yield block, lots[order].view(np.uint64), labels[order], codes.take(order, axis=1)
+            for rows in np.split(order, range(_ROWS_IN_CACHE, len(order), _ROWS_IN_CACHE)):
+                yield block, lots[rows].view(np.uint64), labels[rows], codes.take(rows, axis=1)
 
     return numbers.mapInArrow(binned, "piece binary").repartition(n_blocks).rdd.mapPartitionsWithIndex(joined)
 
 
 def _sum_block(
-    routes: Broadcast, multipliers: np.ndarray, lanes: int, steps: int, bins: int, work: tuple
+    routes: Broadcast, multipliers: np.ndarray, lanes: int, steps: int, bins: int, n_rows: int, work: Iterable[tuple]
 ) -> Iterator[tuple[int, dict]]:
     """For each tree of a lane: the block's drawn rows and their labels, summed by feature, node and bin."""
-    lane, (block, lots, labels, codes) = work
-    if not (groups := _alike(routes.value, len(multipliers), lane, lanes)):
+    if (first := next(work := iter(work), None)) is None:
         return
+    lane, (block, _, _, codes) = first
+    groups = _alike(routes.value, len(multipliers), lane, lanes)
     growing, half = [routes.value[trees[0]] for trees in groups], math.ceil(len(codes) / 2)
     # While nodes are few, rows are summed by the bins of two features at once, which halves the work.
-    paired = max(len(route["summed"]) for route in growing) * bins * bins <= min(_CELLS_IN_CACHE, len(lots) // 8)
-    columns = codes[:half].astype(np.min_scalar_type(bins * bins)) * bins + codes[-half:] if paired else codes
-    by_row, width, tallies = np.ascontiguousarray(columns.T), bins * bins if paired else bins, _tallies(labels)
-    for trees, route, top in zip(groups, growing, _top_paths(growing, codes, min(steps, TOP_LEVELS))):
+    most_cells = max((len(route["summed"]) for route in growing), default=0) * bins * bins
+    paired = steps <= TOP_LEVELS and most_cells <= min(_CELLS_IN_CACHE, n_rows // 8)
+    width, top_steps = bins * bins if paired else bins, min(steps, TOP_LEVELS)
+    tests, slices = top_tests(growing, top_steps), []
+    # Even an idle lane reads its block to the end, or Spark would not use the worker again.
+    for _, (_, lots, labels, codes) in chain([first], work):
+        if growing:
+            columns = codes[:half].astype(np.min_scalar_type(width)) * bins + codes[-half:] if paired else codes
+            slices.append((lots, labels, np.ascontiguousarray(columns.T), _top_paths(growing, codes, top_steps, tests)))
+    if not slices:
+        return
+    lots, labels, by_row, tops = zip(*slices)
+    tallies = np.split(_tallies(np.concatenate(labels)), np.cumsum([*map(len, labels)])[:-1])
+    for trees, route, top in zip(groups, growing, zip(*tops)):
         n_nodes, multiplier = len(route["summed"]), multipliers[trees[0] % len(multipliers)]
-        sums = np.zeros((len(columns), n_nodes * width), tallies.dtype)
-        for rows, nodes, times in _drawn_rows(route, top, steps, codes, lots, multiplier):
-            cells, terms = nodes * width, tallies.take(rows, mode="wrap") * times
-            for total, column in zip(sums, by_row.take(rows, axis=0, mode="wrap").T):
+        sums = np.zeros((len(columns), n_nodes * width), tallies[0].dtype)
+        for part, (rows, nodes, times) in enumerate(_drawn_rows(route, top, steps, by_row, lots, multiplier)):
+            cells, terms = nodes * width, tallies[part].take(rows, mode="wrap") * times
+            for total, column in zip(sums, by_row[part].take(rows, axis=0, mode="wrap").T):
                 places = column.astype(np.intp)
                 places += cells
                 np.add.at(total, places, terms)
         if paired:
             sums = sums.reshape(half, n_nodes, bins, bins)
-            sums = np.concatenate([sums.sum(axis=3)[: len(codes) - half], sums.sum(axis=2)])
+            sums = [*np.einsum("fnab->fna", sums[: len(codes) - half]), *np.einsum("fnab->fnb", sums)]
         packed = [_packed(_apart(each.reshape(n_nodes, bins).T)) for each in sums]
         yield from ((tree, {"block": block, "sums": packed}) for tree in trees)
 
@@ -170,28 +188,30 @@ def _alike(routes: dict[int, dict], forest_size: int, lane: int, lanes: int) ->
 
 
 def _drawn_rows(
-    route: dict, top: tuple, steps: int, codes: np.ndarray, lots: np.ndarray, multiplier: np.uint64
+    route: dict, tops: Sequence[tuple], steps: int, by_row: Sequence, lots: Sequence, multiplier: np.uint64
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Some at a time: the rows that a tree draws into its summed nodes, which of these each is in, and how often."""
-    (paths, ends), place = top, np.full(len(route["left"]), -1)
+    """For each slice: the rows that a tree draws into its summed nodes, which of these each is in, and how often."""
+    (_, ends), place = tops[0], np.full(len(route["left"]), -1)
     place[route["summed"]] = np.arange(len(route["summed"]))
     # A row matters if its path ends in a summed node, or in one that is split further.
     matters = ((place[ends] >= 0) | (route["left"][ends] != ends)).tobytes().ljust(256, b"\0")
-    for start in range(0, len(lots), _ROWS_IN_CACHE):
-        draws, path = lots[start : start + _ROWS_IN_CACHE] * multiplier, paths[start : start + _ROWS_IN_CACHE]
+    for (path, _), codes, lot in zip(tops, by_row, lots):
+        draws = lot * multiplier
         rows = np.flatnonzero((draws >= _DRAWN_FROM) & np.frombuffer(path.tobytes().translate(matters), bool))
         at = ends.take(path.take(rows, mode="wrap"), mode="wrap")
         if steps > TOP_LEVELS:
-            at = next(islice(descend(route, codes, rows + start, at), steps - TOP_LEVELS, None))
+            at = next(islice(descend(route, codes.T, rows, at), steps - TOP_LEVELS, None))
             wanted = np.flatnonzero((place >= 0).take(at, mode="wrap"))
             rows, at = rows.take(wanted, mode="wrap"), at.take(wanted, mode="wrap")
         bits = (draws.take(rows, mode="wrap") >> np.uint64(48)).view(np.int64)
-        yield rows + start, place.take(at, mode="wrap"), _TIMES_DRAWN.take(bits, mode="wrap")
+        yield rows, place.take(at, mode="wrap"), _TIMES_DRAWN.take(bits, mode="wrap")
 
 
-def _top_paths(routes: Sequence[dict], codes: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each tree: every row's path of so many steps, and where each path ends."""
-    return top_paths(top_tests(routes, steps), codes)
+def _top_paths(
+    routes: Sequence[dict], codes: np.ndarray, steps: int, tests: tuple | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each tree: every row's path of so many steps, and where each ends. Pass the ``top_tests`` if at hand."""
+    return top_paths(tests or top_tests(routes, steps), codes)
 
 
 def _tallies(labels: np.ndarray) -> np.ndarray:
@@ -201,7 +221,9 @@ def _tallies(labels: np.ndarray) -> np.ndarray:
     """
     most = int(_TIMES_DRAWN[-1]) * max(np.abs(labels).sum(), len(labels))
     if most < 2**31 and np.array_equal(whole := labels.astype(np.int64), labels):
-        return 1 + (whole << 32)
+        whole <<= 32
+        whole += 1
+        return whole
     return 1 + 1j * labels
 
 
