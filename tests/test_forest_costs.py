@@ -6,14 +6,18 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 
 from tests.support import materialised_plans, session_settings, tuples
 from wearcast.models import growing, trees
 from wearcast.models.forest import ForestSettings, fit_forest
-from wearcast.models.trees import NODE, descend
+from wearcast.models.trees import NODE, ForestModel, descend
 from wearcast.plans import forest
+from wearcast.schema import FEATURES
 from wearcast.sources.datasets import read_table, table_path
-from wearcast.sources.saved_models import load_model
+from wearcast.sources.saved_models import load_model, save_model
 
 
 @pytest.fixture
@@ -88,3 +92,21 @@ def test_many_slices_grow_the_same_trees_as_one(spark):
     with patch.object(growing, "_ROWS_IN_CACHE", 701):
         sliced = fit_forest(rows, ["a", "b", "c"], settings)
     assert nodes_of(sliced) == nodes_of(fit_forest(rows, ["a", "b", "c"], settings))
+
+
+def random_forest(*depths):
+    grown = [random_tree(depth, seed) for seed, depth in enumerate(depths)]
+    stage = ForestModel(grown, featuresCol="_features", numFeatures=len(FEATURES), maxDepth=max(depths))
+    return PipelineModel([VectorAssembler(inputCols=list(FEATURES), outputCol="_features"), stage])
+
+
+@pytest.mark.parametrize("kept_in_the_plan", ["48m", "0"])
+def test_saving_sends_no_task_the_whole_forest(spark, tmp_path, kept_in_the_plan):
+    model = random_forest(0, 5, 9, 3, 9)
+    with (
+        session_settings(spark, {"spark.sql.execution.arrow.localRelationThreshold": kept_in_the_plan}),
+        patch.object(trees, "_BYTES_PER_PART", 30_000),
+        patch.object(SparkContext, "broadcast", side_effect=AssertionError),
+    ):
+        save_model(spark, model, str(tmp_path))
+    assert nodes_of(load_model(spark, str(tmp_path))) == nodes_of(model)

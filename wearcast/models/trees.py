@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import islice
 
 import numpy as np
@@ -25,7 +25,7 @@ NODE = np.dtype([("threshold", "f8"), ("value", "f8"), ("gain", "f4"), ("left",
 TOP_LEVELS = 8
 _BITS_IN_CACHE = 1 << 23
 
-_SAVED_COLUMNS = "tree int, node int, threshold double, value double, gain float, left int, feature int"
+_BYTES_PER_PART = 1 << 23
 _SAVED_NODE = """struct(
     node AS id, value AS prediction, gain, if(left = node, -1, left) AS leftChild,
     if(left = node, -1, left + 1) AS rightChild,
@@ -191,18 +191,21 @@ def _ends(forest: dict, matrix: np.ndarray) -> Iterator[tuple[Mapping, np.ndarra
         yield tree, next(islice(descend(tree, matrix.T, rows, at), forest["steps_left"], None))
 
 
+def _as_lists(number: int, tree: np.ndarray) -> pa.RecordBatch:
+    fields = {name: pa.ListArray.from_arrays([0, len(tree)], tree[name].copy()) for name in NODE.names}
+    return pa.record_batch({"tree": pa.array([number], pa.int32()), **fields})
+
+
 class _ForestWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        trees = self.instance.shared_trees(self.sparkSession)
-
-        def nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                tree = trees.value[number]
-                ids = {"tree": np.full(len(tree), number, "i4"), "node": np.arange(len(tree), dtype="i4")}
-                yield pa.record_batch(ids | {name: tree[name].copy() for name in NODE.names})
-
-        rows = self.sparkSession.range(self.instance.getNumTrees).mapInArrow(nodes, _SAVED_COLUMNS)
+        # A tree travels as one row of lists to the task that writes it, so no task needs the whole forest.
+        listed = pa.Table.from_batches([_as_lists(*numbered) for numbered in enumerate(self.instance.trees)])
+        per_part = max(len(listed) * _BYTES_PER_PART // listed.nbytes, 1)
+        parts = (listed.slice(first, per_part).combine_chunks() for first in range(0, len(listed), per_part))
+        nodes = F.posexplode(F.arrays_zip(*NODE.names)).alias("node", "fields")
+        trees = self.sparkSession.createDataFrame(pa.concat_tables(parts))
+        rows = trees.select("tree", nodes).select("tree", "node", "fields.*")
         rows.selectExpr("tree AS treeID", _SAVED_NODE).write.parquet(f"{path}/data")
 
 
