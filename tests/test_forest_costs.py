@@ -1,6 +1,7 @@
 """What training, saving and scoring a forest store, send and compute, and that sparing it changes no result."""
 
 import tracemalloc
+from functools import partial
 from itertools import islice
 from unittest.mock import patch
 
@@ -10,7 +11,7 @@ from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
-from tests.support import materialised_plans, session_settings, tuples
+from tests.support import assert_same_rows, materialised_plans, session_settings, tuples
 from wearcast.models import growing, trees
 from wearcast.models.forest import ForestSettings, fit_forest
 from wearcast.models.trees import NODE, ForestModel, descend
@@ -110,3 +111,12 @@ def test_saving_sends_no_task_the_whole_forest(spark, tmp_path, kept_in_the_plan
     ):
         save_model(spark, model, str(tmp_path))
     assert nodes_of(load_model(spark, str(tmp_path))) == nodes_of(model)
+
+
+def test_models_are_compared_without_a_copy_of_the_histories(spark, odd_dir, many_files_dir, tmp_path):
+    read_table(spark, odd_dir, "telemetry").coalesce(1).write.parquet(str(tmp_path / "one" / "telemetry.parquet"))
+    with patch.object(forest, "fit_forest", partial(fit_forest, settings=ForestSettings(2, 2))):
+        with materialised_plans() as stored:
+            in_place = forest.model_leaderboard(spark, many_files_dir).toArrow()
+        assert not any("sensor" in plan for plan in stored)
+        assert_same_rows(in_place, forest.model_leaderboard(spark, str(tmp_path / "one")).toArrow())

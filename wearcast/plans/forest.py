@@ -236,7 +236,7 @@ def _test_on_unseen_engines(spark: SparkSession, data_dir: str, refit: bool = Fa
     The forest is saved, and fitted again within this application only if ``refit`` asks for it.
     """
     histories = with_holdout(read_table(spark, data_dir, "telemetry"))
-    train, test = sides(_narrow(training_rows(spread(histories, "row_no")), FEATURES, "held_out"))
+    train, test = sides(_for_one_fit(histories, FEATURES, "held_out"))
     path = forest_path(spark, data_dir, "held-out-forest")
     if refit or not has_model(spark, path):
         save_model(spark, model := fit_forest(train), path)
