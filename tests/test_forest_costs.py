@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, materialised_plans, session_settings
 from wearcast.models import growing, trees
 from wearcast.models.forest import ForestSettings, fit_forest
 from wearcast.models.trees import NODE, ForestModel, descend
+from wearcast.operators.splits import with_holdout
 from wearcast.plans import forest
 from wearcast.schema import FEATURES
 from wearcast.sources.datasets import read_table, table_path
@@ -120,3 +121,15 @@ def test_models_are_compared_without_a_copy_of_the_histories(spark, odd_dir, man
             in_place = forest.model_leaderboard(spark, many_files_dir).toArrow()
         assert not any("sensor" in plan for plan in stored)
         assert_same_rows(in_place, forest.model_leaderboard(spark, str(tmp_path / "one")).toArrow())
+
+
+def test_holding_out_engines_takes_tasks_by_the_size_of_the_fleet(spark):
+    context, group = spark.sparkContext, "holding out a quarter"
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        marked = with_holdout(spark.range(400, numPartitions=2).toDF("unit"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert marked.where("held_out").count() == 100
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 20

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.defaults import SEED, TEST_SHARE
-from wearcast.sources.workspace import cached
+from wearcast.sources.workspace import materialise
 
 # Hashes are uniform, so three hex digits cut any fleet into 4096 even buckets.
 _BUCKET_DIGITS = 3
@@ -63,16 +63,17 @@ def _hashes_at(rows: DataFrame, unit: str, seed: int, shares: Sequence[Fraction]
     A histogram tells which bucket holds each cut, and only those buckets are sorted.
     """
     engines = rows.select(unit).dropna().distinct().select(_engine_hash(unit, seed).alias("rank"))
-    with cached(engines.withColumn("bucket", F.substring("rank", 1, _BUCKET_DIGITS))) as engines:
-        sizes = sorted(engines.groupBy("bucket").count().collect())
-        n_engines = sum(size for _, size in sizes)
-        wanted = [spot for share in shares if (spot := _locate(math.ceil(share * n_engines), sizes))]
-        if not wanted:
-            return []
-        ranked = engines.where(F.col("bucket").isin([bucket for bucket, _ in wanted])).withColumn(
-            "place", F.row_number().over(Window.partitionBy("bucket").orderBy("rank")) - 1
-        )
-        found = ranked.where(F.col("place").isin([place for _, place in wanted])).collect()
+    # A cache would keep the session's full number of partitions, however few engines each of them holds.
+    engines = materialise(engines.withColumn("bucket", F.substring("rank", 1, _BUCKET_DIGITS)))
+    sizes = sorted(engines.groupBy("bucket").count().collect())
+    n_engines = sum(size for _, size in sizes)
+    wanted = [spot for share in shares if (spot := _locate(math.ceil(share * n_engines), sizes))]
+    if not wanted:
+        return []
+    ranked = engines.where(F.col("bucket").isin([bucket for bucket, _ in wanted])).withColumn(
+        "place", F.row_number().over(Window.partitionBy("bucket").orderBy("rank")) - 1
+    )
+    found = ranked.where(F.col("place").isin([place for _, place in wanted])).collect()
     hashes = {(row.bucket, row.place): row.rank for row in found}
     return [hashes[spot] for spot in wanted]
 
