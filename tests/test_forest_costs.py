@@ -15,11 +15,14 @@ from tests.support import assert_same_rows, materialised_plans, session_settings
 from wearcast.models import growing, trees
 from wearcast.models.forest import ForestSettings, fit_forest
 from wearcast.models.trees import NODE, ForestModel, descend
+from wearcast.operators.scoring import predict_rul
 from wearcast.operators.splits import with_holdout
 from wearcast.plans import forest
 from wearcast.schema import FEATURES
 from wearcast.sources.datasets import read_table, table_path
 from wearcast.sources.saved_models import load_model, save_model
+from wearcast.streaming.feeds import read_feed
+from wearcast.streaming.scoring import score_feed
 
 
 @pytest.fixture
@@ -133,3 +136,15 @@ def test_holding_out_engines_takes_tasks_by_the_size_of_the_fleet(spark):
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     assert 0 < sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 20
+
+
+def test_a_scored_stream_reads_and_shuffles_no_unused_channel(spark, odd_dir, tmp_path):
+    model, readings = random_forest(3, 9), read_table(spark, odd_dir, "service_readings")
+    readings.write.parquet(str(tmp_path / "landing"))
+    job = score_feed(read_feed(spark, str(tmp_path / "landing"), readings.schema), str(tmp_path / "scores"), model)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    scan = query._jsq.streamingQuery().lastExecution().sparkPlan().collectLeaves().head()
+    assert set(scan.schema().fieldNames()) == {"reading_id", "unit", "cycle", "site", "remark", *FEATURES}
+    in_batch = predict_rul(readings.dropDuplicates(["reading_id"]), model)
+    assert tuples(job.result(), "reading_id", "predicted_rul") == tuples(in_batch, "reading_id", "predicted_rul")

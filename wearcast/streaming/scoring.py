@@ -17,7 +17,7 @@ from wearcast.operators import uploads
 from wearcast.operators.engines import placed
 from wearcast.operators.labels import is_usable, with_targets
 from wearcast.operators.moments import Moments, moments
-from wearcast.operators.scoring import predict_rul, score
+from wearcast.operators.scoring import model_features, predict_rul, score
 from wearcast.schema import features_by_prefix
 from wearcast.sources.store import Table
 from wearcast.sources.upload_files import empty_uploads, write_exports
@@ -31,9 +31,12 @@ _PARTS_WITHOUT_BACKLOG = 32
 
 def score_feed(readings: DataFrame, folder: str, model: Transformer | None = None) -> StreamJob:
     """Append each reading's estimate and band to a table, once, however late it is delivered again."""
-    scored = score(readings.dropDuplicates(["reading_id"]), model)
-    columns = ["reading_id", "unit", "cycle", "site", "remark", "complete", "predicted_rul", "band", "scorer"]
-    return append_to(scored.select(columns), folder)
+    kept = ["reading_id", "unit", "cycle", "site", "remark"]
+    # Spark does not prune columns below a stream's deduplication, so unused ones would be read and shuffled.
+    needed = {name.lower() for name in (*kept, *model_features(model))}
+    narrow = readings.drop(*(name for name in readings.columns if name.lower() not in needed))
+    scored = score(narrow.dropDuplicates(["reading_id"]), model)
+    return append_to(scored.select(*kept, "complete", "predicted_rul", "band", "scorer"), folder)
 
 
 def score_arriving_uploads(
