@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
@@ -148,3 +148,16 @@ def test_a_scored_stream_reads_and_shuffles_no_unused_channel(spark, odd_dir, tm
     assert set(scan.schema().fieldNames()) == {"reading_id", "unit", "cycle", "site", "remark", *FEATURES}
     in_batch = predict_rul(readings.dropDuplicates(["reading_id"]), model)
     assert tuples(job.result(), "reading_id", "predicted_rul") == tuples(in_batch, "reading_id", "predicted_rul")
+
+
+def test_routes_are_small_and_fetched_only_if_a_pass_follows(spark):
+    steps = spark.range(4000).selectExpr("id AS row_no", "id % 8 AS a", "id % 8 AS rul")
+    with patch.object(RDD, "collectAsMap", autospec=True, side_effect=RDD.collectAsMap) as fetched:
+        model = fit_forest(steps, ["a"], ForestSettings(trees=2, depth=3))
+    assert fetched.call_count == 3
+    assert [len(tree) for tree in nodes_of(model)] == [15, 15]
+
+    nodes = random_tree(11)
+    route = growing._route({"nodes": nodes, "summed": np.arange(2047, 4095, 2)}, 32)
+    assert route["left"].tolist() == nodes["left"].tolist()
+    assert sum(part.nbytes for part in route.values()) < 5 * len(nodes)

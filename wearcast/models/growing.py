@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.values import quoted
-from wearcast.models.trees import NODE, TOP_LEVELS, descend, top_paths, top_tests
+from wearcast.models.trees import NODE, TOP_LEVELS, descend, narrowed, top_paths, top_tests
 from wearcast.operators.partitions import as_matrix
 
 # Every block ships sums for every node, so blocks are as large as a task's memory comfortably allows.
@@ -85,6 +85,9 @@ def grow_forests(
             sums = sums.partitionBy(reducers, int)
             above, parts = level, sums if level is None else sums.union(level)
             level = parts.groupByKey(reducers, int).map(partial(deeper, depth - steps), preservesPartitioning=True)
+            # No pass follows the last level, so it is neither stored nor turned into routes.
+            if steps + 1 >= depth:
+                break
             cleanup.callback(level.persist(StorageLevel.DISK_ONLY).unpersist)
             routes = level.mapValues(lambda tree: _route(tree, bins)).collectAsMap()
             if above is not None:
@@ -300,7 +303,8 @@ def _route(tree: dict, bins: int) -> dict:
     """The little of a tree under way that tasks need to find a row's node."""
     nodes = tree["nodes"]
     last_bin = np.minimum(nodes["threshold"], bins).astype(np.min_scalar_type(bins))
-    return {"feature": nodes["feature"], "threshold": last_bin, "left": nodes["left"], "summed": tree["summed"]}
+    feature, left = narrowed(nodes["feature"]), narrowed(nodes["left"])
+    return {"feature": feature, "threshold": last_bin, "left": left, "summed": narrowed(tree["summed"])}
 
 
 def _with_borders(nodes: np.ndarray, borders: np.ndarray) -> np.ndarray:

@@ -42,6 +42,11 @@ _LOADED_NODE = (
 )
 
 
+def narrowed(places: np.ndarray) -> np.ndarray:
+    """Whole numbers that are not negative, in the smallest type that holds them all."""
+    return places.astype(np.min_scalar_type(places.max(initial=0)))
+
+
 def descend(
     tree: np.ndarray | Mapping, columns: np.ndarray, rows: np.ndarray, start: np.ndarray | None = None
 ) -> Iterator[np.ndarray]:
