@@ -11,7 +11,7 @@ from pyspark import RDD, SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
-from tests.support import assert_same_rows, materialised_plans, session_settings, tuples
+from tests.support import assert_same_rows, level_readings, materialised_plans, plan_of, session_settings, tuples
 from wearcast.models import growing, trees
 from wearcast.models.forest import ForestSettings, fit_forest
 from wearcast.models.trees import NODE, ForestModel, descend
@@ -161,3 +161,13 @@ def test_routes_are_small_and_fetched_only_if_a_pass_follows(spark):
     route = growing._route({"nodes": nodes, "summed": np.arange(2047, 4095, 2)}, 32)
     assert route["left"].tolist() == nodes["left"].tolist()
     assert sum(part.nbytes for part in route.values()) < 5 * len(nodes)
+
+
+def test_features_reach_the_forest_without_being_turned_into_vectors(spark):
+    model = random_forest(4, 10)
+    readings = level_readings(spark, "id long", [(place, place / 7 - 2) for place in range(30)]).repartition(2)
+    scored = predict_rul(readings, model)
+    assert "UDF(" not in plan_of(scored)
+    through_vectors = [value for _, value in tuples(model.transform(readings), "id", "prediction")]
+    shown = [value for _, value in tuples(scored, "id", "predicted_rul")]
+    assert shown == np.round(through_vectors, 1).tolist()

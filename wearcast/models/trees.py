@@ -16,6 +16,7 @@ from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # Nodes are numbered level by level, and a right child follows the left one. A leaf is its own left child and has an
 # infinite threshold, so rows stay in it. The gain is the squared error that a split removes.
@@ -110,7 +111,7 @@ def top_paths(top: tuple[list, list, list], columns: np.ndarray) -> Iterator[tup
 
 
 class ForestModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritable):
-    """Predicts the mean of its trees. Its parameters and saved columns are named as in MLlib's forest."""
+    """Predicts the mean of its trees from a vector or an array. Parameters and saved columns are named as in MLlib."""
 
     numFeatures = Param(Params._dummy(), "numFeatures", "the length of a feature vector")
     numTrees = Param(Params._dummy(), "numTrees", "the number of trees")
@@ -175,7 +176,9 @@ class ForestModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritabl
             places = [np.cumsum(np.isposinf(tree["threshold"])).take(at) - 1.0 for tree, at in ends(vectors)]
             return pa.array(list(np.stack(places, axis=1)), pa.list_(pa.float64()))
 
-        features = vector_to_array(self.getFeaturesCol())
+        given = F.col(self.getFeaturesCol())
+        is_array = isinstance(dataset.select(given).schema[0].dataType, ArrayType)
+        features = given.cast("array<double>") if is_array else vector_to_array(given)
         added = {self.getPredictionCol(): mean_of_trees(features)}
         if name := self.getOrDefault(self.leafCol):
             added[name] = array_to_vector(leaves(features))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wearcast.defaults import RUL_CAP
 from wearcast.functions.life import clamp, health_band, heuristic_estimate, round_estimate
 from wearcast.functions.values import all_finite, compute_once, finite_sql, quoted
+from wearcast.models.trees import ForestModel
 from wearcast.schema import FEATURES, require_columns
 
 
@@ -70,7 +71,9 @@ def _transform(model: Transformer, rows: DataFrame) -> DataFrame:
     if not _assembles(model):
         return model.transform(rows)
     assembler, *others = model.stages
-    vector = array_to_vector(F.array(*map(quoted, assembler.getInputCols())))
+    values = F.array(*map(quoted, assembler.getInputCols()))
+    # The forest reads arrays, so a vector would only be built for each row to be taken apart again.
+    vector = values if len(others) == 1 and isinstance(others[0], ForestModel) else array_to_vector(values)
     return PipelineModel(others).transform(rows.withColumn(assembler.getOutputCol(), vector))
 
 
