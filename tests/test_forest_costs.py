@@ -1,5 +1,6 @@
 """What training, saving and scoring a forest store, send and compute, and that sparing it changes no result."""
 
+import pickle
 import tracemalloc
 from functools import partial
 from itertools import islice
@@ -15,7 +16,7 @@ from tests.support import assert_same_rows, level_readings, materialised_plans,
 from wearcast.models import growing, trees
 from wearcast.models.forest import ForestSettings, fit_forest
 from wearcast.models.trees import NODE, ForestModel, descend
-from wearcast.operators.scoring import predict_rul
+from wearcast.operators.scoring import predict_rul, score_what_ifs
 from wearcast.operators.splits import with_holdout
 from wearcast.plans import forest
 from wearcast.schema import FEATURES
@@ -171,3 +172,14 @@ def test_features_reach_the_forest_without_being_turned_into_vectors(spark):
     through_vectors = [value for _, value in tuples(model.transform(readings), "id", "prediction")]
     shown = [value for _, value in tuples(scored, "id", "predicted_rul")]
     assert shown == np.round(through_vectors, 1).tolist()
+
+
+def test_scoring_sends_under_half_of_the_forests_bytes_and_only_once(spark):
+    model, scenarios = random_forest(12, 12, 12, 12), level_readings(spark, "id long", [(1, 0.5), (2, None)])
+    grown = model.stages[-1].trees
+    with patch.object(SparkContext, "broadcast", autospec=True, side_effect=SparkContext.broadcast) as sent:
+        first, second = (tuples(score_what_ifs(scenarios, model), "id", "predicted_rul") for _ in range(2))
+    assert sent.call_count == 1
+    assert len(pickle.dumps(sent.call_args.args[1])) < sum(tree.nbytes for tree in grown) / 2
+    exact = np.mean([tree["value"][walked(tree, np.tile([0.5, 0.0], (16, 1)), 12)] for tree in grown], axis=0)
+    assert first == second == list(zip((1, 2), exact.round(1)))

@@ -187,14 +187,26 @@ class ForestModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritabl
 
 def _prepared(trees: Sequence[np.ndarray], depth: int) -> dict:
     """What tasks need to score with a forest, worked out once instead of for every batch."""
+    # Every worker holds a copy. Splits lie on the few borders of the bins, so nodes name theirs by its place.
+    borders = np.unique(np.concatenate([np.unique(tree["threshold"]) for tree in trees]))
+    small = [
+        {
+            "feature": narrowed(tree["feature"]),
+            "border": narrowed(np.searchsorted(borders, tree["threshold"])),
+            "left": narrowed(tree["left"]),
+            "value": tree["value"].copy(),
+        }
+        for tree in trees
+    ]
     steps = min(depth, TOP_LEVELS)
-    return {"trees": trees, "top": top_tests(trees, steps), "steps_left": depth - steps}
+    return {"trees": small, "borders": borders, "top": top_tests(trees, steps), "steps_left": depth - steps}
 
 
 def _ends(forest: dict, matrix: np.ndarray) -> Iterator[tuple[Mapping, np.ndarray]]:
     """Each tree of a prepared forest, and the nodes in which the rows of a rows-by-features matrix end."""
     rows, tops = np.arange(len(matrix)), top_paths(forest["top"], np.ascontiguousarray(matrix.T))
-    for tree, (paths, ends) in zip(forest["trees"], tops):
+    for small, (paths, ends) in zip(forest["trees"], tops):
+        tree = small | {"threshold": forest["borders"].take(small["border"], mode="wrap")}
         at = ends.take(paths, mode="wrap")
         yield tree, next(islice(descend(tree, matrix.T, rows, at), forest["steps_left"], None))
 
