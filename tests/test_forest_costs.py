@@ -183,3 +183,12 @@ def test_scoring_sends_under_half_of_the_forests_bytes_and_only_once(spark):
     assert len(pickle.dumps(sent.call_args.args[1])) < sum(tree.nbytes for tree in grown) / 2
     exact = np.mean([tree["value"][walked(tree, np.tile([0.5, 0.0], (16, 1)), 12)] for tree in grown], axis=0)
     assert first == second == list(zip((1, 2), exact.round(1)))
+
+
+@pytest.mark.parametrize(("n_different", "bounded"), [(20_000, [True]), (3, [True, False])])
+def test_the_rows_for_the_borders_are_found_by_sorting_few_unless_rows_repeat(spark, n_different, bounded):
+    numbers = spark.range(20_000).selectExpr(f"xxhash64(id % {n_different}) AS lot")
+    with patch.object(type(numbers), "toArrow", autospec=True, side_effect=type(numbers).toArrow) as fetched:
+        lowest = growing._lowest_lots(numbers, 20_000, 500)
+    assert lowest["lot"].to_pylist() == [lot for (lot,) in tuples(numbers)[:500]]
+    assert ["Filter" in plan_of(call.args[0]) for call in fetched.call_args_list] == bounded

@@ -60,7 +60,7 @@ def grow_forests(
     context, n_blocks = rows.sparkSession.sparkContext, math.ceil(n_rows / ROWS_PER_BLOCK)
     values = [F.col(quoted(name)).cast("double").alias(f"c{place}") for place, name in enumerate(["rul", *features])]
     numbers = rows.select(F.xxhash64(F.lit(seed), *row_key, *values).alias("lot"), *values)
-    some = numbers.orderBy("lot").limit(max(_ROWS_FOR_BORDERS, bins * bins)).toArrow().drop_columns(["lot", "c0"])
+    some = _lowest_lots(numbers, n_rows, max(_ROWS_FOR_BORDERS, bins * bins)).drop_columns(["lot", "c0"])
     borders = np.array([_borders(column, bins) for column in as_matrix(some).T])
     # The trees of all forests are numbered through, forest by forest.
     n_trees = trees * len(leaf_sizes)
@@ -105,6 +105,19 @@ def _lanes(trees: int, n_blocks: int, cores: int) -> int:
     return min(trees, waves * cores // n_blocks)
 
 
+def _lowest_lots(numbers: DataFrame, n_rows: int, wanted: int) -> pa.Table:
+    """The rows with the lowest lots.
+
+    Sorting all rows would send ``wanted`` of them from every task to a single one. Lots are uniform, so a bound leaves
+    few more than that in all. Only if repeated rows leave too few below it are all rows sorted.
+    """
+    if (bound := 2**64 * (wanted + wanted // 4) // n_rows - 2**63) < 2**63:
+        some = numbers.where(F.col("lot") < bound).orderBy("lot").limit(wanted).toArrow()
+        if len(some) == wanted:
+            return some
+    return numbers.orderBy("lot").limit(wanted).toArrow()
+
+
 def _borders(values: np.ndarray, bins: int) -> np.ndarray:
     """The upper ends of bins that hold about equally many values. Bins that are not needed end at infinity."""
     distinct, counts = np.unique(values, return_counts=True)
