@@ -27,6 +27,7 @@ TOP_LEVELS = 8
 _BITS_IN_CACHE = 1 << 23
 
 _BYTES_PER_PART = 1 << 23
+_SAVED_COLUMNS = "tree int, node int, threshold double, value double, gain float, left int, feature int"
 _SAVED_NODE = """struct(
     node AS id, value AS prediction, gain, if(left = node, -1, left) AS leftChild,
     if(left = node, -1, left + 1) AS rightChild,
@@ -211,21 +212,21 @@ def _ends(forest: dict, matrix: np.ndarray) -> Iterator[tuple[Mapping, np.ndarra
         yield tree, next(islice(descend(tree, matrix.T, rows, at), forest["steps_left"], None))
 
 
-def _as_lists(number: int, tree: np.ndarray) -> pa.RecordBatch:
-    fields = {name: pa.ListArray.from_arrays([0, len(tree)], tree[name].copy()) for name in NODE.names}
-    return pa.record_batch({"tree": pa.array([number], pa.int32()), **fields})
-
-
 class _ForestWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        # A tree travels as one row of lists to the task that writes it, so no task needs the whole forest.
-        listed = pa.Table.from_batches([_as_lists(*numbered) for numbered in enumerate(self.instance.trees)])
-        per_part = max(len(listed) * _BYTES_PER_PART // listed.nbytes, 1)
-        parts = (listed.slice(first, per_part).combine_chunks() for first in range(0, len(listed), per_part))
-        nodes = F.posexplode(F.arrays_zip(*NODE.names)).alias("node", "fields")
-        trees = self.sparkSession.createDataFrame(pa.concat_tables(parts))
-        rows = trees.select("tree", nodes).select("tree", "node", "fields.*")
+        trees, context = self.instance.trees, self.sparkSession.sparkContext
+        n_parts = max(context.defaultParallelism, sum(tree.nbytes for tree in trees) // _BYTES_PER_PART)
+        # A tree travels as plain bytes to the one task that writes it, and only there becomes rows.
+        dealt = context.parallelize(list(enumerate(trees)), min(n_parts, len(trees))).mapValues(lambda t: t.tobytes())
+
+        def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                tree = np.frombuffer(row["nodes"], NODE)
+                ids = {"tree": np.full(len(tree), row["id"], "i4"), "node": np.arange(len(tree), dtype="i4")}
+                yield pa.record_batch(ids | {name: tree[name].copy() for name in NODE.names})
+
+        rows = self.sparkSession.createDataFrame(dealt, "id int, nodes binary").mapInArrow(nodes, _SAVED_COLUMNS)
         rows.selectExpr("tree AS treeID", _SAVED_NODE).write.parquet(f"{path}/data")
 
 
