@@ -4,6 +4,7 @@ import pickle
 import tracemalloc
 from functools import partial
 from itertools import islice
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import numpy as np
@@ -192,3 +193,63 @@ def test_the_rows_for_the_borders_are_found_by_sorting_few_unless_rows_repeat(sp
         lowest = growing._lowest_lots(numbers, 20_000, 500)
     assert lowest["lot"].to_pylist() == [lot for (lot,) in tuples(numbers)[:500]]
     assert ["Filter" in plan_of(call.args[0]) for call in fetched.call_args_list] == bounded
+
+
+def random_route(depth, seed):
+    """A full tree on 32 bins, of whose last level every left child is to be summed."""
+    nodes = random_tree(depth, seed)
+    nodes["threshold"] = np.rint(nodes["threshold"] * 10 + 15)
+    return growing._route({"nodes": nodes, "summed": np.arange(2**depth - 1, len(nodes), 2)}, 32)
+
+
+def random_slice(n_rows):
+    random = np.random.default_rng(3)
+    lots, labels = random.integers(2**64, size=n_rows, dtype=np.uint64), random.integers(126, size=n_rows, dtype="u1")
+    return lots, labels, random.integers(32, size=(16, n_rows), dtype="u1")
+
+
+def lane_sums(routes, steps, slices):
+    """Each tree's packed sums of one block, where every tree draws rows by their lots as they are."""
+    shared, multipliers = SimpleNamespace(value=dict(enumerate(routes))), np.ones(len(routes), np.uint64)
+    n_rows, work = sum(len(lots) for lots, _, _ in slices), [(0, (0, *each)) for each in slices]
+    return {tree: part["sums"] for tree, part in growing._sum_block(shared, multipliers, 1, steps, 32, n_rows, work)}
+
+
+def test_a_pass_keeps_less_than_a_byte_for_each_row_and_tree():
+    routes, slices = [random_route(2, seed) for seed in range(50)], [random_slice(50_000)] * 16
+    _, peak = with_peak_bytes(lambda: lane_sums(routes, 2, slices))
+    assert peak < 50 * 800_000
+
+
+@pytest.mark.parametrize("scale", [1, -0.25])
+@pytest.mark.parametrize("steps", [0, 2, 8, 9, 11])
+def test_trees_summed_side_by_side_or_in_turns_get_the_sums_of_their_own_rows(steps, scale):
+    routes, (lots, labels, codes) = [random_route(steps, seed) for seed in range(5)], random_slice(20_000)
+    labels, times = labels * float(scale), growing._TIMES_DRAWN[lots >> np.uint64(48)]
+    slices = [(lots[rows], labels[rows], codes[:, rows]) for rows in np.array_split(np.arange(20_000), 3)]
+    with patch.object(growing, "_CELLS_SIDE_BY_SIDE", 300_000):
+        summed = lane_sums(routes, steps, slices)
+    for tree, route in enumerate(routes):
+        expected, reached = np.zeros((16, 2, 32, len(route["left"]))), walked(route, codes, steps)
+        for (counts, totals), column in zip(expected, codes):
+            np.add.at(counts, (column, reached), times)
+            np.add.at(totals, (column, reached), times * labels)
+        np.testing.assert_array_equal(growing._unpacked(summed[tree]), expected[..., route["summed"]])
+
+
+def test_sums_of_similar_labels_take_a_bit_for_each_cell_and_two_bytes_if_it_is_filled():
+    random, shape = np.random.default_rng(4), (16, 32, 500)
+    counts = random.integers(1, 40, shape) * (random.random(shape) < 0.4)
+    totals = counts * random.integers(20, 126, 500) + random.integers(-20, 21, shape) * (counts > 0)
+    packed = growing._packed(sums := np.stack([counts, totals], axis=1))
+    assert len(pickle.dumps(packed)) < counts.size / 8 + 2.05 * np.count_nonzero(counts)
+    np.testing.assert_array_equal(growing._unpacked(packed), sums)
+
+
+def test_shuffled_sums_meet_their_tree_without_a_python_worker_in_between(spark):
+    steps = spark.range(4000).selectExpr("id AS row_no", "id % 8 AS a", "id % 8 AS rul")
+    with patch.object(RDD, "groupByKey", autospec=True, side_effect=RDD.groupByKey) as grouped:
+        fit_forest(steps, ["a"], ForestSettings(trees=2, depth=2))
+    after_the_shuffle, _ = grouped.call_args.args[0].toDebugString().decode().split("ShuffledRDD", 1)
+    assert "Union" in after_the_shuffle
+    assert "PythonRDD[" not in after_the_shuffle

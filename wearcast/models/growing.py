@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
-from functools import partial, reduce
-from itertools import chain, islice, pairwise
+from functools import partial
+from itertools import chain, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.values import quoted
-from wearcast.models.trees import NODE, TOP_LEVELS, descend, narrowed, top_paths, top_tests
+from wearcast.models.trees import NODE, TOP_LEVELS, narrowed, top_paths, top_tests
 from wearcast.operators.partitions import as_matrix
 
 # Every block ships sums for every node, so blocks are as large as a task's memory comfortably allows.
 ROWS_PER_BLOCK = 1_000_000
 _ROWS_IN_CACHE = 1 << 16
 _CELLS_IN_CACHE = 1 << 15
+_CELLS_SIDE_BY_SIDE = 3_500_000
 _TREES_PER_TASK = 50
 _SUMS_PER_REDUCER = 50
 # Only the borders of the bins come from this many rows, as in MLlib. The trees learn from all rows.
@@ -73,7 +74,8 @@ def grow_forests(
         return tree, _split_level(leaf_sizes[tree // trees], levels_left, parts)
 
     with ExitStack() as cleanup:
-        blocks = _blocks(numbers, borders, n_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+        # The slices are bytes already. Serialised once more, they would be copied for every task of every pass.
+        blocks = _blocks(numbers, borders, n_blocks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         cleanup.callback(blocks.unpersist)
         blocks.count()
         work = context.parallelize(list(range(lanes)), lanes).cartesian(blocks)
@@ -88,6 +90,8 @@ def grow_forests(
             # No pass follows the last level, so it is neither stored nor turned into routes.
             if steps + 1 >= depth:
                 break
+            # Unless both sides are batched alike, a union passes all sums through a second Python worker per core.
+            level = level._reserialize(sums._jrdd_deserializer)
             cleanup.callback(level.persist(StorageLevel.DISK_ONLY).unpersist)
             routes = level.mapValues(lambda tree: _route(tree, bins)).collectAsMap()
             if above is not None:
@@ -161,37 +165,60 @@ def _sum_block(
     """For each tree of a lane: the block's drawn rows and their labels, summed by feature, node and bin."""
     if (first := next(work := iter(work), None)) is None:
         return
-    lane, (block, _, _, codes) = first
+    lane, (block, *_) = first
     groups = _alike(routes.value, len(multipliers), lane, lanes)
-    growing, half = [routes.value[trees[0]] for trees in groups], math.ceil(len(codes) / 2)
-    # While nodes are few, rows are summed by the bins of two features at once, which halves the work.
-    most_cells = max((len(route["summed"]) for route in growing), default=0) * bins * bins
-    paired = steps <= TOP_LEVELS and most_cells <= min(_CELLS_IN_CACHE, n_rows // 8)
-    width, top_steps = bins * bins if paired else bins, min(steps, TOP_LEVELS)
-    tests, slices = top_tests(growing, top_steps), []
     # Even an idle lane reads its block to the end, or Spark would not use the worker again.
-    for _, (_, lots, labels, codes) in chain([first], work):
-        if growing:
-            columns = codes[:half].astype(np.min_scalar_type(width)) * bins + codes[-half:] if paired else codes
-            slices.append((lots, labels, np.ascontiguousarray(columns.T), _top_paths(growing, codes, top_steps, tests)))
-    if not slices:
+    _, lots, labels, codes = zip(*(part for _, part in chain([first], work)))
+    if not groups:
         return
-    lots, labels, by_row, tops = zip(*slices)
+    growing, n_features, top_steps = [routes.value[trees[0]] for trees in groups], len(codes[0]), min(steps, TOP_LEVELS)
+    n_nodes, tests = np.array([len(route["summed"]) for route in growing]), top_tests(growing, top_steps)
+    # While nodes are few, rows are summed by the bins of two features at once, which halves the work.
+    paired = steps <= TOP_LEVELS and n_nodes.max() * bins * bins <= min(_CELLS_IN_CACHE // 2, n_rows // 8)
+    n_columns, width = (math.ceil(n_features / 2), bins * bins) if paired else (n_features, bins)
+
+    def prepared(lots: np.ndarray, tallies: np.ndarray, codes: np.ndarray) -> tuple:
+        columns = codes[:n_columns].astype(np.min_scalar_type(width)) * bins + codes[-n_columns:] if paired else codes
+        paths = [path for path, _ in _top_paths(growing, codes, top_steps, tests)]
+        return paths, lots, tallies, np.ascontiguousarray(columns.T)
+
     tallies = np.split(_tallies(np.concatenate(labels)), np.cumsum([*map(len, labels)])[:-1])
-    for trees, route, top in zip(groups, growing, zip(*tops)):
-        n_nodes, multiplier = len(route["summed"]), multipliers[trees[0] % len(multipliers)]
-        sums = np.zeros((len(columns), n_nodes * width), tallies[0].dtype)
-        for part, (rows, nodes, times) in enumerate(_drawn_rows(route, top, steps, by_row, lots, multiplier)):
-            cells, terms = nodes * width, tallies[part].take(rows, mode="wrap") * times
-            for total, column in zip(sums, by_row[part].take(rows, axis=0, mode="wrap").T):
-                places = column.astype(np.intp)
-                places += cells
-                np.add.at(total, places, terms)
-        if paired:
-            sums = sums.reshape(half, n_nodes, bins, bins)
-            sums = [*np.einsum("fnab->fna", sums[: len(codes) - half]), *np.einsum("fnab->fnb", sums)]
-        packed = [_packed(_apart(each.reshape(n_nodes, bins).T)) for each in sums]
-        yield from ((tree, {"block": block, "sums": packed}) for tree in trees)
+    # While their sums are small, all trees use a slice as long as it is in the processor's cache, and its paths are
+    # then dropped. Further down, the paths are kept and the trees take turns.
+    slices, turns = map(prepared, lots, tallies, codes), [list(range(len(groups)))]
+    if n_nodes.sum() * n_columns * width > _CELLS_SIDE_BY_SIDE:
+        slices, turns = list(slices), [[group] for group in range(len(groups))]
+    for turn in turns:
+        cells = np.zeros((n_nodes[turn].sum(), n_columns * width), tallies[0].dtype)
+        sums = [own.reshape(n_columns, -1) for own in np.split(cells, np.cumsum(n_nodes[turn])[:-1])]
+        finders = [_finder(growing[group], tests[2][group], steps, bins, n_features, width) for group in turn]
+        for paths, *rows in slices:
+            for group, totals, find in zip(turn, sums, finders):
+                _add_slice(totals, partial(find, paths[group]), multipliers[groups[group][0] % len(multipliers)], *rows)
+        for group, totals in zip(turn, sums):
+            totals = _unpaired(totals, n_features, bins) if paired else totals.reshape(n_features, -1, bins)
+            packed = _packed(_apart(totals.swapaxes(1, 2)))
+            yield from ((tree, {"block": block, "sums": packed}) for tree in groups[group])
+
+
+def _add_slice(
+    sums: np.ndarray, find: Callable, multiplier: np.uint64, lots: np.ndarray, tallies: np.ndarray, by_row: np.ndarray
+) -> None:
+    """Add to a tree's sums the rows of a slice, each as often as the tree draws it."""
+    draws = lots * multiplier
+    rows, cells = find(draws >= _DRAWN_FROM, by_row)
+    terms = tallies.take(rows, mode="wrap")
+    terms *= _TIMES_DRAWN.take((draws.take(rows, mode="wrap") >> np.uint64(48)).view(np.int64), mode="wrap")
+    for total, column in zip(sums, by_row.take(rows, axis=0, mode="wrap").T):
+        places = column.astype(np.intp)
+        places += cells
+        np.add.at(total, places, terms)
+
+
+def _unpaired(sums: np.ndarray, n_features: int, bins: int) -> np.ndarray:
+    """Sums by feature, node and bin, from those by the bins of two features at once."""
+    pairs = sums.reshape(len(sums), -1, bins, bins)
+    return np.concatenate([np.einsum("fnab->fna", pairs[: n_features - len(pairs)]), np.einsum("fnab->fnb", pairs)])
 
 
 def _alike(routes: dict[int, dict], forest_size: int, lane: int, lanes: int) -> list[list[int]]:
@@ -203,24 +230,37 @@ def _alike(routes: dict[int, dict], forest_size: int, lane: int, lanes: int) ->
     return list(groups.values())
 
 
-def _drawn_rows(
-    route: dict, tops: Sequence[tuple], steps: int, by_row: Sequence, lots: Sequence, multiplier: np.uint64
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each slice: the rows that a tree draws into its summed nodes, which of these each is in, and how often."""
-    (_, ends), place = tops[0], np.full(len(route["left"]), -1)
-    place[route["summed"]] = np.arange(len(route["summed"]))
+def _finder(route: dict, ends: np.ndarray, steps: int, bins: int, n_features: int, width: int) -> Callable:
+    """A function that finds which drawn rows of a slice are in a tree's summed nodes, and each node's first cell."""
+    first_cell = np.full(len(route["left"]), -1)
+    first_cell[route["summed"]] = np.arange(len(route["summed"])) * width
+    is_summed = first_cell >= 0
     # A row matters if its path ends in a summed node, or in one that is split further.
-    matters = ((place[ends] >= 0) | (route["left"][ends] != ends)).tobytes().ljust(256, b"\0")
-    for (path, _), codes, lot in zip(tops, by_row, lots):
-        draws = lot * multiplier
-        rows = np.flatnonzero((draws >= _DRAWN_FROM) & np.frombuffer(path.tobytes().translate(matters), bool))
-        at = ends.take(path.take(rows, mode="wrap"), mode="wrap")
-        if steps > TOP_LEVELS:
-            at = next(islice(descend(route, codes.T, rows, at), steps - TOP_LEVELS, None))
-            wanted = np.flatnonzero((place >= 0).take(at, mode="wrap"))
-            rows, at = rows.take(wanted, mode="wrap"), at.take(wanted, mode="wrap")
-        bits = (draws.take(rows, mode="wrap") >> np.uint64(48)).view(np.int64)
-        yield rows, place.take(at, mode="wrap"), _TIMES_DRAWN.take(bits, mode="wrap")
+    matters = (is_summed[ends] | (route["left"][ends] != ends)).tobytes().ljust(256, b"\0")
+    # A node's rule is one number, fetched at once: its left child, the room above its threshold, and its feature.
+    # A row's bin overflows that room, and so carries one over to the child, just if the row goes right.
+    bin_bits, feature_bits = bins.bit_length(), n_features.bit_length()
+    left, threshold, feature = (route[name].astype(np.intp) for name in ("left", "threshold", "feature"))
+    rules = ((((left + 1) << bin_bits) - 1 - threshold) << feature_bits) + feature
+    by_path = (rules if steps > TOP_LEVELS else first_cell)[ends]
+
+    def find(path: np.ndarray, drawn: np.ndarray, by_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        (rows,) = (drawn & np.frombuffer(path.tobytes().translate(matters), bool)).nonzero()
+        at = path.take(rows, mode="wrap")
+        if steps <= TOP_LEVELS:
+            return rows, by_path.take(at, mode="wrap")
+        starts = rows * n_features
+        for step in range(TOP_LEVELS, steps):
+            at = (by_path if step == TOP_LEVELS else rules).take(at, mode="wrap")
+            places = at & ((1 << feature_bits) - 1)
+            places += starts
+            at >>= feature_bits
+            at += by_row.take(places, mode="wrap")
+            at >>= bin_bits
+        (wanted,) = is_summed.take(at, mode="wrap").nonzero()
+        return rows.take(wanted, mode="wrap"), first_cell.take(at.take(wanted, mode="wrap"), mode="wrap")
+
+    return find
 
 
 def _top_paths(
@@ -244,10 +284,11 @@ def _tallies(labels: np.ndarray) -> np.ndarray:
 
 
 def _apart(tallies: np.ndarray) -> np.ndarray:
-    """From summed tallies by bin and node: for each bin, the nodes' counts and their labels' sums."""
-    tallies = np.ascontiguousarray(tallies)
-    halves = (tallies.real, tallies.imag) if np.iscomplexobj(tallies) else (tallies, tallies >> 32)
-    return np.stack(halves, axis=1, dtype=float if np.iscomplexobj(tallies) else np.int32)
+    """From summed tallies by feature, bin and node: for each feature, the counts and the labels' sums."""
+    fractional = np.iscomplexobj(tallies)
+    sums = np.empty((2, *tallies.shape), float if fractional else np.int32)
+    sums[0], sums[1] = (tallies.real, tallies.imag) if fractional else (tallies, tallies >> 32)
+    return sums.swapaxes(0, 1)
 
 
 def _split_level(leaf_size: int, levels_left: int, parts: Iterable[dict]) -> dict:
@@ -256,41 +297,48 @@ def _split_level(leaf_size: int, levels_left: int, parts: Iterable[dict]) -> dic
     blocks = sorted((part for part in parts if "block" in part), key=itemgetter("block"))
     if not blocks:
         return tree
-    nodes, at, sums, best = tree["nodes"].copy(), tree["summed"], [], []
-    for place, of_blocks in enumerate(zip(*(part["sums"] for part in blocks))):
-        own = reduce(np.add, map(_unpacked, of_blocks))
-        if len(nodes) > 1:
-            own = np.concatenate([own, _unpacked(tree["sums"][place]) - own], axis=2)
-        sums.append(own)
-        best.append(_best_bins(own, leaf_size))
+    nodes, at, own = tree["nodes"].copy(), tree["summed"], _unpacked(blocks[0]["sums"]).astype(float)
+    for part in blocks[1:]:
+        own += _unpacked(part["sums"])
+    sides = [own]
     if len(nodes) == 1:
-        nodes["value"] = sums[0][:, 1].sum() / max(sums[0][:, 0].sum(), 1)
+        nodes["value"] = own[0, 1].sum() / max(own[0, 0].sum(), 1)
     else:
         at = np.concatenate([at, np.where(at % 2, at + 1, at - 1)])
+        sides.append(_unpacked(tree["sums"]) - own)
 
-    gains, last_bins = np.stack(best, axis=1)
+    feature, chosen = (np.concatenate(each, axis=-1) for each in zip(*(_best_features(s, leaf_size) for s in sides)))
+    gains = _gains(chosen[None], leaf_size)[:, 0]
     split = np.flatnonzero((gains.max(axis=0) > 0) & (levels_left > 0))
-    feature = gains.argmax(axis=0)[split]
-    last_bin, left = last_bins[feature, split], len(nodes) + 2 * np.arange(len(split))
-    for name, value in (("feature", feature), ("threshold", last_bin), ("left", left), ("gain", gains[feature, split])):
+    feature, last_bin, left = feature[split], gains.argmax(axis=0)[split], len(nodes) + 2 * np.arange(len(split))
+    gain = gains[last_bin, split]
+    for name, value in (("feature", feature), ("threshold", last_bin), ("left", left), ("gain", gain)):
         nodes[name][at[split]] = value
 
-    chosen = np.empty((2, len(split), len(sums[0])))
-    for place, own in enumerate(sums):
-        chosen[:, feature == place] = own.take(split[feature == place], axis=2).transpose(1, 2, 0)
+    chosen = np.ascontiguousarray(chosen.take(split, axis=2).swapaxes(1, 2))
     goes_left = np.arange(chosen.shape[2]) <= last_bin[:, None]
     sizes, totals = (chosen[:, :, None] * np.stack([goes_left, ~goes_left], axis=1)).sum(axis=3)
     goes_on = (sizes.max(axis=1) >= 2 * leaf_size) & (levels_left > 1)
+    side, place = np.divmod(split[goes_on], own.shape[3])
+    parents = [sums.take(place[side == number], axis=3, mode="wrap") for number, sums in enumerate(sides)]
     return {
         "nodes": np.concatenate([nodes, _leaves(len(nodes), (totals / sizes).ravel())]),
         "summed": (left + sizes.argmin(axis=1))[goes_on],
-        "sums": [_packed(own.take(split[goes_on], axis=2)) for own in sums],
+        "sums": _packed(np.concatenate(parents, axis=3)),
     }
 
 
-def _best_bins(sums: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, on one feature: the most squared error that a split removes, and the last bin of its left side."""
-    running = sums.copy()
+def _best_features(sums: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per node: the feature on which a split removes the most squared error, and that feature's sums."""
+    at_once = max(_CELLS_IN_CACHE // sums[0].size, 1)
+    gains = [_gains(sums[first : first + at_once], leaf_size).max(axis=0) for first in range(0, len(sums), at_once)]
+    feature = np.concatenate(gains).argmax(axis=0)
+    return feature, sums[feature, :, :, np.arange(len(feature))].transpose(1, 2, 0)
+
+
+def _gains(sums: np.ndarray, leaf_size: int) -> np.ndarray:
+    """By bin, feature and node: the squared error that a split removes if its left side ends with that bin."""
+    running = sums.transpose(2, 1, 0, 3).copy()
     # Adding whole rows of nodes is several times faster than ``cumsum``, which takes one node at a time.
     for before, own in pairwise(running):
         own += before
@@ -298,7 +346,7 @@ def _best_bins(sums: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray
     n_right = n - n_left
     gain = (y_left * n - y * n_left) ** 2 / np.maximum(n_left * n_right * n, 1)
     gain *= np.minimum(n_left, n_right) >= leaf_size
-    return gain.max(axis=0), gain.argmax(axis=0)
+    return gain
 
 
 def _seedling() -> dict:
@@ -328,17 +376,43 @@ def _with_borders(nodes: np.ndarray, borders: np.ndarray) -> np.ndarray:
 
 
 def _packed(sums: np.ndarray) -> tuple:
-    """Sums in few bytes, without loss: most are small whole numbers, whose upper bytes compress well side by side."""
-    largest = np.abs(sums).max(initial=0)
-    if largest < 2**31 and np.array_equal(whole := sums.astype(np.int32, copy=False), sums):
-        bits = 32 if whole.min(initial=0) < 0 else max(int(largest).bit_length(), 1)
-        sums = np.array([(whole >> shift).astype(np.uint8) for shift in range(0, bits, 8)])
-    return pa.compress(sums.tobytes(), "zstd", asbytes=True), sums.nbytes, sums.dtype.str, sums.shape
+    """Sums in few bytes, without loss. Empty cells take one bit, and most others two bytes.
+
+    Whole sums of labels are kept as their distance from the count times the node's mean, with the sign in the last bit.
+    """
+    with np.errstate(invalid="ignore"):
+        whole = sums.astype(np.int32, copy=False)
+    is_whole = whole is sums or np.array_equal(whole, sums)
+    counts, totals = (whole if is_whole else sums).swapaxes(0, 1)
+    cells = np.flatnonzero(filled := (counts != 0) | (totals != 0))
+    counted = filled.shape, np.packbits(filled), _in_bytes(counts.take(cells, mode="wrap").astype(np.int64))
+    if not is_whole:
+        return *counted, totals.take(cells, mode="wrap"), None
+    means = np.rint(totals[0].sum(axis=0) / np.maximum(counts[0].sum(axis=0), 1)).astype(np.int32)
+    off = (totals - counts * means).take(cells, mode="wrap")
+    return *counted, _in_bytes(((off << 1) ^ (off >> 31)).view(np.uint32)), means
 
 
 def _unpacked(packed: tuple) -> np.ndarray:
-    data, size, kind, shape = packed
-    values = np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), kind).reshape(shape)
-    if values.dtype == np.uint8:
-        values = reduce(lambda upper, byte: upper << 8 | byte, values[-2::-1], values[-1].astype(np.int32))
-    return values.astype(float)
+    shape, filled, small_counts, small_totals, means = packed
+    cells = np.flatnonzero(np.unpackbits(filled).view(bool))
+    counts, totals = sums = np.zeros((2, *shape), float if means is None else np.int32)
+    counts.ravel()[cells] = _from_bytes(*small_counts, sums.dtype)
+    if means is None:
+        totals.ravel()[cells] = small_totals
+    else:
+        off = _from_bytes(*small_totals, np.uint32)
+        totals.ravel()[cells] = ((off >> 1) ^ -(off & 1)).view(np.int32)
+        totals += counts * means
+    return sums.swapaxes(0, 1)
+
+
+def _in_bytes(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A byte for each whole number that is not negative. 255 stands for the next of the large ones, which follow."""
+    return np.minimum(numbers, 255).astype(np.uint8), narrowed(numbers.take(np.flatnonzero(numbers >= 255)))
+
+
+def _from_bytes(small: np.ndarray, large: np.ndarray, kind: np.dtype) -> np.ndarray:
+    numbers = small.astype(kind)
+    numbers[np.flatnonzero(small == 255)] = large.astype(kind)
+    return numbers
