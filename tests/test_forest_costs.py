@@ -8,6 +8,7 @@ from types import SimpleNamespace
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD, SparkContext
 from pyspark.ml import PipelineModel
@@ -253,3 +254,27 @@ def test_shuffled_sums_meet_their_tree_without_a_python_worker_in_between(spark)
     after_the_shuffle, _ = grouped.call_args.args[0].toDebugString().decode().split("ShuffledRDD", 1)
     assert "Union" in after_the_shuffle
     assert "PythonRDD[" not in after_the_shuffle
+
+
+def test_training_counts_its_usable_rows_without_another_scan_of_the_features(spark, many_files_dir, tmp_path):
+    frame, data_path = type(spark.range(0)), table_path(many_files_dir, "telemetry")
+    with patch.object(frame, "count", autospec=True, side_effect=frame.count) as counted:
+        training = forest.run_training(spark, data_path, str(tmp_path / "model"), ForestSettings(2, 2))
+    assert not any("sensor" in plan_of(call.args[0].groupBy().count()) for call in counted.call_args_list)
+    assert 0 < training.n_unusable == spark.read.parquet(data_path).count() - training.rows.count()
+
+
+def test_a_loose_bound_on_the_rows_changes_neither_the_forest_nor_its_count(spark):
+    rows = spark.range(20_000).selectExpr("id AS row_no", "sin(id) AS a", "int(60 + 60 * sin(id)) AS rul")
+    exact, bounded = (fit_forest(rows, ["a"], ForestSettings(2, 3), n_rows=n_rows) for n_rows in (None, 2_500_000))
+    assert nodes_of(bounded) == nodes_of(exact)
+    assert bounded.stages[-1].n_rows == exact.stages[-1].n_rows == 20_000
+    for n_rows in (None, 20_000):
+        with pytest.raises(ValueError, match="no rows"):
+            fit_forest(rows.where("a > 1"), ["a"], n_rows=n_rows)
+
+
+@pytest.mark.parametrize(("n_lots", "n_blocks"), [(8_500_000, 9), (1000, 8), (10**9, 10)])
+def test_blocks_follow_the_usable_rows_and_stay_bounded_if_repeats_mislead(n_lots, n_blocks):
+    lowest = pa.chunked_array([[place * 2**64 // n_lots - 2**63 for place in range(1, 501)]])
+    assert growing._n_blocks(lowest, 10_000_000) == n_blocks

@@ -51,18 +51,21 @@ def grow_forests(
     leaf_sizes: Sequence[int],
     bins: int,
     seed: int,
-) -> list[list[np.ndarray]]:
-    """For each leaf size, each tree's nodes. All these forests grow in the same passes over the rows.
+) -> tuple[list[list[np.ndarray]], int]:
+    """For each leaf size, each tree's nodes; and the number of rows, of which ``n_rows`` need only be an upper bound.
 
-    Every split removes the most squared error of ``rul`` among all features and bins.
+    All these forests grow in the same passes over the rows. Every split removes the most squared error of ``rul``
+    among all features and bins.
     """
     if trees < 1 or depth < 0 or min(leaf_sizes) < 1 or bins < 2:
         raise ValueError("a forest needs a tree, two bins, a row in each leaf and a depth that is not negative")
-    context, n_blocks = rows.sparkSession.sparkContext, math.ceil(n_rows / ROWS_PER_BLOCK)
     values = [F.col(quoted(name)).cast("double").alias(f"c{place}") for place, name in enumerate(["rul", *features])]
     numbers = rows.select(F.xxhash64(F.lit(seed), *row_key, *values).alias("lot"), *values)
-    some = _lowest_lots(numbers, n_rows, max(_ROWS_FOR_BORDERS, bins * bins)).drop_columns(["lot", "c0"])
-    borders = np.array([_borders(column, bins) for column in as_matrix(some).T])
+    some = _lowest_lots(numbers, n_rows, max(_ROWS_FOR_BORDERS, bins * bins))
+    if not len(some):
+        raise ValueError("there are no rows to train the forest on")
+    borders = np.array([_borders(column, bins) for column in as_matrix(some.drop_columns(["lot", "c0"])).T])
+    context, n_blocks = rows.sparkSession.sparkContext, _n_blocks(some["lot"], n_rows)
     # The trees of all forests are numbered through, forest by forest.
     n_trees = trees * len(leaf_sizes)
     lanes = min(trees, _lanes(n_trees, n_blocks, context.defaultParallelism))
@@ -77,7 +80,7 @@ def grow_forests(
         # The slices are bytes already. Serialised once more, they would be copied for every task of every pass.
         blocks = _blocks(numbers, borders, n_blocks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         cleanup.callback(blocks.unpersist)
-        blocks.count()
+        n_rows = blocks.map(lambda part: len(part[1])).sum()
         work = context.parallelize(list(range(lanes)), lanes).cartesian(blocks)
         routes, level = dict.fromkeys(range(n_trees), _route(_seedling(), bins)), None
         for steps in range(max(depth, 1)):
@@ -100,7 +103,7 @@ def grow_forests(
                 break
         grown = level.mapValues(lambda tree: _with_borders(tree["nodes"], borders)).collectAsMap()
         level.cleanShuffleDependencies()
-    return [[grown[first + tree] for tree in range(trees)] for first in range(0, n_trees, trees)]
+    return [[grown[first + tree] for tree in range(trees)] for first in range(0, n_trees, trees)], n_rows
 
 
 def _lanes(trees: int, n_blocks: int, cores: int) -> int:
@@ -113,15 +116,27 @@ def _lowest_lots(numbers: DataFrame, n_rows: int, wanted: int) -> pa.Table:
     """The rows with the lowest lots.
 
     Sorting all rows would send ``wanted`` of them from every task to a single one. Lots are uniform, so a bound leaves
-    few more than that in all. Only if repeated rows leave too few below it are all rows sorted.
+    few more than that in all. If it leaves too few, the rows are counted, as they may be far fewer than ``n_rows``.
+    Only if repeated rows are the cause are all rows sorted.
     """
-    if (bound := 2**64 * (wanted + wanted // 4) // n_rows - 2**63) < 2**63:
+    if (bound := 2**64 * (wanted + wanted // 4) // max(n_rows, 1) - 2**63) < 2**63:
         some = numbers.where(F.col("lot") < bound).orderBy("lot").limit(wanted).toArrow()
         if len(some) == wanted:
             return some
+        if (counted := numbers.count()) < n_rows:
+            return _lowest_lots(numbers, counted, wanted)
     return numbers.orderBy("lot").limit(wanted).toArrow()
 
 
+def _n_blocks(lowest_lots: pa.ChunkedArray, n_rows: int) -> int:
+    """How many blocks at most ``n_rows`` rows fill, judged by how closely their lowest lots lie.
+
+    Repeated rows share a lot and can mislead, so four fifths of ``n_rows`` are provided for in any case.
+    """
+    likely = len(lowest_lots) * 2**64 / (lowest_lots[-1].as_py() + 2**63 + 1)
+    return math.ceil(min(max(likely, 0.8 * n_rows), n_rows) / ROWS_PER_BLOCK)
+
+
 def _borders(values: np.ndarray, bins: int) -> np.ndarray:
     """The upper ends of bins that hold about equally many values. Bins that are not needed end at infinity."""
     distinct, counts = np.unique(values, return_counts=True)
@@ -152,7 +167,8 @@ def _blocks(numbers: DataFrame, borders: np.ndarray, n_blocks: int) -> RDD:
         if arrays := [pickle.loads(row.piece) for row in pieces]:
             lots, labels, codes = (np.concatenate(each, axis=-1) for each in zip(*arrays))
             # Rows of similar life take similar paths through the trees, so sorting by it spares cache misses.
-            order = np.lexsort((lots, labels))
+            # Sums of small whole labels are exact in any order. Others need a fixed one, which the lots give.
+            order = labels.argsort(kind="stable") if labels.dtype == np.uint8 else np.lexsort((lots, labels))
             for rows in np.split(order, range(_ROWS_IN_CACHE, len(order), _ROWS_IN_CACHE)):
                 yield block, lots[rows].view(np.uint64), labels[rows], codes.take(rows, axis=1)
 

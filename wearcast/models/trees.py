@@ -120,9 +120,11 @@ class ForestModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritabl
     minInstancesPerNode = Param(Params._dummy(), "minInstancesPerNode", "the fewest drawn rows in a leaf")
     leafCol = Param(Params._dummy(), "leafCol", "if set, the column for the leaf that a row reaches in each tree")
 
-    def __init__(self, trees: Sequence[np.ndarray] = (), **params) -> None:
+    def __init__(self, trees: Sequence[np.ndarray] = (), n_rows: int | None = None, **params) -> None:
         super().__init__()
         self.trees = trees
+        # How many rows the forest was fitted to. Like MLlib's training summaries, this is not saved.
+        self.n_rows = n_rows
         self._broadcasts: dict[tuple[str, str], Broadcast] = {}
         self._setDefault(leafCol="")._set(numTrees=len(trees), **params)
 

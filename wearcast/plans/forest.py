@@ -69,10 +69,11 @@ def run_training(
     """
     histories = read_histories(spark, data_path)
     features = remaining_columns(histories) if all_columns else features_except(require_columns(histories))
-    rows = _for_one_fit(histories, features)
-    n_usable = rows.count()
-    n_unusable = report_unusable(histories.count(), n_usable)
-    save_model(spark, fit_forest(rows, features, settings, n_rows=n_usable), model_path)
+    # Counting the usable rows would read every feature once more. The fit counts them on its way.
+    rows, n_rows = _for_one_fit(histories, features), histories.count()
+    model = fit_forest(rows, features, settings, n_rows=n_rows)
+    n_unusable = report_unusable(n_rows, model.stages[-1].n_rows)
+    save_model(spark, model, model_path)
     return Training(rows, n_unusable)
 
 
